@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About how many rows of a group one row meets under the same join key in ``fan_out``.
+TILE_SIZE = 64
+
 
 def attach(detail: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``summary`` to ``detail`` so that Spark can split a hot key. Null keys match each other.
@@ -31,3 +34,15 @@ def with_membership(rows: DataFrame, others: DataFrame, keys: Sequence[str], nam
     """Add a boolean column that tells whether a row's keys occur in ``others``."""
     members = others.select(*keys).distinct().withColumn(name, F.lit(True))
     return attach(rows, members, keys, "left").withColumn(name, F.col(name).isNotNull())
+
+
+def fan_out(rows: DataFrame, members: DataFrame, group: str, member: str, size: str) -> DataFrame:
+    """Join each of ``rows`` with the ``members`` of its group. Both sides carry the group's ``size``.
+
+    Spark judges skew by the bytes that enter a join and cannot see a group that multiplies. So a large group
+    is salted into tiles, and no task puts out more than about ``TILE_SIZE`` rows for each one it takes in.
+    """
+    tiles = F.ceil(F.col(size) / TILE_SIZE)
+    offered = rows.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    tiled = members.withColumn("_tile", F.pmod(F.xxhash64(member), tiles)).drop(size)
+    return offered.join(tiled.hint("merge"), [group, "_tile"]).drop("_tile")

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from leaktrace.functions import all_present
 from leaktrace.functions.ratios import rounded_product, rounded_ratio
-from leaktrace.operators.joins import attach
+from leaktrace.operators.joins import attach, with_totals
 
 # Decimal places kept in shares and priors, and in weights and posteriors.
 SHARE_PLACES = 5
@@ -41,6 +41,12 @@ def group_share(
     return attach(rows, totals.drop(*split_by), keys).withColumn(name, rounded_ratio(value, "total", places))
 
 
+def with_fraction(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the row's unrounded part of the sum of ``value`` per ``keys``."""
+    totalled = with_totals(rows, keys, _total=F.sum(value))
+    return totalled.withColumn(name, F.try_divide(value, "_total")).drop("_total")
+
+
 def with_weight(rows: DataFrame, share: str) -> DataFrame:
     """Add ``weight``, a share times the column ``prior``. A null prior is ``unseen`` and gets the default."""
     prior = F.coalesce("prior", F.lit(UNSEEN_PRIOR))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leaktrace.days import RunDays
 from leaktrace.functions.ratios import rounded_ratio
 from leaktrace.functions.times import day_text, earliest_day
-from leaktrace.operators.joins import attach, with_totals
+from leaktrace.operators.joins import attach
 from leaktrace.operators.shares import (
     SHARE_PLACES,
     UNSEEN_PRIOR,
@@ -18,6 +18,7 @@ from leaktrace.operators.shares import (
     normalise_and_rank,
     normalise_within,
     weight_by_prior,
+    with_fraction,
     with_weight,
 )
 from leaktrace.plans.blame.calls import (
@@ -98,18 +99,14 @@ def posterior_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*SELLER_DAY, "appkey", "case_share", "prior", "weight", "posterior")
 
 
-def _with_fraction(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    totalled = with_totals(rows, keys, total=F.sum(value))
-    return totalled.withColumn(name, F.try_divide(value, "total")).drop("total", value)
-
-
 def _chain_links(calls: DataFrame, days: RunDays) -> DataFrame:
     """Unrounded case shares, each with its app's historical ``prior`` and the app's ``next_date`` of cases."""
     history = order_counts(calls.where(is_history(days)), *SELLER_APP)
     current = order_counts(current_calls(calls, days), *SELLER_DAY, "appkey")
     return (
-        _with_fraction(current, SELLER_DAY, "orders", "case_share")
-        .join(_with_fraction(history, ["seller_id"], "orders", "prior"), SELLER_APP, "left")
+        with_fraction(current, SELLER_DAY, "orders", "case_share")
+        .join(with_fraction(history, ["seller_id"], "orders", "prior"), SELLER_APP, "left")
+        .drop("orders")
         .fillna({"prior": UNSEEN_PRIOR})
         .withColumn("next_date", F.lead("event_date").over(Window.partitionBy(*SELLER_APP).orderBy("event_date")))
     )
@@ -131,6 +128,6 @@ def posterior_daily_chain(spark: SparkSession, data_dir: str, *, days: RunDays =
             .withColumn("prior", F.coalesce("posterior", "prior"))
             .withColumn("weight", F.col("case_share") * F.col("prior"))
         )
-        solved.append(materialize(_with_fraction(today, ["seller_id"], "weight", "posterior")))
+        solved.append(materialize(with_fraction(today, ["seller_id"], "weight", "posterior").drop("weight")))
     chain = reduce(DataFrame.unionByName, solved)
     return chain.select(*SELLER_DAY, "appkey", "case_share", "prior", "posterior")

@@ -150,3 +150,44 @@ tally AS (
     LEFT JOIN case_verdicts v ON v.seller_id = p.seller_id AND v.appkey = p.appkey GROUP BY method)
 SELECT *, hits / nullif(sellers, 0) AS hit_rate FROM tally
 """
+
+SELLER_NICK_HISTORY = """
+WITH counts AS (
+    SELECT seller_id, ds, seller_nick, count(DISTINCT order_id) AS n FROM case_calls
+    WHERE seller_id IS NOT NULL AND seller_nick IS NOT NULL GROUP BY ALL),
+daily AS (SELECT seller_id, ds, first(seller_nick ORDER BY n DESC, seller_nick) AS nick FROM counts GROUP BY ALL),
+starts AS (SELECT * FROM daily QUALIFY nick IS DISTINCT FROM lag(nick) OVER (PARTITION BY seller_id ORDER BY ds))
+SELECT s.seller_id, s.ds AS valid_from, min(later.ds) AS valid_to, s.nick AS seller_nick
+FROM starts s LEFT JOIN starts later ON later.seller_id = s.seller_id AND later.ds > s.ds GROUP BY ALL
+"""
+
+APP_PAIR_OVERLAP = """
+WITH reads AS (
+    SELECT *, count(*) OVER (PARTITION BY appkey) AS orders
+    FROM (SELECT DISTINCT appkey, order_id FROM case_calls WHERE appkey <> '900000001' AND order_id IS NOT NULL)),
+pairs AS (
+    SELECT a.appkey AS app_a, b.appkey AS app_b, a.orders AS orders_a, b.orders AS orders_b, count(*) AS shared_orders
+    FROM reads a JOIN reads b ON a.order_id = b.order_id AND a.appkey < b.appkey GROUP BY ALL)
+SELECT *, shared_orders / (orders_a + orders_b - shared_orders) AS jaccard,
+       shared_orders / least(orders_a, orders_b) AS containment
+FROM pairs
+"""
+
+SMOOTHED_PRIORS = f"""
+WITH {CALLS},
+counts AS (
+    SELECT seller_id, appkey, until, count(DISTINCT order_id) FILTER (ds <= until) AS n,
+           count(DISTINCT order_id) FILTER ({HISTORY}) AS history
+    FROM calls, (VALUES ('20141018'), ('20141025')) periods(until) GROUP BY ALL),
+margins AS (
+    SELECT *, sum(n) OVER (PARTITION BY until, seller_id) AS s,
+           sum(n) OVER (PARTITION BY until, appkey) / greatest(sum(n) OVER (PARTITION BY until), 1) AS g
+    FROM counts),
+smoothed AS (
+    SELECT *, (n + alpha * g) / (s + alpha) AS smoothed_prior
+    FROM margins, (SELECT pow(2, range) AS alpha FROM range(-2, 5))),
+best AS (
+    SELECT alpha FROM smoothed WHERE until = '20141018' GROUP BY alpha
+    ORDER BY round(sum((history - n) * ln(if(g > 0, smoothed_prior, 1))), 9) DESC, alpha LIMIT 1)
+SELECT seller_id, appkey, alpha, smoothed_prior FROM smoothed JOIN best USING (alpha) WHERE until = '20141025'
+"""

@@ -51,6 +51,9 @@ READER_KINDS = ("IP", "APPKEY")
 # What the event log writes when it does not know the reader's address.
 PLACEHOLDER_ADDRESSES = ("", "unknown")
 
+# Reads before this hour count as made at night.
+NIGHT_ENDS_AT = 6
+
 # The days and product that a job works on unless it is given others.
 RUN_DAYS = RunDays.of("20141027")
 LOCATION_DAY = "20141226"

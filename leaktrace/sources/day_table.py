@@ -44,11 +44,12 @@ class DayTable:
     schema: StructType
     day_column: str = "ds"
 
-    def days(self) -> list[str]:
-        """The days that have a partition, in order."""
+    def days(self, first: str | None = None, last: str | None = None) -> list[str]:
+        """The days that have a partition, in order; with bounds, those from ``first`` to ``last``."""
         prefix = f"{self.day_column}="
         names = SharedPath(self.spark, self.path).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        stored = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return [day for day in stored if (first or day) <= day <= (last or day)]
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given days without listing the files of any other."""
@@ -59,6 +60,9 @@ class DayTable:
         paths = [self.path] if days is None else [self._partition(day) for day in wanted]
         return reader.parquet(*paths).select(*self.schema.names)
 
+    def read_range(self, first: str | None, last: str | None) -> DataFrame:
+        return self.read(self.days(first, last))
+
     def read_day(self, day: str) -> DataFrame:
         """One day that has been written, without the day column."""
         return self.spark.read.schema(self._file_schema).parquet(self._partition(day))
@@ -81,6 +85,10 @@ class DayTable:
             else:
                 partition.make_folder()
 
+    def replace_range(self, rows: DataFrame, first: str | None, last: str | None) -> None:
+        """Make ``rows`` the whole content of the days from ``first`` to ``last``; a missing bound is open."""
+        self.replace_days(rows, self.days(first, last))
+
     def append(self, rows: DataFrame) -> list[str]:
         """Add rows to their days and return those days."""
         return self._write(rows, "append", own_attempt())

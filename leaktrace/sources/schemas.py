@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     LongType,
@@ -16,6 +17,7 @@ TEXT = StringType()
 LONG = LongType()
 TIME = TimestampNTZType()
 FLAG = BooleanType()
+BYTES = BinaryType()
 
 
 def described(*columns: tuple[str, DataType, str]) -> StructType:

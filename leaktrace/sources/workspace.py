@@ -6,8 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,11 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, with the number of rows taken during the same pass."""
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, with one aggregate of all rows taken during the same pass."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    stored = materialize(rows.observe(written, measure.alias("measure")))
+    return stored, written.get["measure"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_measured(rows, F.count("*"))
 
 
 @contextmanager

@@ -33,8 +33,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return repr([pair for pair in exact if not pair[0]]), repr([round(v, 6) if isinstance(v, float) else v for v in row])
+    exact = [value for value in row if not isinstance(value, float)]
+    return repr(exact), repr([round(value, 6) if isinstance(value, float) else value for value in row])
 
 
 def _same(left, right) -> bool:

@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from leaktrace.session import build_session
 from tests.feeds import write_feeds
@@ -19,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Tests run many short plans, on which the optimizing Java compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Clocks in this zone skipped the hour after midnight on 2014-10-19, which no result may notice.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -67,3 +73,36 @@ def feeds(tmp_path_factory):
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def frame(spark):
+    """Make a DataFrame from tuples, through Arrow, which unlike a plain list needs no Python workers."""
+
+    def make(rows: list[tuple], columns: str) -> DataFrame:
+        schema = StructType.fromDDL(columns)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+    return make
+
+
+@pytest.fixture
+def configure(spark):
+    """Change SQL settings until the end of the test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(configure) -> None:
+    """Plan as for large data: nothing is broadcast, and small partitions are not merged into one."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

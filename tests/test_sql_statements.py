@@ -10,6 +10,7 @@ from leaktrace.plans.apps import sql as apps
 from leaktrace.plans.blame import sql as blame
 from leaktrace.plans.flow import sql as flow
 from leaktrace.plans.location import sql as location
+from leaktrace.plans.networks import sql as networks
 from leaktrace.plans.quality import sql as quality
 from leaktrace.streaming import sql as streaming
 from tests.compare import assert_matches_sql
@@ -44,6 +45,11 @@ STATEMENTS = {
     jobs.alerted_app_sellers: blame.ALERTED_APP_SELLERS,
     jobs.new_app_spread: blame.NEW_APP_SPREAD,
     jobs.posterior_backtest: blame.POSTERIOR_BACKTEST,
+    jobs.seller_nick_history: blame.SELLER_NICK_HISTORY,
+    jobs.app_pair_overlap: blame.APP_PAIR_OVERLAP,
+    jobs.prior_smoothing_fit: blame.SMOOTHED_PRIORS,
+    jobs.source_account_rings: networks.ACCOUNT_RINGS,
+    jobs.lookalike_sources: networks.LOOKALIKE_SOURCES,
     jobs.order_flow_report: flow.ORDER_FLOW_REPORT,
     jobs.order_flow_backfill: flow.ORDER_FLOW_BACKFILL,
     jobs.order_flow_from_events: flow.ORDER_FLOW_FROM_EVENTS,

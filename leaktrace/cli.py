@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from leaktrace import jobs
 from leaktrace.days import RunDays
 from leaktrace.session import build_session
+from leaktrace.sources.workspace import scratch_space
 
 
 def _options_of(job: Callable[..., DataFrame]) -> dict[str, Any]:
@@ -72,16 +73,22 @@ def job_arguments(job: Callable[..., DataFrame], given: dict[str, Any]) -> dict[
     return arguments
 
 
+def _run(options: argparse.Namespace) -> None:
+    job = getattr(jobs, options.job)
+    arguments = job_arguments(job, vars(options))
+    spark = build_session()
+    with scratch_space(spark):
+        result = job(spark, options.data_dir, **arguments)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.show, truncate=60)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(argv)
-    job = getattr(jobs, options.job)
     try:
-        arguments = job_arguments(job, vars(options))
-        result = job(build_session(), options.data_dir, **arguments)
+        _run(options)
     except ValueError as refusal:
         parser.exit(2, f"leaktrace {options.job}: {refusal}\n")
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.show, truncate=60)

@@ -1,6 +1,6 @@
 """Exactly rounded quotients.
 
-Alerts compare rounded values with levels, and the posterior rounds at every step, so a tie that binary
+Alerts compare rounded values with levels, and the posterior is rounded at every step, so a tie that binary
 floating point puts on the wrong side changes a result. Nothing here goes through a double.
 """
 

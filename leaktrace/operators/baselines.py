@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leaktrace.functions import all_present
 from leaktrace.functions.ratios import growth_text
-from leaktrace.functions.times import day_date
+from leaktrace.functions.times import day_date, day_text
 from leaktrace.operators.joins import attach
 
 
@@ -18,9 +18,13 @@ def calendar_window(keys: Sequence[str], day: str, first_offset: int, last_offse
     return Window.partitionBy(*keys).orderBy(F.unix_date(day_date(day))).rangeBetween(first_offset, last_offset)
 
 
-def trailing_max(
-    series: DataFrame, keys: Sequence[str], day: str, value: str, start: str, today: str
-) -> DataFrame:
+def days_around(rows: DataFrame, keys: Sequence[str], day: str, first_offset: int, last_offset: int) -> DataFrame:
+    """The distinct keys and days that lie from ``first_offset`` to ``last_offset`` days after a row."""
+    dates = F.sequence(F.date_add(day_date(day), first_offset), F.date_add(day_date(day), last_offset))
+    return rows.select(*keys, F.explode(dates).alias(day)).withColumn(day, day_text(day)).distinct()
+
+
+def trailing_max(series: DataFrame, keys: Sequence[str], day: str, value: str, start: str, today: str) -> DataFrame:
     """The rows of ``today`` with ``baseline``: their key's largest value from ``start`` until yesterday, or 0."""
     earlier = series.where((F.col(day) >= start) & (F.col(day) < today) & all_present(*keys))
     peaks = earlier.groupBy(*keys).agg(F.max(value).alias("baseline"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaktrace.sources.workspace import materialize
+
 # About how many rows of a group one row meets under the same join key in ``fan_out``.
 TILE_SIZE = 64
 
@@ -24,6 +26,15 @@ def attach(detail: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     return detail.join(summary.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match one of ``wanted`` in all its columns.
+
+    ``wanted`` is stored first, so that Spark knows its size before it starts to shuffle ``rows``. If it is
+    small, they are filtered as they are read; if not, this is an :func:`attach` like any other.
+    """
+    return attach(rows, materialize(wanted), wanted.columns, "left_semi")
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window but without gathering the group in one task."""
     summary = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

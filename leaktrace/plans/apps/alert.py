@@ -10,7 +10,7 @@ from leaktrace.functions import all_present
 from leaktrace.functions.ratios import rounded_ratio
 from leaktrace.functions.text import parse_percent
 from leaktrace.functions.times import day_date
-from leaktrace.operators.joins import attach
+from leaktrace.operators.joins import restrict
 from leaktrace.settings import APP_LEVELS, INTERNAL_APP, RUN_DAYS, AppLevels
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import days_between, days_in, read_feed
@@ -71,7 +71,7 @@ def _any_met(*measures: str) -> Column:
 def flagged_history(reports: DataFrame, measures: DataFrame, internal_app: str) -> DataFrame:
     """Every report row of the apps that meet a level in the same snapshot, but for the internal app."""
     flagged = measures.where(_any_met(*REASONS)).select("ds", *APP)
-    return attach(reports.where(F.col("appkey") != internal_app), flagged, flagged.columns, "left_semi")
+    return restrict(reports.where(F.col("appkey") != internal_app), flagged)
 
 
 def alerted_apps(snapshot: DataFrame, days: RunDays, levels: AppLevels, internal_app: str) -> DataFrame:

@@ -12,8 +12,8 @@ from leaktrace.operators.shares import SHARE_TYPE, group_share
 from leaktrace.plans.blame.calls import SELLER_APP, identified, is_history
 from leaktrace.settings import RUN_DAYS
 from leaktrace.sources.day_table import DayTable
-from leaktrace.sources.feeds import days_in, read_feed
-from leaktrace.sources.merged_table import MergedTable, daily_batches
+from leaktrace.sources.feeds import read_feed
+from leaktrace.sources.merged_table import MergedTable, pending_batches
 from leaktrace.sources.schemas import LONG, TEXT, described
 from leaktrace.sources.workspace import output_folder
 
@@ -78,6 +78,7 @@ def prior_incremental_refresh(
     """
     out_dir = output_folder(spark, out_dir)
     history = read_feed(spark, data_dir, "case_calls").where(is_history(days))
-    for batch in daily_batches(days_in(history), first_load_until):
+    prior = running_prior(spark, out_dir)
+    for batch in pending_batches(history, "ds", prior.days(), first_load_until):
         refresh_prior(spark, out_dir, history, batch)
-    return running_prior(spark, out_dir).read()
+    return prior.read()

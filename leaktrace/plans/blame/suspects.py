@@ -103,8 +103,7 @@ def posterior_backtest(spark: SparkSession, data_dir: str, *, days: RunDays = RU
         "case_share": F.sum("case_share"),
         "prior": F.max("prior"),
     }
-    judged_sellers = verdicts.select("seller_id").distinct()
-    calls = attach(read_identified_calls(spark, data_dir), judged_sellers, ["seller_id"], "left_semi")
+    calls = read_identified_calls(spark, data_dir)
     weights = case_weights(current_calls(calls, days), seller_priors(calls, days))
     apps = (
         normalise_within(weights, SELLER_DAY)
@@ -116,6 +115,7 @@ def posterior_backtest(spark: SparkSession, data_dir: str, *, days: RunDays = RU
         with_membership(apps, verdicts, SELLER_APP, "leaked")
         .groupBy("seller_id")
         .agg(*(top_label(candidate, method)["leaked"].alias(method) for method in scores))
+        .join(verdicts.select("seller_id").distinct(), "seller_id")
     )
     tally = picks.agg(F.count("*").alias("sellers"), *(F.count_if(method).alias(method) for method in scores))
     return tally.unpivot("sellers", list(scores), "method", "hits").select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leaktrace.days import RunDays
 from leaktrace.functions import all_present, count_distinct_where
 from leaktrace.functions.times import day_date, earliest_day
-from leaktrace.operators.joins import attach, with_membership
+from leaktrace.operators.joins import attach, restrict, with_membership
 from leaktrace.plans.flow.pulls import read_pulls
 from leaktrace.plans.flow.report import reported_sources
 from leaktrace.settings import FLOW_LEVELS, READER_KINDS, RUN_DAYS, WEB_CHANNEL, Channel, FlowLevels
@@ -71,7 +71,7 @@ def reported_source_exposure(
     """The sellers to warn: other accounts pulled their orders lately, from addresses on the day's report."""
     lately = days_between("ds", days.business, days.business, exposure_days - 1)
     foreign = read_pulls(spark, data_dir, channel).where(F.col("is_foreign") & lately)
-    exposed = attach(foreign, reported_sources(spark, data_dir, days, levels, channel), ["src_ip"], "left_semi")
+    exposed = restrict(foreign, reported_sources(spark, data_dir, days, levels, channel))
     marked = with_membership(exposed, _read_case_calls(spark, data_dir), ["order_id"], "is_case")
     return marked.groupBy("owner_id").agg(
         F.count_distinct("src_ip").alias("sources"),

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from leaktrace.functions import computed_once
 from leaktrace.functions.arrays import sorted_median
 from leaktrace.functions.times import day_date, day_text
-from leaktrace.operators.baselines import calendar_window
-from leaktrace.operators.joins import attach
+from leaktrace.operators.baselines import calendar_window, days_around
+from leaktrace.operators.joins import restrict
 from leaktrace.plans.flow.new_sellers import daily_new_owner_counts
 from leaktrace.plans.flow.pulls import (
     SOURCE_DAY,
+    SOURCE_SELLER,
     daily_counts,
     monitor_rules,
     reaches_monitor_level,
@@ -104,8 +105,8 @@ def flow_rule_backtest(
 ) -> DataFrame:
     """Precision and recall of each report level, and of all together, against the analysts' verdicts."""
     labels = source_labels(read_feed(spark, data_dir, "source_verdicts"))
-    judged_sources = labels.select("src_ip").distinct()
-    pulls = attach(read_pulls(spark, data_dir, channel), judged_sources, ["src_ip"], "left_semi")
+    reached = read_pulls(spark, data_dir, channel).select(*SOURCE_SELLER, "ds").distinct()
+    pulls = restrict(reached, days_around(labels, ["src_ip"], "ds", -1, 0))
     monitored = (
         read_feed(spark, data_dir, "source_day_monitor")
         .where(reaches_monitor_level(levels))

@@ -12,9 +12,9 @@ from leaktrace.plans.flow.pulls import SOURCE_SELLER, web_pulls
 from leaktrace.settings import WEB_CHANNEL, Channel
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.derived_table import DerivedTable
-from leaktrace.sources.feeds import days_in, read_feed
+from leaktrace.sources.feeds import read_feed
 from leaktrace.sources.files import SharedPath
-from leaktrace.sources.merged_table import MergedTable, daily_batches
+from leaktrace.sources.merged_table import MergedTable, pending_batches
 from leaktrace.sources.schemas import FLAG, LONG, TEXT, described
 from leaktrace.sources.workspace import output_folder
 
@@ -71,14 +71,18 @@ def order_series(spark: SparkSession, out_dir: str) -> DerivedTable:
     )
 
 
+def _progress(series: DerivedTable) -> SharedPath:
+    """The note that lists the merged days. It only saves work: merging a day again would change nothing."""
+    return SharedPath(series.result.spark, f"{series.result.path}/_merged_days")
+
+
 def merge_into_series(series: DerivedTable, pulls: DataFrame, days: Sequence[str]) -> None:
     """Merge the pulls delivered on ``days``, rewriting only the days on which those pulls happened."""
-    progress = SharedPath(series.result.spark, f"{series.result.path}/_merged_days")
-    merged = progress.read_note().split()
+    merged = _progress(series).read_note().split()
     if new_days := sorted(set(days).difference(merged)):
         batch = pulls.where(F.col("ds").isin(new_days) & F.col("order_id").isNotNull())
         series.absorb(_first_deliveries(batch.withColumn("event_date", F.coalesce(day_text("event_time"), "ds"))))
-        progress.write_note(" ".join([*merged, *new_days]))
+        _progress(series).write_note(" ".join([*merged, *new_days]))
 
 
 def source_series_upsert(
@@ -96,7 +100,7 @@ def source_series_upsert(
     """
     series = order_series(spark, output_folder(spark, out_dir))
     events = read_feed(spark, data_dir, "order_events")
-    for days in daily_batches(days_in(events), first_load_until):
+    for days in pending_batches(events, "ds", _progress(series).read_note().split(), first_load_until):
         merge_into_series(series, web_pulls(events, channel), days)
     return series.result.read()
 
@@ -143,6 +147,6 @@ def source_seller_registry_merge(
     """
     registry = seller_registry(spark, output_folder(spark, out_dir))
     events = read_feed(spark, data_dir, "order_events")
-    for days in daily_batches(days_in(events), first_load_until):
+    for days in pending_batches(events, "ds", registry.days(), first_load_until):
         merge_into_registry(registry, web_pulls(events, channel), days)
     return registry.read()

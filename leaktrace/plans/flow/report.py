@@ -57,9 +57,8 @@ def with_new_owners(monitor: DataFrame, new_owners: DataFrame, keys: Sequence[st
 
 
 def report_rows(flow: DataFrame, counts: DataFrame, keys: Sequence[str], levels: FlowLevels) -> DataFrame:
-    """Pair the ``flow`` rows that reach a level with the series ``counts`` and baselines of the same keys."""
-    paired = flow.where(reaches_report_level(levels)).join(counts.select(*keys, "order_cnt", "baseline"), list(keys))
-    return growth_vs_baseline(paired, "order_cnt").withColumn("event_date", F.col("ds"))
+    """Pair the ``flow`` rows that reach a level with the series ``counts`` of the same keys."""
+    return flow.where(reaches_report_level(levels)).join(counts, list(keys)).withColumn("event_date", F.col("ds"))
 
 
 def _day_flow(spark: SparkSession, data_dir: str, days: RunDays, channel: Channel) -> DataFrame:
@@ -111,9 +110,9 @@ def order_flow_report(
     feed, and repeated feed rows multiply. Returns the stored partition, most orders first.
     """
     flow = _day_flow(spark, data_dir, days, channel)
-    counts = source_trailing_peak(spark, data_dir, days=days)
+    rows = report_rows(flow, source_trailing_peak(spark, data_dir, days=days), ["src_ip"], levels)
     table = report_table(spark, output_folder(spark, out_dir))
-    table.replace_day(report_rows(flow, counts, ["src_ip"], levels), days.business)
+    table.replace_day(growth_vs_baseline(rows, "order_cnt"), days.business)
     return table.read_day(days.business).orderBy(F.desc("order_id_cnt_uv"))
 
 
@@ -137,11 +136,11 @@ def order_flow_backfill(
     series = in_range(read_series(spark, data_dir).withColumnRenamed("event_date", "ds"), baseline_days)
     new_owners = daily_new_owner_counts(in_range(read_pulls(spark, data_dir, channel), 1))
     peaks = rolling_max(series, ["src_ip"], "ds", "order_cnt", baseline_days).drop("order_cnt")
-    flow = with_new_owners(monitor, new_owners, SOURCE_DAY)
+    rows = report_rows(with_new_owners(monitor, new_owners, SOURCE_DAY), series, SOURCE_DAY, levels)
 
     table = report_table(spark, output_folder(spark, out_dir))
     days_run = days_in(monitor)
-    table.replace_days(report_rows(flow, attach(series, peaks, SOURCE_DAY), SOURCE_DAY, levels), days_run)
+    table.replace_days(growth_vs_baseline(attach(rows, peaks, SOURCE_DAY), "order_cnt"), days_run)
     return table.read(days_run).drop("ds")
 
 

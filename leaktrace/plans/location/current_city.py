@@ -11,8 +11,8 @@ from leaktrace.functions.times import since_epoch
 from leaktrace.operators.ordering import top_label
 from leaktrace.plans.location.export import sightings
 from leaktrace.settings import LOCATION_PRODUCT
-from leaktrace.sources.feeds import days_in, read_feed
-from leaktrace.sources.merged_table import MergedTable, daily_batches
+from leaktrace.sources.feeds import read_feed
+from leaktrace.sources.merged_table import MergedTable, pending_batches
 from leaktrace.sources.schemas import TEXT, TIME, described
 from leaktrace.sources.workspace import output_folder
 
@@ -62,6 +62,6 @@ def device_current_city_upsert(
     """
     table = current_cities(spark, output_folder(spark, out_dir))
     locations = read_feed(spark, data_dir, "device_locations")
-    for days in daily_batches(days_in(locations, "event_day"), first_load_until):
+    for days in pending_batches(locations, "event_day", table.days(), first_load_until):
         merge_sightings(table, sightings(locations, product), days)
     return table.read()

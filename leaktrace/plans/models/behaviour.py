@@ -49,8 +49,8 @@ def _seller_counts(pulls: DataFrame) -> DataFrame:
 
 
 def _monitor_counts(monitor: DataFrame) -> DataFrame:
-    names = {"order_id_cnt_uv": "metered_orders", "owner_id_cnt": "metered_sellers", "diff_owner_cnt": "metered_foreign"}
-    counts = [F.greatest(F.max(column), F.lit(0)).alias(name) for column, name in names.items()]
+    names = {"order_id_cnt_uv": "orders", "owner_id_cnt": "sellers", "diff_owner_cnt": "foreign"}
+    counts = [F.greatest(F.max(column), F.lit(0)).alias(f"metered_{name}") for column, name in names.items()]
     return monitor.where(F.col("src_ip").isNotNull()).groupBy(*SOURCE_DAY).agg(*counts)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaktrace.days import spread_days
@@ -15,9 +15,13 @@ from leaktrace.sources.workspace import materialize
 SPIKE_CLIP = 1.0
 
 
+def _weekday() -> Column:
+    return F.weekday(day_date("event_date"))
+
+
 def _histories(counts: DataFrame, min_days: int) -> DataFrame:
-    """Per regular address, the ``weekdays`` and ``logs`` of its counts: one for each day, so the arrays are short."""
-    days = F.collect_list(F.struct(F.weekday(day_date("event_date")).alias("weekday"), F.log1p("order_cnt").alias("log")))
+    """Per regular address, the ``weekday`` and ``log`` of each count. With one count a day, the array is short."""
+    days = F.collect_list(F.struct(_weekday().alias("weekday"), F.log1p("order_cnt").alias("log")))
     return counts.groupBy("src_ip").agg(days.alias("days")).where(F.size("days") >= min_days)
 
 
@@ -43,6 +47,6 @@ def source_volume_forecast(
     effects = F.lit(_weekday_effects(histories))
     levelled = F.sort_array(F.transform("days", lambda day: day["log"] - F.get(effects, day["weekday"])))
     levels = histories.withColumn("logs", levelled).select("src_ip", sorted_median("logs").alias("level"))
-    forecast = F.expm1(F.col("level") + F.get(effects, F.weekday(day_date("event_date"))))
+    forecast = F.expm1(F.col("level") + F.get(effects, _weekday()))
     dated = levels.withColumn("event_date", F.explode(F.lit(coming_days)))
     return dated.select("src_ip", "event_date", F.greatest(forecast, F.lit(0.0)).alias("forecast"))

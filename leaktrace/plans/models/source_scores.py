@@ -66,9 +66,9 @@ def source_anomaly_scores(
     parts = [f"part_{name}" for name in features]
 
     def scored_against(usual: DataFrame) -> DataFrame:
-        distances = Spread.of(usual, features).distance_parts(FEATURE_NOISE)
+        distances = dict(zip(parts, Spread.of(usual, features).distance_parts(FEATURE_NOISE), strict=True))
         score = F.sqrt(F.abs(sum(map(F.col, parts))) / len(parts))
-        return source_days.withColumns(dict(zip(parts, distances, strict=True))).withColumn("score", computed_once(score))
+        return source_days.withColumns(distances).withColumn("score", computed_once(score))
 
     scored = scored_against(scored_against(source_days).where(F.col("score") <= usual_within))
     largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")

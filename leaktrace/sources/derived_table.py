@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaktrace.days import spread_days
-from leaktrace.functions.times import day_date, day_text
-from leaktrace.operators.joins import attach
+from leaktrace.operators.baselines import days_around
+from leaktrace.operators.joins import attach, restrict
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.files import SharedPath
-from leaktrace.sources.workspace import cached
+from leaktrace.sources.workspace import cached, materialize, scratch_space
 
 
 def _rewrite_note(table: DayTable) -> SharedPath:
@@ -59,14 +59,15 @@ class DerivedTable:
 
     def absorb(self, facts: DataFrame) -> None:
         """Store a batch of facts and bring the result up to date, removing rows that no longer hold."""
-        torn = torn_days(self.result)
-        if torn or not self.keys or not self.result.days():
-            days = sorted({*torn, *self._store(facts)})
-            self._replace(self.derive(self._evidence_for(days)), days)
-            return
-        with cached(facts):
-            days = self._store(facts)
-            self._replace(self._with_touched_keys_redone(facts, days), days)
+        with scratch_space(self.result.spark):
+            torn = torn_days(self.result)
+            if torn or not self.keys or not self.result.days():
+                days = sorted({*torn, *self._store(facts)})
+                self._replace(self.derive(self._evidence_for(days)), days)
+                return
+            with cached(facts):
+                if days := self._store(facts):
+                    self._replace(self._with_touched_keys_redone(facts, days), days)
 
     def _store(self, facts: DataFrame) -> list[str]:
         return spread_days(self.evidence.append(facts), *self.reach)
@@ -77,18 +78,13 @@ class DerivedTable:
 
     def _with_touched_keys_redone(self, facts: DataFrame, days: list[str]) -> DataFrame:
         first, last = self.reach
-        touched = facts.select(*self.keys, self.evidence.day_column).distinct()
-        changed = self._around(touched, first, last, self.result.day_column)
-        needed = self._around(touched, first - last, last - first, self.evidence.day_column)
-        derived = self.derive(attach(self._evidence_for(days), needed, needed.columns, "left_semi"))
+        day = self.evidence.day_column
+        changed = materialize(days_around(facts, self.keys, day, first, last))
+        derived = self.derive(restrict(self._evidence_for(days), days_around(changed, self.keys, day, -last, -first)))
+        changed = changed.withColumnRenamed(day, self.result.day_column)
         kept = attach(self.result.read(days), changed, changed.columns, "left_anti")
         return kept.unionByName(attach(derived, changed, changed.columns, "left_semi").select(*kept.columns))
 
-    def _around(self, touched: DataFrame, first: int, last: int, day_column: str) -> DataFrame:
-        date = day_date(self.evidence.day_column)
-        dates = F.explode(F.sequence(F.date_add(date, first), F.date_add(date, last))).alias("date")
-        return touched.select(*self.keys, dates).select(*self.keys, day_text("date").alias(day_column))
-
     def _replace(self, rows: DataFrame, days: list[str]) -> None:
         if not days:
             return

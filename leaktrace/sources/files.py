@@ -14,6 +14,9 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -29,6 +32,9 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
     def read_note(self) -> str:
         """The text of a small file; empty if it is missing or its writer stopped before closing it."""
         if not self.exists():

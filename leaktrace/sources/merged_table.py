@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaktrace.days import parse_day
 from leaktrace.sources.day_table import conform, no_rows
+from leaktrace.sources.feeds import days_in
 from leaktrace.sources.files import SharedPath
 
 _COPIES = ("even", "odd")
 
 
-def daily_batches(days: Iterable[str], first_load_until: str) -> list[list[str]]:
-    """Cut days into one first load up to ``first_load_until`` and one batch for each later day."""
+def pending_batches(feed: DataFrame, day_column: str, merged: list[str], first_load_until: str) -> list[list[str]]:
+    """The feed's days beyond ``merged``: one first load up to ``first_load_until``, then a batch for each day.
+
+    Partitions of merged days are not read.
+    """
     parse_day(first_load_until)
-    ordered = sorted(days)
+    ordered = days_in(feed.where(~F.col(day_column).isin(merged)), day_column)
     first_load = [day for day in ordered if day <= first_load_until]
     later = [[day] for day in ordered if day > first_load_until]
     return [first_load, *later] if first_load else later
@@ -41,6 +46,10 @@ class MergedTable:
         """The days of every batch merged so far, in the order of merging."""
         return max((json.loads(self._note(copy).read_note() or "[]") for copy in _COPIES), key=len)
 
+    def days(self) -> list[str]:
+        """Every day merged so far."""
+        return sorted(day for batch in self.batches() for day in batch)
+
     def read(self) -> DataFrame:
         """The table after the last finished merge."""
         return self._read(len(self.batches()))

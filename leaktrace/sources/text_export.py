@@ -1,8 +1,8 @@
-"""Tab-separated UTF-8 text without header or quoting, one record per line.
+r"""Tab-separated UTF-8 text without header or quoting, one record per line.
 
-Spaces and quotes are written as they are. A backslash, tab or line break inside a value is written as
-``\\\\``, ``\\t``, ``\\n`` or ``\\r``, and null as ``\\N``, so files can be split at any line and read back
-exactly.
+Spaces and quotes are written as they are. A backslash, tab, line break or byte order mark inside a value is
+written as ``\\``, ``\t``, ``\n``, ``\r`` or ``\ufeff``, and null as ``\N``, so files can be split at any line
+and read back exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 NULL_FIELD = "\\N"
 _BACKSLASH = "\\"
-_ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+_ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r", "\ufeff": "\\ufeff"}
 
 
 def _escape(value: Column) -> Column:

@@ -6,11 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from leaktrace.sources.files import SharedPath
+
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
@@ -33,6 +38,22 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else fresh_folder(spark, "output")
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes within the block at its end, and nothing else.
+
+    A job's result may read from such tables, so it has to be saved or shown inside the block.
+    """
+    made: list[str] = []
+    outer = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for path in made:
+            SharedPath(spark, path).remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and read on from there.
 
@@ -41,6 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = fresh_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
+    _scratch_tables.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from leaktrace.sources.workspace import scratch_space
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,9 +29,14 @@ CATCH_UP = Pace()
 
 def follow(stream: DataFrame, out_dir: str, name: str, handle: Callable[[DataFrame], object], pace: Pace) -> None:
     """Pass each micro-batch to ``handle``, resuming after the last one that the job ``name`` finished."""
+
+    def handle_and_tidy(batch: DataFrame, _: int) -> None:
+        with scratch_space(stream.sparkSession):
+            handle(batch)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        stream.writeStream.foreachBatch(handle_and_tidy)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaktrace.functions.ratios import growth_text, whole_percent
-from leaktrace.operators.baselines import rolling_max
-from leaktrace.operators.joins import attach
+from leaktrace.operators.baselines import days_around, rolling_max
+from leaktrace.operators.joins import restrict
 from leaktrace.operators.ordering import value_at_rank
 from leaktrace.plans.flow.new_sellers import seller_turnover
 from leaktrace.plans.flow.pulls import SOURCE_DAY, daily_counts, series_counts, web_pulls
@@ -17,30 +17,31 @@ from leaktrace.settings import FLOW_LEVELS, WEB_CHANNEL, Channel, FlowLevels
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.derived_table import DerivedTable
 from leaktrace.sources.feeds import stream_feed
-from leaktrace.sources.schemas import LONG, TEXT, TIME, described
+from leaktrace.sources.schemas import FLAG, LONG, TEXT, TIME, described
 from leaktrace.sources.workspace import output_folder
 from leaktrace.streaming.runner import CATCH_UP, Pace, follow
 
 _SOURCE = ("src_ip", TEXT, "address that pulled orders")
 _BATCH_DAY = ("ds", TEXT, "batch day")
-_MEASURE = ("measure", TEXT, "orders, owners or mismatch")
+_SELLER = ("owner_id", LONG, "seller whose orders were pulled")
 
-FIRST_SEEN_SCHEMA = described(
+FIRST_PULL_SCHEMA = described(
     _SOURCE,
     _BATCH_DAY,
-    _MEASURE,
-    ("value", LONG, "an order or seller that counts towards the measure"),
-    ("event_time", TIME, "when it was first pulled"),
+    _SELLER,
+    ("order_id", LONG, "the order"),
+    ("is_foreign", FLAG, "whether an account other than the seller pulled it"),
+    ("event_time", TIME, "when that first happened"),
 )
 LEVEL_ALERT_SCHEMA = described(
     _SOURCE,
     _BATCH_DAY,
-    _MEASURE,
+    ("measure", TEXT, "orders, owners or mismatch"),
     ("final_count", LONG, "the count so far"),
     ("crossed_at", TIME, "when the count reached its level"),
 )
 
-REACHED_SELLERS_SCHEMA = described(_SOURCE, _BATCH_DAY, ("owner_id", LONG, "seller whose orders were pulled"))
+REACHED_SELLERS_SCHEMA = described(_SOURCE, _BATCH_DAY, _SELLER)
 NEW_SELLER_ALERT_SCHEMA = described(
     _SOURCE,
     _BATCH_DAY,
@@ -57,35 +58,39 @@ BREACH_SCHEMA = described(
     ("diff_ratio", TEXT, "growth over that peak, as a percent"),
 )
 
-MEASURED = [*SOURCE_DAY, "measure"]
 
-
-def _measured_values(pulls: DataFrame) -> DataFrame:
-    measures = [
-        F.col("order_id").alias("orders"),
-        F.col("owner_id").alias("owners"),
-        F.when(F.col("is_foreign"), F.col("order_id")).alias("mismatch"),
-    ]
+def _first_pulls(pulls: DataFrame) -> DataFrame:
     timed = pulls.where(F.col("event_time").isNotNull())
-    return timed.unpivot([*SOURCE_DAY, "event_time"], measures, "measure", "value").where(F.col("value").isNotNull())
+    return timed.groupBy(*SOURCE_DAY, "owner_id", "order_id", "is_foreign").agg(F.min("event_time").alias("event_time"))
 
 
-def _first_seen(values: DataFrame) -> DataFrame:
-    return values.groupBy(*MEASURED, "value").agg(F.min("event_time").alias("event_time"))
+def _busy_days(rows: DataFrame, enough_rows: Column) -> DataFrame:
+    """The source-days that might reach a level. Counting rows is cheap and rules out nearly all the others."""
+    return rows.groupBy(*SOURCE_DAY).agg(enough_rows.alias("enough")).where("enough").drop("enough")
 
 
-def level_crossings(values: DataFrame, levels: FlowLevels) -> DataFrame:
+def level_crossings(pulls: DataFrame, levels: FlowLevels) -> DataFrame:
     """The measures that reach their level ``n``, which happens at the ``n``-th earliest first sighting."""
+    enough_rows = (F.count("*") >= min(levels.orders, levels.owners)) | (F.count_if("is_foreign") >= levels.mismatch)
+    measures = [
+        F.col("order_id").alias("orders"),
+        F.col("owner_id").alias("owners"),
+        F.when(F.col("is_foreign"), F.col("order_id")).alias("mismatch"),
+    ]
+    first_seen = (
+        restrict(pulls, _busy_days(pulls, enough_rows))
+        .unpivot([*SOURCE_DAY, "event_time"], measures, "measure", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy(*SOURCE_DAY, "measure", "value")
+        .agg(F.min("event_time").alias("crossed_at"))
+    )
     level = (
         F.when(F.col("measure") == "orders", levels.orders)
         .when(F.col("measure") == "owners", levels.owners)
         .otherwise(levels.mismatch)
     )
-    # Rows are at least as many as distinct values, so this cheap count rules out nearly every address.
-    possible = values.groupBy(*MEASURED).count().where(F.col("count") >= level)
-    first_seen = _first_seen(attach(values, possible, MEASURED, "left_semi"))
-    crossings = value_at_rank(first_seen, MEASURED, "event_time", level)
-    return crossings.withColumnsRenamed({"size": "final_count", "event_time": "crossed_at"})
+    crossings = value_at_rank(first_seen, [*SOURCE_DAY, "measure"], "crossed_at", level)
+    return crossings.withColumnRenamed("size", "final_count")
 
 
 def stream_source_level_alerts(
@@ -103,19 +108,21 @@ def stream_source_level_alerts(
     """
     out_dir = output_folder(spark, out_dir)
     alerts = DerivedTable(
-        evidence=DayTable(spark, f"{out_dir}/source_level_values", FIRST_SEEN_SCHEMA),
+        evidence=DayTable(spark, f"{out_dir}/source_level_pulls", FIRST_PULL_SCHEMA),
         result=DayTable(spark, f"{out_dir}/source_level_alerts", LEVEL_ALERT_SCHEMA),
         derive=partial(level_crossings, levels=levels),
         keys=["src_ip"],
     )
-    values = _measured_values(web_pulls(stream_feed(spark, data_dir, "order_events", pace.files_per_batch), channel))
-    follow(values, out_dir, "source_level_alerts", lambda batch: alerts.absorb(_first_seen(batch)), pace)
+    pulls = web_pulls(stream_feed(spark, data_dir, "order_events", pace.files_per_batch), channel)
+    pulls = pulls.select(*FIRST_PULL_SCHEMA.names)
+    follow(pulls, out_dir, "source_level_alerts", lambda batch: alerts.absorb(_first_pulls(batch)), pace)
     return alerts.result.read()
 
 
 def new_seller_alerts(reached: DataFrame, levels: FlowLevels) -> DataFrame:
     """The source-days with enough sellers that were not reached the day before."""
-    alerts = seller_turnover(reached).where(F.col("new_sellers") >= levels.new_owners)
+    compared = days_around(_busy_days(reached, F.count("*") >= levels.new_owners), ["src_ip"], "ds", -1, 0)
+    alerts = seller_turnover(restrict(reached, compared)).where(F.col("new_sellers") >= levels.new_owners)
     return alerts.select(
         *SOURCE_DAY,
         F.col("sellers").alias("owner_id_cnt"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Tests run many short plans, on which the optimizing Java compiler costs more than it saves.
@@ -106,3 +109,23 @@ def configure(spark):
 def many_tasks(configure) -> None:
     """Plan as for large data: nothing is broadcast, and small partitions are not merged into one."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Expect the enclosed job to die just before ``owner.method`` is called with arguments that pass ``when``."""
+
+    @contextmanager
+    def stop(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+        original = getattr(owner, method)
+
+        def die_or_go_on(*arguments):
+            if when(*arguments):
+                raise RuntimeError("stopped by the test")
+            return original(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, method, die_or_go_on)
+            yield
+
+    return stop

@@ -31,10 +31,6 @@ def write_feeds(folder: Path | str, **rows: list[dict]) -> str:
     return str(folder)
 
 
-def read_rows(folder: str, name: str) -> list[dict]:
-    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
-
-
 def at(day: str, clock: str = "12:00:00") -> datetime:
     return datetime.strptime(f"{day} {clock}", "%Y%m%d %H:%M:%S")
 

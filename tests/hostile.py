@@ -64,7 +64,7 @@ def _order_events(dice: _Dice) -> list[dict]:
             for order in range(dice.choice([98, 104, 110])):
                 owner = first_owner + order % owners
                 rows.append(pull(address, owner, order, ds, user_id=999, event_time=dice.time_near(ds)))
-    return rows
+    return [{**row, "event_id": number} for number, row in enumerate(rows)]
 
 
 def _case_call(dice: _Dice) -> dict:

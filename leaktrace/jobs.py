@@ -2,6 +2,7 @@
 
 from leaktrace.plans.apps.alert import (
     app_alert_backfill,
+    app_alert_changes,
     app_alert_reasons,
     app_case_alert,
     app_growth_flags,
@@ -30,11 +31,12 @@ from leaktrace.plans.blame.suspects import (
     posterior_backtest,
 )
 from leaktrace.plans.daily_run import daily_risk_run
+from leaktrace.plans.flow.backtest import flow_level_sweep, flow_rule_backtest
 from leaktrace.plans.flow.cases import case_order_last_pull, reported_source_exposure, source_case_rate
 from leaktrace.plans.flow.estimates import heavy_order_readers, source_weekly_reach_estimate
-from leaktrace.plans.flow.incidents import flow_rule_backtest, source_alert_episodes, source_robust_outliers
+from leaktrace.plans.flow.incidents import source_alert_episodes, source_robust_outliers
 from leaktrace.plans.flow.incremental import source_seller_registry_merge, source_series_upsert
-from leaktrace.plans.flow.monitor import source_monitor_build, subnet_flow_rollup
+from leaktrace.plans.flow.monitor import account_flow_alert, source_monitor_build, subnet_flow_rollup
 from leaktrace.plans.flow.new_sellers import (
     new_source_seller_pairs,
     seller_new_source_alert,
@@ -64,7 +66,12 @@ from leaktrace.plans.networks.sources import (
     source_account_rings,
     source_seller_dense_core,
 )
-from leaktrace.plans.quality.feeds import case_key_conflicts, flow_feed_reconciliation, late_arrival_profile
+from leaktrace.plans.quality.feeds import (
+    case_key_conflicts,
+    feed_volume_check,
+    flow_feed_reconciliation,
+    late_arrival_profile,
+)
 from leaktrace.plans.quality.reports import app_report_validation
 from leaktrace.streaming.cases import stream_app_share_windows, stream_case_pull_match, stream_seller_top_suspect
 from leaktrace.streaming.landing import stream_device_city_pairs, stream_event_landing
@@ -78,8 +85,10 @@ from leaktrace.streaming.source_alerts import (
 __all__ = [
     "abuse_risk_propagation",
     "abusive_source_classifier",
+    "account_flow_alert",
     "alerted_app_sellers",
     "app_alert_backfill",
+    "app_alert_changes",
     "app_alert_reasons",
     "app_case_alert",
     "app_day_report_build",
@@ -102,7 +111,9 @@ __all__ = [
     "device_city_export",
     "device_current_city_upsert",
     "device_home_city",
+    "feed_volume_check",
     "flow_feed_reconciliation",
+    "flow_level_sweep",
     "flow_rule_backtest",
     "heavy_order_readers",
     "late_arrival_profile",

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +33,14 @@ class LogisticModel:
     spark: SparkSession
     path: str
 
-    def fit(self, examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.01) -> None:
+    def fit(self, examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.002) -> None:
         """Learn the boolean ``label``. One blank example of each class lets any number of labels do."""
         known = examples.select(*(F.col(name).cast("double") for name in [*features, label]))
         blanks = self.spark.range(0, 2, 1, 1).select(*[F.lit(0.0)] * len(features), F.col("id").cast("double"))
         stages = [
             VectorAssembler(inputCols=list(features), outputCol="features"),
-            LogisticRegression(labelCol=label, family="binomial", regParam=penalty),
+            # With few features, reweighted least squares needs far fewer passes than a gradient method.
+            GeneralizedLinearRegression(labelCol=label, family="binomial", regParam=penalty, tol=1e-3),
         ]
         version = uuid.uuid4().hex
         Pipeline(stages=stages).fit(known.union(blanks)).save(f"{self.path}/{version}")
@@ -73,11 +74,14 @@ class Spread:
     def of(cls, rows: DataFrame, features: Sequence[str]) -> Spread:
         """Measure in one aggregation, which returns one row per feature. Without rows, everything is 0."""
         values = rows.select(*features, F.posexplode(F.array(*features)).alias("_place", "_value"))
-        moments = [F.avg("_value"), *(F.covar_pop("_value", name) for name in features)]
+        moments = [F.avg("_value"), F.var_pop("_value"), *(F.avg(F.col("_value") * F.col(f)) for f in features)]
         measured = np.zeros((len(features), len(moments)))
         for place, *numbers in values.groupBy("_place").agg(*moments).collect():
             measured[place] = numbers
-        return cls(features, measured[:, 0], measured[:, 1:])
+        means, variances, products = measured[:, 0], measured[:, 1], measured[:, 2:]
+        covariances = products - np.outer(means, means)
+        np.fill_diagonal(covariances, variances)
+        return cls(features, means, covariances)
 
     def standardised(self) -> dict[str, Column]:
         """The features that vary at all, scaled to mean 0 and variance 1."""

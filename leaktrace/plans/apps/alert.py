@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaktrace.days import RunDays
+from leaktrace.days import RunDays, parse_day
 from leaktrace.functions import all_present
 from leaktrace.functions.ratios import rounded_ratio
 from leaktrace.functions.text import parse_percent
 from leaktrace.functions.times import day_date
 from leaktrace.operators.joins import restrict
+from leaktrace.operators.novelty import presence
 from leaktrace.settings import APP_LEVELS, INTERNAL_APP, RUN_DAYS, AppLevels
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import days_between, days_in, read_feed
@@ -64,6 +65,11 @@ def _measures_on(snapshot: DataFrame, days: RunDays, levels: AppLevels) -> DataF
     return measures_met(snapshot, day == days.base, day == days.after_base, levels)
 
 
+def _measures_by_age(reports: DataFrame, base_days_ago: int, levels: AppLevels) -> DataFrame:
+    age = F.datediff(day_date("ds"), day_date("event_date"))
+    return measures_met(reports, age == base_days_ago, age == base_days_ago - 1, levels)
+
+
 def _any_met(*measures: str) -> Column:
     return F.coalesce(*measures).isNotNull()
 
@@ -113,14 +119,30 @@ def app_alert_backfill(
 ) -> DataFrame:
     """Rebuild the alert of every snapshot, or of those from ``first_day`` to ``last_day``, in one pass."""
     reports = read_feed(spark, data_dir, "app_day_reports").where(days_between("ds", first_day, last_day))
-    age = F.datediff(day_date("ds"), day_date("event_date"))
-    measures = measures_met(reports, age == base_days_ago, age == base_days_ago - 1, levels)
+    measures = _measures_by_age(reports, base_days_ago, levels)
     table = alert_table(spark, output_folder(spark, out_dir))
     snapshots = days_in(reports)
     table.replace_days(flagged_history(reports, measures, internal_app), snapshots)
     return table.read(snapshots)
 
 
+def app_alert_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: RunDays = RUN_DAYS,
+    levels: AppLevels = APP_LEVELS,
+    internal_app: str = INTERNAL_APP,
+) -> DataFrame:
+    """Say which alerts are ``raised``, ``continued`` or ``cleared`` since the day before, so that news stands out."""
+    reports = read_feed(spark, data_dir, "app_day_reports").where(F.col("appkey") != internal_app)
+    base_days_ago = (parse_day(days.business) - parse_day(days.base)).days
+    flagged = _measures_by_age(reports, base_days_ago, levels).where(_any_met(*REASONS))
+    change = F.when(F.col("is_new"), "raised").when(F.col("now"), "continued").otherwise("cleared")
+    compared = presence(flagged, APP, F.col("ds") == days.business, F.col("ds") == days.previous)
+    return compared.select(*APP, change.alias("alert_state"))
+
+
 def app_alert_reasons(
     spark: SparkSession, data_dir: str, *, days: RunDays = RUN_DAYS, levels: AppLevels = APP_LEVELS
 ) -> DataFrame:

@@ -111,3 +111,9 @@ WHERE NOT EXISTS (
     SELECT 1 FROM splits b WHERE b.appkey = a.appkey AND b.d * b.d * a.n1 * a.n2 > a.d * a.d * b.n1 * b.n2)
 QUALIFY row_number() OVER (PARTITION BY appkey ORDER BY onset_date) = 1
 """
+
+APP_ALERT_CHANGES = f"""
+SELECT appkey, title, CASE WHEN min(ds) = '20141027' THEN 'raised'
+                           WHEN max(ds) = '20141026' THEN 'cleared' ELSE 'continued' END AS alert_state
+FROM ({APP_ALERT_BACKFILL}) WHERE ds IN ('20141026', '20141027') GROUP BY ALL
+"""

@@ -10,10 +10,10 @@ from leaktrace.functions import all_present
 from leaktrace.functions.sketches import summary_of
 from leaktrace.functions.times import seconds_between
 from leaktrace.operators.shares import with_fraction
-from leaktrace.plans.blame.calls import SELLER_APP, read_identified_calls
+from leaktrace.plans.blame.calls import SELLER_APP, identified, is_history
 from leaktrace.settings import RUN_DAYS
 from leaktrace.sources.day_table import DayTable
-from leaktrace.sources.feeds import days_between, read_feed
+from leaktrace.sources.feeds import days_between, days_in, read_feed
 from leaktrace.sources.schemas import BYTES, LONG, TEXT, described
 from leaktrace.sources.workspace import output_folder
 
@@ -47,14 +47,14 @@ def seller_app_prior_estimate(
 ) -> DataFrame:
     """Estimate the priors from small daily summaries, so that no order id has to be kept or read again.
 
-    The days from ``summarise_from`` to the base day are summarised anew, by default all. Earlier days are
-    taken as stored, so a daily run needs to read only its newest day of calls.
+    The feed's days up to the base day are summarised anew, or only those from ``summarise_from`` on. Other
+    days are taken as stored, so a daily run needs only its newest day of calls.
     """
     table = order_summaries(spark, output_folder(spark, out_dir))
-    calls = read_identified_calls(spark, data_dir).where(days_between("ds", summarise_from, days.base))
-    summaries = calls.groupBy(*SELLER_APP, "ds").agg(summary_of("order_id").alias("orders"))
-    table.replace_range(summaries, summarise_from, days.base)
-    return estimated_priors(table.read_range(None, days.base))
+    calls = read_feed(spark, data_dir, "case_calls").where(days_between("ds", summarise_from, days.base))
+    summaries = identified(calls).groupBy(*SELLER_APP, "ds").agg(summary_of("order_id").alias("orders"))
+    table.replace_days(summaries, days_in(calls))
+    return estimated_priors(table.read().where(is_history(days)))
 
 
 def call_delay_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int = 2000) -> DataFrame:

@@ -18,17 +18,9 @@ from leaktrace.session import side_by_side
 from leaktrace.settings import LOCATION_DAY, RUN_DAYS
 from leaktrace.sources.feeds import require_columns
 from leaktrace.sources.files import SharedPath
+from leaktrace.sources.schemas import DAILY_FEEDS
 from leaktrace.sources.workspace import output_folder
 
-DAILY_FEEDS = (
-    "device_locations",
-    "app_day_reports",
-    "case_calls",
-    "source_day_monitor",
-    "source_day_series",
-    "order_events",
-)
-
 # Per daily table: the job that writes it, and where it lies.
 DAILY_TABLES = {
     "app_case_alert": (app_case_alert, alert_table),

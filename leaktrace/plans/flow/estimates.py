@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from leaktrace.functions import all_present
 from leaktrace.functions.sketches import summary_of
 from leaktrace.operators.baselines import calendar_window
-from leaktrace.plans.flow.pulls import SOURCE_DAY, read_pulls
+from leaktrace.plans.flow.pulls import SOURCE_DAY, web_pulls
 from leaktrace.settings import WEB_CHANNEL, Channel
 from leaktrace.sources.day_table import DayTable
-from leaktrace.sources.feeds import days_between, read_feed
+from leaktrace.sources.feeds import days_between, days_in, read_feed
 from leaktrace.sources.schemas import BYTES, TEXT, described
 from leaktrace.sources.workspace import output_folder
 
@@ -50,13 +50,13 @@ def source_weekly_reach_estimate(
 ) -> DataFrame:
     """Estimate each address's sellers and orders over a rolling week, to catch scrapers that work slowly.
 
-    All days, or those from ``first_day`` to ``last_day``, are summarised anew and answered. Their weeks reach
-    back into the summaries that earlier runs have stored.
+    The feed's days are summarised anew, and weeks also reach into the summaries that earlier runs have stored.
+    ``first_day`` and ``last_day`` limit the days that are summarised and answered.
     """
     table = reach_summaries(spark, output_folder(spark, out_dir))
-    pulls = read_pulls(spark, data_dir, channel).where(days_between("ds", first_day, last_day))
+    events = read_feed(spark, data_dir, "order_events").where(days_between("ds", first_day, last_day))
     summaries = [summary_of("owner_id").alias("owners"), summary_of("order_id").alias("orders")]
-    table.replace_range(pulls.groupBy(*SOURCE_DAY).agg(*summaries), first_day, last_day)
+    table.replace_days(web_pulls(events, channel).groupBy(*SOURCE_DAY).agg(*summaries), days_in(events))
     needed = table.read().where(days_between("ds", first_day, last_day, window_days - 1))
     return rolling_reach(needed, window_days).where(days_between("ds", first_day, last_day))
 

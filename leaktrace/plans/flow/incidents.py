@@ -1,26 +1,16 @@
-"""Incidents in an address's history, and how well the report levels find real ones."""
+"""Incidents in an address's history."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaktrace.functions import computed_once
 from leaktrace.functions.arrays import sorted_median
 from leaktrace.functions.times import day_date, day_text
-from leaktrace.operators.baselines import calendar_window, days_around
-from leaktrace.operators.joins import restrict
-from leaktrace.plans.flow.new_sellers import daily_new_owner_counts
-from leaktrace.plans.flow.pulls import (
-    SOURCE_DAY,
-    SOURCE_SELLER,
-    daily_counts,
-    monitor_rules,
-    reaches_monitor_level,
-    read_pulls,
-    read_series,
-)
-from leaktrace.settings import FLOW_LEVELS, WEB_CHANNEL, Channel, FlowLevels
+from leaktrace.operators.baselines import calendar_window
+from leaktrace.plans.flow.pulls import daily_counts, reaches_monitor_level, read_series
+from leaktrace.settings import FLOW_LEVELS, FlowLevels
 from leaktrace.sources.feeds import last_day_of, read_feed
 
 
@@ -81,51 +71,3 @@ def source_robust_outliers(
         .where(excess > deviations * F.greatest("mad", F.lit(1)))
         .select("src_ip", "event_date", "order_cnt", F.size("history").alias("history_days"), "median_cnt", "mad")
     )
-
-
-def source_labels(verdicts: DataFrame) -> DataFrame:
-    """One label per decided address and day: ``abusive`` if any analyst said so."""
-    decided = verdicts.where(F.col("abusive").isNotNull())
-    return decided.groupBy(*SOURCE_DAY).agg(F.max("abusive").alias("abusive"))
-
-
-def _confusion(rule: str) -> Column:
-    fired, abusive = F.col(rule), F.col("abusive")
-    return F.struct(
-        F.lit(rule).alias("rule_name"),
-        F.count_if(fired & abusive).alias("true_pos"),
-        F.count_if(fired & ~abusive).alias("false_pos"),
-        F.count_if(~fired & abusive).alias("false_neg"),
-        F.count_if(~fired & ~abusive).alias("true_neg"),
-    )
-
-
-def flow_rule_backtest(
-    spark: SparkSession, data_dir: str, *, levels: FlowLevels = FLOW_LEVELS, channel: Channel = WEB_CHANNEL
-) -> DataFrame:
-    """Precision and recall of each report level, and of all together, against the analysts' verdicts."""
-    labels = source_labels(read_feed(spark, data_dir, "source_verdicts"))
-    reached = read_pulls(spark, data_dir, channel).select(*SOURCE_SELLER, "ds").distinct()
-    pulls = restrict(reached, days_around(labels, ["src_ip"], "ds", -1, 0))
-    monitored = (
-        read_feed(spark, data_dir, "source_day_monitor")
-        .where(reaches_monitor_level(levels))
-        .groupBy(*SOURCE_DAY)
-        .agg(*(F.max(reached).alias(rule) for rule, reached in monitor_rules(levels).items()))
-    )
-    rules = [*monitor_rules(levels), "new_owners"]
-    fired = (
-        labels.join(monitored, SOURCE_DAY, "left")
-        .join(daily_new_owner_counts(pulls), SOURCE_DAY, "left")
-        .withColumn("new_owners", F.col("new_owner_cnt") >= levels.new_owners)
-        .fillna(False, rules)
-        .withColumn("any", F.greatest(*rules))
-    )
-    tallies = fired.agg(F.array(*(_confusion(rule) for rule in [*rules, "any"])).alias("tallies"))
-    hits = F.col("true_pos")
-    return tallies.select(F.inline("tallies")).withColumns(
-        {
-            "precision_rate": F.try_divide(hits, hits + F.col("false_pos")),
-            "recall_rate": F.try_divide(hits, hits + F.col("false_neg")),
-        }
-    )

@@ -1,4 +1,4 @@
-"""Daily flow counts built from the raw events, per address and per subnet."""
+"""Daily flow counts built from the raw events, per address, subnet and account."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from leaktrace.functions import count_distinct_where
 from leaktrace.functions.text import is_ipv4, subnet
+from leaktrace.operators.joins import restrict
 from leaktrace.operators.ordering import top_label
 from leaktrace.plans.flow.pulls import SOURCE_DAY, read_pulls, web_pulls
-from leaktrace.settings import WEB_CHANNEL, Channel
+from leaktrace.settings import FLOW_LEVELS, WEB_CHANNEL, Channel
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import days_between, days_in, feed_path, read_feed
 from leaktrace.sources.schemas import SOURCE_DAY_MONITOR
@@ -79,3 +80,27 @@ def subnet_flow_rollup(spark: SparkSession, data_dir: str, *, channel: Channel =
             count_distinct_where("order_id", "is_foreign").alias("foreign_orders"),
         )
     )
+
+
+def account_flow_alert(
+    spark: SparkSession, data_dir: str, *, min_orders: int = FLOW_LEVELS.mismatch, channel: Channel = WEB_CHANNEL
+) -> DataFrame:
+    """Find accounts that pull many of other sellers' orders in a day, from however many addresses.
+
+    ``spread_thin`` marks those that stay below ``min_orders`` at every single address, which is how a scraper
+    slips past the report on addresses.
+    """
+    account_day = ["user_id", "ds"]
+    foreign = read_pulls(spark, data_dir, channel).where(F.col("is_foreign") & F.col("order_id").isNotNull())
+    enough_rows = foreign.groupBy(*account_day).count().where(F.col("count") >= min_orders)
+    busy = restrict(foreign, enough_rows.select(*account_day))
+    sources = (
+        busy.groupBy(*account_day, "src_ip")
+        .agg(F.count_distinct("order_id").alias("orders"))
+        .groupBy(*account_day)
+        .agg(F.count("*").alias("sources"), (F.max("orders") < min_orders).alias("spread_thin"))
+    )
+    totals = busy.groupBy(*account_day).agg(
+        F.count_distinct("order_id").alias("foreign_orders"), F.count_distinct("owner_id").alias("sellers")
+    )
+    return totals.where(F.col("foreign_orders") >= min_orders).join(sources, account_day)

@@ -14,6 +14,9 @@ from leaktrace.sources.feeds import read_feed
 SOURCE_DAY = ["src_ip", "ds"]
 SOURCE_SELLER = ["src_ip", "owner_id"]
 
+# The monitor column that each of these report levels applies to.
+MONITOR_MEASURES = {"orders": "order_id_cnt_uv", "owners": "owner_id_cnt", "mismatch": "diff_owner_cnt"}
+
 
 def channel_events(events: DataFrame, channel: Channel) -> DataFrame:
     """The events of one channel, with the reader as ``src_ip``.
@@ -50,17 +53,9 @@ def daily_counts(counts: DataFrame) -> DataFrame:
     return largest.where(F.col("src_ip").isNotNull() & F.col("order_cnt").isNotNull())
 
 
-def monitor_rules(levels: FlowLevels) -> dict[str, Column]:
-    """The report levels that a monitor row can reach on its own, by name. A null count reaches none."""
-    return {
-        "orders": F.col("order_id_cnt_uv") >= levels.orders,
-        "owners": F.col("owner_id_cnt") >= levels.owners,
-        "mismatch": F.col("diff_owner_cnt") >= levels.mismatch,
-    }
-
-
 def reaches_monitor_level(levels: FlowLevels) -> Column:
-    orders, owners, mismatch = monitor_rules(levels).values()
+    """Whether a monitor row reaches a report level on its own. A null count reaches none."""
+    orders, owners, mismatch = (F.col(column) >= getattr(levels, rule) for rule, column in MONITOR_MEASURES.items())
     return orders | owners | mismatch
 
 

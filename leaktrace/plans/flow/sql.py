@@ -174,6 +174,32 @@ SELECT *, true_pos / nullif(true_pos + false_pos, 0) AS precision_rate,
 FROM tallies
 """
 
+FLOW_LEVEL_SWEEP = f"""
+WITH {PULLS}, {_NEW_OWNERS},
+labels AS (SELECT src_ip, ds, bool_or(abusive) AS bad FROM source_verdicts WHERE abusive IS NOT NULL GROUP BY ALL),
+counts AS (
+    SELECT src_ip, ds, 'orders' AS rule_name, order_id_cnt_uv AS n FROM source_day_monitor
+    UNION ALL SELECT src_ip, ds, 'owners', owner_id_cnt FROM source_day_monitor
+    UNION ALL SELECT src_ip, ds, 'mismatch', diff_owner_cnt FROM source_day_monitor
+    UNION ALL SELECT src_ip, ds, 'new_owners', new_owner_cnt FROM new_owners),
+judged AS (SELECT src_ip, ds, rule_name, bad, max(n) AS n FROM labels JOIN counts USING (src_ip, ds) GROUP BY ALL)
+SELECT rule_name, level, count(*) FILTER (bad) AS true_pos, count(*) FILTER (NOT bad) AS false_pos,
+       true_pos / count(*) AS precision_rate,
+       true_pos / (SELECT nullif(count(*), 0) FROM labels WHERE bad) AS recall_rate
+FROM (SELECT DISTINCT rule_name, n AS level FROM judged WHERE n > 0) JOIN judged USING (rule_name)
+WHERE n >= level GROUP BY rule_name, level
+"""
+
+ACCOUNT_FLOW_ALERT = f"""
+WITH {PULLS},
+taken AS (
+    SELECT *, count(DISTINCT order_id) OVER (PARTITION BY user_id, ds, src_ip) AS at_source
+    FROM pulls WHERE is_foreign AND order_id IS NOT NULL)
+SELECT user_id, ds, count(DISTINCT order_id) AS foreign_orders, count(DISTINCT owner_id) AS sellers,
+       count(DISTINCT src_ip) AS sources, bool_and(at_source < 100) AS spread_thin
+FROM taken GROUP BY ALL HAVING foreign_orders >= 100
+"""
+
 _IS_CASE = "order_id IN (SELECT order_id FROM case_calls WHERE order_id IS NOT NULL)"
 
 SOURCE_CASE_RATE = f"""

@@ -49,9 +49,10 @@ def candidate_evidence(calls: DataFrame) -> DataFrame:
 
 def with_verdicts(candidates: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add whether the app ``leaked``, and whether its seller is ``closed`` and, by naming a candidate, ``solved``."""
-    named = verdicts.select(*SELLER_APP).distinct().join(candidates, SELLER_APP, "left_semi")
+    named = with_membership(verdicts.select(*SELLER_APP).distinct(), candidates, SELLER_APP, "is_candidate")
+    sellers = named.groupBy("seller_id").agg(F.lit(True).alias("closed"), F.max("is_candidate").alias("solved"))
     marked = with_membership(candidates, verdicts, SELLER_APP, "leaked")
-    return with_membership(with_membership(marked, verdicts, ["seller_id"], "closed"), named, ["seller_id"], "solved")
+    return attach(marked, sellers, ["seller_id"], "left").fillna(False, ["closed", "solved"])
 
 
 def with_app_record(candidates: DataFrame) -> DataFrame:

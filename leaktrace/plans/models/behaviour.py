@@ -29,7 +29,7 @@ def _pull_counts(pulls: DataFrame) -> DataFrame:
         _with_night(pulls)
         .groupBy(*SOURCE_DAY)
         .agg(
-            F.lit(1).alias("pulled"),
+            F.lit(True).alias("pulled"),
             F.count_distinct("order_id").alias("orders"),
             count_distinct_where("order_id", "is_foreign").alias("foreign_orders"),
             count_distinct_where("order_id", "at_night").alias("night_orders"),
@@ -42,10 +42,15 @@ def _pull_counts(pulls: DataFrame) -> DataFrame:
 
 def _seller_counts(pulls: DataFrame) -> DataFrame:
     absence = F.datediff("date", F.lag("date").over(Window.partitionBy(*SOURCE_SELLER).orderBy("date")))
-    visits = pulls.where(F.col("owner_id").isNotNull()).select(*SOURCE_SELLER, "ds").distinct()
-    is_new = F.when(absence <= MEMORY_DAYS, 0).otherwise(1)
-    dated = visits.withColumn("date", day_date("ds"))
-    return dated.select(*SOURCE_DAY, F.lit(1).alias("sellers"), is_new.alias("new_sellers"))
+    return (
+        pulls.select(*SOURCE_SELLER, "ds")
+        .distinct()
+        .withColumn("date", day_date("ds"))
+        .withColumn("new_seller", F.when(absence <= MEMORY_DAYS, None).otherwise(F.col("owner_id")))
+        .groupBy(*SOURCE_DAY)
+        .agg(F.count("owner_id").alias("sellers"), F.count("new_seller").alias("new_sellers"))
+        .withColumn("recent_days", F.count("*").over(calendar_window(["src_ip"], "ds", -MEMORY_DAYS, -1)))
+    )
 
 
 def _monitor_counts(monitor: DataFrame) -> DataFrame:
@@ -54,14 +59,13 @@ def _monitor_counts(monitor: DataFrame) -> DataFrame:
     return monitor.where(F.col("src_ip").isNotNull()).groupBy(*SOURCE_DAY).agg(*counts)
 
 
-def daily_behaviour(pulls: DataFrame, monitor: DataFrame) -> DataFrame:
-    """Counts per address and day in either feed, 0 where a feed has nothing. ``pulled`` is 1 with any pull."""
-    parts = _pull_counts(pulls)
-    for counts in (_seller_counts(pulls), _monitor_counts(monitor)):
-        parts = parts.unionByName(counts, allowMissingColumns=True)
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns if name not in SOURCE_DAY]
-    recent_days = F.zeroifnull(F.sum("pulled").over(calendar_window(["src_ip"], "ds", -MEMORY_DAYS, -1)))
-    return parts.groupBy(*SOURCE_DAY).agg(*sums).withColumn("recent_days", recent_days)
+def daily_behaviour(pulls: DataFrame, remembered: DataFrame, monitor: DataFrame) -> DataFrame:
+    """Counts per address and day of ``pulls`` or ``monitor``, 0 where one of them has nothing.
+
+    ``remembered`` must hold the same pulls and those of the ``MEMORY_DAYS`` before them.
+    """
+    pulled = _pull_counts(pulls).join(_seller_counts(remembered), SOURCE_DAY)
+    return pulled.join(_monitor_counts(monitor), SOURCE_DAY, "full").fillna(0).fillna(False)
 
 
 def daily_features() -> dict[str, Column]:

@@ -5,25 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaktrace.days import parse_day
+from leaktrace.days import shift_day
 from leaktrace.functions import computed_once
+from leaktrace.operators.baselines import days_around
+from leaktrace.operators.joins import restrict
 from leaktrace.operators.learning import LogisticModel, Spread
-from leaktrace.plans.flow.incidents import source_labels
+from leaktrace.plans.flow.backtest import source_labels
 from leaktrace.plans.flow.pulls import SOURCE_DAY, read_pulls
-from leaktrace.plans.models.behaviour import daily_behaviour, daily_features
+from leaktrace.plans.models.behaviour import MEMORY_DAYS, daily_behaviour, daily_features
 from leaktrace.settings import WEB_CHANNEL, Channel
-from leaktrace.sources.feeds import read_feed
+from leaktrace.sources.feeds import days_between, read_feed
 from leaktrace.sources.workspace import materialize, output_folder
 
 # Differences of this size in a logarithm or a share mean nothing, even where all other rows agree exactly.
 FEATURE_NOISE = 0.1
 
 
-def _described_days(spark: SparkSession, data_dir: str, channel: Channel) -> DataFrame:
-    behaviour = daily_behaviour(read_pulls(spark, data_dir, channel), read_feed(spark, data_dir, "source_day_monitor"))
-    return materialize(behaviour).withColumns(daily_features())
-
-
 def abuse_model(spark: SparkSession, out_dir: str) -> LogisticModel:
     return LogisticModel(spark, f"{out_dir}/abuse_model")
 
@@ -42,13 +39,24 @@ def abusive_source_classifier(
     The model is stored, and scores come from the stored model; without ``refit``, that of an earlier run.
     A score depends on nothing after its own day.
     """
-    parse_day(train_until)
+    first_scored = shift_day(train_until, 1)
+    labels = source_labels(read_feed(spark, data_dir, "source_verdicts").where(F.col("ds") <= train_until))
+
+    def needed(rows: DataFrame, look_back: int) -> DataFrame:
+        """The rows of the days that are scored or learned from, and of the ``look_back`` days before those."""
+        recent = days_between("ds", first_scored, None, look_back)
+        if not refit:
+            return rows.where(recent)
+        labelled = days_around(labels, ["src_ip"], "ds", -look_back, 0)
+        return rows.where(recent).unionByName(restrict(rows.where(~recent), labelled))
+
+    pulls, monitor = read_pulls(spark, data_dir, channel), read_feed(spark, data_dir, "source_day_monitor")
+    behaviour = daily_behaviour(needed(pulls, 0), needed(pulls, MEMORY_DAYS), needed(monitor, 0))
+    source_days = materialize(behaviour.where("pulled")).withColumns(daily_features())
     model = abuse_model(spark, output_folder(spark, out_dir))
-    source_days = _described_days(spark, data_dir, channel).where(F.col("pulled") > 0)
     if refit:
-        labels = source_labels(read_feed(spark, data_dir, "source_verdicts").where(F.col("ds") <= train_until))
         model.fit(materialize(source_days.join(labels, SOURCE_DAY)), list(daily_features()), "abusive")
-    return source_days.where(F.col("ds") > train_until).select(*SOURCE_DAY, model.probability().alias("score"))
+    return source_days.where(F.col("ds") >= first_scored).select(*SOURCE_DAY, model.probability().alias("score"))
 
 
 def source_anomaly_scores(
@@ -62,7 +70,8 @@ def source_anomaly_scores(
     that scrapers do not make each other look normal. ``main_factor`` is the feature that adds most.
     """
     features = list(daily_features())
-    source_days = _described_days(spark, data_dir, channel)
+    pulls, monitor = read_pulls(spark, data_dir, channel), read_feed(spark, data_dir, "source_day_monitor")
+    source_days = materialize(daily_behaviour(pulls, pulls, monitor).withColumns(daily_features()))
     parts = [f"part_{name}" for name in features]
 
     def scored_against(usual: DataFrame) -> DataFrame:

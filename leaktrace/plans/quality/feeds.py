@@ -1,4 +1,4 @@
-"""Disagreements between feeds, conflicting keys, and late deliveries."""
+"""Disagreements between feeds, conflicting keys, and late or missing deliveries."""
 
 from __future__ import annotations
 
@@ -7,16 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leaktrace.functions.arrays import sorted_median
 from leaktrace.functions.times import day_date, day_text, earliest_day, latest_day
+from leaktrace.operators.baselines import calendar_window
 from leaktrace.plans.flow.pulls import SOURCE_DAY, read_series
 from leaktrace.sources.feeds import read_feed
+from leaktrace.sources.schemas import DAILY_FEEDS
 
-# Per log: the column that says when something happened, and the one that says when it was delivered.
-LOG_CLOCKS = {
-    "order_events": ("event_time", "ds"),
-    "case_calls": ("gmt_create", "ds"),
-    "device_locations": ("event_time", "event_day"),
-}
+# Per log: the column that says when something happened.
+LOG_CLOCKS = {"order_events": "event_time", "case_calls": "gmt_create", "device_locations": "event_time"}
 
 
 def flow_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +94,45 @@ def delivery_lags(log: DataFrame, happened: str, delivered: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's rows each log had delivered after so many days: how long the jobs should wait."""
     lags = [
-        delivery_lags(read_feed(spark, data_dir, feed), *clocks).select(F.lit(feed).alias("feed"), "*")
-        for feed, clocks in LOG_CLOCKS.items()
+        delivery_lags(read_feed(spark, data_dir, feed), clock, DAILY_FEEDS[feed]).select(F.lit(feed).alias("feed"), "*")
+        for feed, clock in LOG_CLOCKS.items()
     ]
     so_far = Window.partitionBy("feed", "event_date").orderBy("lag_days")
     whole_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     arrived = F.sum("row_count").over(so_far) / F.sum("row_count").over(whole_day)
     return reduce(DataFrame.unionByName, lags).withColumn("arrived_share", arrived)
+
+
+def feed_volume_check(
+    spark: SparkSession, data_dir: str, *, history_days: int = 7, tolerated_factor: float = 3.0
+) -> DataFrame:
+    """Mark each day of each daily feed as ``missing``, ``low``, ``high`` or ``usual`` by its number of rows.
+
+    A day that was lost or half delivered fails silently: the next report takes every seller for new. Days are
+    compared with the median of the delivered days among the ``history_days`` before them.
+    """
+    deliveries = [
+        read_feed(spark, data_dir, feed).select(F.lit(feed).alias("feed"), F.col(day_column).alias("ds"))
+        for feed, day_column in DAILY_FEEDS.items()
+    ]
+    date = day_date("ds")
+    day_before_next = F.date_sub(F.lead(date).over(Window.partitionBy("feed").orderBy("ds")), 1)
+    earlier = F.collect_list("row_count").over(calendar_window(["feed"], "ds", -history_days, -1))
+    calendar = (
+        reduce(DataFrame.unionByName, deliveries)
+        .groupBy("feed", "ds")
+        .count()
+        .withColumn("until_next", F.sequence(date, F.coalesce(day_before_next, date)))
+        .select("feed", "count", F.posexplode("until_next").alias("days_since", "date"))
+        .withColumns({"ds": day_text("date"), "row_count": F.when(F.col("days_since") == 0, F.col("count"))})
+        .withColumn("earlier", F.sort_array(earlier))
+        .select("feed", "ds", F.zeroifnull("row_count").alias("row_count"), sorted_median("earlier").alias("usual"))
+    )
+    rows, usual = F.col("row_count"), F.col("usual")
+    status = (
+        F.when(rows == 0, "missing")
+        .when(rows * tolerated_factor < usual, "low")
+        .when(rows > usual * tolerated_factor, "high")
+        .otherwise("usual")
+    )
+    return calendar.select("feed", "ds", rows, usual.alias("usual_rows"), status.alias("status"))

@@ -52,3 +52,23 @@ SELECT feed, event_date, lag_days, count(*) AS row_count, arrived_share
 FROM (SELECT *, cume_dist() OVER (PARTITION BY feed, event_date ORDER BY lag_days) AS arrived_share FROM lags)
 GROUP BY ALL
 """
+
+FEED_VOLUMES = f"""
+WITH delivered(feed, ds, n) AS (
+    SELECT 'order_events', ds, count(*) FROM order_events GROUP BY ALL
+    UNION ALL SELECT 'case_calls', ds, count(*) FROM case_calls GROUP BY ALL
+    UNION ALL SELECT 'app_day_reports', ds, count(*) FROM app_day_reports GROUP BY ALL
+    UNION ALL SELECT 'source_day_monitor', ds, count(*) FROM source_day_monitor GROUP BY ALL
+    UNION ALL SELECT 'source_day_series', event_date, count(*) FROM source_day_series GROUP BY ALL
+    UNION ALL SELECT 'device_locations', event_day, count(*) FROM device_locations GROUP BY ALL),
+dated AS (SELECT feed, {date_of("ds")} AS date, n FROM delivered),
+calendar AS (
+    SELECT feed, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM dated GROUP BY feed),
+compared AS (
+    SELECT feed, {day_of("date")} AS ds, coalesce(n, 0) AS row_count,
+           (SELECT median(e.n) FROM dated e WHERE e.feed = c.feed AND c.date - e.date BETWEEN 1 AND 7) AS usual_rows
+    FROM calendar c LEFT JOIN dated USING (feed, date))
+SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN 3 * row_count < usual_rows THEN 'low'
+               WHEN row_count > 3 * usual_rows THEN 'high' ELSE 'usual' END AS status
+FROM compared
+"""

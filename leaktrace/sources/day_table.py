@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaktrace.days import parse_day
-from leaktrace.sources.feeds import days_in
 from leaktrace.sources.files import SharedPath
 
 
@@ -44,12 +43,11 @@ class DayTable:
     schema: StructType
     day_column: str = "ds"
 
-    def days(self, first: str | None = None, last: str | None = None) -> list[str]:
-        """The days that have a partition, in order; with bounds, those from ``first`` to ``last``."""
+    def days(self) -> list[str]:
+        """The days that have a partition, in order."""
         prefix = f"{self.day_column}="
         names = SharedPath(self.spark, self.path).names()
-        stored = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return [day for day in stored if (first or day) <= day <= (last or day)]
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given days without listing the files of any other."""
@@ -60,9 +58,6 @@ class DayTable:
         paths = [self.path] if days is None else [self._partition(day) for day in wanted]
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def read_range(self, first: str | None, last: str | None) -> DataFrame:
-        return self.read(self.days(first, last))
-
     def read_day(self, day: str) -> DataFrame:
         """One day that has been written, without the day column."""
         return self.spark.read.schema(self._file_schema).parquet(self._partition(day))
@@ -85,10 +80,6 @@ class DayTable:
             else:
                 partition.make_folder()
 
-    def replace_range(self, rows: DataFrame, first: str | None, last: str | None) -> None:
-        """Make ``rows`` the whole content of the days from ``first`` to ``last``; a missing bound is open."""
-        self.replace_days(rows, self.days(first, last))
-
     def append(self, rows: DataFrame) -> list[str]:
         """Add rows to their days and return those days."""
         return self._write(rows, "append", own_attempt())
@@ -96,11 +87,12 @@ class DayTable:
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys their day does not hold yet. Keys must be non-null and distinct in ``rows``.
 
-        Only the key columns of the days in ``rows`` are read. Repeating the call, also after it was
-        stopped halfway, adds just what is still missing.
+        Only key columns are read, and only in the days and the range of the first key that ``rows`` have.
+        Repeating the call, also after it was stopped halfway, adds just what is still missing.
         """
         if self.days():
-            stored = self.read(days_in(rows, self.day_column))
+            days, least, greatest = rows.agg(F.collect_set(self.day_column), F.min(keys[0]), F.max(keys[0])).first()
+            stored = self.read(days).where(F.col(keys[0]).between(least, greatest))
             rows = rows.join(stored, [self.day_column, *keys], "left_anti")
         self.append(rows)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leaktrace.days import spread_days
 from leaktrace.operators.baselines import days_around
-from leaktrace.operators.joins import attach, restrict
+from leaktrace.operators.joins import attach
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.files import SharedPath
 from leaktrace.sources.workspace import cached, materialize, scratch_space
@@ -80,7 +80,8 @@ class DerivedTable:
         first, last = self.reach
         day = self.evidence.day_column
         changed = materialize(days_around(facts, self.keys, day, first, last))
-        derived = self.derive(restrict(self._evidence_for(days), days_around(changed, self.keys, day, -last, -first)))
+        needed = materialize(days_around(changed, self.keys, day, -last, -first)) if any(self.reach) else changed
+        derived = self.derive(attach(self._evidence_for(days), needed, needed.columns, "left_semi"))
         changed = changed.withColumnRenamed(day, self.result.day_column)
         kept = attach(self.result.read(days), changed, changed.columns, "left_anti")
         return kept.unionByName(attach(derived, changed, changed.columns, "left_semi").select(*kept.columns))

@@ -121,3 +121,13 @@ FEEDS = {
     "device_locations": DEVICE_LOCATIONS,
     "location_dump": LOCATION_DUMP,
 }
+
+# The feeds that the daily run reads, each with the column that names its day of delivery.
+DAILY_FEEDS = {
+    "order_events": "ds",
+    "case_calls": "ds",
+    "app_day_reports": "ds",
+    "source_day_monitor": "ds",
+    "source_day_series": "event_date",
+    "device_locations": "event_day",
+}

@@ -20,6 +20,7 @@ STATEMENTS = {
     jobs.device_current_city_upsert: location.DEVICE_CURRENT_CITY,
     jobs.app_case_alert: apps.APP_CASE_ALERT,
     jobs.app_alert_backfill: apps.APP_ALERT_BACKFILL,
+    jobs.app_alert_changes: apps.APP_ALERT_CHANGES,
     jobs.app_alert_reasons: apps.APP_ALERT_REASONS,
     jobs.app_level_flags: apps.APP_LEVEL_FLAGS,
     jobs.app_growth_flags: apps.APP_GROWTH_FLAGS,
@@ -60,6 +61,8 @@ STATEMENTS = {
     jobs.source_alert_episodes: flow.SOURCE_ALERT_EPISODES,
     jobs.source_robust_outliers: flow.SOURCE_ROBUST_OUTLIERS,
     jobs.flow_rule_backtest: flow.FLOW_RULE_BACKTEST,
+    jobs.flow_level_sweep: flow.FLOW_LEVEL_SWEEP,
+    jobs.account_flow_alert: flow.ACCOUNT_FLOW_ALERT,
     jobs.source_case_rate: flow.SOURCE_CASE_RATE,
     jobs.case_order_last_pull: flow.CASE_ORDER_LAST_PULL,
     jobs.reported_source_exposure: flow.REPORTED_SOURCE_EXPOSURE,
@@ -69,6 +72,7 @@ STATEMENTS = {
     jobs.flow_feed_reconciliation: quality.FLOW_FEED_RECONCILIATION,
     jobs.case_key_conflicts: quality.CASE_KEY_CONFLICTS,
     jobs.late_arrival_profile: quality.LATE_ARRIVAL_PROFILE,
+    jobs.feed_volume_check: quality.FEED_VOLUMES,
     jobs.stream_event_landing: streaming.EVENT_LANDING,
     jobs.stream_device_city_pairs: streaming.DEVICE_CITY_PAIRS,
     jobs.stream_source_level_alerts: streaming.SOURCE_LEVEL_ALERTS,

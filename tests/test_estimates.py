@@ -104,6 +104,6 @@ def test_later_runs_answer_from_stored_summaries_without_the_old_rows(spark, fee
     jobs.source_weekly_reach_estimate(spark, old, out_dir)
 
     new = feeds(case_calls=[call(1, "a", 2, "20141025"), call(1, "a", 3, "20141025")], order_events=[pull("x", 1, 2)])
-    assert_rows(jobs.seller_app_prior_estimate(spark, new, out_dir, summarise_from="20141025"), [(1, "a", 3, 1.0)])
+    assert_rows(jobs.seller_app_prior_estimate(spark, new, out_dir), [(1, "a", 3, 1.0)])
     reach = jobs.source_weekly_reach_estimate(spark, new, out_dir, first_day="20141027")
     assert_rows(reach, [("x", "20141027", 2, 1, 2)])

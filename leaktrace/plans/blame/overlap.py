@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leaktrace.functions import all_present
 from leaktrace.operators.cover import greedy_cover
 from leaktrace.operators.graphs import iterate, pass_along
-from leaktrace.operators.joins import attach
+from leaktrace.operators.joins import attach, with_totals
 from leaktrace.operators.ordering import with_running_sums
 from leaktrace.operators.sets import co_members, collapse_equal_sets
 from leaktrace.settings import INTERNAL_APP
@@ -34,20 +34,17 @@ def app_pair_overlap(spark: SparkSession, data_dir: str, *, internal_app: str =
     Orders are first reduced to their distinct sets of apps, so a pair is formed once per set and not once per
     order, and every pair that is formed belongs to the result.
     """
-    sets = _app_sets(spark, data_dir, internal_app)
+    counted = with_totals(_app_sets(spark, data_dir, internal_app), ["appkey"], orders=F.sum("copies"))
+    sets = counted.select("order_id", "size", "copies", F.struct("appkey", "orders").alias("app"))
     pairs = (
-        co_members(sets, "order_id", "appkey", "size")
-        .groupBy(F.col("a").alias("app_a"), F.col("b").alias("app_b"))
-        .agg(F.sum("copies").alias("shared_orders"))
+        co_members(sets, "order_id", "app", "size")
+        .groupBy("a.appkey", "b.appkey", "a.orders", "b.orders")
+        .agg(F.sum("copies"))
+        .toDF("app_a", "app_b", "orders_a", "orders_b", "shared_orders")
     )
-    orders = sets.groupBy("appkey").agg(F.sum("copies"))
-    for side in "ab":
-        pairs = attach(pairs, orders.toDF(f"app_{side}", f"orders_{side}"), [f"app_{side}"])
     shared, orders_a, orders_b = F.col("shared_orders"), F.col("orders_a"), F.col("orders_b")
     jaccard, containment = shared / (orders_a + orders_b - shared), shared / F.least(orders_a, orders_b)
-    return pairs.select(
-        "app_a", "app_b", orders_a, orders_b, shared, jaccard.alias("jaccard"), containment.alias("containment")
-    )
+    return pairs.withColumns({"jaccard": jaccard, "containment": containment})
 
 
 def leak_share_em(
@@ -58,6 +55,8 @@ def leak_share_em(
     Starting from equal shares, each step splits every order among its apps in proportion to their shares so
     far. Blame thereby moves away from apps that only ever read orders along with others.
     """
+    if steps < 1:
+        raise ValueError(f"at least one step is needed, got {steps}")
     sets = _app_sets(spark, data_dir, internal_app)
     alone = F.col("size") == 1
     counts = sets.groupBy("appkey").agg(

@@ -191,3 +191,9 @@ best AS (
     ORDER BY round(sum((history - n) * ln(if(g > 0, smoothed_prior, 1))), 9) DESC, alpha LIMIT 1)
 SELECT seller_id, appkey, alpha, smoothed_prior FROM smoothed JOIN best USING (alpha) WHERE until = '20141025'
 """
+
+SORTED_CALL_DELAYS = """
+SELECT appkey, list_sort(list(date_diff('second', gmt_create, call_time)))
+FROM (SELECT DISTINCT appkey, order_id, gmt_create, call_time FROM case_calls)
+WHERE appkey IS NOT NULL AND order_id IS NOT NULL AND call_time >= gmt_create GROUP BY ALL
+"""

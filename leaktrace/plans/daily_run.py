@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,64 +14,56 @@ from leaktrace.days import RunDays, parse_day
 from leaktrace.plans.apps.alert import alert_table, app_case_alert
 from leaktrace.plans.blame.daily import posterior_table, prior_table, score_with_stored_priors, seller_app_prior
 from leaktrace.plans.flow.report import order_flow_report, report_table
-from leaktrace.plans.location.export import device_city_export, stored_export
+from leaktrace.plans.location.export import device_city_export, export_table
 from leaktrace.session import side_by_side
 from leaktrace.settings import LOCATION_DAY, RUN_DAYS
+from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import require_columns
-from leaktrace.sources.files import SharedPath
 from leaktrace.sources.schemas import DAILY_FEEDS
 from leaktrace.sources.workspace import output_folder
 
-# Per daily table: the job that writes it, and where it lies.
-DAILY_TABLES = {
-    "app_case_alert": (app_case_alert, alert_table),
-    "seller_app_prior": (seller_app_prior, prior_table),
-    "seller_app_posterior": (score_with_stored_priors, posterior_table),
-    "order_flow_report": (order_flow_report, report_table),
-}
-
-# A job reads what the jobs before it in its chain have stored. Chains do not depend on each other.
-CHAINS = (
-    ("device_city_export",),
-    ("app_case_alert",),
-    ("seller_app_prior", "seller_app_posterior"),
-    ("order_flow_report",),
-)
-
 
 @dataclass(frozen=True)
 class _Step:
+    """A job, and the table and day that it stores."""
+
     name: str
-    day: str
     store: Callable[[], object]
-    read_day: Callable[[str], DataFrame]
+    table: DayTable
+    day: str
 
     def summary(self) -> DataFrame:
         labels = [F.lit(self.name).alias("job"), F.lit(self.day).alias("ds")]
-        return self.read_day(self.day).agg(*labels, F.count("*").alias("row_count"))
+        return self.table.read_day(self.day).agg(*labels, F.count("*").alias("row_count"))
 
 
-def _steps(spark: SparkSession, data_dir: str, out_dir: str, days: RunDays, location_day: str) -> dict[str, _Step]:
-    export = partial(device_city_export, spark, data_dir, out_dir, location_day=location_day)
-    steps = [_Step("device_city_export", location_day, export, partial(stored_export, spark, out_dir))]
-    for name, (job, table) in DAILY_TABLES.items():
-        store = partial(job, spark, data_dir, out_dir, days=days)
-        steps.append(_Step(name, days.business, store, table(spark, out_dir).read_day))
-    return {step.name: step for step in steps}
+def _chains(spark: SparkSession, data_dir: str, out_dir: str, days: RunDays, location_day: str) -> list[list[_Step]]:
+    """A step reads what the steps before it in its chain have stored. Chains do not depend on each other."""
 
+    def daily(name: str, job: Callable[..., DataFrame], table: Callable[..., DayTable]) -> _Step:
+        return _Step(name, partial(job, spark, data_dir, out_dir, days=days), table(spark, out_dir), days.business)
 
-def _run_chain(spark: SparkSession, data_dir: str, out_dir: str, chain: Sequence[_Step], redo: bool) -> None:
+    export = partial(device_city_export, spark, data_dir, out_dir, location_day=location_day)
+    return [
+        [_Step("device_city_export", export, export_table(spark, out_dir), location_day)],
+        [daily("app_case_alert", app_case_alert, alert_table)],
+        [
+            daily("seller_app_prior", seller_app_prior, prior_table),
+            daily("seller_app_posterior", score_with_stored_priors, posterior_table),
+        ],
+        [daily("order_flow_report", order_flow_report, report_table)],
+    ]
+
+
+def _run_chain(chain: Sequence[_Step], finished: str, redo: bool) -> None:
     """Run a chain from its first unfinished step, recording each step once its output is complete."""
-    finished = f"finished from {data_dir}"
-    pending = [(step, SharedPath(spark, f"{out_dir}/_finished/{step.name}-{step.day}")) for step in chain]
-    while pending and not redo and pending[0][1].read_note() == finished:
-        pending.pop(0)
-    for _, record in reversed(pending):
-        if record.exists():
+    pending = list(dropwhile(lambda step: not redo and step.table.record(step.day).read_note() == finished, chain))
+    for step in reversed(pending):
+        if (record := step.table.record(step.day)).exists():
             record.write_note("")
-    for step, record in pending:
+    for step in pending:
         step.store()
-        record.write_note(finished)
+        step.table.record(step.day).write_note(finished)
 
 
 def daily_risk_run(
@@ -86,18 +79,17 @@ def daily_risk_run(
     """Run all daily jobs and return, per job, the number of rows that are stored for its day.
 
     Days and input columns are checked before anything is written. A restart runs only the jobs that have
-    not finished; ``redo`` runs all of them again, as after a feed was corrected. With ``database``, the four
-    tables are also published in that catalog database.
+    not finished; ``redo`` runs all of them again, as after a feed was corrected. With ``database``, the
+    outputs are also published as tables of that catalog database.
     """
     days = RunDays.of(business_day)
     parse_day(location_day)
     side_by_side(spark, [partial(require_columns, spark, data_dir, feed) for feed in DAILY_FEEDS])
 
-    out_dir = output_folder(spark, out_dir)
-    steps = _steps(spark, data_dir, out_dir, days, location_day)
-    chains = [[steps[name] for name in chain] for chain in CHAINS]
-    side_by_side(spark, [partial(_run_chain, spark, data_dir, out_dir, chain, redo) for chain in chains])
+    chains = _chains(spark, data_dir, output_folder(spark, out_dir), days, location_day)
+    side_by_side(spark, [partial(_run_chain, chain, f"finished from {data_dir}", redo) for chain in chains])
+    steps = [step for chain in chains for step in chain]
     if database:
-        for name, (_, table) in DAILY_TABLES.items():
-            table(spark, out_dir).publish(f"{database}.{name}")
-    return reduce(DataFrame.unionByName, (step.summary() for step in steps.values()))
+        for step in steps:
+            step.table.publish(f"{database}.{step.name}")
+    return reduce(DataFrame.unionByName, (step.summary() for step in steps))

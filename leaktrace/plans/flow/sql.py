@@ -248,3 +248,16 @@ SELECT src_ip, owner_id, min(ds) AS first_ds, max(ds) AS last_ds, count(DISTINCT
        bool_or(is_foreign) AS ever_foreign
 FROM pulls WHERE owner_id IS NOT NULL GROUP BY ALL
 """
+
+EXACT_WEEKLY_REACH = f"""
+WITH {PULLS}
+SELECT d.src_ip, d.ds, count(DISTINCT p.ds), count(DISTINCT owner_id), count(DISTINCT order_id)
+FROM (SELECT DISTINCT src_ip, ds, date FROM pulls) d
+JOIN pulls p ON p.src_ip = d.src_ip AND d.date - p.date BETWEEN 0 AND 6 GROUP BY ALL
+"""
+
+EXACT_READ_COUNTS = """
+SELECT *, sum(n) OVER (PARTITION BY ds, dest_type) FROM (
+    SELECT ds, dest_type, dst_addr, count(*) AS n FROM order_events
+    WHERE event_type = 'order_id' AND dest_type IS NOT NULL AND dst_addr IS NOT NULL GROUP BY ALL)
+"""

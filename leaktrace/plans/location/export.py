@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from leaktrace.days import parse_day
 from leaktrace.functions.text import drop_last_character
 from leaktrace.settings import LOCATION_DAY, LOCATION_PRODUCT
+from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import read_feed
-from leaktrace.sources.text_export import read_export, write_export
+from leaktrace.sources.schemas import TEXT, described
+from leaktrace.sources.text_export import from_lines, to_lines
 from leaktrace.sources.workspace import output_folder
 
 EXPORT_COLUMNS = ("cuid", "city")
+EXPORT_SCHEMA = described(("value", TEXT, "a device and a city, separated by a tab"), ("event_day", TEXT, "batch day"))
 
 
 def sightings(locations: DataFrame, product: str | None = None) -> DataFrame:
@@ -29,14 +32,9 @@ def device_city_pairs(locations: DataFrame, day: str, product: str) -> DataFrame
     return sightings(locations, product).where(F.col("event_day") == day).select(*EXPORT_COLUMNS).distinct()
 
 
-def _export_path(out_dir: str, day: str) -> str:
-    parse_day(day)
-    return f"{out_dir}/device_city_export/{day}"
-
-
-def stored_export(spark: SparkSession, out_dir: str, day: str) -> DataFrame:
-    """The pairs that were exported for a day."""
-    return read_export(spark, _export_path(out_dir, day), EXPORT_COLUMNS)
+def export_table(spark: SparkSession, out_dir: str) -> DayTable:
+    """The exports: per day, a folder of text files that the executors write in parallel."""
+    return DayTable(spark, f"{out_dir}/device_city_export", EXPORT_SCHEMA, "event_day", "text")
 
 
 def device_city_export(
@@ -51,7 +49,7 @@ def device_city_export(
 
     A rerun replaces that day's whole export. Returns the pairs as read back from it.
     """
-    out_dir = output_folder(spark, out_dir)
     pairs = device_city_pairs(read_feed(spark, data_dir, "device_locations"), location_day, product)
-    write_export(pairs, _export_path(out_dir, location_day))
-    return stored_export(spark, out_dir, location_day)
+    table = export_table(spark, output_folder(spark, out_dir))
+    table.replace_day(to_lines(pairs), location_day)
+    return from_lines(table.read_day(location_day), EXPORT_COLUMNS)

@@ -1,4 +1,4 @@
-"""Parquet tables with one partition per day, written so that any write can safely be repeated."""
+"""Tables with one partition per day, written so that any write can safely be repeated."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from leaktrace.days import parse_day
 from leaktrace.sources.files import SharedPath
 
+_ONLY_DAYS_WRITTEN = {"partitionOverwriteMode": "dynamic"}
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, picked by name and cast to its types."""
@@ -35,13 +37,15 @@ def own_attempt() -> dict[str, str]:
 class DayTable:
     """A folder of ``<day_column>=yyyyMMdd`` partitions. It is created by its first write.
 
-    ``schema`` includes the day column. One writer at a time may change a given table.
+    ``schema`` includes the day column. A day that is replaced keeps its old rows until the new ones have all
+    been written. One writer at a time may change a given table.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     day_column: str = "ds"
+    file_format: str = "parquet"
 
     def days(self) -> list[str]:
         """The days that have a partition, in order."""
@@ -56,33 +60,35 @@ class DayTable:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         paths = [self.path] if days is None else [self._partition(day) for day in wanted]
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.load(paths, self.file_format).select(*self.schema.names)
 
     def read_day(self, day: str) -> DataFrame:
         """One day that has been written, without the day column."""
-        return self.spark.read.schema(self._file_schema).parquet(self._partition(day))
+        return self.spark.read.load(self._partition(day), self.file_format, self._file_schema)
 
-    def is_complete(self, day: str) -> bool:
-        """Whether a :meth:`replace_day` of this day has run to its end."""
-        return SharedPath(self.spark, f"{self._partition(day)}/_SUCCESS").exists()
+    def record(self, day: str) -> SharedPath:
+        """Where a job can note that it has finished a day. Replacing the day removes the note with it."""
+        return SharedPath(self.spark, f"{self._partition(day)}/_finished")
 
     def replace_day(self, rows: DataFrame, day: str) -> None:
         """Make ``rows`` the whole content of one day, even if there are none. Other days stay as they are."""
-        conform(rows, self._file_schema).write.mode("overwrite").parquet(self._partition(day))
+        parse_day(day)
+        if not self._write(rows.withColumn(self.day_column, F.lit(day)), "overwrite", _ONLY_DAYS_WRITTEN):
+            self._empty(day)
 
     def replace_days(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
         """Replace, in one pass, every day that occurs in ``rows``, and leave the rest of ``days`` empty."""
-        written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        written = self._write(self._gathered_by_day(rows), "overwrite", _ONLY_DAYS_WRITTEN)
         for day in sorted(set(days).difference(written)):
             partition = SharedPath(self.spark, self._partition(day))
             if partition.names():
-                self.replace_day(no_rows(self.spark, self._file_schema), day)
+                self._empty(day)
             else:
                 partition.make_folder()
 
     def append(self, rows: DataFrame) -> list[str]:
         """Add rows to their days and return those days."""
-        return self._write(rows, "append", own_attempt())
+        return self._write(self._gathered_by_day(rows), "append", own_attempt())
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys their day does not hold yet. Keys must be non-null and distinct in ``rows``.
@@ -100,7 +106,7 @@ class DayTable:
         """Make the table and all its days known to the catalog as ``name``, creating the entry if missing."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({self.day_column}) LOCATION :path",
+            f"USING {self.file_format} PARTITIONED BY ({self.day_column}) LOCATION :path",
             args={"name": name, "path": self.path},
         )
         self.spark.catalog.recoverPartitions(name)
@@ -113,10 +119,15 @@ class DayTable:
         parse_day(day)
         return f"{self.path}/{self.day_column}={day}"
 
+    def _empty(self, day: str) -> None:
+        no_rows(self.spark, self._file_schema).write.save(self._partition(day), self.file_format, "overwrite")
+
+    def _gathered_by_day(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small day one file and spreads a large day over many tasks."""
+        return rows.hint("rebalance", self.day_column)
+
     def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> list[str]:
         written = Observation()
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        sized = conform(rows, self.schema).hint("rebalance", self.day_column)
-        observed = sized.observe(written, F.collect_set(self.day_column).alias("days"))
-        observed.write.mode(mode).options(**options).partitionBy(self.day_column).parquet(self.path)
+        observed = conform(rows, self.schema).observe(written, F.collect_set(self.day_column).alias("days"))
+        observed.write.save(self.path, self.file_format, mode, self.day_column, **options)
         return sorted(written.get["days"])

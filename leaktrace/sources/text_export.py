@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NULL_FIELD = "\\N"
@@ -35,13 +35,13 @@ def _unescape(field: Column) -> Column:
     return F.when(~field.contains(_BACKSLASH), field).when(field != NULL_FIELD, restored)
 
 
-def write_export(rows: DataFrame, path: str) -> None:
-    """Replace the export at ``path``, a folder of part files that the executors write in parallel."""
-    line = F.concat_ws("\t", *(_escape(F.col(name).cast("string")) for name in rows.columns))
-    rows.select(line).write.mode("overwrite").text(path)
+def to_lines(rows: DataFrame) -> DataFrame:
+    """Each row as one line, in the column ``value`` that Spark's text files have."""
+    fields = [_escape(F.col(name).cast("string")) for name in rows.columns]
+    return rows.select(F.concat_ws("\t", *fields).alias("value"))
 
 
-def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The records of an export, as text columns."""
-    records = spark.read.text(path, lineSep="\n").select(F.split("value", "\t").alias("fields"))
+def from_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that :func:`to_lines` was given, as text columns."""
+    records = lines.select(F.split("value", "\t").alias("fields"))
     return records.select(*(_unescape(F.get("fields", i)).alias(name) for i, name in enumerate(columns)))

@@ -141,8 +141,9 @@ def stream_seller_top_suspect(
     """
     out_dir = output_folder(spark, out_dir)
     priors = DayTable(spark, f"{out_dir}/top_suspect_priors", FIXED_PRIOR_SCHEMA)
-    if not priors.is_complete(days.base):
+    if not priors.record(days.base).exists():
         priors.replace_day(seller_priors(read_identified_calls(spark, data_dir), days), days.base)
+        priors.record(days.base).write_note(f"finished from {data_dir}")
     suspects = DerivedTable(
         evidence=DayTable(spark, f"{out_dir}/top_suspect_calls", CURRENT_CALL_SCHEMA, "event_date"),
         result=DayTable(spark, f"{out_dir}/top_suspects", SUSPECT_SCHEMA, "event_date"),

@@ -17,7 +17,7 @@ from tests.feeds import at, call, counted, monitored, position, pull, report
 def test_export_is_plain_text_and_a_rerun_replaces_it(spark, feeds, out_dir):
     def exported_lines(*positions: dict) -> list[str]:
         jobs.device_city_export(spark, feeds(device_locations=list(positions)), out_dir)
-        files = Path(out_dir, "device_city_export", "20141226").glob("part-*")
+        files = Path(out_dir, "device_city_export", "event_day=20141226").glob("part-*")
         return sorted(line for file in files for line in file.read_text("utf-8").splitlines())
 
     dropped = [position("a", city) for city in ("x", "", None)] + [position(cuid, "甲市") for cuid in ("", None)]

@@ -10,30 +10,11 @@ import pytest
 
 from leaktrace import jobs
 from leaktrace.days import RunDays
-from leaktrace.plans.blame.sql import RUNNING_PRIOR
-from leaktrace.plans.sql import PULLS
+from leaktrace.plans.blame.sql import RUNNING_PRIOR, SORTED_CALL_DELAYS
+from leaktrace.plans.flow.sql import EXACT_READ_COUNTS, EXACT_WEEKLY_REACH
 from tests.compare import assert_rows, query, rows_of
 from tests.feeds import call, pull, write_feeds
 
-WEEKLY_REACH = f"""
-WITH {PULLS}
-SELECT d.src_ip, d.ds, count(DISTINCT p.ds), count(DISTINCT owner_id), count(DISTINCT order_id)
-FROM (SELECT DISTINCT src_ip, ds, date FROM pulls) d
-JOIN pulls p ON p.src_ip = d.src_ip AND d.date - p.date BETWEEN 0 AND 6 GROUP BY ALL
-"""
-
-READS = """
-SELECT *, sum(n) OVER (PARTITION BY ds, dest_type) FROM (
-    SELECT ds, dest_type, dst_addr, count(*) AS n FROM order_events
-    WHERE event_type = 'order_id' AND dest_type IS NOT NULL AND dst_addr IS NOT NULL GROUP BY ALL)
-"""
-
-DELAYS = """
-SELECT appkey, list_sort(list(date_diff('second', gmt_create, call_time)))
-FROM (SELECT DISTINCT appkey, order_id, gmt_create, call_time FROM case_calls)
-WHERE appkey IS NOT NULL AND order_id IS NOT NULL AND call_time >= gmt_create GROUP BY ALL
-"""
-
 
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory) -> str:
@@ -70,7 +51,7 @@ def test_prior_estimate(spark, any_feeds):
 
 
 def test_weekly_reach(spark, any_feeds):
-    exact = {row[:3]: row[3:] for row in query(any_feeds, WEEKLY_REACH)}
+    exact = {row[:3]: row[3:] for row in query(any_feeds, EXACT_WEEKLY_REACH)}
     estimated = rows_of(jobs.source_weekly_reach_estimate(spark, any_feeds))
     assert_rows([row[:3] for row in estimated], exact)
     for row in estimated:
@@ -79,7 +60,7 @@ def test_weekly_reach(spark, any_feeds):
 
 
 def test_heavy_readers(spark, any_feeds):
-    exact = {row[:3]: row[3:] for row in query(any_feeds, READS)}
+    exact = {row[:3]: row[3:] for row in query(any_feeds, EXACT_READ_COUNTS)}
     listed = {row[:3]: row[3:] for row in rows_of(jobs.heavy_order_readers(spark, any_feeds))}
     assert listed.keys() >= {reader for reader, (reads, total) in exact.items() if 200 * reads >= total}
     for reader, (estimate, total) in listed.items():
@@ -88,7 +69,7 @@ def test_heavy_readers(spark, any_feeds):
 
 
 def test_delay_quantiles(spark, any_feeds):
-    delays = dict(query(any_feeds, DELAYS))
+    delays = dict(query(any_feeds, SORTED_CALL_DELAYS))
     profiles = rows_of(jobs.call_delay_quantiles(spark, any_feeds))
     assert_rows([row[:2] for row in profiles], [(app, len(values)) for app, values in delays.items()])
     for app, calls, *quantiles in profiles:

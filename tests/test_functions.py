@@ -1,4 +1,4 @@
-"""Rounding, parsing and calendar rules, value by value."""
+"""Rounding, parsing and calendar rules, value by value. The malformed text is made up for the tests."""
 
 from __future__ import annotations
 

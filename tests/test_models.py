@@ -11,30 +11,12 @@ import pytest
 from leaktrace import jobs
 from leaktrace.days import parse_day, spread_days
 from leaktrace.plans.models.behaviour import CLUSTER_FEATURES
-from leaktrace.plans.sql import CALLS, PULLS, SERIES
+from leaktrace.plans.models.sql import DAILY_COUNTS, OPEN_CANDIDATES, SOURCE_LABELS, SOURCE_PROFILES, TRAINING_MEDIANS
+from leaktrace.plans.sql import PULLS
 from tests.compare import assert_rows, query, rows_of
 from tests.feeds import at, counted, pull
 from tests.hostile import hostile_rows
 
-LABELS = "SELECT src_ip, ds, bool_or(abusive) FROM source_verdicts WHERE abusive IS NOT NULL GROUP BY ALL"
-
-PROFILES = f"""
-WITH {PULLS}
-SELECT src_ip, ln(1 + count(DISTINCT order_id)), ln(1 + count(DISTINCT owner_id)), avg(is_foreign::INT),
-       count(*) FILTER (hour(event_time) < 6) / count(*)
-FROM (SELECT DISTINCT * FROM pulls) GROUP BY ALL HAVING count(*) >= 5
-"""
-
-OPEN_CANDIDATES = f"""
-WITH {CALLS} SELECT DISTINCT seller_id, appkey FROM calls
-WHERE seller_id NOT IN (SELECT seller_id FROM case_verdicts WHERE closed_ds <= '20141029')
-"""
-
-VALUES = f"""
-WITH {SERIES} SELECT src_ip, event_date, max(order_cnt) AS n FROM series
-WHERE src_ip IS NOT NULL AND order_cnt IS NOT NULL GROUP BY ALL
-"""
-MEDIANS = f"SELECT src_ip, median(n) FROM ({VALUES}) WHERE event_date <= '20141024' GROUP BY ALL HAVING count(*) >= 14"
 COMING_WEEK = spread_days(["20141025"], 0, 6)
 
 
@@ -44,7 +26,7 @@ def odd_feeds(request) -> str:
 
 
 def area_under_roc(scores, data_dir: str) -> float:
-    labels = pd.DataFrame(query(data_dir, LABELS), columns=["src_ip", "ds", "abusive"])
+    labels = pd.DataFrame(query(data_dir, SOURCE_LABELS), columns=["src_ip", "ds", "abusive"])
     judged = scores.toArrow().to_pandas().merge(labels)
     abusive, harmless = judged.abusive.sum(), (~judged.abusive).sum()
     assert min(abusive, harmless) >= 100
@@ -130,7 +112,7 @@ def test_clusters_are_tight_and_settled(spark, sample):
 
 
 def test_clusters_come_with_exact_profiles(spark, odd_feeds):
-    assert_rows(jobs.source_behaviour_clusters(spark, odd_feeds).drop("cluster_id"), query(odd_feeds, PROFILES))
+    assert_rows(jobs.source_behaviour_clusters(spark, odd_feeds).drop("cluster_id"), query(odd_feeds, SOURCE_PROFILES))
 
 
 def test_identical_sources_form_one_cluster(spark, feeds):
@@ -140,15 +122,17 @@ def test_identical_sources_form_one_cluster(spark, feeds):
 
 def test_forecast_beats_the_median_on_the_coming_week(spark, sample):
     forecasts = {row[:2]: row[2] for row in rows_of(jobs.source_volume_forecast(spark, sample))}
-    medians = dict(query(sample, MEDIANS))
-    known = [(n, forecasts[ip, day], medians[ip]) for ip, day, n in query(sample, VALUES) if (ip, day) in forecasts]
+    medians = dict(query(sample, TRAINING_MEDIANS))
+    counts = query(sample, DAILY_COUNTS)
+    known = [(n, forecasts[ip, day], medians[ip]) for ip, day, n in counts if (ip, day) in forecasts]
     value, forecast, median = np.log1p(known).T
     assert len(medians) >= 100 and abs(forecast - value).mean() <= 0.8 * abs(median - value).mean()
 
 
 def test_forecast_gives_a_week_for_each_regular_source(spark, odd_feeds):
     forecasts = rows_of(jobs.source_volume_forecast(spark, odd_feeds))
-    assert_rows([row[:2] for row in forecasts], [(ip, d) for ip, _ in query(odd_feeds, MEDIANS) for d in COMING_WEEK])
+    expected = [(ip, day) for ip, _ in query(odd_feeds, TRAINING_MEDIANS) for day in COMING_WEEK]
+    assert_rows([row[:2] for row in forecasts], expected)
     assert all(0 <= forecast < math.inf for _, _, forecast in forecasts)
 
 

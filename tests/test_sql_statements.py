@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from leaktrace.session import side_by_side
 from tests.compare import assert_matches_sql
 from tests.statements import STATEMENTS
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, job, any_feeds):
-    assert_matches_sql(job(spark, any_feeds), STATEMENTS[job], any_feeds)
+def test_job_matches_its_statement(spark, job, sample, hostile, empty):
+    def compare(data_dir: str) -> None:
+        try:
+            assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+        except Exception as failure:
+            failure.add_note(f"on the feeds in {data_dir}")
+            raise
+
+    side_by_side(spark, [partial(compare, data_dir) for data_dir in (sample, hostile, empty)])

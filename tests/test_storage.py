@@ -12,7 +12,7 @@ from leaktrace import jobs
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import read_feed
 from leaktrace.sources.schemas import LONG, TEXT, described
-from leaktrace.sources.text_export import read_export, write_export
+from leaktrace.sources.text_export import from_lines, to_lines
 from leaktrace.sources.workspace import materialize, scratch_space, shared_root
 from tests.compare import assert_rows
 from tests.feeds import position
@@ -37,6 +37,19 @@ def test_replacing_a_day_keeps_the_others_even_without_rows(table, frame):
     assert table.days() == [FIRST, SECOND]
 
 
+def test_a_failed_replacement_keeps_the_old_rows(spark, table):
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace_day(spark.range(8).selectExpr("7 div (7 - id) AS id"), SECOND)
+    assert_rows(table.read(), [(1, FIRST), (2, SECOND)])
+
+
+def test_the_record_of_a_day_goes_with_its_rows(table, frame):
+    table.record(FIRST).write_note("done")
+    assert table.read_day(FIRST).count() == 1
+    table.replace_day(frame([(3,)], "id int"), FIRST)
+    assert not table.record(FIRST).exists()
+
+
 def test_a_day_cannot_name_another_folder(table, frame):
     with pytest.raises(ValueError, match="yyyyMMdd"):
         table.replace_day(frame([], "id int"), f"{FIRST}/..")
@@ -53,8 +66,8 @@ def test_appending_adds_only_new_keys_and_not_the_files_of_a_killed_append(table
 def test_any_text_survives_the_export(spark, frame, out_dir):
     pieces = ["\ufeff", "", "\\", "\t", "\n", "\r", "t", "N", "ufeff", '"', " ", "\0", "\U00020000"]
     rows = [("".join(text), None) for text in product(pieces, repeat=3)] + [(None, ""), ("", "")]
-    write_export(frame(rows, "a string, b string"), out_dir)
-    assert_rows(read_export(spark, out_dir, ["a", "b"]), rows)
+    to_lines(frame(rows, "a string, b string")).write.text(out_dir)
+    assert_rows(from_lines(spark.read.text(out_dir), ["a", "b"]), rows)
 
 
 def test_feeds_can_be_catalog_tables(spark, feeds):

@@ -17,6 +17,10 @@ from leaktrace.sources.workspace import materialize
 _HASHES = ("_first_hash", "_second_hash")
 _FINGERPRINT = ["size", *_HASHES]
 
+# A set offers one more rare member than it must for every so many it has. That spares large sets, which are
+# costly to compare, from becoming candidates through one or two members that they share by chance.
+_SPARE_EVERY = 16
+
 
 def _fingerprints(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Each set's size and 128 hash bits that do not depend on the order of its members."""
@@ -45,36 +49,48 @@ def _reaches(part: Column, whole: Column, level: Fraction) -> Column:
     return part * level.denominator >= whole * level.numerator
 
 
-def _rare_members(sets: DataFrame, level: Fraction) -> DataFrame:
-    """Each set without as many of its commonest members as cannot reach ``level`` on their own.
+def _rare_members(sets: DataFrame, **enough: Column) -> dict[str, DataFrame]:
+    """Per role, each set without as many of its commonest members, ``so_far``, as are not ``enough`` on their own.
 
     Members held by equally many sets stay or go together, so only a set's distinct counts are sorted.
     """
-    counted = materialize(with_totals(sets, ["member"], holders=F.count("*")))
-    commonest_first = Window.partitionBy("key").orderBy(F.desc("holders"))
+    counted = materialize(with_totals(sets, ["member"], holders=F.count("*")).where(F.col("holders") > 1))
+    cut = F.struct("holders", (F.col("so_far") - F.col("count")).alias("skipped"))
     cuts = (
         counted.groupBy("key", "size", "holders")
         .count()
-        .withColumn("so_far", F.sum("count").over(commonest_first))
-        .where(_reaches(F.col("so_far"), F.col("size"), level))
+        .withColumn("so_far", F.sum("count").over(Window.partitionBy("key").orderBy(F.desc("holders"))))
         .groupBy("key")
-        .agg(F.max("holders").alias("cut"), F.min(F.col("so_far") - F.col("count")).alias("skipped"))
+        .agg(*(F.max(F.when(reached, cut)).alias(role) for role, reached in enough.items()))
     )
-    return attach(counted, cuts, ["key"]).where(F.col("holders").between(2, F.col("cut")))
+    marked = materialize(attach(counted, cuts, ["key"]))
+    return {
+        role: marked.where(F.col("holders") <= F.col(role)["holders"]).select(
+            "member", F.struct("size", "key", f"{role}.skipped").alias(role)
+        )
+        for role in enough
+    }
 
 
-def _candidates(sets: DataFrame, level: Fraction) -> DataFrame:
-    """Every pair of sets that might reach ``level``, the smaller one as ``a``.
+def similarity_candidates(sets: DataFrame, level: Fraction) -> DataFrame:
+    """Every pair of ``(key, member, size)`` sets that might reach ``level``, the smaller one as ``a``.
 
-    Two such sets have their rarest common member among the rare members of both. What else they share was
-    skipped by the set that was cut first, which bounds their overlap and rules out chance meetings.
+    Such a pair shares at least ``level`` of the larger set and ``2 * level / (1 + level)`` of the smaller, so its
+    rarest common member is among the rare ones of both (Xiao et al., 2008). Whatever else the two share was
+    skipped by the set that was cut first, which bounds their overlap.
     """
-    rare = materialize(_rare_members(sets, level).select("member", F.struct("size", "key", "skipped").alias("set")))
-    met = co_members(with_totals(rare, ["member"], holders=F.count("*")), "member", "set", "holders")
-    a, b = F.col("a"), F.col("b")
+    size, so_far, a, b = F.col("size"), F.col("so_far"), F.col("a"), F.col("b")
+    rare = _rare_members(
+        sets,
+        a=_reaches(so_far + F.floor(size / _SPARE_EVERY), size, 2 * level / (1 + level)),
+        b=_reaches(so_far, size, level),
+    )
+    offers = rare["a"].groupBy("member").agg(F.count("*").alias("offers"))
+    smaller, larger = (attach(rare[role], offers, ["member"]) for role in "ab")
     most_shared = F.col("count") + F.greatest(a["skipped"], b["skipped"])
     return (
-        met.where(_reaches(a["size"], b["size"], level))
+        fan_out(larger, smaller, "member", "a", "offers")
+        .where((a < b) & _reaches(a["size"], b["size"], level))
         .groupBy("a", "b")
         .count()
         .where(_reaches(most_shared, a["size"] + b["size"] - most_shared, level))
@@ -102,7 +118,7 @@ def similar_sets(rows: DataFrame, key: str, member: str, level: Fraction, min_si
     """Exactly the pairs of sets ``a < b`` whose Jaccard ``similarity`` reaches ``level``, with ``shared`` members.
 
     Equal sets are compared as one, and sets meet only through their rare members. Neither a crowd of copies
-    nor a member that most sets hold leads to any comparison.
+    nor a few members that most sets hold lead to any comparison.
     """
     if not 0 < level <= 1:
         raise ValueError(f"the similarity level must be above 0 and at most 1, got {level}")
@@ -113,7 +129,7 @@ def similar_sets(rows: DataFrame, key: str, member: str, level: Fraction, min_si
     sets = materialize(attach(rows, originals.select("key", "size"), ["key"]))
 
     equal = originals.where(F.col("copies") > 1).selectExpr("key a", "key b", "size shared", "1.0D similarity")
-    pairs = _verified(_candidates(sets, level), sets, level).unionByName(equal)
+    pairs = _verified(similarity_candidates(sets, level), sets, level).unionByName(equal)
     pairs = _for_every_copy(_for_every_copy(pairs, copies, "a"), copies, "b")
     once = pairs.where((F.col("similarity") < 1) | (F.col("a") < F.col("b")))
     return once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "similarity")

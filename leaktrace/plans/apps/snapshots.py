@@ -116,7 +116,7 @@ def app_leak_onset(
     The app's daily shares are cut into an earlier and a higher later part, each of at least ``min_days``,
     where two means explain the series best (a least-squares change point). Apps without a rise are left out.
     """
-    units = 10**9
+    units = 10**9  # Shares are counted in billionths, so that their sums and products are exact.
     series = (
         read_snapshot(spark, data_dir, snapshot_day)
         .where(all_present("event_date", "appkey"))
@@ -124,13 +124,15 @@ def app_leak_onset(
         .agg((F.max(parse_percent("caseo_ratio")) * units).cast("decimal(24,0)").alias("share"))
         .where(F.col("share").isNotNull())
     )
-    by_day = Window.partitionBy("appkey").orderBy("onset_date")
-    parts = {
-        "before": by_day.rowsBetween(Window.unboundedPreceding, -1),
-        "after": by_day.rowsBetween(0, Window.unboundedFollowing),
-    }
+    app = Window.partitionBy("appkey")
+    earlier = app.orderBy("onset_date").rowsBetween(Window.unboundedPreceding, -1)
     splits = series.withColumns(
-        {f"{f.__name__}_{name}": f("share").over(part) for name, part in parts.items() for f in (F.sum, F.count)}
+        {"sum_before": F.sum("share").over(earlier), "count_before": F.count("*").over(earlier)}
+    ).withColumns(
+        {
+            "sum_after": F.sum("share").over(app) - F.col("sum_before"),
+            "count_after": F.count("*").over(app) - F.col("count_before"),
+        }
     )
     days_before, days_after = F.col("count_before"), F.col("count_after")
     rise, pairs = F.col("rise"), days_before * days_after
@@ -139,6 +141,9 @@ def app_leak_onset(
         .where((days_before >= min_days) & (days_after >= min_days) & (rise > 0))
         .withColumn("gain", F.pow(rise.cast("double") / units, 2) / pairs / (days_before + days_after))
     )
-    place = F.row_number().over(Window.partitionBy("appkey").orderBy(*_best_split_first(rise, pairs)))
-    means = [(F.col(f"sum_{n}").cast("double") / units / F.col(f"count_{n}")).alias(f"mean_{n}") for n in parts]
+    place = F.row_number().over(app.orderBy(*_best_split_first(rise, pairs)))
+    means = [
+        (F.col(f"sum_{part}").cast("double") / units / F.col(f"count_{part}")).alias(f"mean_{part}")
+        for part in ("before", "after")
+    ]
     return scored.withColumn("place", place).where("place = 1").select("appkey", "onset_date", *means, "gain")

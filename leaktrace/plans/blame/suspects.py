@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaktrace.days import RunDays
-from leaktrace.functions import count_distinct_where
-from leaktrace.operators.joins import attach, with_membership
+from leaktrace.operators.joins import attach, restrict, with_membership, with_totals
+from leaktrace.operators.novelty import presence
 from leaktrace.operators.ordering import top_label, with_rank
 from leaktrace.operators.shares import WEIGHT_TYPE, normalise_within
 from leaktrace.plans.apps.alert import alerted_apps, read_snapshot
@@ -18,6 +18,7 @@ from leaktrace.plans.blame.calls import (
     current_calls,
     is_current,
     is_history,
+    order_counts,
     read_identified_calls,
 )
 from leaktrace.settings import APP_LEVELS, INTERNAL_APP, RUN_DAYS, AppLevels
@@ -78,21 +79,21 @@ def new_app_spread(spark: SparkSession, data_dir: str, *, days: RunDays = RUN_DA
     or on their *first case*.
     """
     calls = read_identified_calls(spark, data_dir)
-    history = calls.where(is_history(days))
-    current = calls.where(is_current(days)).select(*SELLER_APP, "order_id").distinct()
-    current = with_membership(current, history, SELLER_APP, "known")
-    current = with_membership(current, history, ["seller_id"], "has_history")
-    kinds = {"switched": F.col("has_history") & ~F.col("known"), "first_case": ~F.col("has_history")}
-    apps = (
-        current.withColumns(kinds)
-        .groupBy("appkey")
-        .agg(
-            *(count_distinct_where("seller_id", kind).alias(f"{kind}_sellers") for kind in ("known", *kinds)),
-            count_distinct_where("order_id", "switched").alias("switched_orders"),
-        )
+    pairs = materialize(presence(calls, SELLER_APP, is_current(days), is_history(days)))
+    pairs = with_totals(pairs, ["seller_id"], has_history=F.max("before"))
+    current, known, has_history = F.col("now"), F.col("before"), F.col("has_history")
+    switched = current & has_history & ~known
+    apps = pairs.groupBy("appkey").agg(
+        F.count_if(current & known).alias("known_sellers"),
+        F.count_if(switched).alias("switched_sellers"),
+        F.count_if(current & ~has_history).alias("first_case_sellers"),
+        (~F.max(known)).alias("app_is_new"),
+        F.max(current).alias("is_current"),
     )
-    seen = with_membership(apps, history, ["appkey"], "seen_before")
-    return seen.select(*apps.columns, (~F.col("seen_before")).alias("app_is_new"))
+    orders = order_counts(restrict(calls.where(is_current(days)), pairs.where(switched).select(*SELLER_APP)), "appkey")
+    sellers = ["known_sellers", "switched_sellers", "first_case_sellers"]
+    counted = apps.where("is_current").join(orders, "appkey", "left")
+    return counted.select("appkey", *sellers, F.zeroifnull("orders").alias("switched_orders"), "app_is_new")
 
 
 def posterior_backtest(spark: SparkSession, data_dir: str, *, days: RunDays = RUN_DAYS) -> DataFrame:

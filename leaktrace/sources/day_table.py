@@ -72,9 +72,10 @@ class DayTable:
 
     def replace_day(self, rows: DataFrame, day: str) -> None:
         """Make ``rows`` the whole content of one day, even if there are none. Other days stay as they are."""
-        parse_day(day)
-        if not self._write(rows.withColumn(self.day_column, F.lit(day)), "overwrite", _ONLY_DAYS_WRITTEN):
-            self._empty(day)
+        if not SharedPath(self.spark, self._partition(day)).exists():
+            self._write_in_place(rows, day)
+        elif not self._write(rows.withColumn(self.day_column, F.lit(day)), "overwrite", _ONLY_DAYS_WRITTEN):
+            self._write_in_place(no_rows(self.spark, self.schema), day)
 
     def replace_days(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
         """Replace, in one pass, every day that occurs in ``rows``, and leave the rest of ``days`` empty."""
@@ -82,7 +83,7 @@ class DayTable:
         for day in sorted(set(days).difference(written)):
             partition = SharedPath(self.spark, self._partition(day))
             if partition.names():
-                self._empty(day)
+                self._write_in_place(no_rows(self.spark, self.schema), day)
             else:
                 partition.make_folder()
 
@@ -119,8 +120,9 @@ class DayTable:
         parse_day(day)
         return f"{self.path}/{self.day_column}={day}"
 
-    def _empty(self, day: str) -> None:
-        no_rows(self.spark, self._file_schema).write.save(self._partition(day), self.file_format, "overwrite")
+    def _write_in_place(self, rows: DataFrame, day: str) -> None:
+        """Write without staging and sorting, for when there are no old rows to lose or no new ones to wait for."""
+        conform(rows, self._file_schema).write.save(self._partition(day), self.file_format, "overwrite")
 
     def _gathered_by_day(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small day one file and spreads a large day over many tasks."""

@@ -14,7 +14,7 @@ from leaktrace.operators.cover import greedy_cover
 from leaktrace.operators.graphs import dense_core, with_component
 from leaktrace.operators.joins import TILE_SIZE, attach, with_totals
 from leaktrace.operators.ordering import top_label, value_at_rank, with_previous, with_rank, with_running_sums
-from leaktrace.operators.sets import co_members, collapse_equal_sets, similar_sets
+from leaktrace.operators.sets import co_members, collapse_equal_sets, similar_sets, similarity_candidates
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 
@@ -84,6 +84,12 @@ def test_similar_sets_misses_no_pair(frame, dice, level):
     assert_rows(found, brute_force.similar_sets(rows, level))
 
 
+def test_a_popular_core_below_the_level_brings_no_sets_together(frame):
+    sets = [[*range(-7, 0), *(3 * key + step for step in range(3))] for key in range(300)]
+    rows = [(key, member, 10) for key, members in enumerate(sets) for member in members]
+    assert similarity_candidates(frame(rows, "key int, member int, size int"), Fraction(3, 5)).count() == 0
+
+
 def test_components_follow_long_chains_and_stars(frame, dice):
     chain = dice.sample(range(400), 400)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(501, 600)), (700, 701), (701, 700), (800, 800)]

@@ -6,15 +6,16 @@ Steps are stored in the shared folder, which keeps plans short and lets a job ou
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaktrace.operators.joins import attach
-from leaktrace.operators.ordering import top_label
-from leaktrace.sources.workspace import materialize, materialize_counted, materialize_measured
+from leaktrace.sources.workspace import materialize, materialize_counted
+
+logger = logging.getLogger(__name__)
 
 # Steps within one plan share the shuffles of the links, but a long plan is slow to optimize and to recompute.
 STEPS_PER_PLAN = 5
@@ -40,8 +41,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("first")["node"].alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node in ``column`` by its leader, if it has one."""
+def follow_leaders(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the node in ``column`` by its leader, if it has one among the ``(node, leader)`` rows."""
     known = attach(rows, leaders.toDF(column, "_leader"), [column], "left")
     return known.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
@@ -56,9 +57,10 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     merges = []
     edges, left = materialize_counted(edges.where(is_link).select("a", "b"))
     while left:
+        logger.info("contracting %d edges", left)
         leaders = _leaders(edges, seed=len(merges))
-        merges.append(materialize(_follow(leaders, "leader", leaders)))
-        merged = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
+        merges.append(materialize(follow_leaders(leaders, "leader", leaders)))
+        merged = follow_leaders(follow_leaders(edges, "a", merges[-1]), "b", merges[-1])
         edges, left = materialize_counted(merged.where(is_link).distinct())
 
     labelled = rows.withColumn(name, F.col(node))
@@ -66,8 +68,8 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
         return labelled
     final = merges.pop()
     for earlier in reversed(merges):
-        final = _follow(earlier, "leader", final)
-    return _follow(labelled, name, final)
+        final = follow_leaders(earlier, "leader", final)
+    return follow_leaders(labelled, name, final)
 
 
 def dense_core(links: DataFrame, min_links: Mapping[str, int]) -> DataFrame:
@@ -81,51 +83,7 @@ def dense_core(links: DataFrame, min_links: Mapping[str, int]) -> DataFrame:
             weak = links.groupBy(side).count().where(F.col("count") < least)
             links = attach(links, weak, [side], "left_anti")
         links, left = materialize_counted(links)
+        logger.info("%d links are left after peeling", left)
         if left in (0, size):
             return links
         size = left
-
-
-def _best_communities(ties: DataFrame, side: str, fixed: DataFrame, other: str, total: int) -> DataFrame:
-    """Move every node of one side to the community where it has most weight beyond what chance would give."""
-    strength = f"{side}_strength"
-    volumes = fixed.groupBy("community").agg(F.sum("strength").alias("volume"))
-    offers = (
-        attach(ties, fixed.select(other, "community"), [other])
-        .groupBy(side, strength, "community")
-        .agg(F.sum("weight").alias("inside"))
-    )
-    gain = F.col("inside") / total - (F.col(strength) / total) * (F.col("volume") / total)
-    return (
-        attach(offers, volumes, ["community"])
-        .groupBy(side, F.col(strength).alias("strength"))
-        .agg(top_label("community", gain).alias("community"), F.max(gain).alias("gain"))
-    )
-
-
-def two_sided_communities(ties: DataFrame, founders: str, joiners: str, tolerance: float) -> DataFrame:
-    """Add ``<side>_community`` for both sides to distinct, weighted ``ties`` between two kinds of node.
-
-    Each of the ``founders`` starts a community. The sides then take turns to choose, which can only raise the
-    bipartite modularity (Barber, 2007), until a turn adds no more than ``tolerance``. Modularity discounts
-    the weight that a hub has everywhere, so hubs do not glue the communities together.
-    """
-    weighed = ties
-    for side in (founders, joiners):
-        weighed = attach(weighed, ties.groupBy(side).agg(F.sum("weight").alias(f"{side}_strength")), [side])
-    weighed, total = materialize_measured(weighed, F.sum("weight"))
-
-    founded = weighed.select(founders, F.col(f"{founders}_strength").alias("strength")).distinct()
-    chosen = {founders: founded.withColumn("community", F.xxhash64(founders))}
-    modularity = float("-inf")
-    for side, other in cycle([(joiners, founders), (founders, joiners)]):
-        best = _best_communities(weighed, side, chosen[other], other, total or 1)
-        chosen[side], reached = materialize_measured(best, F.zeroifnull(F.sum("gain")))
-        if reached - modularity <= tolerance:
-            break
-        modularity = reached
-
-    labelled = weighed.select(*ties.columns)
-    for side, members in chosen.items():
-        labelled = attach(labelled, members.select(side, F.col("community").alias(f"{side}_community")), [side])
-    return labelled

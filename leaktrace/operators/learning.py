@@ -14,6 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaktrace.functions import computed_once
 from leaktrace.sources.files import SharedPath
 
 
@@ -88,16 +89,22 @@ class Spread:
         moments = zip(self.features, self.means.tolist(), np.sqrt(self.covariances.diagonal()).tolist(), strict=True)
         return {name: (F.col(name) - mean) / deviation for name, mean, deviation in moments if deviation > 1e-12}
 
-    def distance_parts(self, noise: float) -> list[Column]:
-        """Each feature's part of a row's squared Mahalanobis distance from the means.
+    def with_distance(self, rows: DataFrame, noise: float) -> DataFrame:
+        """Add each row's Mahalanobis ``distance`` from the means, and as ``main_factor`` the feature that adds most.
 
         Every feature is taken to vary by at least ``noise``, so that constant or duplicate ones do no harm.
         """
         precision = np.linalg.inv(self.covariances + noise**2 * np.eye(len(self.features)))
-        return [
-            (F.col(name) - float(mean)) * _weighted_sum(self.features, weights, -weights @ self.means)
-            for name, mean, weights in zip(self.features, self.means, precision, strict=True)
-        ]
+        # Without null checks, the generated code for the matrix product stays short enough to be compiled.
+        offsets = {f"_offset_{f}": F.zeroifnull(F.col(f) - m) for f, m in zip(self.features, self.means.tolist())}
+        parts = {f"_part{o}": F.col(o) * _weighted_sum(list(offsets), row) for o, row in zip(offsets, precision)}
+        largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
+        return (
+            rows.withColumns(offsets)
+            .withColumns(parts)
+            .withColumn("distance", computed_once(F.sqrt(F.abs(sum(map(F.col, parts))))))
+            .select(*rows.columns, "distance", F.element_at(F.lit(list(self.features)), largest).alias("main_factor"))
+        )
 
 
 def with_cluster(rows: DataFrame, features: Sequence[str], clusters: int, name: str) -> DataFrame:

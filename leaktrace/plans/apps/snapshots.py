@@ -12,7 +12,7 @@ from leaktrace.functions.text import parse_percent
 from leaktrace.functions.times import clock_text, day_text, second_of_day
 from leaktrace.operators.joins import attach
 from leaktrace.plans.apps.alert import APP, read_snapshot
-from leaktrace.settings import RUN_DAYS
+from leaktrace.settings import LATEST_SNAPSHOT, RUN_DAYS
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import days_in, feed_path, read_feed
 from leaktrace.sources.schemas import APP_DAY_REPORTS
@@ -109,7 +109,7 @@ def _best_split_first(rise: Column, pairs: Column) -> list[Column]:
 
 
 def app_leak_onset(
-    spark: SparkSession, data_dir: str, *, snapshot_day: str = "20141031", min_days: int = 3
+    spark: SparkSession, data_dir: str, *, snapshot_day: str = LATEST_SNAPSHOT, min_days: int = 3
 ) -> DataFrame:
     """Estimate the day on which each app's share of case orders stepped up.
 

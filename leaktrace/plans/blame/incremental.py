@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leaktrace.days import RunDays
 from leaktrace.operators.shares import SHARE_TYPE, group_share
 from leaktrace.plans.blame.calls import SELLER_APP, identified, is_history
-from leaktrace.settings import RUN_DAYS
+from leaktrace.settings import CALLS_FIRST_LOAD_UNTIL, RUN_DAYS
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import read_feed
 from leaktrace.sources.merged_table import MergedTable, pending_batches
@@ -69,7 +69,7 @@ def prior_incremental_refresh(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    first_load_until: str = "20141022",
+    first_load_until: str = CALLS_FIRST_LOAD_UNTIL,
     days: RunDays = RUN_DAYS,
 ) -> DataFrame:
     """Bring the stored prior up to the base day, one batch day at a time; it equals a full recount.

@@ -12,7 +12,7 @@ from leaktrace.days import RunDays, parse_day
 from leaktrace.functions.times import earliest_day
 from leaktrace.operators.joins import attach
 from leaktrace.plans.blame.calls import SELLER_APP, is_history, read_identified_calls
-from leaktrace.settings import RUN_DAYS
+from leaktrace.settings import PRIOR_TRAINING_UNTIL, RUN_DAYS
 from leaktrace.sources.workspace import materialize
 
 # The strengths that are tried: as how many of the seller's own calls the overall use counts.
@@ -45,7 +45,7 @@ def prior_smoothing_fit(
     spark: SparkSession,
     data_dir: str,
     *,
-    train_until: str = "20141018",
+    train_until: str = PRIOR_TRAINING_UNTIL,
     strengths: Sequence[float] = STRENGTHS,
     days: RunDays = RUN_DAYS,
 ) -> DataFrame:

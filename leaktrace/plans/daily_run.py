@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -22,6 +23,8 @@ from leaktrace.sources.feeds import require_columns
 from leaktrace.sources.schemas import DAILY_FEEDS
 from leaktrace.sources.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Step:
@@ -58,12 +61,15 @@ def _chains(spark: SparkSession, data_dir: str, out_dir: str, days: RunDays, loc
 def _run_chain(chain: Sequence[_Step], finished: str, redo: bool) -> None:
     """Run a chain from its first unfinished step, recording each step once its output is complete."""
     pending = list(dropwhile(lambda step: not redo and step.table.record(step.day).read_note() == finished, chain))
+    for step in chain[: len(chain) - len(pending)]:
+        logger.info("skipping %s, which has finished for %s", step.name, step.day)
     for step in reversed(pending):
         if (record := step.table.record(step.day)).exists():
             record.write_note("")
     for step in pending:
         step.store()
         step.table.record(step.day).write_note(finished)
+        logger.info("stored %s for %s in %s", step.name, step.day, step.table.path)
 
 
 def daily_risk_run(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leaktrace.functions.times import day_text, earliest_day, latest_day
 from leaktrace.plans.flow.pulls import SOURCE_SELLER, web_pulls
-from leaktrace.settings import WEB_CHANNEL, Channel
+from leaktrace.settings import EVENTS_FIRST_LOAD_UNTIL, WEB_CHANNEL, Channel
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.derived_table import DerivedTable
 from leaktrace.sources.feeds import read_feed
@@ -18,8 +18,6 @@ from leaktrace.sources.merged_table import MergedTable, pending_batches
 from leaktrace.sources.schemas import FLAG, LONG, TEXT, described
 from leaktrace.sources.workspace import output_folder
 
-FIRST_LOAD_UNTIL = "20141028"
-
 PULLED_ORDERS_SCHEMA = described(
     ("src_ip", TEXT, "address that pulled the order"),
     ("order_id", LONG, "the order"),
@@ -90,7 +88,7 @@ def source_series_upsert(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    first_load_until: str = FIRST_LOAD_UNTIL,
+    first_load_until: str = EVENTS_FIRST_LOAD_UNTIL,
     channel: Channel = WEB_CHANNEL,
 ) -> DataFrame:
     """Keep each address's daily orders by the day they were pulled, correcting past days for late events.
@@ -138,7 +136,7 @@ def source_seller_registry_merge(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    first_load_until: str = FIRST_LOAD_UNTIL,
+    first_load_until: str = EVENTS_FIRST_LOAD_UNTIL,
     channel: Channel = WEB_CHANNEL,
 ) -> DataFrame:
     """Keep a registry of which address has ever reached which seller, so that new can mean never seen.

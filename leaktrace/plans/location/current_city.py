@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leaktrace.functions.times import since_epoch
 from leaktrace.operators.ordering import top_label
 from leaktrace.plans.location.export import sightings
-from leaktrace.settings import LOCATION_PRODUCT
+from leaktrace.settings import LOCATION_PRODUCT, LOCATIONS_FIRST_LOAD_UNTIL
 from leaktrace.sources.feeds import read_feed
 from leaktrace.sources.merged_table import MergedTable, pending_batches
 from leaktrace.sources.schemas import TEXT, TIME, described
@@ -52,7 +52,7 @@ def device_current_city_upsert(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    first_load_until: str = "20141228",
+    first_load_until: str = LOCATIONS_FIRST_LOAD_UNTIL,
     product: str = LOCATION_PRODUCT,
 ) -> DataFrame:
     """Keep each device's latest city, so that a late report never overwrites a newer one.

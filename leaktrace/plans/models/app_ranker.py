@@ -12,7 +12,7 @@ from leaktrace.operators.learning import LogisticModel
 from leaktrace.operators.ordering import with_running_sums
 from leaktrace.operators.shares import with_fraction
 from leaktrace.plans.blame.calls import SELLER_APP, read_identified_calls
-from leaktrace.settings import INTERNAL_APP, NIGHT_ENDS_AT
+from leaktrace.settings import INTERNAL_APP, NIGHT_ENDS_AT, VERDICT_TRAINING_UNTIL
 from leaktrace.sources.feeds import read_feed
 from leaktrace.sources.workspace import materialize, output_folder
 
@@ -97,7 +97,7 @@ def leak_app_ranker(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    train_until: str = "20141029",
+    train_until: str = VERDICT_TRAINING_UNTIL,
     refit: bool = True,
     internal_app: str = INTERNAL_APP,
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from leaktrace.days import spread_days
 from leaktrace.functions.arrays import sorted_median
 from leaktrace.functions.times import day_date
 from leaktrace.plans.flow.pulls import daily_counts, read_series
+from leaktrace.settings import SOURCE_TRAINING_UNTIL
 from leaktrace.sources.workspace import materialize
 
 # A day counts as at most this far, in natural logarithms, from its address's median, which defuses spikes.
@@ -34,7 +35,12 @@ def _weekday_effects(histories: DataFrame) -> list[float]:
 
 
 def source_volume_forecast(
-    spark: SparkSession, data_dir: str, *, train_until: str = "20141024", horizon_days: int = 7, min_days: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_until: str = SOURCE_TRAINING_UNTIL,
+    horizon_days: int = 7,
+    min_days: int = 14,
 ) -> DataFrame:
     """Forecast each regular address's daily orders after ``train_until``, as a baseline that knows the weekday.
 

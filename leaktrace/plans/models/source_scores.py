@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaktrace.days import shift_day
-from leaktrace.functions import computed_once
 from leaktrace.operators.baselines import days_around
 from leaktrace.operators.joins import restrict
 from leaktrace.operators.learning import LogisticModel, Spread
 from leaktrace.plans.flow.backtest import source_labels
 from leaktrace.plans.flow.pulls import SOURCE_DAY, read_pulls
 from leaktrace.plans.models.behaviour import MEMORY_DAYS, daily_behaviour, daily_features
-from leaktrace.settings import WEB_CHANNEL, Channel
+from leaktrace.settings import SOURCE_TRAINING_UNTIL, WEB_CHANNEL, Channel
 from leaktrace.sources.feeds import days_between, read_feed
 from leaktrace.sources.workspace import materialize, output_folder
 
@@ -30,7 +31,7 @@ def abusive_source_classifier(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    train_until: str = "20141024",
+    train_until: str = SOURCE_TRAINING_UNTIL,
     refit: bool = True,
     channel: Channel = WEB_CHANNEL,
 ) -> DataFrame:
@@ -72,14 +73,10 @@ def source_anomaly_scores(
     features = list(daily_features())
     pulls, monitor = read_pulls(spark, data_dir, channel), read_feed(spark, data_dir, "source_day_monitor")
     source_days = materialize(daily_behaviour(pulls, pulls, monitor).withColumns(daily_features()))
-    parts = [f"part_{name}" for name in features]
 
     def scored_against(usual: DataFrame) -> DataFrame:
-        distances = dict(zip(parts, Spread.of(usual, features).distance_parts(FEATURE_NOISE), strict=True))
-        score = F.sqrt(F.abs(sum(map(F.col, parts))) / len(parts))
-        return source_days.withColumns(distances).withColumn("score", computed_once(score))
+        measured = Spread.of(usual, features).with_distance(source_days, FEATURE_NOISE)
+        return measured.withColumn("score", F.col("distance") / math.sqrt(len(features)))
 
     scored = scored_against(scored_against(source_days).where(F.col("score") <= usual_within))
-    largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
-    main_factor = F.element_at(F.lit(features), largest).alias("main_factor")
-    return scored.select(*SOURCE_DAY, "score", main_factor, "orders", "sellers", "pages", "hours", "metered_orders")
+    return scored.select(*SOURCE_DAY, "score", "main_factor", "orders", "sellers", "pages", "hours", "metered_orders")

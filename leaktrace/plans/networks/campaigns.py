@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaktrace.functions import all_present
-from leaktrace.operators.graphs import two_sided_communities
+from leaktrace.operators.communities import two_sided_communities
 from leaktrace.operators.joins import attach, with_totals
 from leaktrace.operators.ordering import top_label
 from leaktrace.plans.networks.sources import read_traceable_pulls
@@ -18,7 +18,7 @@ MEMBER_COUNTS = {"seller": "campaign_sellers", "app": "campaign_apps", "address"
 
 
 def case_ties(case_calls: DataFrame, pulls: DataFrame, internal_app: str) -> DataFrame:
-    """Per ``seller`` and ``reader``, the ``weight`` of their tie: the seller's case orders that the reader saw.
+    """Per reader ``a`` and seller ``b``, the ``weight`` of their tie: the seller's case orders that the reader saw.
 
     Readers are apps, and addresses from which another account pulled. Names carry their kind, as in ``app:42``.
     """
@@ -30,16 +30,15 @@ def case_ties(case_calls: DataFrame, pulls: DataFrame, internal_app: str) -> Dat
         by_address.selectExpr("owner_id", "'address:' || src_ip", "order_id")
     )
     ties = reads.groupBy("seller_id", "reader").agg(F.count_distinct("order_id").alias("weight"))
-    return ties.selectExpr("'seller:' || seller_id AS seller", "reader", "weight")
+    return ties.selectExpr("reader AS a", "'seller:' || seller_id AS b", "weight")
 
 
 def campaign_members(ties: DataFrame, tolerance: float) -> DataFrame:
     """One row per seller and reader in ``ties``, with its campaign."""
-    sides = ("reader", "seller")
-    ends = F.array(*(F.struct(F.col(s).alias("node"), F.col(f"{s}_community").alias("community")) for s in sides))
-    inside = F.when(F.col("reader_community") == F.col("seller_community"), F.col("weight")).otherwise(0)
+    ends = F.array(*(F.struct(F.col(s).alias("node"), F.col(f"{s}_community").alias("community")) for s in "ab"))
+    inside = F.when(F.col("a_community") == F.col("b_community"), F.col("weight")).otherwise(0)
     members = materialize(
-        two_sided_communities(ties, *sides, tolerance)
+        two_sided_communities(ties, tolerance)
         .select(F.inline(ends), "weight", inside.alias("inside"))
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("case_reads"), F.sum("inside").alias("campaign_reads"))
@@ -57,7 +56,7 @@ def case_campaign_communities(
     spark: SparkSession,
     data_dir: str,
     *,
-    tolerance: float = 0.002,
+    tolerance: float = 0.01,
     internal_app: str = INTERNAL_APP,
     channel: Channel = WEB_CHANNEL,
 ) -> DataFrame:

@@ -56,5 +56,16 @@ NIGHT_ENDS_AT = 6
 
 # The days and product that a job works on unless it is given others.
 RUN_DAYS = RunDays.of("20141027")
+LATEST_SNAPSHOT = "20141031"
 LOCATION_DAY = "20141226"
 LOCATION_PRODUCT = "lbs"
+
+# The last day that an incremental table takes in its first load; later days are merged one by one.
+EVENTS_FIRST_LOAD_UNTIL = "20141028"
+CALLS_FIRST_LOAD_UNTIL = "20141022"
+LOCATIONS_FIRST_LOAD_UNTIL = "20141228"
+
+# The last day that is learned from, for the models of addresses, the app ranker and the smoothed prior.
+SOURCE_TRAINING_UNTIL = "20141024"
+VERDICT_TRAINING_UNTIL = "20141029"
+PRIOR_TRAINING_UNTIL = "20141018"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from leaktrace.sources.day_table import conform, no_rows
 from leaktrace.sources.feeds import days_in
 from leaktrace.sources.files import SharedPath
 
+logger = logging.getLogger(__name__)
+
 _COPIES = ("even", "odd")
 
 
@@ -64,6 +67,7 @@ class MergedTable:
         spare = _COPIES[(len(batches) + 1) % 2]
         conform(merged, self.schema).write.mode("overwrite").parquet(f"{self.path}/{spare}")
         self._note(spare).write_note(json.dumps([*batches, new_days]))
+        logger.info("merged the days %s into %s", ", ".join(new_days), self.path)
 
     def _read(self, merges: int) -> DataFrame:
         if not merges:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from leaktrace.sources.workspace import scratch_space
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,9 +33,10 @@ CATCH_UP = Pace()
 def follow(stream: DataFrame, out_dir: str, name: str, handle: Callable[[DataFrame], object], pace: Pace) -> None:
     """Pass each micro-batch to ``handle``, resuming after the last one that the job ``name`` finished."""
 
-    def handle_and_tidy(batch: DataFrame, _: int) -> None:
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
         with scratch_space(stream.sparkSession):
             handle(batch)
+        logger.info("%s has stored micro-batch %d", name, number)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from leaktrace.operators.communities import two_sided_communities
 from leaktrace.operators.cover import greedy_cover
 from leaktrace.operators.graphs import dense_core, with_component
 from leaktrace.operators.joins import TILE_SIZE, attach, with_totals
@@ -105,6 +106,15 @@ def test_dense_core_peels_a_tail_link_by_link(frame):
     assert_rows(dense_core(frame(ring + tail, "a int, b int"), {"a": 2, "b": 2}), ring)
 
 
+def test_loosely_knit_communities_are_found_whole(frame, dice):
+    blocks = [range(start, start + 100) for start in (0, 100, 200)]
+    weights = {(dice.randrange(0, 300, 4), b): 1 for b in range(0, 300, 3)}
+    weights |= {(a, b): dice.randint(2, 6) for block in blocks for b in block for a in dice.sample(block[::4], 4)}
+    ties = frame([(a, b, weight) for (a, b), weight in weights.items()], "a int, b int, weight long")
+    found = brute_force.sets_of(rows_of(two_sided_communities(ties, 0.01), "b_community", "b"))
+    assert set(map(frozenset, found.values())) == set(map(frozenset, blocks))
+
+
 def test_cover_of_a_group_too_large_for_a_task_equals_the_sequential_one(frame, dice):
     reads = {(1, f"app{int(dice.expovariate(0.2))}", dice.randrange(150)) for _ in range(300)}
     reads |= {(2**62 + 1, "a", 1), (2**62 + 1, "b", 1), (3, "b", 1), (3, "c", 2)}

@@ -49,9 +49,11 @@ def refresh_prior(spark: SparkSession, out_dir: str, case_calls: DataFrame, days
     counted = DayTable(spark, f"{out_dir}/running_prior_calls", COUNTED_CALLS_SCHEMA)
 
     def combine(stored: DataFrame, new_days: list[str]) -> DataFrame:
-        listed = identified(case_calls).where(F.col("ds").isin(new_days)).select(*CALL).distinct()
-        earlier = counted.read(max(batch) for batch in prior.batches())
-        counted.replace_day(listed.join(earlier, CALL, "left_anti"), max(new_days))
+        listed = identified(case_calls).where(F.col("ds").isin(new_days)).select(*CALL)
+        # Order ids mostly rise with time, so the batch's range of them lets the scan skip most of the state.
+        in_range = F.col("order_id").between(*listed.agg(F.min("order_id"), F.max("order_id")).first())
+        earlier = counted.read(max(batch) for batch in prior.batches()).where(in_range)
+        counted.replace_day(listed.distinct().join(earlier, CALL, "left_anti"), max(new_days))
         added = counted.read_day(max(new_days)).select(*SELLER_APP, F.lit(1).alias("app_orders"))
         counts = (
             stored.select(*added.columns)

@@ -71,7 +71,8 @@ class SessionTables:
     """The stored pulls and their sessions.
 
     Sessions are partitioned by the day they end, so those that a pull can extend are all in partitions from
-    that pull's time on, however long ago they began.
+    that pull's time on, however long ago they began. Exact distinct counts need all pulls of such a session, so
+    a batch reads back to the start of the oldest one that it extends.
     """
 
     pulls: DayTable

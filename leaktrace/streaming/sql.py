@@ -48,7 +48,7 @@ gaps AS (
     SELECT *, event_time - lag(event_time) OVER (PARTITION BY src_ip ORDER BY event_time) AS gap
     FROM pulls WHERE event_time IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY src_ip ORDER BY event_time) AS number
+    SELECT *, sum(if(gap > INTERVAL 30 MINUTE, 1, 0)) OVER (PARTITION BY src_ip ORDER BY event_time) AS number
     FROM gaps)
 SELECT src_ip, min(event_time) AS session_start, max(event_time) AS session_end, count(DISTINCT event_id) AS pulls,
        count(DISTINCT order_id) AS orders, count(DISTINCT owner_id) AS owners

@@ -49,6 +49,18 @@ def test_classifier_without_labels_is_undecided(spark, feeds):
     assert_rows(scores, [("x", "20141027", 0.5)])
 
 
+@pytest.mark.parametrize("harmless", [0, 3])
+def test_classifier_copes_with_few_and_perfectly_separable_labels(spark, feeds, harmless):
+    days = ("20141010", "20141027")
+    pulls = [pull(f"bad{i}", owner, owner, ds, user_id=0) for i in range(3) for owner in range(9 + i) for ds in days]
+    pulls += [pull(f"good{i}", i, ds=ds) for i in range(3) for ds in days]
+    judged = [(f"bad{i}", True) for i in range(3)] + [(f"good{i}", False) for i in range(harmless)]
+    verdicts = [{"review_id": i, "src_ip": ip, "ds": days[0], "abusive": bad} for i, (ip, bad) in enumerate(judged)]
+    scored = jobs.abusive_source_classifier(spark, feeds(order_events=pulls, source_verdicts=verdicts))
+    scores = dict(rows_of(scored, "src_ip", "score"))
+    assert 0 <= scores["good0"] < scores["bad0"] <= 1
+
+
 def test_classifier_ignores_later_verdicts_and_later_days_and_can_reuse_its_model(spark, feeds, hostile, out_dir):
     rows = hostile_rows(seed=1)
     until = {"order_events": "20141027", "source_day_monitor": "20141027", "source_verdicts": "20141024"}

@@ -37,6 +37,10 @@ def test_replacing_a_day_keeps_the_others_even_without_rows(table, frame):
     assert table.days() == [FIRST, SECOND]
 
 
+def test_stored_files_carry_the_column_comments(spark, table, out_dir):
+    assert spark.read.parquet(out_dir).schema["id"].metadata == {"comment": "the row"}
+
+
 def test_a_failed_replacement_keeps_the_old_rows(spark, table):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace_day(spark.range(8).selectExpr("7 div (7 - id) AS id"), SECOND)

@@ -7,16 +7,20 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
+from datetime import date
 from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from leaktrace import jobs
-from leaktrace.days import RunDays
+from leaktrace.days import RunDays, named_day
 from leaktrace.session import build_session
 from leaktrace.sources.workspace import scratch_space
 
+# An option takes a day if it is text and has one of these in its name.
+_DAY_WORDS = ("day", "_until", "_from")
+
 
 def _options_of(job: Callable[..., DataFrame]) -> dict[str, Any]:
     """The job's optional arguments and their defaults."""
@@ -31,6 +35,13 @@ def _decimal(text: str) -> Decimal:
         raise argparse.ArgumentTypeError(f"{text!r} is not a number") from None
 
 
+def _converter(name: str, default: Any) -> Callable[[str], Any]:
+    kind = str if default is None else type(default)
+    if kind is str and any(word in name for word in _DAY_WORDS):
+        return lambda text: named_day(text, date.today())
+    return _decimal if kind is Decimal else kind
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> None:
     """Add ``--name``, or for a group of settings ``--name.field`` for each of its fields."""
     flag = f"--{name.replace('_', '-')}"
@@ -43,11 +54,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> Non
     elif isinstance(default, tuple):
         parser.add_argument(flag, type=type(default[0]), nargs="+", metavar="VALUE", **common)
     else:
-        convert = {type(None): str, Decimal: _decimal}.get(type(default), type(default))
-        parser.add_argument(flag, type=convert, metavar="VALUE", **common)
+        parser.add_argument(flag, type=_converter(name, default), metavar="VALUE", **common)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose subcommands, options and help come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="leaktrace", description="Trace which app or address leaked case orders.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name in jobs.__all__:
@@ -87,6 +98,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job. Invalid days and feeds end the program with status 2."""
     parser = build_parser()
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -22,6 +22,12 @@ def _day_at(ordinal: int) -> str:
     return date.fromordinal(ordinal).isoformat().replace("-", "")
 
 
+def named_day(text: str, today: date) -> str:
+    """The day that ``today`` or ``yesterday`` stands for; any other text is returned as it is."""
+    days_ago = {"today": 0, "yesterday": 1}
+    return _day_at(today.toordinal() - days_ago[text]) if text in days_ago else text
+
+
 def shift_day(day: str, offset: int) -> str:
     """The day ``offset`` calendar days after ``day``."""
     return _day_at(parse_day(day).toordinal() + offset)

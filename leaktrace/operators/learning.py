@@ -35,7 +35,7 @@ class LogisticModel:
     path: str
 
     def fit(self, examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.002) -> None:
-        """Learn the boolean ``label``. One blank example of each class lets any number of labels do."""
+        """Learn the boolean ``label``. A blank example of each class is added, so neither is ever absent."""
         known = examples.select(*(F.col(name).cast("double") for name in [*features, label]))
         blanks = self.spark.range(0, 2, 1, 1).select(*[F.lit(0.0)] * len(features), F.col("id").cast("double"))
         stages = [
@@ -56,6 +56,7 @@ class LogisticModel:
         return _weighted_sum(assembler.getInputCols(), regression.coefficients.toArray(), regression.intercept)
 
     def probability(self) -> Column:
+        """The stored model's probability that the label is true."""
         return 1 / (1 + F.exp(-self.log_odds()))
 
     @property
@@ -95,9 +96,13 @@ class Spread:
         Every feature is taken to vary by at least ``noise``, so that constant or duplicate ones do no harm.
         """
         precision = np.linalg.inv(self.covariances + noise**2 * np.eye(len(self.features)))
+        centres = zip(self.features, self.means.tolist(), strict=True)
         # Without null checks, the generated code for the matrix product stays short enough to be compiled.
-        offsets = {f"_offset_{f}": F.zeroifnull(F.col(f) - m) for f, m in zip(self.features, self.means.tolist())}
-        parts = {f"_part{o}": F.col(o) * _weighted_sum(list(offsets), row) for o, row in zip(offsets, precision)}
+        offsets = {f"_offset_{name}": F.zeroifnull(F.col(name) - mean) for name, mean in centres}
+        parts = {
+            f"_part{offset}": F.col(offset) * _weighted_sum(list(offsets), weights)
+            for offset, weights in zip(offsets, precision, strict=True)
+        }
         largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
         return (
             rows.withColumns(offsets)

@@ -6,23 +6,17 @@ No set is ever gathered into an array, so one of them may hold a large part of a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaktrace.operators.joins import attach, fan_out, with_totals
-from leaktrace.sources.workspace import materialize
+from leaktrace.operators.joins import attach, fan_out
 
 _HASHES = ("_first_hash", "_second_hash")
-_FINGERPRINT = ["size", *_HASHES]
+FINGERPRINT = ["size", *_HASHES]
 
-# A set offers one more rare member than it must for every so many it has. That spares large sets, which are
-# costly to compare, from becoming candidates through one or two members that they share by chance.
-_SPARE_EVERY = 16
 
-
-def _fingerprints(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+def fingerprints(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Each set's size and 128 hash bits that do not depend on the order of its members."""
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), member)).alias(name) for seed, name in enumerate(_HASHES)]
     return rows.groupBy(*keys).agg(F.count("*").alias("size"), *hashes)
@@ -31,8 +25,8 @@ def _fingerprints(rows: DataFrame, keys: Sequence[str], member: str) -> DataFram
 def collapse_equal_sets(rows: DataFrame, key: str, member: str, within: Sequence[str] = ()) -> DataFrame:
     """Of equal sets keep the one with the least key, with its ``size`` and the ``copies`` it stands for."""
     kept = (
-        _fingerprints(rows, [*within, key], member)
-        .groupBy(*within, *_FINGERPRINT)
+        fingerprints(rows, [*within, key], member)
+        .groupBy(*within, *FINGERPRINT)
         .agg(F.min(key).alias(key), F.count("*").alias("copies"))
     )
     return attach(rows, kept.drop(*_HASHES), [*within, key])
@@ -43,93 +37,3 @@ def co_members(rows: DataFrame, key: str, member: str, size: str) -> DataFrame:
     shared = rows.where(F.col(size) > 1)
     partners = shared.select(key, size, F.col(member).alias("b"))
     return fan_out(shared.withColumnRenamed(member, "a"), partners, key, "b", size).where(F.col("a") < F.col("b"))
-
-
-def _reaches(part: Column, whole: Column, level: Fraction) -> Column:
-    return part * level.denominator >= whole * level.numerator
-
-
-def _rare_members(sets: DataFrame, **enough: Column) -> dict[str, DataFrame]:
-    """Per role, each set without as many of its commonest members, ``so_far``, as are not ``enough`` on their own.
-
-    Members held by equally many sets stay or go together, so only a set's distinct counts are sorted.
-    """
-    counted = materialize(with_totals(sets, ["member"], holders=F.count("*")).where(F.col("holders") > 1))
-    cut = F.struct("holders", (F.col("so_far") - F.col("count")).alias("skipped"))
-    cuts = (
-        counted.groupBy("key", "size", "holders")
-        .count()
-        .withColumn("so_far", F.sum("count").over(Window.partitionBy("key").orderBy(F.desc("holders"))))
-        .groupBy("key")
-        .agg(*(F.max(F.when(reached, cut)).alias(role) for role, reached in enough.items()))
-    )
-    marked = materialize(attach(counted, cuts, ["key"]))
-    return {
-        role: marked.where(F.col("holders") <= F.col(role)["holders"]).select(
-            "member", F.struct("size", "key", f"{role}.skipped").alias(role)
-        )
-        for role in enough
-    }
-
-
-def similarity_candidates(sets: DataFrame, level: Fraction) -> DataFrame:
-    """Every pair of ``(key, member, size)`` sets that might reach ``level``, the smaller one as ``a``.
-
-    Such a pair shares at least ``level`` of the larger set and ``2 * level / (1 + level)`` of the smaller, so its
-    rarest common member is among the rare ones of both (Xiao et al., 2008). Whatever else the two share was
-    skipped by the set that was cut first, which bounds their overlap.
-    """
-    size, so_far, a, b = F.col("size"), F.col("so_far"), F.col("a"), F.col("b")
-    rare = _rare_members(
-        sets,
-        a=_reaches(so_far + F.floor(size / _SPARE_EVERY), size, 2 * level / (1 + level)),
-        b=_reaches(so_far, size, level),
-    )
-    offers = rare["a"].groupBy("member").agg(F.count("*").alias("offers"))
-    smaller, larger = (attach(rare[role], offers, ["member"]) for role in "ab")
-    most_shared = F.col("count") + F.greatest(a["skipped"], b["skipped"])
-    return (
-        fan_out(larger, smaller, "member", "a", "offers")
-        .where((a < b) & _reaches(a["size"], b["size"], level))
-        .groupBy("a", "b")
-        .count()
-        .where(_reaches(most_shared, a["size"] + b["size"] - most_shared, level))
-        .select(a["key"].alias("a"), b["key"].alias("b"), "a.size", (a["size"] + b["size"]).alias("sizes"))
-    )
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, level: Fraction) -> DataFrame:
-    """The candidates that reach ``level``, by looking up each member of the smaller set in the larger."""
-    offered = fan_out(candidates, sets.withColumnRenamed("key", "a"), "a", "member", "size")
-    found = offered.join(sets.withColumnRenamed("key", "b"), ["b", "member"], "left_semi")
-    shared, union = F.col("shared"), F.col("sizes") - F.col("shared")
-    overlaps = found.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"))
-    return overlaps.where(_reaches(shared, union, level)).select("a", "b", shared, (shared / union).alias("similarity"))
-
-
-def _for_every_copy(pairs: DataFrame, copies: DataFrame, side: str) -> DataFrame:
-    """Replace the set on one side of each pair by all the sets that equal it."""
-    named = copies.select(F.col("original").alias(side), "key", "copies")
-    counted = attach(pairs, named.where(F.col(side) == F.col("key")).drop("key"), [side])
-    return fan_out(counted, named, side, "key", "copies").drop(side, "copies").withColumnRenamed("key", side)
-
-
-def similar_sets(rows: DataFrame, key: str, member: str, level: Fraction, min_size: int = 1) -> DataFrame:
-    """Exactly the pairs of sets ``a < b`` whose Jaccard ``similarity`` reaches ``level``, with ``shared`` members.
-
-    Equal sets are compared as one, and sets meet only through their rare members. Neither a crowd of copies
-    nor a few members that most sets hold lead to any comparison.
-    """
-    if not 0 < level <= 1:
-        raise ValueError(f"the similarity level must be above 0 and at most 1, got {level}")
-    rows = rows.select(F.col(key).alias("key"), F.col(member).alias("member"))
-    prints = _fingerprints(rows, ["key"], "member").where(F.col("size") >= min_size)
-    copies = materialize(with_totals(prints, _FINGERPRINT, original=F.min("key"), copies=F.count("*")))
-    originals = copies.where(F.col("key") == F.col("original"))
-    sets = materialize(attach(rows, originals.select("key", "size"), ["key"]))
-
-    equal = originals.where(F.col("copies") > 1).selectExpr("key a", "key b", "size shared", "1.0D similarity")
-    pairs = _verified(similarity_candidates(sets, level), sets, level).unionByName(equal)
-    pairs = _for_every_copy(_for_every_copy(pairs, copies, "a"), copies, "b")
-    once = pairs.where((F.col("similarity") < 1) | (F.col("a") < F.col("b")))
-    return once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "similarity")

@@ -29,6 +29,7 @@ def alert_table(spark: SparkSession, out_dir: str) -> DayTable:
 
 
 def read_snapshot(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """One day's snapshot of the app reports, which holds every app's history before that day."""
     return read_feed(spark, data_dir, "app_day_reports").where(F.col("ds") == day)
 
 

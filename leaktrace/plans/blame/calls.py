@@ -20,10 +20,12 @@ def identified(case_calls: DataFrame) -> DataFrame:
 
 
 def read_identified_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`identified` rows of the case feed."""
     return identified(read_feed(spark, data_dir, "case_calls"))
 
 
 def is_history(days: RunDays) -> Column:
+    """Orders listed up to the base day."""
     return F.col("ds") <= days.base
 
 

@@ -43,10 +43,12 @@ POSTERIOR_SCHEMA = described(
 
 
 def prior_table(spark: SparkSession, out_dir: str) -> DayTable:
+    """The stored priors, one partition per business day."""
     return DayTable(spark, f"{out_dir}/seller_app_prior", PRIOR_SCHEMA)
 
 
 def posterior_table(spark: SparkSession, out_dir: str) -> DayTable:
+    """The stored posteriors, one partition per business day."""
     return DayTable(spark, f"{out_dir}/seller_app_posterior", POSTERIOR_SCHEMA)
 
 

@@ -28,6 +28,7 @@ DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def order_summaries(spark: SparkSession, out_dir: str) -> DayTable:
+    """The stored summaries, one per seller, app and batch day."""
     return DayTable(spark, f"{out_dir}/seller_app_summaries", ORDER_SUMMARY_SCHEMA)
 
 

@@ -36,6 +36,7 @@ COUNTED_CALLS_SCHEMA = described(
 
 
 def running_prior(spark: SparkSession, out_dir: str) -> MergedTable:
+    """The prior over all days that have been added so far."""
     return MergedTable(spark, f"{out_dir}/running_prior", RUNNING_PRIOR_SCHEMA)
 
 

@@ -27,6 +27,7 @@ COUNTERS_PER_HEAVY_READER = 15
 
 
 def reach_summaries(spark: SparkSession, out_dir: str) -> DayTable:
+    """The stored summaries, one row per address and batch day."""
     return DayTable(spark, f"{out_dir}/source_reach_summaries", REACH_SUMMARY_SCHEMA)
 
 

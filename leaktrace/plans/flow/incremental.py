@@ -104,6 +104,7 @@ def source_series_upsert(
 
 
 def seller_registry(spark: SparkSession, out_dir: str) -> MergedTable:
+    """Every address and seller that have met on the days merged so far."""
     return MergedTable(spark, f"{out_dir}/source_seller_registry", REGISTRY_SCHEMA)
 
 

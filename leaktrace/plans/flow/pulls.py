@@ -35,6 +35,7 @@ def web_pulls(events: DataFrame, channel: Channel) -> DataFrame:
 
 
 def read_pulls(spark: SparkSession, data_dir: str, channel: Channel) -> DataFrame:
+    """The :func:`web_pulls` in the event log."""
     return web_pulls(read_feed(spark, data_dir, "order_events"), channel)
 
 
@@ -44,6 +45,7 @@ def series_counts(series: DataFrame) -> DataFrame:
 
 
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`series_counts` of the count feed."""
     return series_counts(read_feed(spark, data_dir, "source_day_series"))
 
 
@@ -60,4 +62,5 @@ def reaches_monitor_level(levels: FlowLevels) -> Column:
 
 
 def reaches_report_level(levels: FlowLevels) -> Column:
+    """Whether a monitor row with its ``new_owner_cnt`` belongs on the report."""
     return reaches_monitor_level(levels) | (F.col("new_owner_cnt") >= levels.new_owners)

@@ -47,6 +47,7 @@ EVENT_REPORT_SCHEMA = StructType(
 
 
 def report_table(spark: SparkSession, out_dir: str) -> DayTable:
+    """The stored reports, one partition per business day."""
     return DayTable(spark, f"{out_dir}/order_flow_report", REPORT_SCHEMA)
 
 

@@ -25,6 +25,7 @@ CURRENT_CITY_SCHEMA = described(
 
 
 def current_cities(spark: SparkSession, out_dir: str) -> MergedTable:
+    """Every device's latest city over the days merged so far."""
     return MergedTable(spark, f"{out_dir}/device_current_city", CURRENT_CITY_SCHEMA)
 
 

@@ -89,6 +89,7 @@ def _features(internal_app: str) -> dict[str, Column]:
 
 
 def leak_model(spark: SparkSession, out_dir: str) -> LogisticModel:
+    """The stored model of whether an app leaked a seller's orders."""
     return LogisticModel(spark, f"{out_dir}/leak_model")
 
 

@@ -23,6 +23,7 @@ FEATURE_NOISE = 0.1
 
 
 def abuse_model(spark: SparkSession, out_dir: str) -> LogisticModel:
+    """The stored model of whether an address was scraping on a day."""
     return LogisticModel(spark, f"{out_dir}/abuse_model")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leaktrace.operators.graphs import dense_core, iterate, pass_along, with_component
 from leaktrace.operators.joins import with_membership, with_totals
-from leaktrace.operators.sets import similar_sets
+from leaktrace.operators.similarity import similar_sets
 from leaktrace.plans.flow.pulls import SOURCE_SELLER, read_pulls
 from leaktrace.settings import PLACEHOLDER_ADDRESSES, WEB_CHANNEL, Channel
 from leaktrace.sources.feeds import read_feed

@@ -33,6 +33,7 @@ class SharedPath:
         self._system.mkdirs(self._path)
 
     def remove(self) -> None:
+        """Delete this path with all that it holds. Only for working tables that the caller has made."""
         self._system.delete(self._path, True)
 
     def read_note(self) -> str:

@@ -74,6 +74,7 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the number of rows."""
     return materialize_measured(rows, F.count("*"))
 
 

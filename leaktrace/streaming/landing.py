@@ -31,6 +31,7 @@ def landed_events(spark: SparkSession, out_dir: str) -> DayTable:
 
 
 def quarantined_events(spark: SparkSession, out_dir: str) -> DayTable:
+    """The unusable events, each with the ``status`` that says why."""
     return DayTable(spark, f"{out_dir}/event_quarantine", QUARANTINE_SCHEMA)
 
 

@@ -26,6 +26,8 @@ def test_options_become_typed_arguments():
         "levels": AppLevels(growth=Decimal("0.5")),
         "internal_app": "900000001",
     }
+    named = arguments_of("daily_risk_run in --business-day yesterday --out-dir today")
+    assert named["business_day"].isdigit() and named["out_dir"] == "today"
     assert arguments_of("leak_app_ranker in --no-refit")["refit"] is False
     assert arguments_of("prior_smoothing_fit in --strengths 1 2.5")["strengths"] == [1.0, 2.5]
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from leaktrace.days import RunDays, parse_day, spread_days
+from leaktrace.days import RunDays, named_day, parse_day, spread_days
 from leaktrace.functions.ratios import growth_text, new_owner_text, rounded_ratio
 from leaktrace.functions.text import drop_last_character, is_ipv4, parse_count, parse_percent
 from leaktrace.functions.times import day_text, seconds_between, strict_time
@@ -90,3 +90,8 @@ def test_run_days_follow_the_calendar():
     assert RunDays.of("20160301") == RunDays("20160301", "20160228", "20160229", "20160229", "20160229", "20160223")
     assert RunDays.of("20150103", base="20141231").after_base == "20150101"
     assert spread_days(["20141231", "20150101"], 0, 1) == ["20141231", "20150101", "20150102"]
+
+
+def test_days_can_be_named_from_the_date_of_the_run():
+    named = [named_day(text, date(2016, 3, 1)) for text in ("today", "yesterday", "20141027")]
+    assert named == ["20160301", "20160229", "20141027"]

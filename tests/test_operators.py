@@ -15,7 +15,8 @@ from leaktrace.operators.cover import greedy_cover
 from leaktrace.operators.graphs import dense_core, with_component
 from leaktrace.operators.joins import TILE_SIZE, attach, with_totals
 from leaktrace.operators.ordering import top_label, value_at_rank, with_previous, with_rank, with_running_sums
-from leaktrace.operators.sets import co_members, collapse_equal_sets, similar_sets, similarity_candidates
+from leaktrace.operators.sets import co_members, collapse_equal_sets
+from leaktrace.operators.similarity import similar_sets, similarity_candidates
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 

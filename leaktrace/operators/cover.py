@@ -17,7 +17,7 @@ from leaktrace.operators.sets import collapse_equal_sets
 from leaktrace.sources.workspace import materialize, materialize_counted
 
 # A group is finished inside one task only once it has been counted to hold at most this many rows.
-TASK_ROWS = 200_000
+TASK_ROWS = 50_000
 
 _OPTION = ["group", "option"]
 _ITEM = ["group", "item"]

@@ -47,9 +47,9 @@ def _first_deliveries(pulls: DataFrame) -> DataFrame:
     return pulls.groupBy("src_ip", "event_date", "order_id").agg(earliest_day("ds").alias("ds"))
 
 
-def _series_rows(pulled_orders: DataFrame) -> DataFrame:
+def _series_rows(deliveries: DataFrame) -> DataFrame:
     return (
-        _first_deliveries(pulled_orders)
+        _first_deliveries(deliveries)
         .groupBy("src_ip", "event_date")
         .agg(
             F.count("*").alias("order_id_cnt_uv"),

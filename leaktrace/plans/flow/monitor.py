@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaktrace.functions import count_distinct_where
 from leaktrace.functions.text import is_ipv4, subnet
 from leaktrace.operators.joins import restrict
 from leaktrace.operators.ordering import top_label
-from leaktrace.plans.flow.pulls import SOURCE_DAY, read_pulls, web_pulls
+from leaktrace.plans.flow.pulls import SOURCE_DAY, pulled_orders, read_pulls, web_pulls
 from leaktrace.settings import FLOW_LEVELS, WEB_CHANNEL, Channel
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import days_between, days_in, feed_path, read_feed
@@ -18,27 +17,26 @@ from leaktrace.sources.workspace import output_folder
 
 
 def source_day_monitor(pulls: DataFrame) -> DataFrame:
-    """Per address and day: its distinct orders, sellers and foreign orders, its busiest page and a city.
+    """Per address and day: a city, its distinct orders, sellers and foreign orders, and its busiest page.
 
-    Grouping sets de-duplicate all of these in one scan, and spread a hot address by its orders and sellers.
+    Each count has a narrow aggregation of its own, which spreads a hot address by its orders or sellers. All
+    of them end up partitioned alike, so joining them needs no further shuffle.
     """
-    facts = (["order_id"], ["owner_id"], ["url", "order_id"], ["city"])
-    distinct = pulls.groupingSets(
-        [[*SOURCE_DAY, *fact] for fact in facts], *SOURCE_DAY, "order_id", "owner_id", "url", "city"
-    ).agg(F.max("is_foreign").alias("is_foreign"), (F.grouping("url") == 0).alias("per_page"))
-    counted = distinct.groupBy(*SOURCE_DAY, "per_page", "url", "city").agg(
-        F.count("order_id").alias("orders"),
-        F.count(F.when(F.col("is_foreign"), F.col("order_id"))).alias("foreign_orders"),
-        F.count("owner_id").alias("owners"),
+    owners = (
+        pulls.groupBy(*SOURCE_DAY, "owner_id")
+        .agg(F.min("city").alias("city"))
+        .groupBy(*SOURCE_DAY)
+        .agg(F.min("city").alias("city"), F.count("owner_id").alias("owner_id_cnt"))
     )
-    overall = ~F.col("per_page")
-    return counted.groupBy(*SOURCE_DAY).agg(
-        F.min("city").alias("city"),
-        F.sum(F.when(overall, F.col("orders"))).alias("order_id_cnt_uv"),
-        F.sum("owners").alias("owner_id_cnt"),
-        F.sum(F.when(overall, F.col("foreign_orders"))).alias("diff_owner_cnt"),
-        top_label("url", "orders").alias("max_order_url"),
+    pages = (
+        pulls.groupBy(*SOURCE_DAY, "url")
+        .agg(F.count_distinct("order_id").alias("orders"))
+        .groupBy(*SOURCE_DAY)
+        .agg(top_label("url", "orders").alias("max_order_url"))
     )
+    counts = pulled_orders(pulls, SOURCE_DAY).toDF(*SOURCE_DAY, "order_id_cnt_uv", "diff_owner_cnt")
+    joined = counts.join(owners, SOURCE_DAY).join(pages, SOURCE_DAY)
+    return joined.select(*SOURCE_DAY, "city", "order_id_cnt_uv", "owner_id_cnt", "diff_owner_cnt", "max_order_url")
 
 
 def source_monitor_build(
@@ -69,17 +67,14 @@ def subnet_flow_rollup(spark: SparkSession, data_dir: str, *, channel: Channel =
     """
     networks = F.array(subnet("src_ip", 3), subnet("src_ip", 2), F.lit("all"))
     subnets = F.when(is_ipv4("src_ip"), networks).otherwise(F.lit(["other", "all"]))
-    return (
-        read_pulls(spark, data_dir, channel)
-        .withColumn("subnet", F.explode(subnets))
-        .groupBy("ds", "subnet")
-        .agg(
-            F.count_distinct("src_ip").alias("sources"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("owner_id").alias("owners"),
-            count_distinct_where("order_id", "is_foreign").alias("foreign_orders"),
-        )
-    )
+    subnet_day = ["ds", "subnet"]
+    pulls = read_pulls(spark, data_dir, channel)
+    levels = pulls.withColumn("subnet", F.explode(subnets))
+    addresses = pulls.select(*SOURCE_DAY).distinct().withColumn("subnet", F.explode(subnets))
+    sources = addresses.groupBy(*subnet_day).agg(F.count("*").alias("sources"))
+    owners = levels.groupBy(*subnet_day).agg(F.count_distinct("owner_id").alias("owners"))
+    joined = sources.join(pulled_orders(levels, subnet_day), subnet_day).join(owners, subnet_day)
+    return joined.select(*subnet_day, "sources", "orders", "owners", "foreign_orders")
 
 
 def account_flow_alert(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,13 @@ def read_pulls(spark: SparkSession, data_dir: str, channel: Channel) -> DataFram
     return web_pulls(read_feed(spark, data_dir, "order_events"), channel)
 
 
+def pulled_orders(pulls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the distinct ``orders`` of all pulls and the ``foreign_orders`` of the foreign ones."""
+    orders = pulls.groupBy(*keys, "order_id").agg(F.max("is_foreign").alias("is_foreign"))
+    foreign = F.when(F.col("is_foreign"), F.col("order_id"))
+    return orders.groupBy(*keys).agg(F.count("order_id").alias("orders"), F.count(foreign).alias("foreign_orders"))
+
+
 def series_counts(series: DataFrame) -> DataFrame:
     """The count feed with its text read as the number ``order_cnt``."""
     return series.select("src_ip", "event_date", parse_count("order_id_cnt_uv").alias("order_cnt"))

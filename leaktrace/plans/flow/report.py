@@ -14,7 +14,14 @@ from leaktrace.operators.baselines import growth_vs_baseline, rolling_max, trail
 from leaktrace.operators.joins import attach
 from leaktrace.operators.novelty import presence
 from leaktrace.plans.flow.new_sellers import daily_new_owner_counts, new_owner_counts
-from leaktrace.plans.flow.pulls import SOURCE_DAY, SOURCE_SELLER, reaches_report_level, read_pulls, read_series
+from leaktrace.plans.flow.pulls import (
+    SOURCE_DAY,
+    SOURCE_SELLER,
+    pulled_orders,
+    reaches_report_level,
+    read_pulls,
+    read_series,
+)
 from leaktrace.settings import FLOW_LEVELS, RUN_DAYS, WEB_CHANNEL, Channel, FlowLevels
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import days_between, days_in, read_feed
@@ -149,14 +156,7 @@ def flow_from_pulls(pulls: DataFrame, days: RunDays) -> DataFrame:
     """The monitor counts, new sellers and baseline of every address that pulled on the business day."""
     today = F.col("ds") == days.business
     orders = (
-        pulls.where(today | F.col("ds").between(days.baseline_start, days.business))
-        .groupBy(*SOURCE_DAY, "order_id")
-        .agg(F.max("is_foreign").alias("is_foreign"))
-        .groupBy(*SOURCE_DAY)
-        .agg(
-            F.count("order_id").alias("orders"),
-            F.count(F.when(F.col("is_foreign"), F.col("order_id"))).alias("foreign_orders"),
-        )
+        pulled_orders(pulls.where(today | F.col("ds").between(days.baseline_start, days.business)), SOURCE_DAY)
         .groupBy("src_ip")
         .agg(
             F.max(F.when(today, F.col("orders"))).alias("order_id_cnt_uv"),

@@ -16,11 +16,13 @@ _ids = count(1)
 
 
 def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one file of rows to a feed. Columns that a row leaves out are null."""
+    """Add one file of rows to a feed, all at once. Columns that a row leaves out are null."""
     schema = pa.schema([(field.name, to_arrow_type(field.dataType)) for field in FEEDS[name]])
     feed = Path(folder) / f"{name}.parquet"
     feed.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), feed / f"part-{next(_ids):08d}.parquet")
+    hidden = feed / "_being_written"
+    pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+    hidden.rename(feed / f"part-{next(_ids):08d}.parquet")
 
 
 def write_feeds(folder: Path | str, **rows: list[dict]) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,7 @@ from leaktrace import jobs
 from leaktrace.sources.day_table import DayTable
 from leaktrace.streaming.runner import Pace
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.feeds import at, counted, deliver, pull
+from tests.feeds import at, counted, deliver, position, pull
 from tests.hostile import hostile_rows
 from tests.statements import STATEMENTS
 
@@ -76,3 +78,24 @@ def test_late_pull_unites_two_sessions_across_midnight(spark, feeds, out_dir):
     deliver(data_dir, "order_events", [pull("x", 2, ds="20141031", event_time=at("20141027", "00:00:00"))])
     sessions = rows_of(jobs.stream_source_sessions(spark, data_dir, out_dir))
     assert_rows(sessions, [("x", start, end, 3, 1, 2), ("x", apart, apart, 1, 1, 1)])
+
+
+def test_a_running_stream_picks_up_later_files(spark, feeds, out_dir):
+    data_dir = feeds(device_locations=[position("a", "甲市")])
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not any(Path(out_dir).glob(f"_checkpoints/*/commits/{number}")):
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+
+    with ThreadPoolExecutor(1) as thread:
+        running = thread.submit(jobs.stream_device_city_pairs, spark, data_dir, out_dir, pace=Pace(every="1 second"))
+        try:
+            wait_for_batch(0)
+            deliver(data_dir, "device_locations", [position("a", "甲市"), position("b", "乙市")])
+            wait_for_batch(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert_rows(running.result(), [("20141226", "a", "甲"), ("20141226", "b", "乙")])

@@ -1 +1 @@
-"""Reusable DataFrame operators. None of them sends all the rows of one key through one task."""
+"""Reusable DataFrame operators. None of them sends all the rows of a hot key through one task."""

@@ -17,7 +17,18 @@ from leaktrace.plans.blame.daily import posterior_table, prior_table, score_with
 from leaktrace.plans.flow.report import order_flow_report, report_table
 from leaktrace.plans.location.export import device_city_export, export_table
 from leaktrace.session import side_by_side
-from leaktrace.settings import LOCATION_DAY, RUN_DAYS
+from leaktrace.settings import (
+    APP_LEVELS,
+    FLOW_LEVELS,
+    INTERNAL_APP,
+    LOCATION_DAY,
+    LOCATION_PRODUCT,
+    RUN_DAYS,
+    WEB_CHANNEL,
+    AppLevels,
+    Channel,
+    FlowLevels,
+)
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import require_columns
 from leaktrace.sources.schemas import DAILY_FEEDS
@@ -28,48 +39,40 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Step:
-    """A job, and the table and day that it stores."""
+    """A job, the table and day that it stores, and the note that records it as finished with these settings."""
 
     name: str
     store: Callable[[], object]
     table: DayTable
     day: str
+    note: str
 
-    def summary(self) -> DataFrame:
-        labels = [F.lit(self.name).alias("job"), F.lit(self.day).alias("ds")]
-        return self.table.read_day(self.day).agg(*labels, F.count("*").alias("row_count"))
-
+    def is_finished(self) -> bool:
+        return self.table.record(self.day).read_note() == self.note
 
-def _chains(spark: SparkSession, data_dir: str, out_dir: str, days: RunDays, location_day: str) -> list[list[_Step]]:
-    """A step reads what the steps before it in its chain have stored. Chains do not depend on each other."""
+    def reopen(self) -> None:
+        if (record := self.table.record(self.day)).exists():
+            record.write_note("")
 
-    def daily(name: str, job: Callable[..., DataFrame], table: Callable[..., DayTable]) -> _Step:
-        return _Step(name, partial(job, spark, data_dir, out_dir, days=days), table(spark, out_dir), days.business)
+    def run(self) -> None:
+        self.store()
+        self.table.record(self.day).write_note(self.note)
+        logger.info("stored %s for %s in %s", self.name, self.day, self.table.path)
 
-    export = partial(device_city_export, spark, data_dir, out_dir, location_day=location_day)
-    return [
-        [_Step("device_city_export", export, export_table(spark, out_dir), location_day)],
-        [daily("app_case_alert", app_case_alert, alert_table)],
-        [
-            daily("seller_app_prior", seller_app_prior, prior_table),
-            daily("seller_app_posterior", score_with_stored_priors, posterior_table),
-        ],
-        [daily("order_flow_report", order_flow_report, report_table)],
-    ]
+    def summary(self) -> DataFrame:
+        labels = [F.lit(self.name).alias("job"), F.lit(self.day).alias("ds")]
+        return self.table.read_day(self.day).agg(*labels, F.count("*").alias("row_count"))
 
 
-def _run_chain(chain: Sequence[_Step], finished: str, redo: bool) -> None:
-    """Run a chain from its first unfinished step, recording each step once its output is complete."""
-    pending = list(dropwhile(lambda step: not redo and step.table.record(step.day).read_note() == finished, chain))
+def _run_chain(chain: Sequence[_Step], redo: bool) -> None:
+    """Run a chain from its first unfinished step. Each step reads what those before it have stored."""
+    pending = list(chain if redo else dropwhile(_Step.is_finished, chain))
     for step in chain[: len(chain) - len(pending)]:
         logger.info("skipping %s, which has finished for %s", step.name, step.day)
     for step in reversed(pending):
-        if (record := step.table.record(step.day)).exists():
-            record.write_note("")
+        step.reopen()
     for step in pending:
-        step.store()
-        step.table.record(step.day).write_note(finished)
-        logger.info("stored %s for %s in %s", step.name, step.day, step.table.path)
+        step.run()
 
 
 def daily_risk_run(
@@ -79,21 +82,41 @@ def daily_risk_run(
     *,
     business_day: str = RUN_DAYS.business,
     location_day: str = LOCATION_DAY,
+    product: str = LOCATION_PRODUCT,
+    app_levels: AppLevels = APP_LEVELS,
+    internal_app: str = INTERNAL_APP,
+    flow_levels: FlowLevels = FLOW_LEVELS,
+    channel: Channel = WEB_CHANNEL,
     redo: bool = False,
     database: str | None = None,
 ) -> DataFrame:
     """Run all daily jobs and return, per job, the number of rows that are stored for its day.
 
     Days and input columns are checked before anything is written. A restart runs only the jobs that have
-    not finished; ``redo`` runs all of them again, as after a feed was corrected. With ``database``, the
-    outputs are also published as tables of that catalog database.
+    not finished with the same settings; ``redo`` runs all of them again, as after a feed was corrected. With
+    ``database``, the outputs are also published as tables of that catalog database.
     """
     days = RunDays.of(business_day)
     parse_day(location_day)
     side_by_side(spark, [partial(require_columns, spark, data_dir, feed) for feed in DAILY_FEEDS])
+    out_dir = output_folder(spark, out_dir)
 
-    chains = _chains(spark, data_dir, output_folder(spark, out_dir), days, location_day)
-    side_by_side(spark, [partial(_run_chain, chain, f"finished from {data_dir}", redo) for chain in chains])
+    def step_of(name: str, job: Callable, table: Callable, day: str = business_day, **settings: object) -> _Step:
+        store = partial(job, spark, data_dir, out_dir, **settings)
+        return _Step(name, store, table(spark, out_dir), day, f"finished from {data_dir} with {settings}")
+
+    export_settings = {"location_day": location_day, "product": product}
+    alert_settings = {"days": days, "levels": app_levels, "internal_app": internal_app}
+    chains = [
+        [step_of("device_city_export", device_city_export, export_table, location_day, **export_settings)],
+        [step_of("app_case_alert", app_case_alert, alert_table, **alert_settings)],
+        [
+            step_of("seller_app_prior", seller_app_prior, prior_table, days=days),
+            step_of("seller_app_posterior", score_with_stored_priors, posterior_table, days=days),
+        ],
+        [step_of("order_flow_report", order_flow_report, report_table, days=days, levels=flow_levels, channel=channel)],
+    ]
+    side_by_side(spark, [partial(_run_chain, chain, redo) for chain in chains])
     steps = [step for chain in chains for step in chain]
     if database:
         for step in steps:

@@ -11,8 +11,10 @@ import pytest
 from leaktrace import jobs
 from leaktrace.days import RunDays
 from leaktrace.plans.daily_sql import DAILY_ROW_COUNTS
+from leaktrace.settings import FlowLevels
 from leaktrace.sources.day_table import DayTable
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.feeds import counted, monitored
 
 
 def data_files(folder: str) -> set[Path]:
@@ -38,6 +40,15 @@ def test_restart_runs_only_the_rest_and_keeps_other_days(spark, hostile, out_dir
     assert_rows(published, rows_of(counts.where("job = 'seller_app_prior'")))
 
 
+def test_a_changed_level_reruns_only_its_job(spark, feeds, out_dir):
+    data_dir = feeds(source_day_monitor=[monitored("x", orders=10)], source_day_series=[counted("x", "10")])
+    assert not any(row.row_count for row in jobs.daily_risk_run(spark, data_dir, out_dir).collect())
+    finished = data_files(out_dir)
+    counts = jobs.daily_risk_run(spark, data_dir, out_dir, flow_levels=FlowLevels(orders=10))
+    assert_rows(counts.where("row_count > 0"), [("order_flow_report", "20141027", 1)])
+    assert {file.parents[1].name for file in data_files(out_dir) ^ finished} == {"order_flow_report"}
+
+
 @pytest.mark.parametrize("days", [{"business_day": "20141032"}, {"location_day": "2014-12-26"}], ids=str)
 def test_invalid_day_is_refused_before_writing(spark, empty, out_dir, days):
     with pytest.raises(ValueError, match="day"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -60,10 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives lost executors, and shows Spark the true size of the table, so that a
     later join broadcasts it only if it really is small.
     """
-    path = fresh_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    return materialize_built(rows.sparkSession, lambda: rows)
+
+
+def materialize_built(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize(build())``, and then remove the tables that ``build`` made on the way."""
+    path = fresh_folder(spark, "scratch")
+    with scratch_space(spark):
+        rows = build()
+        rows.write.parquet(path)
     _scratch_tables.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -24,8 +24,9 @@ from leaktrace.llm.words import distinct_within, ngram_hashes, word_hashes
 from leaktrace.operators.joins import attach
 from leaktrace.sources.workspace import materialize
 
-# A bucket of tokens is sorted in memory. It holds those of this much text: about a million.
-_TEXT_PER_BUCKET = 6 << 20
+# A part of the tokens is sorted in memory. It holds those of this much text: about a million.
+_TEXT_PER_PART = 6 << 20
+_HASH_RANGE = 2**64 - 1
 _SEVERAL_TEXTS = 0
 
 
@@ -44,34 +45,46 @@ def _sole_holders(tokens: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray,
     return tokens[starts], np.where(least == greatest, least, _SEVERAL_TEXTS)
 
 
-def _private_counts(texts: DataFrame, width: int, part: Fraction) -> DataFrame:
-    """Per text, how many of its tokens within a ``part`` of the hash range no other text holds.
+def _in_parts(keys: np.ndarray, values: np.ndarray, limit: int, parts: int) -> pa.Table:
+    """Sorted unsigned ``keys`` below ``limit``, with their values, as one row for each part of that range."""
+    part = (keys // -(-limit // parts)).view(np.int64)
+    runs = run_offsets(part)
+    return pa.table({"part": part[runs[:-1]], "keys": to_lists(keys.view(np.int64), runs), "values": to_lists(values, runs)})
 
-    Each slice of texts sends a token once, so the commonest token weighs no more than the number of slices.
+
+def _gathered(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_flatten(part["keys"]).to_numpy(), pc.list_flatten(part["values"]).to_numpy()
+
+
+def _private_counts(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
+    """Per text, how many of its tokens within a ``share`` of the hash range no other text holds.
+
+    Tokens meet by their hash and the counts by their text's, both packed into arrays. Each slice of texts sends a
+    token once, so the commonest token weighs no more than the number of slices.
     """
     (size,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    buckets = max(shuffle_partitions(texts), math.ceil(size * part / _TEXT_PER_BUCKET))
-    limit = max(1, math.floor(part * (2**64 - 1)))
+    parts = max(shuffle_partitions(texts), math.ceil(size * share / _TEXT_PER_PART))
+    limit = max(1, math.floor(share * _HASH_RANGE))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             tokens, offsets = ngram_hashes(*word_hashes(pc.ascii_lower(batch["text"])), width)
             holders = np.repeat(batch["text_hash"].to_numpy(), np.diff(offsets))
             within = np.flatnonzero(tokens < limit)
-            tokens, holders = _sole_holders(tokens[within], holders[within])
-            bucket = (tokens // -(-limit // buckets)).view(np.int64)
-            runs = run_offsets(bucket)
-            columns = [bucket[runs[:-1]], to_lists(tokens.view(np.int64), runs), to_lists(holders, runs)]
-            yield pa.record_batch(columns, ["bucket", "tokens", "holders"])
-
-    def count(bucket: pa.Table) -> pa.Table:
-        _, holders = _sole_holders(*(pc.list_flatten(bucket[name]).to_numpy() for name in ("tokens", "holders")))
-        holders, counts = np.unique(holders[holders != _SEVERAL_TEXTS], return_counts=True)
-        return pa.table({"text_hash": holders, "private": counts})
-
-    dealt = texts.drop("doc_id").mapInArrow(deal, "bucket long, tokens array<long>, holders array<long>")
-    counted = dealt.groupBy("bucket").applyInArrow(count, "text_hash long, private long")
-    return counted.groupBy("text_hash").agg(F.sum("private").alias("private"))
+            yield from _in_parts(*_sole_holders(tokens[within], holders[within]), limit, parts).to_batches()
+
+    def count(tokens: pa.Table) -> pa.Table:
+        _, holders = _sole_holders(*_gathered(tokens))
+        holders, counts = np.unique(holders[holders != _SEVERAL_TEXTS].view(np.uint64), return_counts=True)
+        return _in_parts(holders, counts, _HASH_RANGE, parts)
+
+    def add_up(counted: pa.Table) -> pa.Table:
+        counts = pa.table(_gathered(counted), ["text_hash", "private"])
+        return counts.group_by("text_hash", use_threads=False).aggregate([("private", "sum")])
+
+    packed = "part long, keys array<long>, values array<long>"
+    counted = texts.drop("doc_id").mapInArrow(deal, packed).groupBy("part").applyInArrow(count, packed)
+    return counted.groupBy("part").applyInArrow(add_up, "text_hash long, private_sum long").toDF("text_hash", "private")
 
 
 def describe_sets(docs: DataFrame, width: int, level: Fraction) -> DataFrame:

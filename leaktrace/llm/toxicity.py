@@ -14,20 +14,18 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaktrace.llm.arrays import from_lists, list_numbers, ranges, run_offsets, text_slices, to_lists
 from leaktrace.llm.documents import doc_id, whole_text
 from leaktrace.llm.labelled import sigmoid, usable_examples
 from leaktrace.llm.words import byte_kinds, distinct_within, word_hashes
-from leaktrace.session import side_by_side
 from leaktrace.sources.workspace import materialize, scratch_space
 
 _WORDS = byte_kinds(string.whitespace + string.punctuation)
@@ -35,6 +33,7 @@ _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 # zstandard stores a window as it is unless compressing saves some bytes, and looks for no match in its last ones.
 # Padding on both sides makes every saved byte show.
 _PADDING = bytes(32)
+_CLASSES = ("ordinary", "toxic")
 # Calibration sees each example through dictionaries trained on the other folds.
 _FOLDS = 5
 # The thresholds are the gains that these parts of all ordinary windows do not exceed.
@@ -130,22 +129,36 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return counted.groupBy("code").agg(F.array(*map(F.sum, names)).alias("counts"))
 
 
-def _train_dictionaries(counts: DataFrame, training: Training, left_out: int | None) -> Dictionaries:
-    """Fill each dictionary with the words that most surely belong to its class, without the fold ``left_out``."""
-    folds = [fold for fold in range(_FOLDS) if fold != left_out]
-    held = [sum(F.col("counts")[2 * fold + label] for fold in folds) for label in (0, 1)]
-    totals = [max(total or 0, 1) for total in counts.agg(*map(F.sum, held)).first()]
-    expected = [(held[0] + held[1]) * (total / sum(totals)) for total in totals]
-    evidence = 2 * sum(F.when(n > 0, n * F.log(n / due)).otherwise(0) for n, due in zip(held, expected, strict=True))
+def _train_dictionaries(counts: DataFrame, training: Training) -> list[Dictionaries]:
+    """Fill each dictionary with the words that most surely belong to its class.
 
-    def content(label: int) -> bytes:
-        typical = held[label] / totals[label] >= training.min_lift * held[1 - label] / totals[1 - label]
-        chosen = counts.where(typical & (evidence >= training.min_evidence)).orderBy(evidence.desc(), "code")
-        codes = [code for (code,) in chosen.select("code").limit(training.max_words).collect()]
-        # The end of a dictionary is cheapest to refer to, but its very last bytes are not indexed.
-        return np.array([-1, *reversed(codes), -1], np.int64).tobytes()
-
-    return Dictionaries(content(0), content(1), training.window)
+    That is done without each fold in turn, and last with all of them.
+    """
+    left_out = F.col("left_out")
+    views = counts.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
+    for label, name in enumerate(_CLASSES):
+        in_all_folds = sum(F.col("counts")[2 * fold + label] for fold in range(_FOLDS))
+        views = views.withColumn(name, in_all_folds - F.zeroifnull(F.get("counts", 2 * left_out + label)))
+    ordinary, toxic = map(F.col, _CLASSES)
+    usual_odds = views.groupBy("left_out").agg((F.sum(toxic) + 1) / (F.sum(ordinary) + 1)).collect()
+    odds = F.get(F.lit([odds for _, odds in sorted(usual_odds)]).cast("array<double>"), left_out)
+
+    def surprise(held: Column, part: Column) -> Column:
+        return F.when(held > 0, held * F.log(held / (ordinary + toxic) * (1 + odds) / part)).otherwise(0)
+
+    label = F.when(toxic >= training.min_lift * odds * ordinary, 1).when(odds * ordinary >= training.min_lift * toxic, 0)
+    rank = F.row_number().over(Window.partitionBy("left_out", "label").orderBy(F.desc("evidence"), "code"))
+    chosen = (
+        views.withColumns({"label": label, "evidence": 2 * (surprise(ordinary, F.lit(1)) + surprise(toxic, odds))})
+        .where(F.col("label").isNotNull() & (F.col("evidence") >= training.min_evidence))
+        .select(rank.alias("rank"), "left_out", "label", "code")
+        .where(F.col("rank") <= training.max_words)
+    )
+    # The end of a dictionary is cheapest to refer to, so the surest words go there. Its last bytes are not indexed.
+    codes = [([], []) for _ in range(_FOLDS + 1)]
+    for word in sorted(chosen.collect(), reverse=True):
+        codes[word.left_out][word.label].append(word.code)
+    return [Dictionaries(*(np.array([-1, *own, -1]).tobytes() for own in both), training.window) for both in codes]
 
 
 def _held_back_gains(examples: DataFrame, without_fold: Sequence[Dictionaries], most: int) -> pa.Table:
@@ -176,9 +189,7 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
         # Copies of one text are no further evidence for its words.
         examples = usable_examples(examples).distinct().withColumn("turn", F.xxhash64("text"))
         examples = materialize(examples.withColumn("fold", F.pmod("turn", F.lit(_FOLDS))))
-        train = partial(_train_dictionaries, materialize(_word_counts(examples)), training)
-        trainings = [partial(train, left_out) for left_out in (None, *range(_FOLDS))]
-        dictionaries, *without_fold = side_by_side(examples.sparkSession, trainings)
+        *without_fold, dictionaries = _train_dictionaries(materialize(_word_counts(examples)), training)
         held_back = _held_back_gains(examples, without_fold, training.max_calibration)
     labels = held_back["label"].to_numpy()
     gains, offsets = from_lists(held_back["gains"].combine_chunks())

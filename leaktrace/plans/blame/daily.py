@@ -52,17 +52,15 @@ def posterior_table(spark: SparkSession, out_dir: str) -> DayTable:
     return DayTable(spark, f"{out_dir}/seller_app_posterior", POSTERIOR_SCHEMA)
 
 
-def stored_priors(spark: SparkSession, out_dir: str, day: str) -> DataFrame:
+def stored_priors(table: DayTable, day: str) -> DataFrame:
     """One day of the prior table, with the probability as a number."""
-    stored = prior_table(spark, out_dir).read_day(day)
-    return stored.withColumn("app_prior_prob", F.col("app_prior_prob").cast(SHARE_TYPE))
+    return table.read_day(day).withColumn("app_prior_prob", F.col("app_prior_prob").cast(SHARE_TYPE))
 
 
-def stored_posteriors(spark: SparkSession, out_dir: str, day: str) -> DataFrame:
+def stored_posteriors(table: DayTable, day: str) -> DataFrame:
     """One day of the posterior table, with the probabilities as numbers."""
     numbers = ("s_bayes_app_prob", "s_bayes_prob", "app_poster_prob")
-    stored = posterior_table(spark, out_dir).read_day(day)
-    return stored.withColumns({name: F.col(name).cast(WEIGHT_TYPE) for name in numbers})
+    return table.read_day(day).withColumns({name: F.col(name).cast(WEIGHT_TYPE) for name in numbers})
 
 
 def history_shares(calls: DataFrame, days: RunDays) -> DataFrame:
@@ -78,32 +76,44 @@ def case_shares(calls: DataFrame, days: RunDays) -> DataFrame:
 
 
 def seller_app_prior(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days: RunDays = RUN_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    days: RunDays = RUN_DAYS,
+    database: str | None = None,
 ) -> DataFrame:
     """Store the day's priors: each app's share of the calls on all of a seller's past case orders."""
-    out_dir = output_folder(spark, out_dir)
     priors = history_shares(read_feed(spark, data_dir, "case_calls"), days)
     rows = priors.withColumns({"event_date": F.lit(days.business), "app_prior_prob": F.col("prior")})
-    prior_table(spark, out_dir).replace_day(rows, days.business)
-    return stored_priors(spark, out_dir, days.business)
+    table = prior_table(spark, output_folder(spark, out_dir)).in_database(database)
+    table.replace_day(rows, days.business)
+    return stored_priors(table, days.business)
 
 
 def score_with_stored_priors(
-    spark: SparkSession, data_dir: str, out_dir: str, *, days: RunDays = RUN_DAYS
+    spark: SparkSession, data_dir: str, out_dir: str, *, days: RunDays = RUN_DAYS, database: str | None = None
 ) -> DataFrame:
     """Store the day's posteriors from the priors that :func:`seller_app_prior` has stored for that day."""
     calls = read_feed(spark, data_dir, "case_calls").where(F.col("seller_id").isNotNull())
-    priors = stored_priors(spark, out_dir, days.business).withColumnRenamed("app_prior_prob", "prior")
+    priors = stored_priors(prior_table(spark, out_dir).in_database(database), days.business)
+    priors = priors.withColumnRenamed("app_prior_prob", "prior")
     weights = weight_by_prior(case_shares(calls, days), priors, SELLER_APP, "case_share")
     rows = normalise_within(weights, SELLER_DAY, split_by=NICK).withColumnsRenamed(
         {"weight": "s_bayes_app_prob", "total": "s_bayes_prob", "posterior": "app_poster_prob"}
     )
-    posterior_table(spark, out_dir).replace_day(rows, days.business)
-    return stored_posteriors(spark, out_dir, days.business)
+    table = posterior_table(spark, out_dir).in_database(database)
+    table.replace_day(rows, days.business)
+    return stored_posteriors(table, days.business)
 
 
 def seller_app_posterior(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days: RunDays = RUN_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    days: RunDays = RUN_DAYS,
+    database: str | None = None,
 ) -> DataFrame:
     """Store the day's priors, then how likely each app is to have leaked a seller's current case orders.
 
@@ -111,8 +121,8 @@ def seller_app_posterior(
     for the seller and day. An app that is new to the seller has prior 1.
     """
     out_dir = output_folder(spark, out_dir)
-    seller_app_prior(spark, data_dir, out_dir, days=days)
-    return score_with_stored_priors(spark, data_dir, out_dir, days=days)
+    seller_app_prior(spark, data_dir, out_dir, days=days, database=database)
+    return score_with_stored_priors(spark, data_dir, out_dir, days=days, database=database)
 
 
 def seller_app_orders(spark: SparkSession, data_dir: str, *, days: RunDays = RUN_DAYS) -> DataFrame:

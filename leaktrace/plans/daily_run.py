@@ -30,7 +30,7 @@ from leaktrace.settings import (
     FlowLevels,
 )
 from leaktrace.sources.day_table import DayTable
-from leaktrace.sources.feeds import require_columns
+from leaktrace.sources.feeds import read_feed
 from leaktrace.sources.schemas import DAILY_FEEDS
 from leaktrace.sources.workspace import output_folder
 
@@ -69,6 +69,7 @@ def _run_chain(chain: Sequence[_Step], redo: bool) -> None:
     pending = list(chain if redo else dropwhile(_Step.is_finished, chain))
     for step in chain[: len(chain) - len(pending)]:
         logger.info("skipping %s, which has finished for %s", step.name, step.day)
+        step.table.publish()
     for step in reversed(pending):
         step.reopen()
     for step in pending:
@@ -98,12 +99,13 @@ def daily_risk_run(
     """
     days = RunDays.of(business_day)
     parse_day(location_day)
-    side_by_side(spark, [partial(require_columns, spark, data_dir, feed) for feed in DAILY_FEEDS])
+    side_by_side(spark, [partial(read_feed, spark, data_dir, feed) for feed in DAILY_FEEDS])
     out_dir = output_folder(spark, out_dir)
 
     def step_of(name: str, job: Callable, table: Callable, day: str = business_day, **settings: object) -> _Step:
-        store = partial(job, spark, data_dir, out_dir, **settings)
-        return _Step(name, store, table(spark, out_dir), day, f"finished from {data_dir} with {settings}")
+        store = partial(job, spark, data_dir, out_dir, database=database, **settings)
+        note = f"finished from {data_dir} with {settings}"
+        return _Step(name, store, table(spark, out_dir).in_database(database), day, note)
 
     export_settings = {"location_day": location_day, "product": product}
     alert_settings = {"days": days, "levels": app_levels, "internal_app": internal_app}
@@ -117,8 +119,4 @@ def daily_risk_run(
         [step_of("order_flow_report", order_flow_report, report_table, days=days, levels=flow_levels, channel=channel)],
     ]
     side_by_side(spark, [partial(_run_chain, chain, redo) for chain in chains])
-    steps = [step for chain in chains for step in chain]
-    if database:
-        for step in steps:
-            step.table.publish(f"{database}.{step.name}")
-    return reduce(DataFrame.unionByName, (step.summary() for step in steps))
+    return reduce(DataFrame.unionByName, (step.summary() for chain in chains for step in chain))

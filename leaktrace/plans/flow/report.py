@@ -26,7 +26,7 @@ from leaktrace.settings import FLOW_LEVELS, RUN_DAYS, WEB_CHANNEL, Channel, Flow
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import days_between, days_in, read_feed
 from leaktrace.sources.schemas import LONG, TEXT, described
-from leaktrace.sources.workspace import output_folder
+from leaktrace.sources.workspace import materialize, output_folder
 
 REPORT_SCHEMA = described(
     ("event_date", LONG, "the day, as a number"),
@@ -111,6 +111,7 @@ def order_flow_report(
     days: RunDays = RUN_DAYS,
     levels: FlowLevels = FLOW_LEVELS,
     channel: Channel = WEB_CHANNEL,
+    database: str | None = None,
 ) -> DataFrame:
     """Store the day's report of addresses that pull many orders, many or new sellers, or others' orders.
 
@@ -119,7 +120,7 @@ def order_flow_report(
     """
     flow = _day_flow(spark, data_dir, days, channel)
     rows = report_rows(flow, source_trailing_peak(spark, data_dir, days=days), ["src_ip"], levels)
-    table = report_table(spark, output_folder(spark, out_dir))
+    table = report_table(spark, output_folder(spark, out_dir)).in_database(database)
     table.replace_day(growth_vs_baseline(rows, "order_cnt"), days.business)
     return table.read_day(days.business).orderBy(F.desc("order_id_cnt_uv"))
 
@@ -134,6 +135,7 @@ def order_flow_backfill(
     baseline_days: int = 7,
     levels: FlowLevels = FLOW_LEVELS,
     channel: Channel = WEB_CHANNEL,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild the report of every monitored day, or of those from ``first_day`` to ``last_day``, in one pass."""
 
@@ -143,10 +145,12 @@ def order_flow_backfill(
     monitor = in_range(read_feed(spark, data_dir, "source_day_monitor"), 0)
     series = in_range(read_series(spark, data_dir).withColumnRenamed("event_date", "ds"), baseline_days)
     new_owners = daily_new_owner_counts(in_range(read_pulls(spark, data_dir, channel), 1))
+    high = materialize(with_new_owners(monitor, new_owners, SOURCE_DAY).where(reaches_report_level(levels)))
+    series = attach(series, high.select("src_ip"), ["src_ip"], "left_semi")
     peaks = rolling_max(series, ["src_ip"], "ds", "order_cnt", baseline_days).drop("order_cnt")
-    rows = report_rows(with_new_owners(monitor, new_owners, SOURCE_DAY), series, SOURCE_DAY, levels)
+    rows = report_rows(high, series, SOURCE_DAY, levels)
 
-    table = report_table(spark, output_folder(spark, out_dir))
+    table = report_table(spark, output_folder(spark, out_dir)).in_database(database)
     days_run = days_in(monitor)
     table.replace_days(growth_vs_baseline(attach(rows, peaks, SOURCE_DAY), "order_cnt"), days_run)
     return table.read(days_run).drop("ds")

@@ -44,12 +44,13 @@ def device_city_export(
     *,
     location_day: str = LOCATION_DAY,
     product: str = LOCATION_PRODUCT,
+    database: str | None = None,
 ) -> DataFrame:
     """Export one day's distinct device and city pairs as tab-separated text.
 
     A rerun replaces that day's whole export. Returns the pairs as read back from it.
     """
     pairs = device_city_pairs(read_feed(spark, data_dir, "device_locations"), location_day, product)
-    table = export_table(spark, output_folder(spark, out_dir))
+    table = export_table(spark, output_folder(spark, out_dir)).in_database(database)
     table.replace_day(to_lines(pairs), location_day)
     return from_lines(table.read_day(location_day), EXPORT_COLUMNS)

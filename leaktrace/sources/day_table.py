@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import secrets
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +39,8 @@ class DayTable:
     """A folder of ``<day_column>=yyyyMMdd`` partitions. It is created by its first write.
 
     ``schema`` includes the day column. A day that is replaced keeps its old rows until the new ones have all
-    been written. One writer at a time may change a given table.
+    been written. One writer at a time may change a given table. A table with a ``name`` in the catalog
+    registers its days there with every write.
     """
 
     spark: SparkSession
@@ -46,6 +48,19 @@ class DayTable:
     schema: StructType
     day_column: str = "ds"
     file_format: str = "parquet"
+    name: str | None = None
+
+    def in_database(self, database: str | None) -> DayTable:
+        """This table under its folder's name in a catalog database. If it exists there, it keeps its location."""
+        if not database:
+            return self
+        name, path = f"{database}.{self.path.rpartition('/')[2]}", self.path
+        if self.spark.catalog.tableExists(name):
+            (described,) = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name}).first()
+            path = json.loads(described)["location"]
+        elif not self.spark.catalog.databaseExists(database):
+            raise ValueError(f"the catalog has no database {database}")
+        return replace(self, path=path, name=name)
 
     def days(self) -> list[str]:
         """The days that have a partition, in order."""
@@ -53,6 +68,10 @@ class DayTable:
         names = SharedPath(self.spark, self.path).names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def files(self, day: str) -> list[str]:
+        """The names of a day's data files."""
+        return [name for name in SharedPath(self.spark, self._partition(day)).names() if not name.startswith(("_", "."))]
+
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given days without listing the files of any other."""
         wanted = self.days() if days is None else sorted(set(days).intersection(self.days()))
@@ -64,6 +83,8 @@ class DayTable:
 
     def read_day(self, day: str) -> DataFrame:
         """One day that has been written, without the day column."""
+        if self.name:
+            return self.spark.table(self.name).where(F.col(self.day_column) == day).drop(self.day_column)
         return self.spark.read.load(self._partition(day), self.file_format, self._file_schema)
 
     def record(self, day: str) -> SharedPath:
@@ -76,20 +97,28 @@ class DayTable:
             self._write_in_place(rows, day)
         elif not self._write(rows.withColumn(self.day_column, F.lit(day)), "overwrite", _ONLY_DAYS_WRITTEN):
             self._write_in_place(no_rows(self.spark, self.schema), day)
+        self.publish()
+
+    def replace_days(self, rows: DataFrame, days: Iterable[str] = (), file: Column | None = None) -> None:
+        """Replace, in one pass, every day that occurs in ``rows``, and leave the rest of ``days`` empty.
 
-    def replace_days(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
-        """Replace, in one pass, every day that occurs in ``rows``, and leave the rest of ``days`` empty."""
-        written = self._write(self._gathered_by_day(rows), "overwrite", _ONLY_DAYS_WRITTEN)
+        With ``file``, a day has at most one file for each of its values.
+        """
+        rows = self._gathered_by_day(rows) if file is None else rows.repartition(self.day_column, file)
+        written = self._write(rows, "overwrite", _ONLY_DAYS_WRITTEN)
         for day in sorted(set(days).difference(written)):
             partition = SharedPath(self.spark, self._partition(day))
             if partition.names():
                 self._write_in_place(no_rows(self.spark, self.schema), day)
             else:
                 partition.make_folder()
+        self.publish()
 
     def append(self, rows: DataFrame) -> list[str]:
         """Add rows to their days and return those days."""
-        return self._write(self._gathered_by_day(rows), "append", own_attempt())
+        written = self._write(self._gathered_by_day(rows), "append", own_attempt())
+        self.publish()
+        return written
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys their day does not hold yet. Keys must be non-null and distinct in ``rows``.
@@ -103,14 +132,17 @@ class DayTable:
             rows = rows.join(stored, [self.day_column, *keys], "left_anti")
         self.append(rows)
 
-    def publish(self, name: str) -> None:
-        """Make the table and all its days known to the catalog as ``name``, creating the entry if missing."""
+    def publish(self) -> None:
+        """Make a named table and all its days known to the catalog, creating the entry if it is missing."""
+        if not self.name:
+            return
+        SharedPath(self.spark, self.path).make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
             f"USING {self.file_format} PARTITIONED BY ({self.day_column}) LOCATION :path",
-            args={"name": name, "path": self.path},
+            args={"name": self.name, "path": self.path},
         )
-        self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.recoverPartitions(self.name)
 
     @property
     def _file_schema(self) -> StructType:

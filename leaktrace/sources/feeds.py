@@ -6,6 +6,9 @@ folder of day partitions), or ``catalog:<database>`` for feeds that are tables o
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +30,36 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _require_columns(name: str, present: list[str], where: str) -> None:
+    if missing := [column for column in FEEDS[name].names if column not in map(str.lower, present)]:
+        raise ValueError(f"feed {name} lacks the columns {', '.join(missing)} in {where}")
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed with its declared schema, which also keeps day partitions as text."""
-    schema = FEEDS[name]
-    if table := _catalog_table(str(data_dir), name):
-        return spark.table(table).select(*schema.names).to(schema)
-    return spark.read.schema(schema).parquet(feed_path(data_dir, name))
+    """A feed with its declared schema, which also keeps day partitions as text.
+
+    Raises ``ValueError`` if the feed is absent or lacks a declared column. Spark would read that column as nulls,
+    and a job would replace good results by empty ones. Of a folder, the first and the last file are checked.
+    """
+    schema, table = FEEDS[name], _catalog_table(str(data_dir), name)
+    try:
+        feed = spark.table(table) if table else spark.read.schema(schema).parquet(feed_path(data_dir, name))
+    except AnalysisException as error:
+        raise ValueError(f"feed {name} cannot be read from {data_dir}") from error
+    if table:
+        _require_columns(name, feed.columns, table)
+        return feed.select(*schema.names).to(schema)
+    files = sorted(map(unquote, feed.inputFiles()))
+    for file in {*files[:1], *files[-1:]}:
+        # An unreadable file needs no check here: it fails any job that opens it.
+        if (stored := SharedPath(spark, file).parquet_columns()) is not None:
+            _require_columns(name, stored + re.findall(r"/(\w+)=", file), file)
+    return feed
 
 
 def stream_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """A feed as a stream that picks up every file once, ``files_per_batch`` at a time."""
+    """A feed as a stream that picks up every file once, ``files_per_batch`` at a time. It is checked at the start."""
+    read_feed(spark, data_dir, name)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
@@ -49,18 +72,6 @@ def stream_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.schema(FEEDS[name]).parquet(path)
 
 
-def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise ``ValueError`` if a feed is absent or lacks a declared column, which would be read as nulls."""
-    table = _catalog_table(str(data_dir), name)
-    try:
-        stored = spark.table(table) if table else spark.read.parquet(feed_path(data_dir, name))
-    except AnalysisException as error:
-        raise ValueError(f"feed {name} cannot be read from {data_dir}") from error
-    present = {column.lower() for column in stored.columns}
-    if missing := [column for column in FEEDS[name].names if column not in present]:
-        raise ValueError(f"feed {name} lacks the columns {', '.join(missing)}")
-
-
 def days_in(rows: DataFrame, day_column: str = "ds") -> list[str]:
     """The distinct days of a table, in order. The calendar bounds how many are fetched."""
     return sorted(day for (day,) in rows.select(day_column).distinct().collect() if day is not None)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# A note has two files that take turns, so that the last complete text survives a stop in mid-write.
+_NOTE_SUFFIXES = ("", ".spare")
+
 
 class SharedPath:
     """A path on HDFS, an object store or a mounted folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,6 +35,21 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def parquet_columns(self) -> list[str] | None:
+        """The columns in a Parquet file's footer, or None if it cannot be read as one."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        try:
+            file = parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf())
+            with closing(parquet.ParquetFileReader.open(file)) as reader:
+                fields = reader.getFileMetaData().getSchema()
+        except Py4JJavaError:
+            return None
+        return [fields.getFieldName(number) for number in range(fields.getFieldCount())]
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -37,12 +58,23 @@ class SharedPath:
         self._system.delete(self._path, True)
 
     def read_note(self) -> str:
-        """The text of a small file; empty if it is missing or its writer stopped before closing it."""
-        if not self.exists():
-            return ""
-        with closing(self._system.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        """The last text that was completely written here; empty if there is none."""
+        return self._latest_note()[1]
 
     def write_note(self, text: str) -> None:
-        with closing(self._system.create(self._path, True)) as stream:
-            stream.write(text.encode())
+        version = self._latest_note()[0] + 1
+        with closing(self._system.create(self._path.suffix(_NOTE_SUFFIXES[version % 2]), True)) as stream:
+            stream.write(json.dumps([version, text]).encode())
+
+    def _latest_note(self) -> list:
+        return max(self._stored_note(self._path.suffix(suffix)) for suffix in _NOTE_SUFFIXES)
+
+    def _stored_note(self, file) -> list:
+        if not self._system.exists(file):
+            return [-1, ""]
+        with closing(self._system.open(file)) as stream:
+            stored = bytes(stream.readAllBytes())
+        try:
+            return json.loads(stored)
+        except ValueError:
+            return [-1, ""]

@@ -54,21 +54,21 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             SharedPath(spark, path).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and read on from there.
 
     This cuts the lineage, survives lost executors, and shows Spark the true size of the table, so that a
     later join broadcasts it only if it really is small.
     """
-    return materialize_built(rows.sparkSession, lambda: rows)
+    return materialize_built(rows.sparkSession, lambda: rows, partition_by)
 
 
-def materialize_built(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+def materialize_built(spark: SparkSession, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
     """Like ``materialize(build())``, and then remove the tables that ``build`` made on the way."""
     path = fresh_folder(spark, "scratch")
     with scratch_space(spark):
         rows = build()
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     _scratch_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -7,22 +7,11 @@ from pyspark.sql import functions as F
 
 from leaktrace.functions import as_column
 
-PERCENT_PLACES = 18
-_PERCENT = rf"\A *+([0-9]++(?:\.[0-9]{{1,{PERCENT_PLACES}}})?)[0-9]*+ *+(?:%|\z)"
 _COUNT = r"\A *+[0-9]++ *+\z"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
 
 
-def parse_percent(text: Column | str) -> Column:
-    """The number before any ``%``, such as 23.5 for ``' 23.5%'``, as an exact decimal.
-
-    Digits past the 18th place are cut off, not rounded, so a share just below a level stays below it.
-    """
-    digits = F.nullif(F.regexp_extract(text, _PERCENT, 1), F.lit(""))
-    return digits.try_cast(f"decimal(32,{PERCENT_PLACES})")
-
-
 def parse_count(text: Column | str) -> Column:
     """A count written as digits with optional spaces around them."""
     text = as_column(text)

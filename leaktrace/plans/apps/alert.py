@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaktrace.days import RunDays, parse_day
-from leaktrace.functions import all_present
+from leaktrace.functions import all_present, computed_once
+from leaktrace.functions.percents import WORKING_DIGITS, parse_percent, percent_level, percent_units, percent_value
 from leaktrace.functions.ratios import rounded_ratio
-from leaktrace.functions.text import parse_percent
 from leaktrace.functions.times import day_date
 from leaktrace.operators.joins import restrict
 from leaktrace.operators.novelty import presence
@@ -21,6 +23,8 @@ from leaktrace.sources.workspace import output_folder
 APP = ["appkey", "title"]
 REASONS = ("sellers", "share", "growth")
 GROWTH_PLACES = 2
+# The greatest growth that its column can hold.
+STEEPEST_GROWTH = Decimal("999999999999999999.99")
 
 
 def alert_table(spark: SparkSession, out_dir: str) -> DayTable:
@@ -35,7 +39,13 @@ def read_snapshot(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
 
 def share_growth(before: Column, after: Column) -> Column:
     """Growth as a fraction of the earlier share. It is rounded before it meets a level, so 0.195 is 0.20."""
-    return rounded_ratio(after - before, before, GROWTH_PLACES)
+    places = WORKING_DIGITS - F.greatest(before["size"], after["size"])
+    earlier, later = percent_units(before, places), percent_units(after, places)
+    # Exact division ends at 64 bits. A rise that steep has no hundredths worth keeping.
+    rough = F.try_divide(percent_value(after), percent_value(before)) - 1
+    steep = F.coalesce(rough.try_cast(f"decimal(20,{GROWTH_PLACES})"), F.lit(STEEPEST_GROWTH))
+    is_steep = (before > percent_level(0)) & (later.cast("double") > earlier.cast("double") * 1e15)
+    return F.when(is_steep, steep).otherwise(rounded_ratio(later - earlier, earlier, GROWTH_PLACES))
 
 
 def measures_met(reports: DataFrame, on_base: Column, on_next: Column, levels: AppLevels) -> DataFrame:
@@ -45,10 +55,10 @@ def measures_met(reports: DataFrame, on_base: Column, on_next: Column, levels: A
     one, so a single aggregation answers all three tests without pairing any rows.
     """
     rows = reports.where(all_present(*APP) & (on_base | on_next)).withColumns(
-        {"percent": parse_percent("caseo_ratio"), "on_base": on_base, "on_next": on_next}
+        {"percent": computed_once(parse_percent("caseo_ratio")), "on_base": on_base, "on_next": on_next}
     )
     percent, base_day = F.col("percent"), F.col("on_base")
-    above_floor = percent >= levels.growth_floor
+    above_floor = percent >= percent_level(levels.growth_floor)
     extremes = rows.groupBy("ds", *APP).agg(
         F.max(F.when(base_day, F.col("total_seller_day"))).alias("sellers"),
         F.max(F.when(base_day, percent)).alias("share"),
@@ -56,7 +66,7 @@ def measures_met(reports: DataFrame, on_base: Column, on_next: Column, levels: A
         F.max(F.when(F.col("on_next") & above_floor, percent)).alias("later"),
     )
     measured = extremes.withColumn("growth", share_growth(F.col("earlier"), F.col("later")))
-    tests = {"sellers": levels.sellers, "share": levels.share, "growth": levels.growth}
+    tests = {"sellers": levels.sellers, "share": percent_level(levels.share), "growth": levels.growth}
     met = [F.when(F.col(name) >= level, F.col(name)).alias(name) for name, level in tests.items()]
     return measured.select("ds", *APP, *met)
 
@@ -72,7 +82,7 @@ def _measures_by_age(reports: DataFrame, base_days_ago: int, levels: AppLevels)
 
 
 def _any_met(*measures: str) -> Column:
-    return F.coalesce(*measures).isNotNull()
+    return F.expr(" OR ".join(f"{name} IS NOT NULL" for name in measures))
 
 
 def flagged_history(reports: DataFrame, measures: DataFrame, internal_app: str) -> DataFrame:
@@ -95,6 +105,7 @@ def app_case_alert(
     days: RunDays = RUN_DAYS,
     levels: AppLevels = APP_LEVELS,
     internal_app: str = INTERNAL_APP,
+    database: str | None = None,
 ) -> DataFrame:
     """Store the day's alert: the whole reported history of apps whose case share is high or rising.
 
@@ -102,7 +113,7 @@ def app_case_alert(
     its share rose steeply to the next day. Returns the stored partition, latest day first.
     """
     snapshot = read_snapshot(spark, data_dir, days.business)
-    table = alert_table(spark, output_folder(spark, out_dir))
+    table = alert_table(spark, output_folder(spark, out_dir)).in_database(database)
     table.replace_day(flagged_history(snapshot, _measures_on(snapshot, days, levels), internal_app), days.business)
     return table.read_day(days.business).orderBy("event_date", "caseo_ratio", "total_seller_day", ascending=False)
 
@@ -117,11 +128,12 @@ def app_alert_backfill(
     base_days_ago: int = 2,
     levels: AppLevels = APP_LEVELS,
     internal_app: str = INTERNAL_APP,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild the alert of every snapshot, or of those from ``first_day`` to ``last_day``, in one pass."""
     reports = read_feed(spark, data_dir, "app_day_reports").where(days_between("ds", first_day, last_day))
     measures = _measures_by_age(reports, base_days_ago, levels)
-    table = alert_table(spark, output_folder(spark, out_dir))
+    table = alert_table(spark, output_folder(spark, out_dir)).in_database(database)
     snapshots = days_in(reports)
     table.replace_days(flagged_history(reports, measures, internal_app), snapshots)
     return table.read(snapshots)
@@ -135,11 +147,16 @@ def app_alert_changes(
     levels: AppLevels = APP_LEVELS,
     internal_app: str = INTERNAL_APP,
 ) -> DataFrame:
-    """Say which alerts are ``raised``, ``continued`` or ``cleared`` since the day before, so that news stands out."""
-    reports = read_feed(spark, data_dir, "app_day_reports").where(F.col("appkey") != internal_app)
+    """Say which alerts are ``raised``, ``continued`` or ``cleared`` since the day before, so that news stands out.
+
+    While the day's snapshot has not been delivered, nothing is cleared: the open alerts are ``unknown``.
+    """
+    reports = read_feed(spark, data_dir, "app_day_reports")
+    unflagged = "unknown" if reports.where(F.col("ds") == days.business).isEmpty() else "cleared"
+    reports = reports.where(F.col("appkey") != internal_app)
     base_days_ago = (parse_day(days.business) - parse_day(days.base)).days
     flagged = _measures_by_age(reports, base_days_ago, levels).where(_any_met(*REASONS))
-    change = F.when(F.col("is_new"), "raised").when(F.col("now"), "continued").otherwise("cleared")
+    change = F.when(F.col("is_new"), "raised").when(F.col("now"), "continued").otherwise(unflagged)
     compared = presence(flagged, APP, F.col("ds") == days.business, F.col("ds") == days.previous)
     return compared.select(*APP, change.alias("alert_state"))
 
@@ -149,6 +166,7 @@ def app_alert_reasons(
 ) -> DataFrame:
     """Say why each app is flagged: one row per level that it meets, with the measure that met it."""
     measures = _measures_on(read_snapshot(spark, data_dir, days.business), days, levels)
+    measures = measures.withColumn("share", percent_value("share"))
     reasons = [F.col(name).cast("double").alias(name) for name in REASONS]
     return measures.unpivot(APP, reasons, "reason", "measure").where(F.col("measure").isNotNull())
 
@@ -181,7 +199,7 @@ def app_share_growth_full(
 
     def shares_on(day: str, name: str) -> DataFrame:
         shares = snapshot.where(F.col("event_date") == day).select(*APP, parse_percent("caseo_ratio").alias(name))
-        return shares.where(F.col(name) >= levels.growth_floor)
+        return shares.where(F.col(name) >= percent_level(levels.growth_floor))
 
     earlier, later = shares_on(days.base, "share_before"), shares_on(days.after_base, "share_after")
     # Spark can split a hot key in these two joins, but not in the full outer join that they add up to.
@@ -191,8 +209,8 @@ def app_share_growth_full(
     before, after = F.col("share_before"), F.col("share_after")
     grown = pairs.select(
         *APP,
-        before.cast("double"),
-        after.cast("double"),
+        percent_value(before).alias("share_before"),
+        percent_value(after).alias("share_after"),
         F.when(after.isNull(), 0).otherwise(share_growth(before, after)).alias("raise_ratio"),
         before.isNull().alias("unbounded"),
     )

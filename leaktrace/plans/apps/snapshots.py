@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from leaktrace.days import RunDays
 from leaktrace.functions import all_present
+from leaktrace.functions.percents import WORKING_DIGITS, parse_percent, percent_units, percent_value
 from leaktrace.functions.ratios import rounded_ratio
-from leaktrace.functions.text import parse_percent
 from leaktrace.functions.times import clock_text, day_text, second_of_day
 from leaktrace.operators.joins import attach
 from leaktrace.plans.apps.alert import APP, read_snapshot
@@ -116,34 +116,32 @@ def app_leak_onset(
     The app's daily shares are cut into an earlier and a higher later part, each of at least ``min_days``,
     where two means explain the series best (a least-squares change point). Apps without a rise are left out.
     """
-    units = 10**9  # Shares are counted in billionths, so that their sums and products are exact.
     series = (
         read_snapshot(spark, data_dir, snapshot_day)
         .where(all_present("event_date", "appkey"))
         .groupBy("appkey", F.col("event_date").alias("onset_date"))
-        .agg((F.max(parse_percent("caseo_ratio")) * units).cast("decimal(24,0)").alias("share"))
+        .agg(F.max(parse_percent("caseo_ratio")).alias("share"))
         .where(F.col("share").isNotNull())
     )
     app = Window.partitionBy("appkey")
-    earlier = app.orderBy("onset_date").rowsBetween(Window.unboundedPreceding, -1)
-    splits = series.withColumns(
-        {"sum_before": F.sum("share").over(earlier), "count_before": F.count("*").over(earlier)}
-    ).withColumns(
-        {
-            "sum_after": F.sum("share").over(app) - F.col("sum_before"),
-            "count_after": F.count("*").over(app) - F.col("count_before"),
-        }
+    # An app's shares are counted in the finest place that any of them has, so that sums and products are exact.
+    places = F.least(F.max(F.length("share.fraction")).over(app), WORKING_DIGITS - F.max("share.size").over(app))
+    parts = {
+        "before": app.orderBy("onset_date").rowsBetween(Window.unboundedPreceding, -1),
+        "after": app.orderBy(F.desc("onset_date")).rowsBetween(Window.unboundedPreceding, 0),
+    }
+    measures = {"sum": F.sum("units"), "count": F.count("*"), "mean": F.avg(percent_value("share"))}
+    splits = (
+        series.withColumn("places", places)
+        .withColumn("units", percent_units("share", F.col("places")))
+        .withColumns({f"{name}_{part}": measures[name].over(parts[part]) for name in measures for part in parts})
     )
     days_before, days_after = F.col("count_before"), F.col("count_after")
     rise, pairs = F.col("rise"), days_before * days_after
     scored = (
         splits.withColumn("rise", F.col("sum_after") * days_before - F.col("sum_before") * days_after)
         .where((days_before >= min_days) & (days_after >= min_days) & (rise > 0))
-        .withColumn("gain", F.pow(rise.cast("double") / units, 2) / pairs / (days_before + days_after))
+        .withColumn("gain", F.pow(rise.cast("double") / F.pow(10, "places"), 2) / pairs / (days_before + days_after))
     )
-    place = F.row_number().over(app.orderBy(*_best_split_first(rise, pairs)))
-    means = [
-        (F.col(f"sum_{part}").cast("double") / units / F.col(f"count_{part}")).alias(f"mean_{part}")
-        for part in ("before", "after")
-    ]
-    return scored.withColumn("place", place).where("place = 1").select("appkey", "onset_date", *means, "gain")
+    best = scored.withColumn("place", F.row_number().over(app.orderBy(*_best_split_first(rise, pairs))))
+    return best.where("place = 1").select("appkey", "onset_date", "mean_before", "mean_after", "gain")

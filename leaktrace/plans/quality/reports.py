@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaktrace.functions import all_present, computed_once
-from leaktrace.functions.text import PERCENT_PLACES, parse_percent
+from leaktrace.functions.percents import parse_percent, percent_units
 from leaktrace.operators.joins import attach
 from leaktrace.plans.apps.snapshots import REPORT_KEY
 from leaktrace.sources.day_table import DayTable
@@ -19,17 +19,22 @@ from leaktrace.sources.workspace import materialize, output_folder
 
 # How far, in percentage points, a printed share may lie from the quotient of its counts.
 SHARE_TOLERANCE = Decimal("0.05")
+_COMPARED_PLACES = 18
 
 QUARANTINE_SCHEMA = StructType([*APP_DAY_REPORTS, *described(("reason", TEXT, "first check that the row failed"))])
 
 
 def _share_is_off(share: Column, orders: Column, total: Column, tolerance: Decimal) -> Column:
-    """Whether ``|share - 100 * orders / total| > tolerance``, multiplied out into whole numbers."""
-    unit = Decimal(10**PERCENT_PLACES)
-    printed = F.try_multiply((share * unit).try_cast("decimal(38,0)"), total)
+    """Whether ``|share - 100 * orders / total| > tolerance``, multiplied out into whole numbers.
+
+    A share with further places lies a little above its printed units, which matters only right at the upper bound.
+    """
+    unit = Decimal(10**_COMPARED_PLACES)
+    printed = F.try_multiply(percent_units(share, _COMPARED_PLACES), total)
     counted = F.try_multiply(F.lit(100 * unit), orders)
     allowed = F.try_multiply(F.lit(Decimal(int(tolerance * unit))), total)
-    return F.coalesce(F.abs(printed - counted) > allowed, F.lit(True))
+    just_above = (printed - counted == allowed) & (F.length(share["fraction"]) > _COMPARED_PLACES)
+    return F.coalesce((F.abs(printed - counted) > allowed) | just_above, F.lit(True))
 
 
 def with_failure_reason(reports: DataFrame, tolerance: Decimal = SHARE_TOLERANCE) -> DataFrame:

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaktrace.days import RunDays
 from leaktrace.operators.shares import SHARE_TYPE, group_share
-from leaktrace.plans.blame.calls import SELLER_APP, identified, is_history
+from leaktrace.plans.blame.calls import SELLER_APP, identified
 from leaktrace.settings import CALLS_FIRST_LOAD_UNTIL, RUN_DAYS
-from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import read_feed
-from leaktrace.sources.merged_table import MergedTable, pending_batches
+from leaktrace.sources.merged_table import KeyedTable, MergedState
+from leaktrace.sources.progress import merge_deliveries
 from leaktrace.sources.schemas import LONG, TEXT, described
-from leaktrace.sources.workspace import output_folder
-
-CALL = [*SELLER_APP, "order_id"]
+from leaktrace.sources.workspace import materialize, output_folder
 
 RUNNING_PRIOR_SCHEMA = described(
     ("seller_id", LONG, "seller with case orders"),
@@ -31,40 +29,26 @@ COUNTED_CALLS_SCHEMA = described(
     ("seller_id", LONG, "seller of the order"),
     ("appkey", TEXT, "app that read it"),
     ("order_id", LONG, "the order"),
-    ("ds", TEXT, "last day of the batch that counted it"),
 )
 
+RUNNING_PRIOR = KeyedTable("prior", RUNNING_PRIOR_SCHEMA, tuple(SELLER_APP))
+# Order ids mostly rise with time, so a batch's range of them lets a lookup skip most of this table.
+COUNTED_CALLS = KeyedTable("counted_calls", COUNTED_CALLS_SCHEMA, ("order_id", *SELLER_APP))
 
-def running_prior(spark: SparkSession, out_dir: str) -> MergedTable:
-    """The prior over all days that have been added so far."""
-    return MergedTable(spark, f"{out_dir}/running_prior", RUNNING_PRIOR_SCHEMA)
-
-
-def refresh_prior(spark: SparkSession, out_dir: str, case_calls: DataFrame, days: Sequence[str]) -> None:
-    """Add the calls listed on ``days`` to the stored prior. An order that was counted before adds nothing.
-
-    Counted calls are stored per batch and trusted only once their batch is merged, so those of a refresh
-    that was stopped are counted again by the next one.
-    """
-    prior = running_prior(spark, out_dir)
-    counted = DayTable(spark, f"{out_dir}/running_prior_calls", COUNTED_CALLS_SCHEMA)
-
-    def combine(stored: DataFrame, new_days: list[str]) -> DataFrame:
-        listed = identified(case_calls).where(F.col("ds").isin(new_days)).select(*CALL)
-        # Order ids mostly rise with time, so the batch's range of them lets the scan skip most of the state.
-        in_range = F.col("order_id").between(*listed.agg(F.min("order_id"), F.max("order_id")).first())
-        earlier = counted.read(max(batch) for batch in prior.batches()).where(in_range)
-        counted.replace_day(listed.distinct().join(earlier, CALL, "left_anti"), max(new_days))
-        added = counted.read_day(max(new_days)).select(*SELLER_APP, F.lit(1).alias("app_orders"))
-        counts = (
-            stored.select(*added.columns)
-            .unionByName(added)
-            .groupBy(*SELLER_APP)
-            .agg(F.sum("app_orders").alias("app_orders"))
-        )
-        return group_share(counts, ["seller_id"], "app_orders", "prior").withColumnRenamed("total", "seller_total")
 
-    prior.merge(days, combine)
+def refresh_prior(state: MergedState, case_calls: DataFrame) -> None:
+    """Add a batch of calls to the priors of their sellers. An order that was counted before adds nothing."""
+    listed = identified(case_calls).select(*COUNTED_CALLS.keys).distinct()
+    new = materialize(listed.join(state.lookup(COUNTED_CALLS, listed), listed.columns, "left_anti"))
+    counts = (
+        state.lookup(RUNNING_PRIOR, new.select("seller_id"))
+        .select(*SELLER_APP, "app_orders")
+        .unionByName(new.select(*SELLER_APP, F.lit(1).alias("app_orders")))
+        .groupBy(*SELLER_APP)
+        .agg(F.sum("app_orders").alias("app_orders"))
+    )
+    priors = group_share(counts, ["seller_id"], "app_orders", "prior").withColumnRenamed("total", "seller_total")
+    state.merge({RUNNING_PRIOR: priors, COUNTED_CALLS: new})
 
 
 def prior_incremental_refresh(
@@ -77,11 +61,10 @@ def prior_incremental_refresh(
 ) -> DataFrame:
     """Bring the stored prior up to the base day, one batch day at a time; it equals a full recount.
 
-    Days up to ``first_load_until`` are loaded together, and days that an earlier run has added are skipped.
+    Days up to ``first_load_until`` are loaded together. A day that an earlier run has added is read again only if
+    it has received rows since.
     """
-    out_dir = output_folder(spark, out_dir)
-    history = read_feed(spark, data_dir, "case_calls").where(is_history(days))
-    prior = running_prior(spark, out_dir)
-    for batch in pending_batches(history, "ds", prior.days(), first_load_until):
-        refresh_prior(spark, out_dir, history, batch)
-    return prior.read()
+    state = MergedState(spark, f"{output_folder(spark, out_dir)}/running_prior")
+    feed = read_feed(spark, data_dir, "case_calls")
+    merge_deliveries(feed, "ds", partial(refresh_prior, state), state.path, {}, first_load_until, days.base)
+    return state.read(RUNNING_PRIOR)

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaktrace.functions.times import day_text, earliest_day, latest_day
+from leaktrace.operators.joins import with_membership
 from leaktrace.plans.flow.pulls import SOURCE_SELLER, web_pulls
 from leaktrace.settings import EVENTS_FIRST_LOAD_UNTIL, WEB_CHANNEL, Channel
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.derived_table import DerivedTable
 from leaktrace.sources.feeds import read_feed
-from leaktrace.sources.files import SharedPath
-from leaktrace.sources.merged_table import MergedTable, pending_batches
+from leaktrace.sources.merged_table import KeyedTable, MergedState
+from leaktrace.sources.progress import merge_deliveries
 from leaktrace.sources.schemas import FLAG, LONG, TEXT, described
-from leaktrace.sources.workspace import output_folder
+from leaktrace.sources.workspace import materialize, output_folder
 
 PULLED_ORDERS_SCHEMA = described(
     ("src_ip", TEXT, "address that pulled the order"),
@@ -41,6 +40,14 @@ REGISTRY_SCHEMA = described(
     ("active_days", LONG, "days with a pull"),
     ("ever_foreign", FLAG, "whether an account other than the seller made any of the pulls"),
 )
+REGISTRY = KeyedTable("registry", REGISTRY_SCHEMA, tuple(SOURCE_SELLER))
+
+ACTIVE_DAY_SCHEMA = described(
+    ("ds", TEXT, "a day that the registry has counted"),
+    ("src_ip", TEXT, "for this address"),
+    ("owner_id", LONG, "and this seller"),
+)
+ACTIVE_DAYS = KeyedTable("active_days", ACTIVE_DAY_SCHEMA, ("ds", *SOURCE_SELLER))
 
 
 def _first_deliveries(pulls: DataFrame) -> DataFrame:
@@ -69,18 +76,10 @@ def order_series(spark: SparkSession, out_dir: str) -> DerivedTable:
     )
 
 
-def _progress(series: DerivedTable) -> SharedPath:
-    """The note that lists the merged days. It only saves work: merging a day again would change nothing."""
-    return SharedPath(series.result.spark, f"{series.result.path}/_merged_days")
-
-
-def merge_into_series(series: DerivedTable, pulls: DataFrame, days: Sequence[str]) -> None:
-    """Merge the pulls delivered on ``days``, rewriting only the days on which those pulls happened."""
-    merged = _progress(series).read_note().split()
-    if new_days := sorted(set(days).difference(merged)):
-        batch = pulls.where(F.col("ds").isin(new_days) & F.col("order_id").isNotNull())
-        series.absorb(_first_deliveries(batch.withColumn("event_date", F.coalesce(day_text("event_time"), "ds"))))
-        _progress(series).write_note(" ".join([*merged, *new_days]))
+def merge_into_series(series: DerivedTable, pulls: DataFrame) -> None:
+    """Merge a batch of pulls, rewriting only the days on which they happened."""
+    orders = pulls.where(F.col("order_id").isNotNull())
+    series.absorb(_first_deliveries(orders.withColumn("event_date", F.coalesce(day_text("event_time"), "ds"))))
 
 
 def source_series_upsert(
@@ -89,47 +88,44 @@ def source_series_upsert(
     out_dir: str | None = None,
     *,
     first_load_until: str = EVENTS_FIRST_LOAD_UNTIL,
+    last_day: str | None = None,
     channel: Channel = WEB_CHANNEL,
 ) -> DataFrame:
     """Keep each address's daily orders by the day they were pulled, correcting past days for late events.
 
-    Days up to ``first_load_until`` are loaded together and later days one by one; days that an earlier run
-    has merged are skipped. Returns the stored series.
+    Days up to ``first_load_until`` are loaded together and later ones, up to ``last_day``, one by one. A day that
+    an earlier run has merged is read again only if it has received rows since. Returns the stored series.
     """
     series = order_series(spark, output_folder(spark, out_dir))
-    events = read_feed(spark, data_dir, "order_events")
-    for days in pending_batches(events, "ds", _progress(series).read_note().split(), first_load_until):
-        merge_into_series(series, web_pulls(events, channel), days)
-    return series.result.read()
 
+    def merge(events: DataFrame) -> None:
+        merge_into_series(series, web_pulls(events, channel))
 
-def seller_registry(spark: SparkSession, out_dir: str) -> MergedTable:
-    """Every address and seller that have met on the days merged so far."""
-    return MergedTable(spark, f"{out_dir}/source_seller_registry", REGISTRY_SCHEMA)
-
+    feed = read_feed(spark, data_dir, "order_events")
+    merge_deliveries(feed, "ds", merge, series.result.path, {"channel": channel}, first_load_until, last_day)
+    return series.result.read()
 
-def merge_into_registry(registry: MergedTable, pulls: DataFrame, days: Sequence[str]) -> None:
-    """Merge the pulls delivered on ``days``. Batches may come in any order."""
 
-    def combine(stored: DataFrame, new_days: list[str]) -> DataFrame:
-        active_days = (
-            pulls.where(F.col("ds").isin(new_days) & F.col("owner_id").isNotNull())
-            .groupBy(*SOURCE_SELLER, "ds")
-            .agg(F.max("is_foreign").alias("ever_foreign"))
-            .selectExpr(*SOURCE_SELLER, "ds AS first_ds", "ds AS last_ds", "1L AS active_days", "ever_foreign")
-        )
-        return (
-            stored.unionByName(active_days)
-            .groupBy(*SOURCE_SELLER)
-            .agg(
-                earliest_day("first_ds").alias("first_ds"),
-                latest_day("last_ds").alias("last_ds"),
-                F.sum("active_days").alias("active_days"),
-                F.max("ever_foreign").alias("ever_foreign"),
-            )
+def merge_into_registry(state: MergedState, pulls: DataFrame) -> None:
+    """Merge a batch of pulls. Batches may come in any order, and may overlap."""
+    active = materialize(
+        pulls.where(F.col("owner_id").isNotNull()).groupBy(*ACTIVE_DAYS.keys).agg(F.max("is_foreign").alias("foreign"))
+    )
+    counted = state.lookup(ACTIVE_DAYS, active.select(*ACTIVE_DAYS.keys))
+    active = with_membership(active, counted, ACTIVE_DAYS.keys, "is_counted")
+    added = active.select(*SOURCE_SELLER, "ds", "ds", (~F.col("is_counted")).cast("long"), "foreign")
+    merged = (
+        state.lookup(REGISTRY, active.select(*SOURCE_SELLER))
+        .unionByName(added.toDF(*REGISTRY_SCHEMA.names))
+        .groupBy(*SOURCE_SELLER)
+        .agg(
+            earliest_day("first_ds").alias("first_ds"),
+            latest_day("last_ds").alias("last_ds"),
+            F.sum("active_days").alias("active_days"),
+            F.max("ever_foreign").alias("ever_foreign"),
         )
-
-    registry.merge(days, combine)
+    )
+    state.merge({REGISTRY: merged, ACTIVE_DAYS: active.where(~F.col("is_counted"))})
 
 
 def source_seller_registry_merge(
@@ -138,14 +134,18 @@ def source_seller_registry_merge(
     out_dir: str | None = None,
     *,
     first_load_until: str = EVENTS_FIRST_LOAD_UNTIL,
+    last_day: str | None = None,
     channel: Channel = WEB_CHANNEL,
 ) -> DataFrame:
     """Keep a registry of which address has ever reached which seller, so that new can mean never seen.
 
     Batches are cut as in :func:`source_series_upsert`. Returns the stored registry.
     """
-    registry = seller_registry(spark, output_folder(spark, out_dir))
-    events = read_feed(spark, data_dir, "order_events")
-    for days in pending_batches(events, "ds", registry.days(), first_load_until):
-        merge_into_registry(registry, web_pulls(events, channel), days)
-    return registry.read()
+    state = MergedState(spark, f"{output_folder(spark, out_dir)}/source_seller_registry")
+
+    def merge(events: DataFrame) -> None:
+        merge_into_registry(state, web_pulls(events, channel))
+
+    feed = read_feed(spark, data_dir, "order_events")
+    merge_deliveries(feed, "ds", merge, state.path, {"channel": channel}, first_load_until, last_day)
+    return state.read(REGISTRY)

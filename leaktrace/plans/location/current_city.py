@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,8 @@ from leaktrace.operators.ordering import top_label
 from leaktrace.plans.location.export import sightings
 from leaktrace.settings import LOCATION_PRODUCT, LOCATIONS_FIRST_LOAD_UNTIL
 from leaktrace.sources.feeds import read_feed
-from leaktrace.sources.merged_table import MergedTable, pending_batches
+from leaktrace.sources.merged_table import KeyedTable, MergedState
+from leaktrace.sources.progress import merge_deliveries
 from leaktrace.sources.schemas import TEXT, TIME, described
 from leaktrace.sources.workspace import output_folder
 
@@ -22,30 +21,23 @@ CURRENT_CITY_SCHEMA = described(
     ("first_seen", TIME, "time of the earliest report"),
     ("last_seen", TIME, "time of the latest report"),
 )
+CURRENT_CITIES = KeyedTable("cities", CURRENT_CITY_SCHEMA, ("cuid",))
 
 
-def current_cities(spark: SparkSession, out_dir: str) -> MergedTable:
-    """Every device's latest city over the days merged so far."""
-    return MergedTable(spark, f"{out_dir}/device_current_city", CURRENT_CITY_SCHEMA)
-
-
-def merge_sightings(table: MergedTable, seen: DataFrame, days: Sequence[str]) -> None:
-    """Merge the sightings delivered on ``days``. Report times decide, so batches may come in any order."""
-
-    def combine(stored: DataFrame, new_days: list[str]) -> DataFrame:
-        batch = seen.where(F.col("event_day").isin(new_days) & F.col("event_time").isNotNull())
-        reports = batch.selectExpr("cuid", "city", "event_time AS first_seen", "event_time AS last_seen")
-        return (
-            stored.unionByName(reports)
-            .groupBy("cuid")
-            .agg(
-                top_label("city", since_epoch("last_seen")).alias("city"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
+def merge_sightings(state: MergedState, seen: DataFrame) -> None:
+    """Merge a batch of sightings. Report times decide, so batches may come in any order, and may overlap."""
+    timed = seen.where(F.col("event_time").isNotNull())
+    merged = (
+        state.lookup(CURRENT_CITIES, timed.select("cuid"))
+        .unionByName(timed.selectExpr("cuid", "city", "event_time AS first_seen", "event_time AS last_seen"))
+        .groupBy("cuid")
+        .agg(
+            top_label("city", since_epoch("last_seen")).alias("city"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
-
-    table.merge(days, combine)
+    )
+    state.merge({CURRENT_CITIES: merged})
 
 
 def device_current_city_upsert(
@@ -54,15 +46,19 @@ def device_current_city_upsert(
     out_dir: str | None = None,
     *,
     first_load_until: str = LOCATIONS_FIRST_LOAD_UNTIL,
+    last_day: str | None = None,
     product: str = LOCATION_PRODUCT,
 ) -> DataFrame:
     """Keep each device's latest city, so that a late report never overwrites a newer one.
 
-    Days up to ``first_load_until`` are loaded together and later days one by one; days that an earlier run
-    has merged are skipped. Returns the stored table.
+    Days up to ``first_load_until`` are loaded together and later ones, up to ``last_day``, one by one. A day that
+    an earlier run has merged is read again only if it has received rows since. Returns the stored table.
     """
-    table = current_cities(spark, output_folder(spark, out_dir))
-    locations = read_feed(spark, data_dir, "device_locations")
-    for days in pending_batches(locations, "event_day", table.days(), first_load_until):
-        merge_sightings(table, sightings(locations, product), days)
-    return table.read()
+    state = MergedState(spark, f"{output_folder(spark, out_dir)}/device_current_city")
+
+    def merge(locations: DataFrame) -> None:
+        merge_sightings(state, sightings(locations, product))
+
+    feed = read_feed(spark, data_dir, "device_locations")
+    merge_deliveries(feed, "event_day", merge, state.path, {"product": product}, first_load_until, last_day)
+    return state.read(CURRENT_CITIES)

@@ -1,78 +1,130 @@
-"""A keyed table that daily batches are merged into exactly once."""
+"""Keyed tables that batches are merged into, at a cost that follows the batch and not the history."""
 
 from __future__ import annotations
 
 import json
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from leaktrace.days import parse_day
+from leaktrace.operators.joins import attach
+from leaktrace.session import side_by_side
 from leaktrace.sources.day_table import conform, no_rows
-from leaktrace.sources.feeds import days_in
 from leaktrace.sources.files import SharedPath
+from leaktrace.sources.schemas import FLAG
+from leaktrace.sources.workspace import materialize_measured
 
-logger = logging.getLogger(__name__)
+# With more layers than this, the latest ones are folded into one.
+MAX_LAYERS = 6
 
-_COPIES = ("even", "odd")
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key. Lookups skip data by the first key, best of all if it rises with time."""
 
-def pending_batches(feed: DataFrame, day_column: str, merged: list[str], first_load_until: str) -> list[list[str]]:
-    """The feed's days beyond ``merged``: one first load up to ``first_load_until``, then a batch for each day.
+    name: str
+    schema: StructType
+    keys: tuple[str, ...]
 
-    Partitions of merged days are not read.
-    """
-    parse_day(first_load_until)
-    ordered = days_in(feed.where(~F.col(day_column).isin(merged)), day_column)
-    first_load = [day for day in ordered if day <= first_load_until]
-    later = [[day] for day in ordered if day > first_load_until]
-    return [first_load, *later] if first_load else later
+    @property
+    def layer_schema(self) -> StructType:
+        return StructType([*self.schema, StructField("removed", FLAG)])
+
+
+class _Layer(NamedTuple):
+    folder: int
+    rows: int
 
 
 @dataclass(frozen=True)
-class MergedTable:
-    """Two Parquet folders that take turns: a merge reads the current one and writes the other.
+class MergedState:
+    """Some keyed tables under ``path`` that change together.
 
-    The list of merged batches is written last, beside the data, and the copy with the longer list is
-    current. A merge that stops early has therefore not happened, and can simply be run again.
+    A merge writes only the rows that it changes, as a Parquet *layer* that overrides the earlier ones. The note that
+    lists the layers is written last, so a merge that stops early has not happened and can be run again. Folders that
+    are no longer listed are overwritten by later merges.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType
 
-    def batches(self) -> list[list[str]]:
-        """The days of every batch merged so far, in the order of merging."""
-        return max((json.loads(self._note(copy).read_note() or "[]") for copy in _COPIES), key=len)
-
-    def days(self) -> list[str]:
-        """Every day merged so far."""
-        return sorted(day for batch in self.batches() for day in batch)
-
-    def read(self) -> DataFrame:
-        """The table after the last finished merge."""
-        return self._read(len(self.batches()))
-
-    def merge(self, days: Sequence[str], combine: Callable[[DataFrame, list[str]], DataFrame]) -> None:
-        """Store ``combine(current rows, new days)``, unless all of ``days`` have been merged already."""
-        batches = self.batches()
-        new_days = sorted(set(days).difference(*batches))
-        if not new_days:
-            return
-        merged = combine(self._read(len(batches)), new_days)
-        spare = _COPIES[(len(batches) + 1) % 2]
-        conform(merged, self.schema).write.mode("overwrite").parquet(f"{self.path}/{spare}")
-        self._note(spare).write_note(json.dumps([*batches, new_days]))
-        logger.info("merged the days %s into %s", ", ".join(new_days), self.path)
-
-    def _read(self, merges: int) -> DataFrame:
-        if not merges:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_COPIES[merges % 2]}")
-
-    def _note(self, copy: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/{copy}/_merged_batches.json")
+    def read(self, table: KeyedTable, within: Column | None = None) -> DataFrame:
+        """The table after the last finished merge, or its rows whose keys pass ``within``."""
+        return _current(self.spark, table, self._scans(table, within))
+
+    def lookup(self, table: KeyedTable, wanted: DataFrame, within: Column | None = None) -> DataFrame:
+        """The rows of :meth:`read` that match one of ``wanted``, which has the first key and any others."""
+        if not (scans := self._scans(table, within)):
+            return no_rows(self.spark, table.schema)
+        first = F.col(table.keys[0])
+        wanted, (least, greatest) = materialize_measured(wanted.distinct(), F.array(F.min(first), F.max(first)))
+        found = [attach(scan.where(first.between(least, greatest)), wanted, wanted.columns, "left_semi") for scan in scans]
+        return _current(self.spark, table, found)
+
+    def merge(self, changes: Mapping[KeyedTable, DataFrame]) -> None:
+        """Insert or replace rows, each key once. A row whose column ``removed`` is true deletes its key."""
+        listed = self._layers()
+        writes = [partial(self._added, table, listed.get(table.name, []), rows) for table, rows in changes.items()]
+        listed.update(zip((table.name for table in changes), side_by_side(self.spark, writes), strict=True))
+        self._note.write_note(json.dumps(listed))
+
+    @property
+    def _note(self) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_merged_layers")
+
+    def _layers(self) -> dict[str, list[_Layer]]:
+        listed = json.loads(self._note.read_note() or "{}")
+        return {name: [_Layer(*layer) for layer in layers] for name, layers in listed.items()}
+
+    def _scan(self, table: KeyedTable, layer: _Layer) -> DataFrame:
+        return self.spark.read.schema(table.layer_schema).parquet(f"{self.path}/{table.name}/{layer.folder}")
+
+    def _scans(self, table: KeyedTable, within: Column | None) -> list[DataFrame]:
+        scans = [self._scan(table, layer) for layer in self._layers().get(table.name, [])]
+        return scans if within is None else [scan.where(within) for scan in scans]
+
+    def _added(self, table: KeyedTable, layers: list[_Layer], rows: DataFrame) -> list[_Layer]:
+        """Add a layer. A large old layer is folded in only once those after it have grown as large."""
+        added = self._write(table, rows, layers)
+        layers = [*layers, added] if added.rows else layers
+        if len(layers) <= MAX_LAYERS:
+            return layers
+        kept = 0
+        while kept < MAX_LAYERS // 2 and layers[kept].rows > sum(layer.rows for layer in layers[kept + 1 :]):
+            kept += 1
+        folded = _latest(table, [self._scan(table, layer) for layer in layers[kept:]])
+        return [*layers[:kept], self._write(table, folded if kept else folded.where(~F.col("removed")), layers)]
+
+    def _write(self, table: KeyedTable, rows: DataFrame, in_use: list[_Layer]) -> _Layer:
+        folder = next(number for number in count() if all(number != layer.folder for layer in in_use))
+        rows = rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
+        written = Observation()
+        rows = conform(rows, table.layer_schema).observe(written, F.count("*").alias("rows"))
+        rows.sortWithinPartitions(table.keys[0]).write.parquet(f"{self.path}/{table.name}/{folder}", "overwrite")
+        return _Layer(folder, written.get["rows"])
+
+
+def _latest(table: KeyedTable, layers: list[DataFrame]) -> DataFrame:
+    """Each key's row in the last layer that has it."""
+    if len(layers) == 1:
+        return layers[0]
+    aged = reduce(DataFrame.unionByName, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
+    place = F.row_number().over(Window.partitionBy(*table.keys).orderBy(F.desc("_layer")))
+    return aged.withColumn("_layer", place).where(F.col("_layer") == 1).drop("_layer")
+
+
+def _current(spark: SparkSession, table: KeyedTable, layers: list[DataFrame]) -> DataFrame:
+    """The first layer is by far the largest. It is not shuffled while the others are small."""
+    if not layers:
+        return no_rows(spark, table.schema)
+    rows, *later = layers
+    if later:
+        unchanged = attach(rows, reduce(DataFrame.unionByName, later).select(*table.keys), table.keys, "left_anti")
+        rows = unchanged.unionByName(_latest(table, later))
+    return rows.where(~F.col("removed")).drop("removed")

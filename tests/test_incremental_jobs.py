@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from leaktrace import jobs
 from leaktrace.plans.location.loading import location_log, quarantined_lines
+from leaktrace.sources.feeds import feed_path, read_feed
 from leaktrace.sources.files import SharedPath
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.feeds import deliver, pull
 from tests.hostile import hostile_rows
 from tests.statements import STATEMENTS
 
@@ -30,6 +35,38 @@ def test_late_days_and_a_stop_before_the_record_change_nothing(spark, job, feeds
     assert_matches_sql(job(spark, hostile, out_dir), STATEMENTS[job], hostile)
 
 
+@pytest.mark.parametrize("job", MERGES, ids=lambda job: job.__name__)
+def test_rows_added_to_a_merged_day_are_merged_too(spark, job, feeds, hostile, out_dir):
+    feed, _, _ = MERGES[job]
+    rows, at_once = hostile_rows(1)[feed], {"first_load_until": "99991231"}
+    data_dir = feeds(**{feed: rows[::2]})
+    job(spark, data_dir, out_dir, **at_once)
+    deliver(data_dir, feed, rows[1::2])
+    job(spark, data_dir, out_dir, **at_once)
+    stored = set(Path(out_dir).rglob("part-*"))
+    assert_matches_sql(job(spark, data_dir, out_dir, **at_once), STATEMENTS[job], hostile)
+    assert set(Path(out_dir).rglob("part-*")) == stored
+
+
+def test_a_small_batch_rereads_no_merged_day_and_rewrites_no_other_key(spark, feeds, tmp_path, out_dir):
+    def land(events: list[dict]) -> None:
+        delivered = read_feed(spark, feeds(order_events=events), "order_events")
+        delivered.write.parquet(feed_path(tmp_path, "order_events"), "append", "ds")
+
+    land([*(pull("x", owner) for owner in range(500)), pull("x", 7, ds="20141028", user_id=0)])
+    registry = jobs.source_seller_registry_merge(spark, str(tmp_path), out_dir, last_day="20141027")
+    assert registry.where("ever_foreign").isEmpty()
+    stored = set(Path(out_dir).rglob("part-*"))
+    # These files are broken for the test; any job that opens them fails.
+    for file in tmp_path.glob("order_events.parquet/ds=20141027/part-*"):
+        file.write_bytes(bytes(file.stat().st_size))
+
+    registry = jobs.source_seller_registry_merge(spark, str(tmp_path), out_dir)
+    assert_rows(registry.where("owner_id = 7"), [("x", 7, "20141027", "20141028", 2, True)])
+    now = set(Path(out_dir).rglob("part-*"))
+    assert registry.count() == 500 and stored < now and sum(pq.read_metadata(f).num_rows for f in now - stored) == 2
+
+
 def test_prior_refresh_does_not_need_the_days_it_has_added(spark, feeds, hostile, out_dir):
     calls = hostile_rows(1)["case_calls"]
     history = feeds(case_calls=[row for row in calls if row["ds"] < "20141025"])

@@ -11,6 +11,8 @@ import pytest
 from leaktrace import jobs
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import read_feed
+from leaktrace.sources.files import SharedPath
+from leaktrace.sources.merged_table import MAX_LAYERS, KeyedTable, MergedState
 from leaktrace.sources.schemas import LONG, TEXT, described
 from leaktrace.sources.text_export import from_lines, to_lines
 from leaktrace.sources.workspace import materialize, scratch_space, shared_root
@@ -67,6 +69,30 @@ def test_appending_adds_only_new_keys_and_not_the_files_of_a_killed_append(table
     assert_rows(table.read(), [(1, FIRST), (2, FIRST), (2, SECOND)])
 
 
+def test_a_note_that_was_cut_off_leaves_the_one_before(spark, tmp_path):
+    note = SharedPath(spark, f"{tmp_path}/note")
+    note.write_note("complete")
+    # A writer that dies right after creating its file leaves it empty.
+    Path(tmp_path, "note.spare").touch()
+    assert note.read_note() == "complete"
+    for text in ("second", "", "fourth"):
+        note.write_note(text)
+        assert note.read_note() == text
+
+
+def test_merged_rows_override_earlier_ones_and_layers_stay_few(spark, frame, out_dir):
+    table = KeyedTable("counts", described(("id", LONG, "the key"), ("n", LONG, "its value")), ("id",))
+    state, expected = MergedState(spark, out_dir), dict.fromkeys(range(40), 0)
+    state.merge({table: frame(list(expected.items()), "id long, n long")})
+    for n in range(1, MAX_LAYERS + 3):
+        state.merge({table: frame([(n - 1, n, False), (n, None, True), (20 + n, 0, True)], "id long, n long, removed boolean")})
+        expected[n - 1] = n
+        del expected[n], expected[20 + n]
+    assert_rows(state.read(table), expected.items())
+    assert_rows(state.lookup(table, frame([(1,), (21,), (39,)], "id long")), [(1, 2), (39, 0)])
+    assert len({Path(file).parent for file in state.read(table).inputFiles()}) <= MAX_LAYERS
+
+
 def test_any_text_survives_the_export(spark, frame, out_dir):
     pieces = ["\ufeff", "", "\\", "\t", "\n", "\r", "t", "N", "ufeff", '"', " ", "\0", "\U00020000"]
     rows = [("".join(text), None) for text in product(pieces, repeat=3)] + [(None, ""), ("", "")]

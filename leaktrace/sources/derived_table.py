@@ -69,6 +69,10 @@ class DerivedTable:
                 if days := self._store(facts):
                     self._replace(self._with_touched_keys_redone(facts, days), days)
 
+    def absorbing(self, facts_of: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], None]:
+        """A handler of micro-batches that reduces each to its facts and absorbs those."""
+        return lambda batch: self.absorb(facts_of(batch))
+
     def _store(self, facts: DataFrame) -> list[str]:
         return spread_days(self.evidence.append(facts), *self.reach)
 

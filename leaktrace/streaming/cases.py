@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from leaktrace.days import RunDays, spread_days
 from leaktrace.functions import all_present
 from leaktrace.functions.ratios import rounded_ratio
-from leaktrace.functions.times import day_text, seconds_between, slot_start, time_slot
+from leaktrace.functions.times import day_text, seconds_between, time_slot
 from leaktrace.operators.joins import attach
 from leaktrace.operators.ordering import top_label
 from leaktrace.operators.shares import SHARE_TYPE, WEIGHT_PLACES, WEIGHT_TYPE
 from leaktrace.plans.blame.by_seller import case_weights, seller_priors
 from leaktrace.plans.blame.calls import SELLER_DAY, current_calls, identified, read_identified_calls
 from leaktrace.plans.flow.pulls import web_pulls
-from leaktrace.settings import APP_LEVELS, INTERNAL_APP, RUN_DAYS, WEB_CHANNEL, AppLevels, Channel
+from leaktrace.settings import RUN_DAYS, WEB_CHANNEL, Channel
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.derived_table import DerivedTable
 from leaktrace.sources.feeds import stream_feed
@@ -26,26 +26,12 @@ from leaktrace.sources.schemas import LONG, TEXT, TIME, described
 from leaktrace.sources.workspace import cached, output_folder
 from leaktrace.streaming.runner import CATCH_UP, Pace, follow
 
-# Share windows last a day and start every six hours.
-WINDOW_STEP_SECONDS = 6 * 3600
-STEPS_PER_WINDOW = 4
-
 _APP = ("appkey", TEXT, "app that read case orders")
 _ORDER = ("order_id", LONG, "the order")
 _SELLER = ("seller_id", LONG, "its seller")
 _CREATION_DAY = ("event_date", TEXT, "day on which the order was created")
 _CREATED = ("gmt_create", TIME, "when the order was created")
 
-STEP_CALL_SCHEMA = described(("step", LONG, "six-hour slot of the creation"), _APP, _ORDER, _SELLER, _CREATION_DAY)
-WINDOW_ALERT_SCHEMA = described(
-    ("window_start", TIME, "start of the 24 hours"),
-    _APP,
-    ("app_orders", LONG, "case orders created in the window that the app read"),
-    ("total_orders", LONG, "all case orders created in the window"),
-    ("sellers", LONG, "sellers involved"),
-    ("start_date", TEXT, "day on which the window starts"),
-)
-
 FIXED_PRIOR_SCHEMA = described(_SELLER, _APP, ("prior", SHARE_TYPE, "share of past calls"), ("ds", TEXT, "base day"))
 CURRENT_CALL_SCHEMA = described(_SELLER, _APP, _ORDER, _CREATION_DAY)
 SUSPECT_SCHEMA = described(
@@ -70,55 +56,6 @@ MATCH_SCHEMA = described(
 )
 
 
-def window_alerts(calls: DataFrame, levels: AppLevels, internal_app: str) -> DataFrame:
-    """The sliding windows in which an app touches many sellers or a high share of the case orders."""
-    first_steps = F.sequence(F.col("step") - (STEPS_PER_WINDOW - 1), "step")
-    windowed = calls.withColumn("first_step", F.explode(first_steps))
-    totals = windowed.groupBy("first_step").agg(F.count_distinct("order_id").alias("total_orders"))
-    apps = (
-        windowed.where(F.col("appkey") != internal_app)
-        .groupBy("first_step", "appkey")
-        .agg(F.count_distinct("order_id").alias("app_orders"), F.count_distinct("seller_id").alias("sellers"))
-    )
-    high_share = F.col("app_orders") * 100 >= F.col("total_orders") * levels.share
-    start = slot_start("first_step", WINDOW_STEP_SECONDS)
-    return (
-        attach(apps, totals, ["first_step"])
-        .where((F.col("sellers") >= levels.sellers) | high_share)
-        .withColumns({"window_start": start, "start_date": day_text(start)})
-    )
-
-
-def stream_app_share_windows(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    levels: AppLevels = APP_LEVELS,
-    internal_app: str = INTERNAL_APP,
-    pace: Pace = CATCH_UP,
-) -> DataFrame:
-    """Apply the app alert's levels to sliding 24-hour windows of case calls, instead of waiting two days.
-
-    Other apps' orders lower an app's share, so alerts can be withdrawn. Returns the stored alerts.
-    """
-    out_dir = output_folder(spark, out_dir)
-    alerts = DerivedTable(
-        evidence=DayTable(spark, f"{out_dir}/app_window_calls", STEP_CALL_SCHEMA, "event_date"),
-        result=DayTable(spark, f"{out_dir}/app_window_alerts", WINDOW_ALERT_SCHEMA, "start_date"),
-        derive=partial(window_alerts, levels=levels, internal_app=internal_app),
-        reach=(-1, 0),
-    )
-    calls = (
-        stream_feed(spark, data_dir, "case_calls", pace.files_per_batch)
-        .where(all_present("gmt_create", "appkey", "order_id"))
-        .withColumns({"step": time_slot("gmt_create", WINDOW_STEP_SECONDS), "event_date": day_text("gmt_create")})
-        .select(*STEP_CALL_SCHEMA.names)
-    )
-    follow(calls, out_dir, "app_window_alerts", lambda batch: alerts.absorb(batch.distinct()), pace)
-    return alerts.result.read().drop("start_date")
-
-
 def top_suspects(current: DataFrame, priors: DataFrame) -> DataFrame:
     """Per seller and day, the app with the greatest weight, its posterior, and the number of apps."""
     return (
@@ -141,7 +78,7 @@ def stream_seller_top_suspect(
     """
     out_dir = output_folder(spark, out_dir)
     priors = DayTable(spark, f"{out_dir}/top_suspect_priors", FIXED_PRIOR_SCHEMA)
-    if not priors.record(days.base).exists():
+    if not priors.record(days.base).read_note():
         priors.replace_day(seller_priors(read_identified_calls(spark, data_dir), days), days.base)
         priors.record(days.base).write_note(f"finished from {data_dir}")
     suspects = DerivedTable(
@@ -152,7 +89,7 @@ def stream_seller_top_suspect(
     )
     calls = current_calls(identified(stream_feed(spark, data_dir, "case_calls", pace.files_per_batch)), days)
     calls = calls.select(*CURRENT_CALL_SCHEMA.names)
-    follow(calls, out_dir, "top_suspects", lambda batch: suspects.absorb(batch.distinct()), pace)
+    follow(calls, out_dir, "top_suspects", suspects.absorbing(DataFrame.distinct), pace, [suspects.evidence], days=days)
     return suspects.result.read()
 
 
@@ -172,10 +109,8 @@ def early_pulls(pulls: DataFrame, orders: DataFrame, within_seconds: int) -> Dat
     )
 
 
-def _match_batch(spark: SparkSession, out_dir: str, matches: DayTable, within_hours: int, batch: DataFrame) -> None:
+def _match_batch(orders: DayTable, pulls: DayTable, matches: DayTable, within_hours: int, batch: DataFrame) -> None:
     """Store both sides of a batch, then match its pulls with all orders and its orders with earlier pulls."""
-    orders = DayTable(spark, f"{out_dir}/match_case_orders", CASE_ORDER_SCHEMA, "event_date")
-    pulls = DayTable(spark, f"{out_dir}/match_foreign_pulls", FOREIGN_PULL_SCHEMA, "event_date")
     reach, within = math.ceil(within_hours / 24), within_hours * 3600
     with cached(batch.distinct()) as rows:
         new_orders, new_pulls = rows.where(F.col("event_id").isNull()), rows.where(F.col("event_id").isNotNull())
@@ -213,5 +148,10 @@ def stream_case_pull_match(
         .select(*FOREIGN_PULL_SCHEMA.names)
     )
     both = pulls.unionByName(orders, allowMissingColumns=True)
-    follow(both, out_dir, "case_pull_matches", partial(_match_batch, spark, out_dir, matches, within_hours), pace)
+    state = [
+        DayTable(spark, f"{out_dir}/match_case_orders", CASE_ORDER_SCHEMA, "event_date"),
+        DayTable(spark, f"{out_dir}/match_foreign_pulls", FOREIGN_PULL_SCHEMA, "event_date"),
+    ]
+    match = partial(_match_batch, *state, matches, within_hours)
+    follow(both, out_dir, "case_pull_matches", match, pace, state, within_hours=within_hours, channel=channel)
     return matches.read().drop("event_date")

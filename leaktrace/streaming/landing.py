@@ -87,5 +87,5 @@ def stream_device_city_pairs(
     def add_pairs(batch: DataFrame) -> None:
         pairs.append_new(batch.distinct(), EXPORT_COLUMNS)
 
-    follow(seen.select(*PAIRS_SCHEMA.names), out_dir, "device_city_pairs", add_pairs, pace)
+    follow(seen.select(*PAIRS_SCHEMA.names), out_dir, "device_city_pairs", add_pairs, pace, product=product)
     return pairs.read()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from leaktrace.sources.compaction import compact_days, is_compact
+from leaktrace.sources.day_table import DayTable
+from leaktrace.sources.progress import require_same_settings
 from leaktrace.sources.workspace import scratch_space
 
 logger = logging.getLogger(__name__)
@@ -21,19 +24,41 @@ class Pace:
         files_per_batch: the most files of one feed in a micro-batch.
         every: an interval such as ``"5 minutes"`` to keep running at; without it, the job handles all that
             has arrived and returns.
+        compact_after: after every so many micro-batches, the days with as many files or more are compacted.
     """
 
     files_per_batch: int = 10_000
     every: str | None = None
+    compact_after: int = 32
 
 
 CATCH_UP = Pace()
 
 
-def follow(stream: DataFrame, out_dir: str, name: str, handle: Callable[[DataFrame], object], pace: Pace) -> None:
-    """Pass each micro-batch to ``handle``, resuming after the last one that the job ``name`` finished."""
+def _crowded_days(table: DayTable, files: int) -> list[str]:
+    return [day for day in table.days() if len(table.files(day)) >= files and not is_compact(table, day)]
+
+
+def follow(
+    stream: DataFrame,
+    out_dir: str,
+    name: str,
+    handle: Callable[[DataFrame], object],
+    pace: Pace,
+    state: Sequence[DayTable] = (),
+    **settings: object,
+) -> None:
+    """Pass each micro-batch to ``handle``, resuming after the last one that the job ``name`` finished.
+
+    ``state`` lists the job's own tables that every batch appends to. Stored results hold only for the ``settings``
+    that they were made with, so a restart with others is refused.
+    """
+    require_same_settings(stream.sparkSession, f"{out_dir}/_checkpoints/{name}", settings)
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        for table in state:
+            # Even without days of its own, this completes a compaction that was stopped.
+            compact_days(table, [] if number % pace.compact_after else _crowded_days(table, pace.compact_after))
         with scratch_space(stream.sparkSession):
             handle(batch)
         logger.info("%s has stored micro-batch %d", name, number)

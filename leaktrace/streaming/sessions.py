@@ -1,112 +1,111 @@
-"""Cutting each address's pulls into sessions."""
+"""Cutting each address's pulls into sessions.
+
+The state is the sessions and the distinct ids that each has counted. A batch adds only the ids that are new to
+their session, so extending a gateway's endless session costs no more than the batch itself.
+"""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leaktrace.days import spread_days
-from leaktrace.functions.times import day_text, seconds_between, time_slot
+from leaktrace.functions.times import seconds_between, since_epoch, time_slot
 from leaktrace.operators.joins import attach
 from leaktrace.plans.flow.pulls import web_pulls
+from leaktrace.session import side_by_side
 from leaktrace.settings import WEB_CHANNEL, Channel
-from leaktrace.sources.day_table import DayTable
-from leaktrace.sources.derived_table import rewriting, torn_days
 from leaktrace.sources.feeds import stream_feed
+from leaktrace.sources.merged_table import KeyedTable, MergedState
 from leaktrace.sources.schemas import LONG, TEXT, TIME, described
-from leaktrace.sources.workspace import cached, output_folder
+from leaktrace.sources.workspace import materialize, materialize_measured, output_folder
 from leaktrace.streaming.runner import CATCH_UP, Pace, follow
 
-SECONDS_PER_DAY = 86_400
-
-PULL_SCHEMA = described(
-    ("src_ip", TEXT, "address that pulled the order"),
-    ("event_id", LONG, "log record"),
-    ("event_time", TIME, "when it was pulled"),
-    ("order_id", LONG, "the order"),
-    ("owner_id", LONG, "its seller"),
-    ("event_date", TEXT, "day of the pull"),
+SESSION = ("src_ip", "session")
+_SESSION_COLUMNS = (
+    ("src_ip", TEXT, "address that pulled orders"),
+    ("session", LONG, "name of the session: the second at which it was first seen to start"),
 )
 
-SESSION_SCHEMA = described(
-    ("src_ip", TEXT, "address that pulled orders"),
-    ("session_start", TIME, "first pull"),
-    ("session_end", TIME, "last pull so far"),
-    ("pulls", LONG, "distinct log records"),
-    ("orders", LONG, "distinct orders"),
-    ("owners", LONG, "distinct sellers"),
-    ("end_date", TEXT, "day of the last pull"),
+SESSIONS = KeyedTable(
+    "sessions",
+    described(
+        *_SESSION_COLUMNS,
+        ("session_start", TIME, "first pull"),
+        ("session_end", TIME, "last pull so far"),
+        ("pulls", LONG, "distinct log records"),
+        ("orders", LONG, "distinct orders"),
+        ("owners", LONG, "distinct sellers"),
+    ),
+    SESSION,
 )
 
+# For each count of a session, a table of that name with the ids counted so far.
+COUNTED = [
+    KeyedTable(count, described((column, LONG, "an id that the session has counted"), *_SESSION_COLUMNS), (column, *SESSION))
+    for count, column in (("pulls", "event_id"), ("orders", "order_id"), ("owners", "owner_id"))
+]
+
+
+def _united(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Give each span the session that it now belongs to. Of stored sessions that unite, the largest lives on."""
+    in_order = Window.partitionBy("src_ip").orderBy("session_start", "slot")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = seconds_between(reached, "session_start") <= gap_seconds
+    largest = F.max(F.struct("pulls", "earlier")).over(Window.partitionBy("src_ip", "opening"))["earlier"]
+    return (
+        spans.withColumn("opening", F.when(continues, None).otherwise(F.col("session_start")))
+        .withColumn("opening", F.max("opening").over(in_order))
+        .withColumn("session", F.coalesce(largest, since_epoch("opening").cast("long")))
+    )
+
 
-def cut_sessions(pulls: DataFrame, gap_seconds: int) -> DataFrame:
-    """One row per run of an address's pulls in which each is at most ``gap_seconds`` after the one before.
+def _id_changes(state: MergedState, table: KeyedTable, pulls: DataFrame, ended: DataFrame | None) -> DataFrame:
+    """The ids that are new to their session, and the ``removed`` ones of the sessions that have ``ended`` in others."""
+    offered = pulls.select(*table.keys).where(F.col(table.keys[0]).isNotNull())
+    removed = offered.limit(0)
+    if ended is not None:
+        removed = state.lookup(table, ended.select(*SESSION))
+        moved = attach(removed, ended, SESSION).withColumn("session", F.col("successor"))
+        offered = offered.unionByName(moved.select(*table.keys))
+    new = attach(offered.distinct(), state.lookup(table, offered), table.keys, "left_anti")
+    return materialize(new.withColumn("removed", F.lit(False)).unionByName(removed.withColumn("removed", F.lit(True))))
 
-    Pulls in the same slot of ``gap_seconds`` always share a session. So only the slots' first and last times
-    are put in order, a few dozen rows per address and day, and never the pulls of a busy gateway.
+
+def extend_sessions(state: MergedState, gap_seconds: int, batch: DataFrame) -> None:
+    """Merge pulls into the sessions in which each is at most ``gap_seconds`` after the one before.
+
+    Pulls in the same slot of ``gap_seconds`` always share a session. So only the slots' first and last times are
+    put in order with the stored sessions, a few dozen rows per address and day, and never the pulls themselves.
     """
-    slotted = pulls.withColumn("slot", time_slot("event_time", gap_seconds))
-    in_order = Window.partitionBy("src_ip").orderBy("slot")
-    continues = seconds_between(F.lag("last").over(in_order), "first") <= gap_seconds
-    starts = (
-        slotted.groupBy("src_ip", "slot")
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
-        .select("src_ip", "slot", F.max("opening").over(in_order).alias("session_start"))
+    pulls = materialize(batch.withColumn("slot", time_slot("event_time", gap_seconds)))
+    bounds = F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")
+    slots = pulls.groupBy("src_ip", "slot").agg(*bounds)
+    earliest = slots.groupBy("src_ip").agg(F.min("session_start").alias("since"))
+    stored = attach(state.lookup(SESSIONS, pulls.select("src_ip")), earliest, ["src_ip"])
+    within_reach = stored.where(seconds_between("session_end", "since") <= gap_seconds).drop("since")
+    spans = slots.unionByName(within_reach.withColumnRenamed("session", "earlier"), allowMissingColumns=True)
+    has_ended = F.col("earlier") != F.col("session")
+    spans, unions = materialize_measured(_united(spans, gap_seconds), F.count_if(has_ended))
+
+    ended = spans.where(has_ended).selectExpr("src_ip", "earlier AS session", "session AS successor")
+    placed = attach(pulls, spans.select(*SESSION, "slot"), ["src_ip", "slot"])
+    finding = [partial(_id_changes, state, table, placed, ended if unions else None) for table in COUNTED]
+    changes = dict(zip(COUNTED, side_by_side(state.spark, finding), strict=True))
+
+    parts = spans.withColumns({table.name: F.when(~has_ended, F.col(table.name)) for table in COUNTED})
+    for table, ids in changes.items():
+        added = ids.where(~F.col("removed")).select(*SESSION, F.lit(1).alias(table.name))
+        parts = parts.unionByName(added, allowMissingColumns=True)
+    sessions = parts.groupBy(*SESSION).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *(F.zeroifnull(F.sum(table.name)).alias(table.name) for table in COUNTED),
+        F.lit(False).alias("removed"),
     )
-    sessions = attach(slotted, starts, ["src_ip", "slot"]).groupBy("src_ip", "session_start")
-    return sessions.agg(
-        F.max("event_time").alias("session_end"),
-        F.count_distinct("event_id").alias("pulls"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("owner_id").alias("owners"),
-    ).withColumn("end_date", day_text("session_end"))
-
-
-@dataclass(frozen=True)
-class SessionTables:
-    """The stored pulls and their sessions.
-
-    Sessions are partitioned by the day they end, so those that a pull can extend are all in partitions from
-    that pull's time on, however long ago they began. Exact distinct counts need all pulls of such a session, so
-    a batch reads back to the start of the oldest one that it extends.
-    """
-
-    pulls: DayTable
-    sessions: DayTable
-    gap_seconds: int
-
-    def absorb(self, batch: DataFrame) -> None:
-        """Store a batch of pulls and cut their addresses' sessions anew from the first that can change."""
-        if torn_days(self.sessions) or not self.sessions.days():
-            self.pulls.append(batch)
-            self._replace(cut_sessions(self.pulls.read(), self.gap_seconds), self.pulls.days())
-            return
-        with cached(batch):
-            if touched := self.pulls.append(batch):
-                reach = math.ceil(self.gap_seconds / SECONDS_PER_DAY)
-                self._recut(batch, self._days_from(spread_days(touched, -reach, 0)[0]))
-
-    def _recut(self, batch: DataFrame, open_days: list[str]) -> None:
-        earliest = batch.groupBy("src_ip").agg(F.min("event_time").alias("since"))
-        stored = attach(self.sessions.read(open_days), earliest, ["src_ip"], "left")
-        is_stale = (seconds_between("session_end", "since") <= self.gap_seconds).eqNullSafe(True)
-        stale_starts = stored.where(is_stale).select("src_ip", F.col("session_start").alias("since"))
-        with cached(earliest.union(stale_starts).groupBy("src_ip").agg(F.min("since").alias("since"))) as redo:
-            (first_day,) = redo.agg(day_text(F.min("since"))).first()
-            pulls = attach(self.pulls.read(self._days_from(first_day)), redo, ["src_ip"])
-            fresh = cut_sessions(pulls.where(F.col("event_time") >= F.col("since")), self.gap_seconds)
-            self._replace(stored.where(~is_stale).drop("since").unionByName(fresh), open_days)
-
-    def _days_from(self, first_day: str) -> list[str]:
-        return [day for day in self.pulls.days() if day >= first_day]
-
-    def _replace(self, sessions: DataFrame, days: list[str]) -> None:
-        with rewriting(self.sessions, days):
-            self.sessions.replace_days(sessions, set(days).intersection(self.sessions.days()))
+    gone = ended.select(*SESSION, F.lit(True).alias("removed"))
+    state.merge({SESSIONS: sessions.unionByName(gone, allowMissingColumns=True), **changes})
 
 
 def stream_source_sessions(
@@ -123,12 +122,9 @@ def stream_source_sessions(
     The running session is stored too, and a late pull can unite two. Returns the stored sessions.
     """
     out_dir = output_folder(spark, out_dir)
-    tables = SessionTables(
-        DayTable(spark, f"{out_dir}/source_session_pulls", PULL_SCHEMA, "event_date"),
-        DayTable(spark, f"{out_dir}/source_sessions", SESSION_SCHEMA, "end_date"),
-        gap_seconds,
-    )
+    state = MergedState(spark, f"{out_dir}/source_sessions")
     pulls = web_pulls(stream_feed(spark, data_dir, "order_events", pace.files_per_batch), channel)
-    timed = pulls.where(F.col("event_time").isNotNull()).withColumn("event_date", day_text("event_time"))
-    follow(timed.select(*PULL_SCHEMA.names), out_dir, "source_sessions", tables.absorb, pace)
-    return tables.sessions.read().drop("end_date")
+    timed = pulls.where(F.col("event_time").isNotNull()).select("src_ip", "event_time", "event_id", "order_id", "owner_id")
+    extend = partial(extend_sessions, state, gap_seconds)
+    follow(timed, out_dir, "source_sessions", extend, pace, gap_seconds=gap_seconds, channel=channel)
+    return state.read(SESSIONS).drop("session")

@@ -115,7 +115,8 @@ def stream_source_level_alerts(
     )
     pulls = web_pulls(stream_feed(spark, data_dir, "order_events", pace.files_per_batch), channel)
     pulls = pulls.select(*FIRST_PULL_SCHEMA.names)
-    follow(pulls, out_dir, "source_level_alerts", lambda batch: alerts.absorb(_first_pulls(batch)), pace)
+    absorb = alerts.absorbing(_first_pulls)
+    follow(pulls, out_dir, "source_level_alerts", absorb, pace, [alerts.evidence], levels=levels, channel=channel)
     return alerts.result.read()
 
 
@@ -154,7 +155,8 @@ def stream_new_seller_alerts(
     )
     pulls = web_pulls(stream_feed(spark, data_dir, "order_events", pace.files_per_batch), channel)
     reached = pulls.where(F.col("owner_id").isNotNull()).select(*REACHED_SELLERS_SCHEMA.names)
-    follow(reached, out_dir, "new_seller_alerts", lambda batch: alerts.absorb(batch.distinct()), pace)
+    absorb = alerts.absorbing(DataFrame.distinct)
+    follow(reached, out_dir, "new_seller_alerts", absorb, pace, [alerts.evidence], levels=levels, channel=channel)
     return alerts.result.read()
 
 
@@ -181,5 +183,6 @@ def stream_baseline_breach(
         reach=(0, baseline_days),
     )
     counts = series_counts(stream_feed(spark, data_dir, "source_day_series", pace.files_per_batch))
-    follow(counts, out_dir, "baseline_breaches", lambda batch: breaches.absorb(daily_counts(batch)), pace)
+    absorb = breaches.absorbing(daily_counts)
+    follow(counts, out_dir, "baseline_breaches", absorb, pace, [breaches.evidence], baseline_days=baseline_days)
     return breaches.result.read()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from leaktrace import jobs
@@ -80,6 +82,19 @@ def test_late_pull_unites_two_sessions_across_midnight(spark, feeds, out_dir):
     assert_rows(sessions, [("x", start, end, 3, 1, 2), ("x", apart, apart, 1, 1, 1)])
 
 
+def test_one_pull_extends_a_four_week_session_by_one_id_of_each_kind(spark, feeds, out_dir):
+    moments = [at("20141001") + timedelta(minutes=30 * step) for step in range(28 * 48 + 1)]
+    *history, latest = (pull("gateway", step % 5, step, event_time=moment) for step, moment in enumerate(moments))
+    data_dir = feeds(order_events=history)
+    jobs.stream_source_sessions(spark, data_dir, out_dir)
+    stored = set(Path(out_dir).rglob("part-*"))
+    deliver(data_dir, "order_events", [latest, history[0]])
+    sessions = jobs.stream_source_sessions(spark, data_dir, out_dir)
+    assert_rows(sessions, [("gateway", moments[0], moments[-1], len(moments), len(moments), 5)])
+    now = set(Path(out_dir).rglob("part-*"))
+    assert stored < now and sum(pq.read_metadata(file).num_rows for file in now - stored) == 3
+
+
 def test_a_running_stream_picks_up_later_files(spark, feeds, out_dir):
     data_dir = feeds(device_locations=[position("a", "甲市")])
 

@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leaktrace.days import parse_day
 from leaktrace.functions.arrays import sorted_median
 from leaktrace.functions.times import day_date, day_text, earliest_day, latest_day
 from leaktrace.operators.baselines import calendar_window
 from leaktrace.plans.flow.pulls import SOURCE_DAY, read_series
+from leaktrace.settings import LATEST_LOCATION_DAY, LATEST_SNAPSHOT
 from leaktrace.sources.feeds import read_feed
 from leaktrace.sources.schemas import DAILY_FEEDS
 
@@ -104,13 +106,22 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_volume_check(
-    spark: SparkSession, data_dir: str, *, history_days: int = 7, tolerated_factor: float = 3.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    due_day: str = LATEST_SNAPSHOT,
+    location_due_day: str = LATEST_LOCATION_DAY,
+    history_days: int = 7,
+    tolerated_factor: float = 3.0,
 ) -> DataFrame:
     """Mark each day of each daily feed as ``missing``, ``low``, ``high`` or ``usual`` by its number of rows.
 
     A day that was lost or half delivered fails silently: the next report takes every seller for new. Days are
-    compared with the median of the delivered days among the ``history_days`` before them.
+    compared with the median of the delivered days among the ``history_days`` before them. Every feed is expected
+    up to its due day, so one that has stopped or never started shows as missing too.
     """
+    due = {feed: parse_day(location_due_day if feed == "device_locations" else due_day) for feed in DAILY_FEEDS}
+    expected = F.array(*(F.struct(F.lit(feed), day_text(F.lit(day)), F.lit(None).cast("long")) for feed, day in due.items()))
     deliveries = [
         read_feed(spark, data_dir, feed).select(F.lit(feed).alias("feed"), F.col(day_column).alias("ds"))
         for feed, day_column in DAILY_FEEDS.items()
@@ -122,6 +133,9 @@ def feed_volume_check(
         reduce(DataFrame.unionByName, deliveries)
         .groupBy("feed", "ds")
         .count()
+        .union(spark.range(1).select(F.inline(expected)))
+        .groupBy("feed", "ds")
+        .agg(F.max("count").alias("count"))
         .withColumn("until_next", F.sequence(date, F.coalesce(day_before_next, date)))
         .select("feed", "count", F.posexplode("until_next").alias("days_since", "date"))
         .withColumns({"ds": day_text("date"), "row_count": F.when(F.col("days_since") == 0, F.col("count"))})

@@ -62,8 +62,12 @@ WITH delivered(feed, ds, n) AS (
     UNION ALL SELECT 'source_day_series', event_date, count(*) FROM source_day_series GROUP BY ALL
     UNION ALL SELECT 'device_locations', event_day, count(*) FROM device_locations GROUP BY ALL),
 dated AS (SELECT feed, {date_of("ds")} AS date, n FROM delivered),
+due(feed, date) AS (
+    SELECT unnest(['order_events', 'case_calls', 'app_day_reports', 'source_day_monitor', 'source_day_series']),
+           DATE '2014-10-31'
+    UNION ALL SELECT 'device_locations', DATE '2014-12-31' UNION ALL SELECT feed, date FROM dated),
 calendar AS (
-    SELECT feed, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM dated GROUP BY feed),
+    SELECT feed, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM due GROUP BY feed),
 compared AS (
     SELECT feed, {day_of("date")} AS ds, coalesce(n, 0) AS row_count,
            (SELECT median(e.n) FROM dated e WHERE e.feed = c.feed AND c.date - e.date BETWEEN 1 AND 7) AS usual_rows

@@ -58,6 +58,7 @@ NIGHT_ENDS_AT = 6
 RUN_DAYS = RunDays.of("20141027")
 LATEST_SNAPSHOT = "20141031"
 LOCATION_DAY = "20141226"
+LATEST_LOCATION_DAY = "20141231"
 LOCATION_PRODUCT = "lbs"
 
 # The last day that an incremental table takes in its first load; later days are merged one by one.

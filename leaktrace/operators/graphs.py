@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaktrace.operators.joins import attach
-from leaktrace.sources.workspace import materialize, materialize_counted
+from leaktrace.sources.workspace import materialize, materialize_counted, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -75,15 +75,24 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
 def dense_core(links: DataFrame, min_links: Mapping[str, int]) -> DataFrame:
     """The largest subset of distinct ``links`` in which each value of the named columns has enough links.
 
-    Nodes with too few links are peeled off until none is left, however many passes that takes.
+    ``min_links`` names the two sides, and ``links`` should be stored. Nodes with too few links are peeled off until
+    none is left, however many passes that takes. A pass only lowers the degrees of the peeled nodes' neighbours.
     """
-    size = None
-    while True:
-        for side, least in min_links.items():
-            weak = links.groupBy(side).count().where(F.col("count") < least)
-            links = attach(links, weak, [side], "left_anti")
-        links, left = materialize_counted(links)
-        logger.info("%d links are left after peeling", left)
-        if left in (0, size):
-            return links
-        size = left
+    is_weak = {side: F.col("count") < least for side, least in min_links.items()}
+    degrees, weak = {}, {}
+    for side in min_links:
+        degrees[side], weak[side] = materialize_measured(links.groupBy(side).count(), F.count_if(is_weak[side]))
+    side, other = min_links
+    while any(weak.values()):
+        if weak[side]:
+            logger.info("peeling %d values of %s", weak[side], side)
+            cut = attach(links, degrees[side].where(is_weak[side]), [side], "left_semi")
+            changes = degrees[other].unionByName(cut.select(other, F.lit(-1).alias("count")))
+            # A node that was peeled before has only losses here, and stays out.
+            lowered = changes.groupBy(other).agg(F.sum("count").alias("count")).where(F.col("count") > 0)
+            degrees[other], weak[other] = materialize_measured(lowered, F.count_if(is_weak[other]))
+            degrees[side], weak[side] = degrees[side].where(~is_weak[side]), 0
+        side, other = other, side
+    for side, nodes in degrees.items():
+        links = attach(links, nodes, [side], "left_semi")
+    return links

@@ -1,13 +1,17 @@
-"""An exact search for similar sets that does not compare every set with every other.
+"""A search for similar sets that does not compare every set with every other.
 
 Two sets reach a Jaccard similarity ``t`` only if they share at least ``t`` of the larger and ``2t / (1 + t)`` of
 the smaller one. So each can leave out its commonest members, up to just below that part, and the two will still
 meet in one of the rare members that remain (Xiao, Wang, Lin and Yu, 2008). The sets that meet are then compared
 in full.
+
+Where sets draw on one small pool, even their rarest members have many holders. If a few misses are tolerated, such
+sets meet only if they also agree in a band of their MinHash signatures (Broder, 1997).
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +24,7 @@ from leaktrace.sources.workspace import materialize
 # A set keeps one more member than it must for every so many it has. That spares large sets, which are costly to
 # compare, from becoming candidates through one or two members that they share by chance.
 _SPARE_EVERY = 16
+_HASHES_PER_BAND = 3
 
 
 def _reaches(part: Column, whole: Column, level: Fraction) -> Column:
@@ -54,18 +59,53 @@ def _rare_members(marked: DataFrame, cut: str, name: str) -> DataFrame:
     return kept.select("member", F.struct("size", "key", f"{cut}.skipped").alias(name))
 
 
-def similarity_candidates(sets: DataFrame, level: Fraction) -> DataFrame:
-    """Every pair of ``(key, member, size)`` sets that might reach ``level``, the smaller one as ``a``.
+def _band_count(level: Fraction, miss_rate: float) -> int:
+    """How many bands make two sets at ``level`` disagree in all of them at most with the chance ``miss_rate``."""
+    return math.ceil(math.log(miss_rate, 1 - level**_HASHES_PER_BAND)) if level < 1 else 1
 
-    Whatever two sets share beyond their rare members was skipped by one of them, which bounds their overlap.
-    """
+
+def _band_hashes(sets: DataFrame, bands: int) -> DataFrame:
+    least = [F.min(F.xxhash64("band", F.lit(row), "member")) for row in range(_HASHES_PER_BAND)]
+    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).groupBy("key", "band")
+    return banded.agg(F.xxhash64(*least).alias("hash")).groupBy("key").agg(F.collect_list("hash").alias("bands"))
+
+
+def _sharing(place: str, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    offers = smaller.groupBy(place).agg(F.count("*").alias("offers"))
+    return fan_out(attach(larger, offers, [place]), attach(smaller, offers, [place]), place, "a", "offers").select("a", "b")
+
+
+def meetings(sets: DataFrame, level: Fraction, miss_rate: float = 0.0) -> DataFrame:
+    """Sets ``a`` and ``b``, at least once for each rare member that they share, unless they are missed altogether."""
     marked = materialize(_with_cuts(sets, level))
     smaller, larger = _rare_members(marked, "as_smaller", "a"), _rare_members(marked, "as_larger", "b")
-    offers = smaller.groupBy("member").agg(F.count("*").alias("offers"))
+    if not miss_rate:
+        return _sharing("member", smaller, larger)
+
+    # Below one offer per band, it is cheaper to meet them all than to be copied into every band.
+    bands = _band_count(level, miss_rate)
+    crowded = materialize(smaller.groupBy("member").count().where(F.col("count") > bands).select("member"))
+    in_crowds = attach(larger, crowded, ["member"], "left_semi").select("b.key")
+    signatures = materialize(_band_hashes(attach(sets, in_crowds, ["key"], "left_semi"), bands))
+
+    def in_bands(rows: DataFrame, side: str) -> DataFrame:
+        rows = attach(rows, crowded, ["member"], "left_semi").withColumn("key", F.col(f"{side}.key"))
+        banded = attach(rows, signatures, ["key"]).withColumn("band", F.explode("bands"))
+        return banded.select(F.xxhash64("member", "band").alias("bucket"), side)
+
+    direct = _sharing("member", attach(smaller, crowded, ["member"], "left_anti"), larger)
+    return direct.unionByName(_sharing("bucket", in_bands(smaller, "a"), in_bands(larger, "b")))
+
+
+def similarity_candidates(sets: DataFrame, level: Fraction, miss_rate: float = 0.0) -> DataFrame:
+    """The pairs of ``(key, member, size)`` sets that might reach ``level``, the smaller one as ``a``.
+
+    Whatever two sets share beyond their rare members was skipped by one of them, which bounds their overlap.
+    """
     a, b = F.col("a"), F.col("b")
     most_shared = F.col("count") + F.greatest(a["skipped"], b["skipped"])
     return (
-        fan_out(attach(larger, offers, ["member"]), attach(smaller, offers, ["member"]), "member", "a", "offers")
+        meetings(sets, level, miss_rate)
         .where((a < b) & _reaches(a["size"], b["size"], level))
         .groupBy("a", "b")
         .count()
@@ -90,14 +130,19 @@ def _for_every_copy(pairs: DataFrame, copies: DataFrame, side: str) -> DataFrame
     return fan_out(counted, named, side, "key", "copies").drop(side, "copies").withColumnRenamed("key", side)
 
 
-def similar_sets(rows: DataFrame, key: str, member: str, level: Fraction, min_size: int = 1) -> DataFrame:
-    """Exactly the pairs of sets ``a < b`` whose Jaccard ``similarity`` reaches ``level``, with ``shared`` members.
+def similar_sets(
+    rows: DataFrame, key: str, member: str, level: Fraction, min_size: int = 1, miss_rate: float = 0.0
+) -> DataFrame:
+    """The pairs of sets ``a < b`` whose Jaccard ``similarity`` reaches ``level``, with ``shared`` members.
 
     ``rows`` must be distinct. Equal sets are compared as one, so neither a crowd of copies nor a few members
-    that most sets hold lead to any comparison.
+    that most sets hold lead to any comparison. All values are exact. A pair of unequal sets may be left out with
+    the chance ``miss_rate``; by default none is.
     """
     if not 0 < level <= 1:
         raise ValueError(f"the similarity level must be above 0 and at most 1, got {level}")
+    if not 0 <= miss_rate < 1:
+        raise ValueError(f"the miss rate must be at least 0 and below 1, got {miss_rate}")
     rows = rows.select(F.col(key).alias("key"), F.col(member).alias("member"))
     prints = fingerprints(rows, ["key"], "member").where(F.col("size") >= min_size)
     copies = materialize(with_totals(prints, FINGERPRINT, original=F.min("key"), copies=F.count("*")))
@@ -105,7 +150,7 @@ def similar_sets(rows: DataFrame, key: str, member: str, level: Fraction, min_si
     sets = materialize(attach(rows, originals.select("key", "size"), ["key"]))
 
     equal = originals.where(F.col("copies") > 1).selectExpr("key a", "key b", "size shared", "1.0D similarity")
-    pairs = _verified(similarity_candidates(sets, level), sets, level).unionByName(equal)
+    pairs = _verified(similarity_candidates(sets, level, miss_rate), sets, level).unionByName(equal)
     pairs = _for_every_copy(_for_every_copy(pairs, copies, "a"), copies, "b")
     once = pairs.where((F.col("similarity") < 1) | (F.col("a") < F.col("b")))
     return once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "similarity")

@@ -91,13 +91,15 @@ def lookalike_sources(
     *,
     min_sellers: int = 10,
     min_similarity: Decimal = Decimal("0.6"),
+    miss_rate: float = 0.002,
     channel: Channel = WEB_CHANNEL,
 ) -> DataFrame:
     """Find pairs of addresses that cover nearly the same sellers, a sign of one operator rotating addresses.
 
-    Similarity is shared sellers over the sellers of either. The search is exact and misses no pair.
+    Similarity is shared sellers over the sellers of either. Among addresses whose sellers are all widely shared, a
+    pair right at the level is missed with the chance ``miss_rate``; 0 misses none, but can take quadratic time.
     """
     pulls = read_traceable_pulls(spark, data_dir, channel).where(F.col("owner_id").isNotNull())
     reached = materialize(pulls.select(*SOURCE_SELLER).distinct())
-    pairs = similar_sets(reached, "src_ip", "owner_id", Fraction(str(min_similarity)), min_sellers)
+    pairs = similar_sets(reached, "src_ip", "owner_id", Fraction(str(min_similarity)), min_sellers, miss_rate)
     return pairs.toDF("src_a", "src_b", "shared_sellers", "similarity")

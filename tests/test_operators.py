@@ -16,7 +16,7 @@ from leaktrace.operators.graphs import dense_core, with_component
 from leaktrace.operators.joins import TILE_SIZE, attach, with_totals
 from leaktrace.operators.ordering import top_label, value_at_rank, with_previous, with_rank, with_running_sums
 from leaktrace.operators.sets import co_members, collapse_equal_sets
-from leaktrace.operators.similarity import similar_sets, similarity_candidates
+from leaktrace.operators.similarity import meetings, similar_sets, similarity_candidates
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 
@@ -92,6 +92,18 @@ def test_a_popular_core_below_the_level_brings_no_sets_together(frame):
     assert similarity_candidates(frame(rows, "key int, member int, size int"), Fraction(3, 5)).count() == 0
 
 
+def test_bands_keep_sets_from_one_small_pool_apart_and_still_find_close_pairs(frame, dice):
+    sets = [dice.sample(range(200), 13) for _ in range(2000)]
+    # Each of the first hundred gets a partner that shares 10 of their 16 members.
+    sets += [members[:10] + dice.sample(sorted(set(range(200)) - set(members)), 3) for members in sets[:100]]
+    rows = frame([(key, m, 13) for key, members in enumerate(sets) for m in members], "key int, member int, size int")
+    level = Fraction(3, 5)
+    exact, banded = (meetings(rows, level, rate).where("a.key <> b.key").count() for rate in (0, 0.002))
+    assert 10 * banded < exact
+    found = set(rows_of(similar_sets(rows, "key", "member", level, miss_rate=0.002)))
+    assert len(found) >= 95 and found <= {(key, 2000 + key, 10, 10 / 16) for key in range(100)}
+
+
 def test_components_follow_long_chains_and_stars(frame, dice):
     chain = dice.sample(range(400), 400)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(501, 600)), (700, 701), (701, 700), (800, 800)]

@@ -49,7 +49,9 @@ def case_weights(current: DataFrame, priors: DataFrame) -> DataFrame:
 def posterior_by_seller_id(spark: SparkSession, data_dir: str, *, days: RunDays = RUN_DAYS) -> DataFrame:
     """The posterior and suspect rank of each app, per seller and day of current cases."""
     calls = read_identified_calls(spark, data_dir)
-    weights = case_weights(current_calls(calls, days), seller_priors(calls, days))
+    current = current_calls(calls, days)
+    with_cases = attach(calls, current.select("seller_id").distinct(), ["seller_id"], "left_semi")
+    weights = case_weights(current, seller_priors(with_cases, days))
     return normalise_and_rank(weights, SELLER_DAY).select(
         *SELLER_DAY,
         "appkey",
@@ -115,10 +117,10 @@ def _chain_links(calls: DataFrame, days: RunDays) -> DataFrame:
 def posterior_daily_chain(spark: SparkSession, data_dir: str, *, days: RunDays = RUN_DAYS) -> DataFrame:
     """Update each seller's belief about its apps day by day: one day's posterior is the next day's prior.
 
-    Days are solved in order, all sellers at once. A day reads only its own rows and the earlier posteriors
-    that are addressed to it, so every row is shuffled and stored once however long the chain is.
+    Days are solved in order, all sellers at once. Links are partitioned by their day and posteriors by the day that
+    they are addressed to, so every row is read, shuffled and stored once however long the chain is.
     """
-    links = materialize(_chain_links(read_identified_calls(spark, data_dir), days))
+    links = materialize(_chain_links(read_identified_calls(spark, data_dir), days), partition_by="event_date")
     solved = [links.withColumn("posterior", F.col("prior")).limit(0)]
     for day in days_in(links, "event_date"):
         carried = reduce(DataFrame.unionByName, solved).where(F.col("next_date") == day)
@@ -128,6 +130,7 @@ def posterior_daily_chain(spark: SparkSession, data_dir: str, *, days: RunDays =
             .withColumn("prior", F.coalesce("posterior", "prior"))
             .withColumn("weight", F.col("case_share") * F.col("prior"))
         )
-        solved.append(materialize(with_fraction(today, ["seller_id"], "weight", "posterior").drop("weight")))
+        beliefs = with_fraction(today, ["seller_id"], "weight", "posterior").drop("weight")
+        solved.append(materialize(beliefs, partition_by="next_date"))
     chain = reduce(DataFrame.unionByName, solved)
     return chain.select(*SELLER_DAY, "appkey", "case_share", "prior", "posterior")

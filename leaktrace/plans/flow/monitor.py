@@ -22,9 +22,11 @@ def source_day_monitor(pulls: DataFrame) -> DataFrame:
     Each count has a narrow aggregation of its own, which spreads a hot address by its orders or sellers. All
     of them end up partitioned alike, so joining them needs no further shuffle.
     """
+    # The least of some texts is found by sorting, so repeats are first removed by hashing.
+    sightings = pulls.select(*SOURCE_DAY, F.stack(F.lit(2), "owner_id", F.lit(None), F.lit(None), "city"))
     owners = (
-        pulls.groupBy(*SOURCE_DAY, "owner_id")
-        .agg(F.min("city").alias("city"))
+        sightings.toDF(*SOURCE_DAY, "owner_id", "city")
+        .distinct()
         .groupBy(*SOURCE_DAY)
         .agg(F.min("city").alias("city"), F.count("owner_id").alias("owner_id_cnt"))
     )

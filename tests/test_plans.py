@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,9 @@ from pyspark.sql import functions as F
 from leaktrace import jobs
 from leaktrace.operators.shares import group_share
 from leaktrace.plans.daily_sql import DAILY_ROW_COUNTS
+from leaktrace.plans.flow.monitor import source_day_monitor
+from leaktrace.plans.flow.pulls import read_pulls
+from leaktrace.settings import WEB_CHANNEL
 from leaktrace.sources.feeds import feed_path, read_feed
 from tests.compare import assert_matches_sql
 
@@ -72,6 +77,12 @@ def test_plan_has_no_single_task_forced_broadcast_or_python(spark, job, hostile,
         assert step not in plan
 
 
+def test_the_monitor_reduces_raw_pulls_by_hashing_before_any_sort(spark, hostile, many_tasks):
+    tree = plan_of(source_day_monitor(read_pulls(spark, hostile, WEB_CHANNEL))).partition("\n\n")[0]
+    steps = re.findall("Scan|Sort|HashAggregate", tree)
+    assert {above for above, step in pairwise(steps) if step == "Scan"} == {"HashAggregate"}
+
+
 def test_share_of_a_hot_group_is_spread_over_tasks(spark, configure, many_tasks):
     configure(
         {

@@ -30,6 +30,9 @@ from leaktrace.plans.blame.suspects import (
     new_app_spread,
     posterior_backtest,
 )
+from leaktrace.plans.cases.evidence import case_evidence_export
+from leaktrace.plans.cases.nowcast import case_count_nowcast
+from leaktrace.plans.cases.screening import seller_leak_screening
 from leaktrace.plans.daily_run import daily_risk_run
 from leaktrace.plans.flow.backtest import flow_level_sweep, flow_rule_backtest
 from leaktrace.plans.flow.cases import case_order_last_pull, reported_source_exposure, source_case_rate
@@ -58,6 +61,7 @@ from leaktrace.plans.location.loading import location_log_load
 from leaktrace.plans.models.app_ranker import leak_app_ranker
 from leaktrace.plans.models.behaviour import source_behaviour_clusters
 from leaktrace.plans.models.forecast import source_volume_forecast
+from leaktrace.plans.models.order_risk import order_case_risk
 from leaktrace.plans.models.source_scores import abusive_source_classifier, source_anomaly_scores
 from leaktrace.plans.networks.campaigns import case_campaign_communities
 from leaktrace.plans.networks.sources import (
@@ -73,7 +77,8 @@ from leaktrace.plans.quality.feeds import (
     late_arrival_profile,
 )
 from leaktrace.plans.quality.reports import app_report_validation
-from leaktrace.streaming.cases import stream_app_share_windows, stream_case_pull_match, stream_seller_top_suspect
+from leaktrace.plans.upkeep import catalog_table_publish, event_log_compaction
+from leaktrace.streaming.cases import stream_case_pull_match, stream_seller_top_suspect
 from leaktrace.streaming.landing import stream_device_city_pairs, stream_event_landing
 from leaktrace.streaming.sessions import stream_source_sessions
 from leaktrace.streaming.source_alerts import (
@@ -81,6 +86,7 @@ from leaktrace.streaming.source_alerts import (
     stream_new_seller_alerts,
     stream_source_level_alerts,
 )
+from leaktrace.streaming.windows import stream_app_share_windows
 
 __all__ = [
     "abuse_risk_propagation",
@@ -102,15 +108,19 @@ __all__ = [
     "app_suspicion_ranking",
     "call_delay_quantiles",
     "case_campaign_communities",
+    "case_count_nowcast",
     "case_cover_apps",
+    "case_evidence_export",
     "case_key_conflicts",
     "case_order_last_pull",
+    "catalog_table_publish",
     "city_device_distribution",
     "city_move_flows",
     "daily_risk_run",
     "device_city_export",
     "device_current_city_upsert",
     "device_home_city",
+    "event_log_compaction",
     "feed_volume_check",
     "flow_feed_reconciliation",
     "flow_level_sweep",
@@ -123,6 +133,7 @@ __all__ = [
     "lookalike_sources",
     "new_app_spread",
     "new_source_seller_pairs",
+    "order_case_risk",
     "order_flow_backfill",
     "order_flow_from_events",
     "order_flow_report",
@@ -140,6 +151,7 @@ __all__ = [
     "seller_app_weights",
     "seller_call_totals",
     "seller_case_shares",
+    "seller_leak_screening",
     "seller_new_source_alert",
     "seller_nick_history",
     "source_account_rings",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,10 +55,16 @@ def with_previous(
     return marked.where(~F.col("_first")).unionByName(stitched.where("_first")).select(*rows.columns, name)
 
 
-def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **sums: Column) -> DataFrame:
-    """Add running sums per key, or over the whole table without keys. ``order`` must have no ties.
+def _with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    terms: Mapping[str, Column],
+    total: Callable[[Column | str], Column],
+    carry: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Rows are cut into sorted ranges, totalled within each, and ``carry`` adds the total of the ranges before.
 
-    Rows are cut into sorted ranges, summed within each, and offset by the totals of the ranges before.
     The ranges are stored first: Spark picks their bounds by sampling, and a retry must see the same ones.
     """
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
@@ -66,16 +72,24 @@ def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Colu
     ranges_before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*piece)
-        .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
-        .select(*piece, *(F.sum(name).over(ranges_before).alias(f"_before_{name}") for name in sums))
+        .agg(*(total(term).alias(name) for name, term in terms.items()))
+        .select(*piece, *(total(name).over(ranges_before).alias(f"_before_{name}") for name in terms))
     )
     inside = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [
-        (F.sum(term).over(inside) + F.zeroifnull(f"_before_{name}")).alias(name) for name, term in sums.items()
-    ]
+    running = [carry(total(term).over(inside), F.col(f"_before_{name}")).alias(name) for name, term in terms.items()]
     return attach(ranged, offsets, piece).select(*rows.columns, *running)
 
 
+def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **sums: Column) -> DataFrame:
+    """Add running sums per key, or over the whole table without keys. ``order`` must have no ties."""
+    return _with_running(rows, keys, order, sums, F.sum, lambda inside, before: inside + F.zeroifnull(before))
+
+
+def with_running_least(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **least: Column) -> DataFrame:
+    """Like :func:`with_running_sums`, for the least value so far."""
+    return _with_running(rows, keys, order, least, F.min, F.least)
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows of the same key with a greater score, so that ties share a rank."""
     levels = rows.groupBy(*keys, score).agg(F.count("*").alias("ties"))

@@ -24,3 +24,10 @@ WHERE src_ip IS NOT NULL AND order_cnt IS NOT NULL GROUP BY ALL
 TRAINING_MEDIANS = f"""
 SELECT src_ip, median(n) FROM ({DAILY_COUNTS}) WHERE event_date <= '20141024' GROUP BY ALL HAVING count(*) >= 14
 """
+
+OPEN_ORDERS = """
+SELECT order_id, min(ds) AS first_ds,
+       order_id IN (SELECT order_id FROM case_calls WHERE ds <= '20141031' AND order_id IS NOT NULL) AS later_case
+FROM order_events ANTI JOIN (SELECT order_id FROM case_calls WHERE ds <= '20141025') USING (order_id)
+WHERE ds <= '20141025' AND order_id IS NOT NULL GROUP BY order_id
+"""

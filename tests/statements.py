@@ -4,6 +4,7 @@ from leaktrace import jobs
 from leaktrace.plans import daily_sql
 from leaktrace.plans.apps import sql as apps
 from leaktrace.plans.blame import sql as blame
+from leaktrace.plans.cases import sql as cases
 from leaktrace.plans.flow import sql as flow
 from leaktrace.plans.location import sql as location
 from leaktrace.plans.networks import sql as networks
@@ -12,6 +13,10 @@ from leaktrace.streaming import sql as streaming
 
 STATEMENTS = {
     jobs.daily_risk_run: daily_sql.DAILY_ROW_COUNTS,
+    jobs.catalog_table_publish: daily_sql.CATALOG_PARTITIONS,
+    jobs.case_evidence_export: cases.CASE_EVIDENCE,
+    jobs.seller_leak_screening: cases.SELLER_LEAK_SCREENING,
+    jobs.case_count_nowcast: cases.CASE_COUNT_NOWCAST,
     jobs.device_city_export: location.DEVICE_CITY_EXPORT,
     jobs.location_log_load: location.LOCATION_LOG_LOAD,
     jobs.city_device_distribution: location.CITY_DEVICE_DISTRIBUTION,

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import random
+import math
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from leaktrace.days import RunDays, named_day, parse_day, spread_days
+from leaktrace.functions.binomial import binomial_tail
+from leaktrace.functions.percents import parse_percent
 from leaktrace.functions.ratios import growth_text, new_owner_text, rounded_ratio
-from leaktrace.functions.text import drop_last_character, is_ipv4, parse_count, parse_percent
+from leaktrace.functions.text import drop_last_character, is_ipv4, parse_count
 from leaktrace.functions.times import day_text, seconds_between, strict_time
 from tests.feeds import at
 
@@ -46,8 +50,8 @@ def test_new_owner_text(check):
 
 
 def test_parse_percent(check):
-    cases = {"23.5%": Decimal("23.5"), " 3.5 %x": Decimal("3.5"), "007": Decimal(7)}
-    cases["19." + "9" * 30] = Decimal("19." + "9" * 18)
+    cases = {"23.5%": (2, "23", "5"), " 3.50 %x": (1, "3", "5"), "007": (1, "7", ""), "0.0": (0, "", "")}
+    cases["1" * 50 + "." + "9" * 50] = (50, "1" * 50, "9" * 50)
     unreadable = [None, "", "%", "N/A", "3,5%", "3.5％", "-3%", "+3%", ".5%", "5.%", "2e1%", "\t3%", "3\n", "３%"]
     check(parse_percent("text"), "text string", cases | dict.fromkeys(unreadable))
 
@@ -95,3 +99,10 @@ def test_run_days_follow_the_calendar():
 def test_days_can_be_named_from_the_date_of_the_run():
     named = [named_day(text, date(2016, 3, 1)) for text in ("today", "yesterday", "20141027")]
     assert named == ["20160301", "20160229", "20141027"]
+
+
+def test_binomial_tail_equals_exact_arithmetic(frame):
+    cases = [(k, n) for n in (1, 7, 21, 60, 900) for k in {0, 1, n // 20, n // 10, n // 10 + 1, n // 3, min(n, 250)}]
+    tails = frame(cases, "k long, n long").select("*", binomial_tail(F.col("k"), F.col("n"), F.lit(0.1)))
+    for k, n, tail in tails.collect():
+        assert math.isclose(tail, sum(math.comb(n, j) * 9 ** (n - j) for j in range(k, n + 1)) / 10**n, rel_tol=1e-11)

@@ -11,7 +11,14 @@ import pytest
 from leaktrace import jobs
 from leaktrace.days import parse_day, spread_days
 from leaktrace.plans.models.behaviour import CLUSTER_FEATURES
-from leaktrace.plans.models.sql import DAILY_COUNTS, OPEN_CANDIDATES, SOURCE_LABELS, SOURCE_PROFILES, TRAINING_MEDIANS
+from leaktrace.plans.models.sql import (
+    DAILY_COUNTS,
+    OPEN_CANDIDATES,
+    OPEN_ORDERS,
+    SOURCE_LABELS,
+    SOURCE_PROFILES,
+    TRAINING_MEDIANS,
+)
 from leaktrace.plans.sql import PULLS
 from tests.compare import assert_rows, query, rows_of
 from tests.feeds import at, counted, pull
@@ -28,9 +35,28 @@ def odd_feeds(request) -> str:
 def area_under_roc(scores, data_dir: str) -> float:
     labels = pd.DataFrame(query(data_dir, SOURCE_LABELS), columns=["src_ip", "ds", "abusive"])
     judged = scores.toArrow().to_pandas().merge(labels)
-    abusive, harmless = judged.abusive.sum(), (~judged.abusive).sum()
-    assert min(abusive, harmless) >= 100
-    return (judged.score.rank()[judged.abusive].sum() - abusive * (abusive + 1) / 2) / (abusive * harmless)
+    return rank_area(judged.score, judged.abusive)
+
+
+def rank_area(scores: pd.Series, truths: pd.Series) -> float:
+    true, false = truths.sum(), (~truths).sum()
+    assert min(true, false) >= 100
+    return (scores.rank()[truths].sum() - true * (true + 1) / 2) / (true * false)
+
+
+def test_order_risks_rank_and_count_the_later_cases(spark, large_sample):
+    truth = pd.DataFrame(query(large_sample, OPEN_ORDERS), columns=["order_id", "first_ds", "later_case"])
+    judged = jobs.order_case_risk(spark, large_sample).toArrow().to_pandas().merge(truth)
+    newest = judged[judged.first_ds == "20141025"]
+    assert len(judged) == len(truth) and judged.risk.sum() == pytest.approx(judged.later_case.sum(), rel=0.3)
+    assert rank_area(judged.risk, judged.later_case) >= 0.95 and rank_area(newest.risk, newest.later_case) >= 0.83
+
+
+def test_every_open_order_gets_a_risk_from_the_stored_model(spark, odd_feeds, out_dir):
+    risks = rows_of(jobs.order_case_risk(spark, odd_feeds, out_dir))
+    assert_rows([row[:2] for row in risks], [row[:2] for row in query(odd_feeds, OPEN_ORDERS)])
+    assert all(0 <= risk <= 1 for _, _, risk in risks)
+    assert_rows(jobs.order_case_risk(spark, odd_feeds, out_dir, refit=False), risks)
 
 
 def test_classifier_separates_later_verdicts(spark, large_sample):

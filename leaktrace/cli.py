@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 from decimal import Decimal
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from leaktrace.days import RunDays, named_day
 from leaktrace.session import build_session
 from leaktrace.sources.workspace import scratch_space
 
+DESCRIPTION = "Trace which app or address leaked case orders."
+
 # An option takes a day if it is text and has one of these in its name.
 _DAY_WORDS = ("day", "_until", "_from")
 
@@ -57,14 +60,14 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> Non
         parser.add_argument(flag, type=_converter(name, default), metavar="VALUE", **common)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: ModuleType = jobs, description: str = DESCRIPTION) -> argparse.ArgumentParser:
     """A parser whose subcommands, options and help come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="leaktrace", description="Trace which app or address leaked case orders.")
+    parser = argparse.ArgumentParser(prog="leaktrace", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for name in offered.__all__:
+        job = getattr(offered, name)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder of the feeds, or catalog:DATABASE")
         command.add_argument("--save", metavar="PATH", help="write the returned rows to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if not saving")
@@ -85,8 +88,7 @@ def job_arguments(job: Callable[..., DataFrame], given: dict[str, Any]) -> dict[
     return arguments
 
 
-def _run(options: argparse.Namespace) -> None:
-    job = getattr(jobs, options.job)
+def _run(job: Callable[..., DataFrame], options: argparse.Namespace) -> None:
     arguments = job_arguments(job, vars(options))
     spark = build_session()
     with scratch_space(spark):
@@ -97,13 +99,13 @@ def _run(options: argparse.Namespace) -> None:
             result.show(options.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Invalid days and feeds end the program with status 2."""
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, offered: ModuleType = jobs, description: str = DESCRIPTION) -> None:
+    """Run one of the ``offered`` jobs. Invalid days and feeds end the program with status 2."""
+    parser = build_parser(offered, description)
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leaktrace").setLevel(logging.INFO)
     try:
-        _run(options)
+        _run(getattr(offered, options.job), options)
     except ValueError as refusal:
         parser.exit(2, f"leaktrace {options.job}: {refusal}\n")

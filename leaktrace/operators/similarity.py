@@ -72,7 +72,8 @@ def _band_hashes(sets: DataFrame, bands: int) -> DataFrame:
 
 def _sharing(place: str, smaller: DataFrame, larger: DataFrame) -> DataFrame:
     offers = smaller.groupBy(place).agg(F.count("*").alias("offers"))
-    return fan_out(attach(larger, offers, [place]), attach(smaller, offers, [place]), place, "a", "offers").select("a", "b")
+    met = fan_out(attach(larger, offers, [place]), attach(smaller, offers, [place]), place, "a", "offers")
+    return met.select("a", "b")
 
 
 def meetings(sets: DataFrame, level: Fraction, miss_rate: float = 0.0) -> DataFrame:

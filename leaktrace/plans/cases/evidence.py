@@ -10,7 +10,9 @@ from leaktrace.operators.joins import attach
 from leaktrace.sources.feeds import read_feed
 from leaktrace.sources.workspace import materialize, output_folder
 
-STEP = ["step_no", "kind", "step_time", "reader", "event_id", "event_type", "user_id", "url", "gap_seconds"]
+READ_DETAILS = ["event_id", "event_type", "user_id", "url"]
+STEP = ["step_no", "kind", "step_time", "reader", *READ_DETAILS, "gap_seconds"]
+STEP_ORDER = ["step_time", "kind", "reader", "event_id"]
 
 
 def case_trails(case_calls: DataFrame, events: DataFrame) -> DataFrame:
@@ -18,9 +20,11 @@ def case_trails(case_calls: DataFrame, events: DataFrame) -> DataFrame:
     calls = case_calls.where(F.col("order_id").isNotNull())
     orders = materialize(calls.groupBy("order_id").agg(earliest_day("ds").alias("reported_ds")))
     calls = calls.selectExpr("order_id", "'call' AS kind", "call_time AS step_time", "appkey AS reader")
-    reads = events.selectExpr("order_id", "'read' AS kind", "event_time AS step_time", "dst_addr AS reader", *STEP[4:8])
+    reads = events.selectExpr(
+        "order_id", "'read' AS kind", "event_time AS step_time", "dst_addr AS reader", *READ_DETAILS
+    )
     steps = attach(reads.unionByName(calls, allowMissingColumns=True), orders, ["order_id"]).distinct()
-    by_time = Window.partitionBy("order_id").orderBy(*map(F.asc_nulls_last, ("step_time", "kind", "reader", "event_id")))
+    by_time = Window.partitionBy("order_id").orderBy(*map(F.asc_nulls_last, STEP_ORDER))
     gap = seconds_between(F.lag("step_time").over(by_time), "step_time")
     numbered = steps.withColumns({"step_no": F.row_number().over(by_time), "gap_seconds": gap})
     return numbered.groupBy("order_id", "reported_ds").agg(F.sort_array(F.collect_list(F.struct(*STEP))).alias("trail"))

@@ -42,7 +42,8 @@ def seller_leak_screening(spark: SparkSession, data_dir: str, *, false_discoveri
     )
     chance = computed_once(binomial_tail(F.col("case_orders"), F.col("orders"), F.lit(rate)))
     p_value = F.when(F.col("chance") >= NEGLIGIBLE, F.col("chance")).otherwise(0.0)
-    outcomes = materialize(sellers.groupBy(*OUTCOME).count().withColumn("chance", chance).withColumn("p_value", p_value))
+    outcomes = sellers.groupBy(*OUTCOME).count().withColumn("chance", chance)
+    outcomes = materialize(outcomes.withColumn("p_value", p_value))
     return attach(sellers, attach(outcomes, q_values(outcomes, tests), ["p_value"]), OUTCOME).select(
         "seller_id",
         *OUTCOME,

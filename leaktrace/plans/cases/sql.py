@@ -42,5 +42,6 @@ factors AS (
     FROM (SELECT DISTINCT delay - 1 AS k FROM cases) JOIN cases ON age_days > k GROUP BY k),
 reported AS (SELECT appkey, event_date, age_days, count(*) AS reported_orders FROM cases GROUP BY ALL)
 SELECT *, reported_orders / completeness AS expected_orders
-FROM (SELECT *, 1 / coalesce((SELECT product(factor) FROM factors WHERE k >= age_days), 1) AS completeness FROM reported)
+FROM (SELECT *, 1 / coalesce((SELECT product(factor) FROM factors WHERE k >= age_days), 1) AS completeness
+      FROM reported)
 """

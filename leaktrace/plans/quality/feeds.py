@@ -121,7 +121,7 @@ def feed_volume_check(
     up to its due day, so one that has stopped or never started shows as missing too.
     """
     due = {feed: parse_day(location_due_day if feed == "device_locations" else due_day) for feed in DAILY_FEEDS}
-    expected = F.array(*(F.struct(F.lit(feed), day_text(F.lit(day)), F.lit(None).cast("long")) for feed, day in due.items()))
+    expected = [F.struct(F.lit(feed), day_text(F.lit(day)), F.lit(None).cast("long")) for feed, day in due.items()]
     deliveries = [
         read_feed(spark, data_dir, feed).select(F.lit(feed).alias("feed"), F.col(day_column).alias("ds"))
         for feed, day_column in DAILY_FEEDS.items()
@@ -133,7 +133,7 @@ def feed_volume_check(
         reduce(DataFrame.unionByName, deliveries)
         .groupBy("feed", "ds")
         .count()
-        .union(spark.range(1).select(F.inline(expected)))
+        .union(spark.range(1).select(F.inline(F.array(*expected))))
         .groupBy("feed", "ds")
         .agg(F.max("count").alias("count"))
         .withColumn("until_next", F.sequence(date, F.coalesce(day_before_next, date)))

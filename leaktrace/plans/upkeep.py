@@ -40,7 +40,7 @@ def catalog_table_publish(
     Without ``database``, a new one is named. Returns what readers of the catalog saw right after each job.
     """
     out_dir, database = output_folder(spark, out_dir), database or f"leaktrace_{uuid.uuid4().hex}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", args={"name": database, "path": out_dir})
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": out_dir})
     steps = [
         ("app_case_alert", "app_case_alert", partial(app_case_alert, days=days)),
         ("seller_app_prior", "seller_app_prior", partial(seller_app_prior, days=days)),

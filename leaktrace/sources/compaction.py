@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from leaktrace.operators.joins import attach
-from leaktrace.sources.day_table import DayTable, no_rows
+from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.files import SharedPath
 from leaktrace.sources.workspace import materialize, scratch_space
 
@@ -23,9 +24,8 @@ def _journal(table: DayTable) -> SharedPath:
     return SharedPath(table.spark, f"{table.path}/_days_being_compacted")
 
 
-def interrupted_days(table: DayTable) -> list[str]:
-    """The days of a compaction that was stopped. Their rows are safe, and the next compaction puts them back."""
-    return _journal(table).read_note().split()
+def _aside(table: DayTable, copy: str) -> DayTable:
+    return replace(table, path=f"{table.path}/_compaction-{copy}", name=None)
 
 
 def is_compact(table: DayTable, day: str) -> bool:
@@ -37,29 +37,30 @@ def compact_days(table: DayTable, days: Iterable[str], rows_per_file: int = ROWS
     """Leave each distinct row of ``days`` once, in at most one file per started ``rows_per_file`` rows.
 
     The rows are first copied aside within the table's folder. Only then are the days replaced, so a stop at any
-    point loses nothing. No other job may write to these days meanwhile.
+    point loses nothing: the next compaction completes the work. No other job may write to these days meanwhile.
     """
     if rows_per_file < 1:
         raise ValueError(f"a file must hold at least one row, got {rows_per_file}")
-    interrupted = interrupted_days(table)
-    if not (days := sorted({*days, *interrupted})):
+    stopped = json.loads(_journal(table).read_note() or "{}")
+    if not (days := sorted({*days, *stopped.get("days", [])})):
         return
-    aside = replace(table, path=f"{table.path}/_compaction", name=None)
-    if interrupted:
-        # The days may hold anything from none to all of the rows set aside, and later deliveries.
-        aside.append(table.read(days))
-        rows = aside.read(days).distinct()
-    else:
-        table.read(days).distinct().write.save(aside.path, table.file_format, "overwrite", table.day_column)
-        rows = aside.read(days)
-    _journal(table).write_note(" ".join(days))
+    rows = table.read(days)
+    if stopped:
+        # Its days may hold anything from none to all of the rows that it had set aside, and later deliveries.
+        rows = rows.unionByName(_aside(table, stopped["copy"]).read())
+    copy = uuid.uuid4().hex
+    aside = _aside(table, copy)
+    rows.distinct().write.save(aside.path, table.file_format, partitionBy=table.day_column)
+    _journal(table).write_note(json.dumps({"days": days, "copy": copy}))
 
     with scratch_space(table.spark):
-        files = materialize(rows.groupBy(table.day_column).agg(F.ceil(F.count("*") / rows_per_file).alias("_files")))
+        files = aside.read().groupBy(table.day_column).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
         file = F.pmod(F.xxhash64(*table.schema.names), "_files")
-        table.replace_days(attach(rows, files, [table.day_column]), days, file)
+        table.replace_days(attach(aside.read(), materialize(files), [table.day_column]), days, file)
     for day in days:
         table.record(day).write_note(json.dumps(table.files(day)))
     _journal(table).write_note("")
-    no_rows(table.spark, table.schema).write.save(aside.path, table.file_format, "overwrite")
+    SharedPath(table.spark, aside.path).remove()
     logger.info("compacted the days %s of %s", ", ".join(days), table.path)
+    if stopped:
+        logger.warning("%s was left by a stopped run and is no longer needed", _aside(table, stopped["copy"]).path)

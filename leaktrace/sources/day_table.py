@@ -70,7 +70,8 @@ class DayTable:
 
     def files(self, day: str) -> list[str]:
         """The names of a day's data files."""
-        return [name for name in SharedPath(self.spark, self._partition(day)).names() if not name.startswith(("_", "."))]
+        names = SharedPath(self.spark, self._partition(day)).names()
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given days without listing the files of any other."""

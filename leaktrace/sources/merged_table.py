@@ -64,8 +64,8 @@ class MergedState:
             return no_rows(self.spark, table.schema)
         first = F.col(table.keys[0])
         wanted, (least, greatest) = materialize_measured(wanted.distinct(), F.array(F.min(first), F.max(first)))
-        found = [attach(scan.where(first.between(least, greatest)), wanted, wanted.columns, "left_semi") for scan in scans]
-        return _current(self.spark, table, found)
+        in_range = [scan.where(first.between(least, greatest)) for scan in scans]
+        return _current(self.spark, table, [attach(rows, wanted, wanted.columns, "left_semi") for rows in in_range])
 
     def merge(self, changes: Mapping[KeyedTable, DataFrame]) -> None:
         """Insert or replace rows, each key once. A row whose column ``removed`` is true deletes its key."""

@@ -63,7 +63,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return materialize_built(rows.sparkSession, lambda: rows, partition_by)
 
 
-def materialize_built(spark: SparkSession, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+def materialize_built(
+    spark: SparkSession, build: Callable[[], DataFrame], partition_by: str | None = None
+) -> DataFrame:
     """Like ``materialize(build())``, and then remove the tables that ``build`` made on the way."""
     path = fresh_folder(spark, "scratch")
     with scratch_space(spark):

@@ -12,7 +12,6 @@ from leaktrace.days import RunDays, spread_days
 from leaktrace.functions import all_present
 from leaktrace.functions.ratios import rounded_ratio
 from leaktrace.functions.times import day_text, seconds_between, time_slot
-from leaktrace.operators.joins import attach
 from leaktrace.operators.ordering import top_label
 from leaktrace.operators.shares import SHARE_TYPE, WEIGHT_PLACES, WEIGHT_TYPE
 from leaktrace.plans.blame.by_seller import case_weights, seller_priors

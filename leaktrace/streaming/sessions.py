@@ -43,7 +43,7 @@ SESSIONS = KeyedTable(
 
 # For each count of a session, a table of that name with the ids counted so far.
 COUNTED = [
-    KeyedTable(count, described((column, LONG, "an id that the session has counted"), *_SESSION_COLUMNS), (column, *SESSION))
+    KeyedTable(count, described((column, LONG, "a counted id"), *_SESSION_COLUMNS), (column, *SESSION))
     for count, column in (("pulls", "event_id"), ("orders", "order_id"), ("owners", "owner_id"))
 ]
 
@@ -124,7 +124,8 @@ def stream_source_sessions(
     out_dir = output_folder(spark, out_dir)
     state = MergedState(spark, f"{out_dir}/source_sessions")
     pulls = web_pulls(stream_feed(spark, data_dir, "order_events", pace.files_per_batch), channel)
-    timed = pulls.where(F.col("event_time").isNotNull()).select("src_ip", "event_time", "event_id", "order_id", "owner_id")
+    timed = pulls.where(F.col("event_time").isNotNull())
+    timed = timed.select("src_ip", "event_time", "event_id", "order_id", "owner_id")
     extend = partial(extend_sessions, state, gap_seconds)
     follow(timed, out_dir, "source_sessions", extend, pace, gap_seconds=gap_seconds, channel=channel)
     return state.read(SESSIONS).drop("session")

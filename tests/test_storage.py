@@ -85,7 +85,8 @@ def test_merged_rows_override_earlier_ones_and_layers_stay_few(spark, frame, out
     state, expected = MergedState(spark, out_dir), dict.fromkeys(range(40), 0)
     state.merge({table: frame(list(expected.items()), "id long, n long")})
     for n in range(1, MAX_LAYERS + 3):
-        state.merge({table: frame([(n - 1, n, False), (n, None, True), (20 + n, 0, True)], "id long, n long, removed boolean")})
+        changes = [(n - 1, n, False), (n, None, True), (20 + n, 0, True)]
+        state.merge({table: frame(changes, "id long, n long, removed boolean")})
         expected[n - 1] = n
         del expected[n], expected[20 + n]
     assert_rows(state.read(table), expected.items())

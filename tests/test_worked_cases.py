@@ -18,7 +18,7 @@ def test_flags_hold_for_shares_of_any_length(spark, feeds):
         "below": ("19." + "9" * 50, "20"),
         "steep": ("15%", "1" + "0" * 40),
     }
-    rows = [report(app, day, share) for app, both in shares.items() for day, share in zip(("20141025", "20141026"), both)]
+    rows = [report(app, day, both[n]) for app, both in shares.items() for n, day in enumerate(["20141025", "20141026"])]
     data_dir = feeds(app_day_reports=rows)
     assert_rows(jobs.app_level_flags(spark, data_dir), [("vast", "app"), ("large", "app")])
     steepest = Decimal("9" * 18 + ".99")
@@ -28,7 +28,7 @@ def test_flags_hold_for_shares_of_any_length(spark, feeds):
 
 def test_the_smallest_step_is_an_onset(spark, feeds):
     steps = {"a": "5.0000000001%", "b": "5." + "0" * 24 + "1%"}
-    rows = [report(app, f"2014102{n}", step if n > 2 else "5%", "20141031") for app, step in steps.items() for n in range(7)]
+    rows = [report(app, f"2014102{n}", steps[app] if n > 2 else "5%", "20141031") for app in steps for n in range(7)]
     onsets = jobs.app_leak_onset(spark, feeds(app_day_reports=rows))
     scaled = onsets.selectExpr("appkey", "onset_date", "gain * if(appkey = 'a', 1e20, 1e50)")
     assert_rows(scaled, [("a", "20141023", 12 / 7), ("b", "20141023", 12 / 7)])
@@ -98,8 +98,8 @@ def test_screening_by_hand(spark, feeds):
 
 def test_nowcast_by_hand(spark, feeds):
     # Of the older cases, 2 came at once and 2 a day later. Of the oldest, 2 had come by then and 1 came after that.
-    listed = {"20141025": ["20141025", "20141026", "20141027"], "20141026": ["20141026", "20141027"], "20141027": ["20141027"]}
-    calls = [call(1, "a", n, ds, gmt_create=at(created)) for created, days in listed.items() for n, ds in enumerate(days)]
+    days = ["20141025", "20141026", "20141027"]
+    calls = [call(1, "a", int(ds), ds, gmt_create=at(created)) for created in days for ds in days if ds >= created]
     assert_rows(
         jobs.case_count_nowcast(spark, feeds(case_calls=calls)).drop("appkey"),
         [("20141025", 2, 3, 1.0, 3.0), ("20141026", 1, 2, 2 / 3, 3.0), ("20141027", 0, 1, 1 / 3, 3.0)],

@@ -25,6 +25,19 @@ from leaktrace.llm.quality import fit_quality, score_quality
 from leaktrace.llm.sharding import assign_shards, shard_of
 from leaktrace.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
+__all__ = [
+    "deduplicated_lines",
+    "document_shards",
+    "document_tokens",
+    "embedding_neighbours",
+    "exact_duplicate_groups",
+    "near_duplicate_groups",
+    "page_texts",
+    "quality_scores",
+    "source_mix",
+    "toxicity_scores",
+]
+
 # A classifier says yes from this score on.
 DECISION_LEVEL = 0.7
 # A classifier learns from at most this many labelled documents.
@@ -70,7 +83,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = MAX_
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies: chains of texts that share 85% of their four-word shingles."""
+    """Every document's group of near copies: chains of texts whose four-word shingles agree to 0.85 or more."""
     return jaccard_components(read_table(spark, data_dir, "documents"), width=4, similarity=Fraction(85, 100))
 
 

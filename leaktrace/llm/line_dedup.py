@@ -32,14 +32,16 @@ def _lines(docs: DataFrame) -> DataFrame:
         lambda line, number: F.struct(number.alias("line"), F.btrim(line, F.lit(string.whitespace)).alias("content")),
     )
     filled = F.filter(trimmed, lambda line: line["content"] != "")
+    # A plain explode would make Spark cut each text once more, just to see whether it has any lines.
     keyed = docs.select(document_key(), filled.alias("lines"))
-    return keyed.select("document", F.posexplode_outer("lines").alias("place", "found")).select(
+    exploded = keyed.select("document", F.posexplode_outer("lines").alias("place", "found"))
+    return exploded.where(F.col("place").isNotNull()).select(
         "document",
         "place",
         "found.line",
         F.length("found.content").alias("chars"),
         F.unhex(F.md5("found.content")).alias("symbol"),
-    ).where(F.col("place").isNotNull())
+    )
 
 
 def _recurring_lines(docs: DataFrame) -> DataFrame:

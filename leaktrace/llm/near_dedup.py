@@ -40,7 +40,9 @@ def _shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
 def _components(docs: DataFrame, width: int, level: Fraction, count_links: bool, block: BlockSize) -> DataFrame:
     described = materialize(describe_sets(docs, width, level))
     distinct = described.where(F.col("size") > 0).groupBy("fingerprint", "size")
-    sets = distinct.agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.max("tokens").alias("tokens"))
+    sets = distinct.agg(
+        F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.max("tokens").alias("tokens")
+    )
     sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     hopeful = sets.where(F.size("tokens") > 0).select("set_id", "size", "copies", "tokens")
@@ -93,6 +95,6 @@ def drop_near_duplicates(
     found = _stored_components(docs, width, similarity, False, block)
     alone = F.when(F.col("component").isNull(), F.col("document"))
     staying = found.groupBy("component", alone).agg(F.min("document").alias("document")).select("document")
-    rows = docs.select(document_key(), whole_row())
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return rows.withColumn("copy", copy).where(F.col("copy") == 1).join(staying, "document", "left_semi").select("row.*")
+    rows = docs.select(document_key(), whole_row()).withColumn("copy", copy).where(F.col("copy") == 1)
+    return rows.join(staying, "document", "left_semi").select("row.*")

@@ -178,4 +178,5 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in text_slices(batches, "token_ids"):
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": vocabulary.decode(batch["token_ids"])})
 
-    return encoded.select(doc_id(), F.col("token_ids").cast("array<long>")).mapInArrow(decode, "doc_id long, text string")
+    id_lists = encoded.select(doc_id(), F.col("token_ids").cast("array<long>"))
+    return id_lists.mapInArrow(decode, "doc_id long, text string")

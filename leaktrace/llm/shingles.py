@@ -49,7 +49,8 @@ def _in_parts(keys: np.ndarray, values: np.ndarray, limit: int, parts: int) -> p
     """Sorted unsigned ``keys`` below ``limit``, with their values, as one row for each part of that range."""
     part = (keys // -(-limit // parts)).view(np.int64)
     runs = run_offsets(part)
-    return pa.table({"part": part[runs[:-1]], "keys": to_lists(keys.view(np.int64), runs), "values": to_lists(values, runs)})
+    columns = [part[runs[:-1]], to_lists(keys.view(np.int64), runs), to_lists(values, runs)]
+    return pa.table(columns, ["part", "keys", "values"])
 
 
 def _gathered(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -114,4 +115,5 @@ def describe_sets(docs: DataFrame, width: int, level: Fraction) -> DataFrame:
     texts = docs.select(doc_id(), whole_text(), text_hash())
     private = materialize(_private_counts(texts, width, min(2 * slack, Fraction(1))))
     counted = attach(texts, private, ["text_hash"], "left").fillna({"private": 0})
-    return counted.mapInArrow(describe, "doc_id long, text_hash long, size long, fingerprint binary, tokens array<long>")
+    schema = "doc_id long, text_hash long, size long, fingerprint binary, tokens array<long>"
+    return counted.mapInArrow(describe, schema)

@@ -72,7 +72,8 @@ def _compared(pairs: DataFrame, head: int) -> tuple[DataFrame, int]:
     depth = _agreeing(F.col("a.ranks"), F.col("b.ranks"))
     shared = F.when(depth > 0, head * F.pow(2, depth - 1).cast("long"))
     reached = F.col("lcp") + shared.otherwise(_agreeing(F.col("a.head"), F.col("b.head")))
-    outcome = {"lcp": F.least(reached, "limit"), "open": F.coalesce((depth > 0) & (reached < F.col("limit")), F.lit(False))}
+    may_go_on = ((depth > 0) & (reached < F.col("limit"))).eqNullSafe(True)
+    outcome = {"lcp": F.least(reached, "limit"), "open": may_go_on}
     return materialize_measured(pairs.withColumns(outcome).drop("a", "b"), F.count_if("open"))
 
 

@@ -146,7 +146,8 @@ def _train_dictionaries(counts: DataFrame, training: Training) -> list[Dictionar
     def surprise(held: Column, part: Column) -> Column:
         return F.when(held > 0, held * F.log(held / (ordinary + toxic) * (1 + odds) / part)).otherwise(0)
 
-    label = F.when(toxic >= training.min_lift * odds * ordinary, 1).when(odds * ordinary >= training.min_lift * toxic, 0)
+    lift = training.min_lift
+    label = F.when(toxic >= lift * odds * ordinary, 1).when(odds * ordinary >= lift * toxic, 0)
     rank = F.row_number().over(Window.partitionBy("left_out", "label").orderBy(F.desc("evidence"), "code"))
     chosen = (
         views.withColumns({"label": label, "evidence": 2 * (surprise(ordinary, F.lit(1)) + surprise(toxic, odds))})

@@ -140,7 +140,8 @@ def _folded(parts: list[Pattern]) -> list[Pattern]:
                 folded.append(parts[start])
                 start += 1
                 continue
-            first, *later = (_group(parts[at : at + width]) if width > 1 else parts[at] for at in range(start, end, width))
+            runs = (parts[at : at + width] for at in range(start, end, width))
+            first, *later = (_group(run) if width > 1 else run[0] for run in runs)
             for again in later:
                 first.absorb(again, same_page=True)
             first.repeated = True
@@ -156,7 +157,8 @@ def page_pattern(tokens: Iterable[Token]) -> tuple[Pattern, list[str]]:
     for token in tokens:
         if isinstance(token, Block):
             text, linked = token
-            slot = Pattern(TEXT, chars=len(text), linked=linked, constant=zlib.crc32(text.encode()), blocks=[len(texts)])
+            checksum = zlib.crc32(text.encode())
+            slot = Pattern(TEXT, chars=len(text), linked=linked, constant=checksum, blocks=[len(texts)])
             stack[-1].parts.append(slot)
             slots.append(slot)
             texts.append(text)

@@ -10,6 +10,8 @@ from leaktrace.llm.exact_dedup import Chunker, exact_duplicates
 from tests.compare import assert_rows
 from tests.llm.corpus import by_id, odd_rows, prose, words_of
 
+COLLIDING = Chunker(least=8, spacing=16, most=64, bits=1)
+
 
 def plain_duplicates(rows: list[tuple]) -> list[tuple]:
     bare = ["".join(words_of(row[1])) for row in rows]
@@ -21,11 +23,12 @@ def plain_duplicates(rows: list[tuple]) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("chunker", [Chunker(), Chunker(least=8, spacing=16, most=64, bits=1)], ids=["usual", "colliding"])
+@pytest.mark.parametrize("chunker", [Chunker(), COLLIDING], ids=["usual", "colliding"])
 def test_groups_equal_those_of_comparing_whole_texts(documents, chunker):
     long = prose(904, 60_000)
-    rows = [(1, "a b"), (2, "ab  "), (3, "a\n\tb"), (4, "a\xa0b"), (5, "A b"), (6, "ba"), (None, "ab \x0b"), (8, long + " ")]
-    rows += [(9, long[:-1] + "!"), (10, "x" * 20_064), *((20 + n, f"short {n}") for n in range(20)), *odd_rows()]
+    rows = [(1, "a b"), (2, "ab  "), (3, "a\n\tb"), (4, "a\xa0b"), (5, "A b"), (6, "ba"), (None, "ab \x0b")]
+    rows += [(8, long + " "), (9, long[:-1] + "!"), (10, "x" * 20_064)]
+    rows += [(20 + n, f"short {n}") for n in range(20)] + odd_rows()
     assert_rows(exact_duplicates(documents(rows), chunker), plain_duplicates(rows))
 
 

@@ -87,7 +87,8 @@ def test_a_hosts_template_is_learned_without_telling_names(frame):
 
 
 def test_a_host_without_a_common_layout_keeps_a_bounded_wrapper(frame):
-    rows = [(n, "http://a/", "<h1>Ours</h1>" + "".join(f"<e{n}-{i}>x</e{n}-{i}>" for i in range(90))) for n in range(24)]
+    bodies = ["".join(f"<e{n}-{i}>x</e{n}-{i}>" for i in range(90)) for n in range(24)]
+    rows = [(n, "http://a/", f"<h1>Ours</h1>{body}") for n, body in enumerate(bodies)]
     wrapper = Pattern.from_json(infer_wrappers(frame(rows, PAGES).coalesce(2)).first()["wrapper"])
     assert wrapper.size() <= MAX_PATTERNS and str(wrapper).startswith("<h1>#constant</h1>")
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from leaktrace.cli import main
 from leaktrace.llm import jobs, sql
 from leaktrace.llm.documents import read_table
 from leaktrace.llm.pieces import decode_documents
@@ -59,9 +60,10 @@ def test_sample_pages_give_their_article_element(spark, sample):
     assert_rows(jobs.page_texts(spark, sample).select("page_id", "text"), [(n, article(page)) for n, page in pages])
 
 
-def test_shard_manifest_describes_each_record(spark, documents, out_dir):
+def test_shard_manifest_from_the_command_line_describes_each_record(spark, documents, out_dir):
     documents([(1, "é😀"), (2, None)]).write.parquet(f"{out_dir}/documents.parquet")
-    manifest = jobs.document_shards(spark, out_dir).select("doc_id", "size", "text_crc32", "law")
+    main(["document_shards", out_dir, "--shards", "3", "--save", f"{out_dir}/manifest"], jobs)
+    manifest = spark.read.parquet(f"{out_dir}/manifest").select("doc_id", "size", "text_crc32", "law")
     assert_rows(manifest, [(1, 14, zlib.crc32("é😀".encode()), "key"), (2, 8, 0, "key")])
 
 

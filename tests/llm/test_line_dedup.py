@@ -16,7 +16,8 @@ A, B, C = (prose(seed, 12) for seed in range(3))
 
 def test_suffixes_are_sorted_and_earlier_runs_are_found_across_blocks(frame):
     chance = random.Random(1)
-    sequences = ["".join(chance.choices("aaabc", k=chance.randint(1, 12))) for _ in range(40)] + ["a" * 11, "ab" * 6] * 2
+    sequences = ["".join(chance.choices("aaabc", k=chance.randint(1, 12))) for _ in range(40)]
+    sequences += ["a" * 11, "ab" * 6] * 2
     rows, suffix = [], []
     for sequence in sequences:
         start = len(rows)

@@ -25,8 +25,9 @@ from leaktrace.sources.workspace import materialize_counted, scratch_space
 
 # Punctuation and line breaks say much about quality, so their runs count as words.
 _TOKENS = byte_kinds(string.whitespace, string.punctuation, "\n")
-# The first weights are not hashed: the intercept, and one for each power of two in a text's length.
-_RESERVED = 64
+# The first weights are not hashed: the intercept, one for how often n-grams repeat, which no single n-gram shows,
+# and one for each power of two in a text's length.
+_REPETITION, _LENGTHS, _RESERVED = 1, 2, 64
 # The shards' changes to the state are added up in this many parts.
 _STATE_PARTS = 64
 
@@ -46,7 +47,7 @@ class NgramHasher:
         """Sparse rows as ``(indices, values, offsets)``. An n-gram's value is the root of its part of the text."""
         words, word_offsets = word_hashes(texts, _TOKENS)
         lengths, row_starts = np.diff(word_offsets), np.arange(len(texts)) * self.size
-        cells = [row_starts, row_starts + 1 + np.frexp(lengths)[1]]
+        cells = [row_starts, row_starts + _REPETITION, row_starts + _LENGTHS + np.frexp(lengths)[1]]
         for width in range(1, self.longest + 1):
             hashes, offsets = ngram_hashes(words, word_offsets, width)
             cells.append(list_numbers(offsets) * self.size + _RESERVED + (hashes >> 64 - self.bits).view(np.int64))
@@ -54,7 +55,9 @@ class NgramHasher:
         runs = run_offsets(cells)
         rows, indices = np.divmod(cells[runs[:-1]], self.size)
         values = np.where(indices < _RESERVED, 1, np.sqrt(np.diff(runs) / np.maximum(lengths, 1)[rows]))
-        return indices.astype(np.int32), values.astype(np.float32), run_offsets(rows)
+        offsets = run_offsets(rows)
+        values[indices == _REPETITION] = np.log(np.diff(runs[offsets]) / np.diff(offsets))
+        return indices.astype(np.int32), values.astype(np.float32), offsets
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,11 @@ element that has most of the remaining text.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from leaktrace.llm.markup import HEADINGS
+from leaktrace.llm.markup import HEADINGS, LAYOUT
 from leaktrace.llm.wrappers import TEXT, Pattern
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
@@ -21,12 +22,12 @@ FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
-_LAYOUT_TAGS = frozenset("body center div form html main section table tbody td tr".split())
 _PROSE_TAGS = HEADINGS | {"blockquote", "dd", "dt", "figcaption", "p", "pre", "td", "th"}
 # The page at hand is in its host's wrapper already, so this is that page and two others.
 _TEMPLATE_PAGES = 4
 _MENU_LINK_SHARE = 0.8
-_MAIN_SHARE = 0.6
+# The part of the prose that makes an element the main one, without the headline and with it.
+_MAIN_SHARE, _HEADED_SHARE = 0.6, 0.3
 
 
 @dataclass
@@ -45,8 +46,8 @@ class _Region:
             for region in self.inner:
                 yield from region.walk(stop)
 
-    def holds(self, *tags: str) -> bool:
-        return any(region.tag in tags for region in self.walk())
+    def holds(self, tag: str) -> bool:
+        return any(region.tag == tag for region in self.walk())
 
 
 def _is_content(slot: Pattern, tag: str) -> bool:
@@ -62,7 +63,7 @@ def _ungrouped(pattern: Pattern) -> Iterator[Pattern]:
 
 def _region(element: Pattern, in_article: bool = False) -> _Region:
     tag, *words = element.label.split(".")
-    region = _Region(tag, words, [], [], 0.0)
+    region = _Region(tag, [word.rstrip(string.digits) for word in words], [], [], 0.0)
     for part in _ungrouped(element):
         if part.label != TEXT:
             if (inner := _region(part, in_article or tag == "article")).prose:
@@ -80,7 +81,7 @@ def _is_furniture(region: _Region, page_prose: float) -> bool:
         return True
     if region.tag in ("html", "body") or region.tag != "form" and FURNITURE_WORDS.isdisjoint(region.words):
         return False
-    return not (region.holds("main") or region.holds("h1") and 3 * region.prose >= page_prose)
+    return not (region.holds("main") or region.holds("h1") and region.prose >= _HEADED_SHARE * page_prose)
 
 
 def _strip_furniture(region: _Region, page_prose: float, in_article: bool = False) -> None:
@@ -90,26 +91,27 @@ def _strip_furniture(region: _Region, page_prose: float, in_article: bool = Fals
         region.prose -= inner.prose
         if not _is_furniture(inner, page_prose):
             _strip_furniture(inner, page_prose, in_article or inner.tag in ("article", "main"))
-            kept.append(inner)
+            kept += [inner] if inner.blocks or inner.inner else []
         elif in_article and "header" in (inner.tag, *inner.words):
             kept += [heading for heading in inner.walk() if heading.tag == "h1"]
     region.inner = kept
     region.prose += sum(inner.prose for inner in kept)
 
 
-def _article(region: _Region) -> _Region:
-    """The element marked as the article, or else the innermost part of the layout that has most of the prose."""
-    for mark in ("main", "article"):
+def _largest_marked(region: _Region, tag: str) -> _Region:
+    marked = (inner for inner in region.walk(lambda inner: inner.tag == tag) if inner.tag == tag)
+    return max(marked, key=lambda inner: inner.prose, default=region)
 
-        def is_marked(candidate: _Region, mark: str = mark) -> bool:
-            return candidate.tag == mark
 
-        region = max(filter(is_marked, region.walk(is_marked)), key=lambda marked: marked.prose, default=region)
-    while region.tag != "article" and region.inner and not any(inner.tag == "p" for inner in region.inner):
-        largest = max(region.inner, key=lambda inner: inner.prose)
-        if largest.tag not in _LAYOUT_TAGS or largest.prose < _MAIN_SHARE * region.prose:
+def _article(region: _Region) -> _Region:
+    """The element marked as the article, or else the innermost part of the layout that has most of the prose."""
+    region = _largest_marked(_largest_marked(region, "main"), "article")
+    while region.tag != "article" and not any(inner.tag == "p" for inner in region.inner):
+        shares = [(inner, inner.prose / region.prose) for inner in region.inner if inner.tag in LAYOUT]
+        headed = [inner for inner, share in shares if share >= _HEADED_SHARE and inner.holds("h1") and inner.holds("p")]
+        if not (main := headed or [inner for inner, share in shares if share >= _MAIN_SHARE]):
             break
-        region = largest
+        region = main[0]
     return region
 
 

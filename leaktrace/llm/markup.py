@@ -15,6 +15,8 @@ INLINE = frozenset(
 )
 # Elements without content that end a line.
 VOID = frozenset("area base br col embed hr link meta param track".split())
+# Elements that arrange a page and say nothing about what they hold.
+LAYOUT = frozenset("body center div form html main section table tbody td tr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -41,7 +43,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_PART = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+(?![a-z]))(?:[0-9]{1,2}(?![0-9]))?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -57,7 +59,7 @@ Token = str | Block | None
 
 
 def element_label(tag: str, attributes: str) -> str:
-    """The tag and the words that name the element's purpose, such as ``div.main.post``. Numbers are left out."""
+    """The tag and the words that name an element, such as ``div.col2.post``, without serial numbers."""
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()

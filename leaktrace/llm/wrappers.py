@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 
-from leaktrace.llm.markup import Block, Token
+from leaktrace.llm.markup import LAYOUT, Block, Token
 
 TEXT = "#text"
 # The most elements that are recognised as repeating together, like a heading and its paragraphs.
@@ -24,6 +24,8 @@ class Pattern:
     """An element, a group of elements or a text, with what has been seen in its place.
 
     Attributes:
+        shape: for a layout element, a checksum of the elements first seen in it. Neighbours with equal labels but
+            other shapes, like a menu and an article in bare ``div`` elements, are no repetition.
         pages: how many pages have it.
         chars: the length of all text that it has matched, ``linked`` of which lay in links.
         constant: a checksum of the text while that has always been the same; None makes it a slot.
@@ -35,6 +37,7 @@ class Pattern:
     parts: list[Pattern] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
+    shape: int = 0
     pages: int = 1
     chars: int = 0
     linked: int = 0
@@ -91,6 +94,10 @@ def _labels(parts: list[Pattern]) -> list[str]:
     return [part.label for part in parts]
 
 
+def _shapes(parts: list[Pattern]) -> list[tuple[str, int]]:
+    return [(part.label, part.shape) for part in parts]
+
+
 def _group(parts: list[Pattern]) -> Pattern:
     return Pattern(f"({' '.join(_labels(parts))})", parts)
 
@@ -107,17 +114,26 @@ def _regrouped(parts: list[Pattern], groups: Iterable[list[str]]) -> list[Patter
     return parts
 
 
+def _differences(own: list[Pattern], other: list[Pattern], key=_shapes) -> Iterator[tuple[bool, list, list]]:
+    """Cut both sides into runs that match or do not: first by shape, and what is left by label alone."""
+    for step, own_start, own_end, other_start, other_end in SequenceMatcher(None, key(own), key(other)).get_opcodes():
+        mine, theirs = own[own_start:own_end], other[other_start:other_end]
+        if step == "replace" and key is _shapes:
+            yield from _differences(mine, theirs, _labels)
+        else:
+            yield step == "equal", mine, theirs
+
+
 def _aligned(own: list[Pattern], other: list[Pattern], same_page: bool) -> list[Pattern]:
     if _labels(own) == _labels(other):
-        steps = [("equal", 0, len(own), 0, len(other))]
+        steps = [(True, own, other)]
     else:
         groups = {part.label: _labels(part.parts) for part in own + other if part.is_group}.values()
         own, other = _regrouped(own, groups), _regrouped(other, groups)
-        steps = SequenceMatcher(None, _labels(own), _labels(other)).get_opcodes()
+        steps = _differences(own, other)
     merged = []
-    for step, own_start, own_end, other_start, other_end in steps:
-        mine, theirs = own[own_start:own_end], other[other_start:other_end]
-        if step == "equal":
+    for matching, mine, theirs in steps:
+        if matching:
             for part, match in zip(mine, theirs, strict=True):
                 part.absorb(match, same_page)
             merged += mine
@@ -127,14 +143,14 @@ def _aligned(own: list[Pattern], other: list[Pattern], same_page: bool) -> list[
 
 
 def _folded(parts: list[Pattern]) -> list[Pattern]:
-    """Merge neighbouring runs with equal labels into repeated patterns, the shortest runs first."""
+    """Merge neighbouring runs of equal shapes into repeated patterns, the shortest runs first."""
     for width in range(1, _LONGEST_GROUP + 1):
         if len(parts) < 2 * width:
             break
-        labels, folded, start = _labels(parts), [], 0
+        shapes, folded, start = _shapes(parts), [], 0
         while start < len(parts):
             end = start + width
-            while labels[start : start + width] == labels[end : end + width]:
+            while shapes[start : start + width] == shapes[end : end + width]:
                 end += width
             if end == start + width:
                 folded.append(parts[start])
@@ -166,6 +182,8 @@ def page_pattern(tokens: Iterable[Token]) -> tuple[Pattern, list[str]]:
             stack.append(Pattern(token))
         elif (ended := stack.pop()).parts:
             ended.parts = _folded(ended.parts)
+            if ended.label.partition(".")[0] in LAYOUT:
+                ended.shape = zlib.crc32(repr(_shapes(ended.parts)).encode())
             stack[-1].parts.append(ended)
     (page,) = stack
     page.parts = _folded(page.parts)

@@ -86,6 +86,31 @@ def test_a_hosts_template_is_learned_without_telling_names(frame):
     assert_rows(found, [(n, url, text, len(text)) for n, (url, _, text) in zip(ids, cases, strict=True)])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{menu}</div>{advert}<div>{story}</div><div>{comments}</div><div><p>All rights reserved</p></div>",
+        "<div><div>{menu}</div></div><div><div>{story}</div></div>{advert}<div><div>{comments}</div></div>",
+        "<table><tr><td>{menu}<td>{story}<td>{advert}<tr><td>{comments}</table>",
+        "<form id=page><div class=c1>{menu}</div><div class=c2>{story}</div><div class=c3>{comments}</div></form>",
+    ],
+    ids=["bare", "nested", "table", "numbered"],
+)
+def test_layouts_without_any_telling_name(layout):
+    stories = [[prose(n, 6), *(prose(10 * n + i, 50) for i in range(1 + n % 5))] for n in range(1, 12)]
+    pages = [
+        layout.format(
+            menu="<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>",
+            advert=f"<div>{prose(-n, 12)}</div>" * (n % 2),
+            story=f"<h1>{title}</h1>" + "".join(f"<p>{paragraph}" for paragraph in paragraphs),
+            comments="".join(f"<div><h4>Reader {i}</h4><p>{prose(n + i, 60)}</div>" for i in range(n % 5)),
+        )
+        for n, (title, *paragraphs) in enumerate(stories)
+    ]
+    wrapper = Pattern.from_json(wrapper_of(*pages).to_json())
+    assert [main_text(page, wrapper) for page in pages] == ["\n".join(story) for story in stories]
+
+
 def test_a_host_without_a_common_layout_keeps_a_bounded_wrapper(frame):
     bodies = ["".join(f"<e{n}-{i}>x</e{n}-{i}>" for i in range(90)) for n in range(24)]
     rows = [(n, "http://a/", f"<h1>Ours</h1>{body}") for n, body in enumerate(bodies)]

@@ -4,6 +4,9 @@
 
 Each stage takes the session, the documents that the stage before has kept, and the folder of the tables. Its result
 is stored as Parquet in the shared folder and read again, so a lost executor costs only the stage at hand.
+
+All stages read whole texts of any length, and give an empty table for an empty one. All but the last keep the columns
+that they are given, whatever their names, and pass on nulls in them.
 """
 
 from __future__ import annotations
@@ -26,27 +29,39 @@ from leaktrace.sources.workspace import materialize_built, scratch_space
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones, finds toxic."""
+    """Drop the documents that a classifier, trained on the labelled ones, finds toxic.
+
+    Rows are judged one by one and by their text alone. A null text is judged as an empty one, which stays.
+    """
     return drop_toxic(docs, jobs.toxicity_model(docs, read_table(spark, sf_dir, "labels")), jobs.DECISION_LEVEL)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that have occurred before, and the documents that consist of nothing else."""
+    """Delete the runs of lines that have occurred before, and the documents that consist of nothing else.
+
+    The smallest id keeps a run. Null and empty texts stay as they are, and so does each copy of a repeated row.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents linked by sharing 80% of their five-word shingles."""
+    """Keep one of each group of documents linked by sharing 80% of their five-word shingles.
+
+    The smallest id stays, and a repeated row stays once. Texts without words are linked with nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    Null is a source of its own. Texts without words cost nothing and are drawn like any other.
+    """
     return mix_documents(docs, jobs.MIXTURE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, repeats included, and check it by decoding."""
+    """Encode every row, repeats included, and check it by decoding. Null and empty texts have no tokens."""
     return encode_documents(docs, jobs.vocabulary())
 
 

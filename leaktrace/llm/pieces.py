@@ -28,6 +28,8 @@ from leaktrace.llm.merge_order import MergeOrder
 SPACE_MARK = "▁"
 # A unigram model scores an unknown character this much below its worst piece.
 _UNKNOWN_PENALTY = 10.0
+# A lattice covers this much of the distinct words, however long a document is.
+_LATTICE_BYTES = 1 << 19
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -77,7 +79,10 @@ class Vocabulary:
         data, offsets = from_strings(pa.array([self._model.normalize(text) for text in texts], pa.large_string()))
         cuts = self._word_offsets(data, offsets)
         words = to_strings(data, cuts).dictionary_encode()
-        ids, id_offsets = from_lists(self._encode_words(words.dictionary.cast(pa.large_string())).take(words.indices))
+        distinct = pa.record_batch({"text": words.dictionary.cast(pa.large_string())})
+        parts = [self._encode_words(part["text"]) for part in text_slices([distinct], size=_LATTICE_BYTES)]
+        encoded = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        ids, id_offsets = from_lists(encoded.take(words.indices))
         return to_lists(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:

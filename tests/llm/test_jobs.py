@@ -87,3 +87,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, frame, documents, out_d
     texts = rows_of(decode_documents(corpus_pipeline.run(spark, out_dir), jobs.vocabulary()))
     assert_rows([row for row in texts if row[0] in planted], [(1, planted[1]), (2, prose(-4, 40)), (3, story)] * 3)
     assert not any("grubnik" in text for _, text in texts)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_an_empty_table(spark, sample, name, stage):
+    docs = read_table(spark, sample, "documents").limit(0)
+    result = stage(spark, docs, sample)
+    assert result.count() == 0 and (name == "sentencepiece" or result.dtypes == docs.dtypes)

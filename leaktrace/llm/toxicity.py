@@ -134,12 +134,13 @@ def _train_dictionaries(counts: DataFrame, training: Training) -> list[Dictionar
 
     That is done without each fold in turn, and last with all of them.
     """
-    left_out = F.col("left_out")
-    views = counts.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
-    for label, name in enumerate(_CLASSES):
-        in_all_folds = sum(F.col("counts")[2 * fold + label] for fold in range(_FOLDS))
-        views = views.withColumn(name, in_all_folds - F.zeroifnull(F.get("counts", 2 * left_out + label)))
-    ordinary, toxic = map(F.col, _CLASSES)
+    left_out, ordinary, toxic = map(F.col, ("left_out", *_CLASSES))
+    in_all_folds = [sum(F.col("counts")[2 * fold + label] for fold in range(_FOLDS)) for label in (0, 1)]
+    totals = counts.withColumns(dict(zip(_CLASSES, in_all_folds, strict=True)))
+    rest = [F.col(name) - F.zeroifnull(F.get("counts", 2 * left_out + label)) for label, name in enumerate(_CLASSES)]
+    views = totals.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
+    # Behind a generator, the counts are computed once and not in every term of the filter below.
+    views = views.select("code", "left_out", F.inline(F.array(F.struct(*rest))).alias(*_CLASSES))
     usual_odds = views.groupBy("left_out").agg((F.sum(toxic) + 1) / (F.sum(ordinary) + 1)).collect()
     odds = F.get(F.lit([odds for _, odds in sorted(usual_odds)]).cast("array<double>"), left_out)
 

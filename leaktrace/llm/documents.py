@@ -25,7 +25,7 @@ def whole_text(column: str = "text") -> Column:
 
 
 def text_hash() -> Column:
-    return F.xxhash64(whole_text()).alias("text_hash")
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash")
 
 
 def document_key(of_text: Column | None = None) -> Column:

@@ -11,12 +11,18 @@ and text are one document and get the same result.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaktrace.llm.documents import document_key, whole_row, whole_text
+from leaktrace.functions import computed_once
+from leaktrace.llm.arrays import list_numbers, offsets_of, ranges, text_slices
+from leaktrace.llm.documents import SPACE_CHARACTERS, document_key, whole_row, whole_text
 from leaktrace.llm.suffix_array import earlier_runs, suffix_array
 from leaktrace.operators.joins import attach
 from leaktrace.sources.workspace import materialize, materialize_built
@@ -27,21 +33,28 @@ MIN_CHARS = 50
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every non-blank line with its number among all lines and its ``place`` among the non-blank ones."""
-    trimmed = F.transform(
-        F.split(whole_text(), "\n"),
-        lambda line, number: F.struct(number.alias("line"), F.btrim(line, F.lit(string.whitespace)).alias("content")),
-    )
-    filled = F.filter(trimmed, lambda line: line["content"] != "")
-    # A plain explode would make Spark cut each text once more, just to see whether it has any lines.
-    keyed = docs.select(document_key(), filled.alias("lines"))
-    exploded = keyed.select("document", F.posexplode_outer("lines").alias("place", "found"))
-    return exploded.where(F.col("place").isNotNull()).select(
-        "document",
-        "place",
-        "found.line",
-        F.length("found.content").alias("chars"),
-        F.unhex(F.md5("found.content")).alias("symbol"),
-    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            lines = pc.split_pattern(batch["text"], "\n")
+            counts, contents = lines.value_lengths().to_numpy(), pc.ascii_trim_whitespace(lines.flatten())
+            chars = pc.utf8_length(contents).to_numpy()
+            filled = np.flatnonzero(chars)
+            rows = list_numbers(offsets_of(counts))[filled]
+            digests = map(xxhash.xxh3_128_digest, contents.take(filled).cast(pa.binary()).to_pylist())
+            yield pa.record_batch(
+                {
+                    "document": batch["document"].take(rows),
+                    "place": ranges(0, np.bincount(rows)),
+                    "line": ranges(0, counts)[filled].astype(np.int32),
+                    "chars": chars[filled].astype(np.int32),
+                    "symbol": pa.array(digests, pa.binary()),
+                }
+            )
+
+    keyed = docs.select(document_key(), whole_text())
+    key_type = keyed.schema["document"].dataType.simpleString()
+    return keyed.mapInArrow(cut, f"document {key_type}, place long, line int, chars int, symbol binary")
 
 
 def _recurring_lines(docs: DataFrame) -> DataFrame:
@@ -128,6 +141,6 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MI
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """The rows of ``docs`` with the texts of :func:`dedup_lines`, but for those that it left blank."""
-    rewritten = _rewritten(docs, min_lines, min_chars)
-    emptied = (F.col("n_deleted") > 0) & (F.btrim("text", F.lit(string.whitespace)) == "")
+    rewritten = _rewritten(docs, min_lines, min_chars).withColumn("text", computed_once(F.col("text")))
+    emptied = (F.col("n_deleted") > 0) & ~F.col("text").rlike(f"[^{SPACE_CHARACTERS}]")
     return rewritten.where(~emptied).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

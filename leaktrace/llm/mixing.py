@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaktrace.llm.documents import SPACE_CHARACTERS, doc_id, whole_row, whole_text
+from leaktrace.llm.documents import SPACE_CHARACTERS, doc_id, text_hash, whole_row, whole_text
 from leaktrace.operators.joins import attach
 from leaktrace.operators.ordering import with_running_sums
 from leaktrace.sources.workspace import materialize, materialize_built
@@ -59,7 +59,7 @@ def _source() -> Column:
 
 def _sampling_key(quality: Column | None, seed: int) -> Column:
     quality = letter_share() if quality is None else quality.cast("double")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id(), whole_text()), 12) + 0.5) / 2.0**52
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id(), text_hash()), 12) + 0.5) / 2.0**52
     return (-F.log(uniform) / F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(LOWEST_QUALITY))).alias("key")
 
 

@@ -77,7 +77,7 @@ def _compared(pairs: DataFrame, head: int) -> tuple[DataFrame, int]:
     return materialize_measured(pairs.withColumns(outcome).drop("a", "b"), F.count_if("open"))
 
 
-def suffix_array(symbols: DataFrame, head: int = 8, block_bits: int = 16) -> DataFrame:
+def suffix_array(symbols: DataFrame, head: int = 16, block_bits: int = 16) -> DataFrame:
     """Per suffix, a ``slot`` that ascends in sorted order, and the ``lcp`` that it shares with the one before.
 
     ``symbols`` has a row for each ``position`` and its ``symbol``. A sequence takes the consecutive positions from

@@ -7,7 +7,7 @@ folder of day partitions), or ``catalog:<database>`` for feeds that are tables o
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from itertools import islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,8 +49,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if table:
         _require_columns(name, feed.columns, table)
         return feed.select(*schema.names).to(schema)
-    files = sorted(map(unquote, feed.inputFiles()))
-    for file in {*files[:1], *files[-1:]}:
+    path = SharedPath(spark, feed_path(data_dir, name))
+    for file in {str(file) for backwards in (False, True) for file in islice(path.data_files(backwards), 1)}:
         # An unreadable file needs no check here: it fails any job that opens it.
         if (stored := SharedPath(spark, file).parquet_columns()) is not None:
             _require_columns(name, stored + re.findall(r"/(\w+)=", file), file)

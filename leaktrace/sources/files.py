@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
@@ -16,7 +17,7 @@ class SharedPath:
     """A path on HDFS, an object store or a mounted folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -35,13 +36,22 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def data_files(self, backwards: bool = False) -> Iterator[SharedPath]:
+        """The files at or below this path that Spark would read, by name. Folders are listed only once reached."""
+        if self.is_file():
+            yield self
+            return
+        for name in sorted(self.names(), reverse=backwards):
+            if not name.startswith(("_", ".")):
+                yield from SharedPath(self._spark, f"{self}/{name}").data_files(backwards)
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._system.getContentSummary(self._path).getLength()
 
     def parquet_columns(self) -> list[str] | None:
         """The columns in a Parquet file's footer, or None if it cannot be read as one."""
-        parquet = self._jvm.org.apache.parquet.hadoop
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
         try:
             file = parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf())
             with closing(parquet.ParquetFileReader.open(file)) as reader:

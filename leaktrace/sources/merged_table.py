@@ -26,7 +26,7 @@ MAX_LAYERS = 6
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. Lookups skip data by the first key, best of all if it rises with time."""
+    """A table with one row per key. Files are sorted by the first key, so lookups that start with it skip data."""
 
     name: str
     schema: StructType
@@ -59,10 +59,10 @@ class MergedState:
         return _current(self.spark, table, self._scans(table, within))
 
     def lookup(self, table: KeyedTable, wanted: DataFrame, within: Column | None = None) -> DataFrame:
-        """The rows of :meth:`read` that match one of ``wanted``, which has the first key and any others."""
+        """The rows of :meth:`read` that match one of ``wanted``, whose columns are some of the keys."""
         if not (scans := self._scans(table, within)):
             return no_rows(self.spark, table.schema)
-        first = F.col(table.keys[0])
+        first = F.col(wanted.columns[0])
         wanted, (least, greatest) = materialize_measured(wanted.distinct(), F.array(F.min(first), F.max(first)))
         in_range = [scan.where(first.between(least, greatest)) for scan in scans]
         return _current(self.spark, table, [attach(rows, wanted, wanted.columns, "left_semi") for rows in in_range])

@@ -25,6 +25,7 @@ def test_options_become_typed_arguments():
         "days": RunDays.of("20150102"),
         "levels": AppLevels(growth=Decimal("0.5")),
         "internal_app": "900000001",
+        "database": None,
     }
     named = arguments_of("daily_risk_run in --business-day yesterday --out-dir today")
     assert named["business_day"].isdigit() and named["out_dir"] == "today"

@@ -5,6 +5,9 @@ Operators first select the columns that they need, so other columns may have any
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +44,15 @@ def whole_row() -> Column:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle files as soon as its table is stored, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

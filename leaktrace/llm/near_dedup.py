@@ -7,14 +7,12 @@ that has any other id. Texts are compared whole, and an empty table gives no row
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaktrace.llm.documents import document_key, whole_row
+from leaktrace.llm.documents import document_key, shuffles_freed_early, whole_row
 from leaktrace.llm.shingles import describe_sets
 from leaktrace.llm.token_groups import BlockSize, similarity_links
 from leaktrace.operators.graphs import with_component
@@ -25,18 +23,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = Fraction(4, 5)
 
 
-@contextmanager
-def _shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a step's shuffle files as soon as its table is stored, not at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _components(docs: DataFrame, width: int, level: Fraction, count_links: bool, block: BlockSize) -> DataFrame:
     described = materialize(describe_sets(docs, width, level))
     distinct = described.where(F.col("size") > 0).groupBy("fingerprint", "size")
@@ -65,7 +51,7 @@ def _stored_components(
     level = Fraction(similarity).limit_denominator(10**6)
     if width < 1 or not 0 < level <= 1:
         raise ValueError(f"shingles need a word and a similarity above 0 and up to 1, got {width} and {similarity}")
-    with _shuffles_freed_early(docs.sparkSession):
+    with shuffles_freed_early(docs.sparkSession):
         return materialize_built(docs.sparkSession, lambda: _components(docs, width, level, count_links, block))
 
 

@@ -7,21 +7,21 @@ state, whose size is fixed by the number of hash bits, passes through the driver
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaktrace.llm.arrays import from_lists, list_numbers, run_offsets, text_slices, to_lists
-from leaktrace.llm.documents import doc_id, whole_text
+from leaktrace.llm.arrays import list_numbers, offsets_of, run_offsets, text_slices
+from leaktrace.llm.documents import doc_id, shuffles_freed_early, whole_text
 from leaktrace.llm.labelled import sigmoid, usable_examples
 from leaktrace.llm.words import byte_kinds, ngram_hashes, word_hashes
-from leaktrace.sources.workspace import materialize_counted, scratch_space
+from leaktrace.sources.workspace import materialize, materialize_measured, scratch_space
 
 # Punctuation and line breaks say much about quality, so their runs count as words.
 _TOKENS = byte_kinds(string.whitespace, string.punctuation, "\n")
@@ -30,6 +30,9 @@ _TOKENS = byte_kinds(string.whitespace, string.punctuation, "\n")
 _REPETITION, _LENGTHS, _RESERVED = 1, 2, 64
 # The shards' changes to the state are added up in this many parts.
 _STATE_PARTS = 64
+# Shards are stored whole, so that no epoch has to shuffle them. Each holds about this much text at most.
+_SHARD = {"labels": np.int8, "sizes": np.int32, "indices": np.int32, "values": np.float32}
+_SHARD_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -94,29 +97,32 @@ class QualityModel:
         return sigmoid(np.add.reduceat(self.weights[indices] * values, offsets[:-1]))
 
 
-def _featured(examples: DataFrame, hasher: NgramHasher) -> DataFrame:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            indices, values, offsets = hasher.features(batch["text"])
-            columns = [batch["turn"], batch["label"], to_lists(indices, offsets), to_lists(values, offsets)]
-            yield pa.record_batch(columns, ["turn", "label", "indices", "values"])
+def _shards(examples: DataFrame, hasher: NgramHasher, count: int) -> DataFrame:
+    """One row per shard, with its examples in a scrambled order as the bytes of the ``_SHARD`` arrays."""
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("turn")
+        slices = [hasher.features(batch["text"]) for batch in text_slices(shard.to_batches())]
+        indices, values, offsets = zip(*slices, strict=True)
+        arrays = [shard["label"].chunks, list(map(np.diff, offsets)), indices, values]
+        packed = [np.concatenate(parts).astype(kind) for parts, kind in zip(arrays, _SHARD.values(), strict=True)]
+        return pa.table([[array.tobytes()] for array in packed], list(_SHARD))
 
-    ordered = usable_examples(examples).withColumn("turn", F.xxhash64("text", "label"))
-    return ordered.mapInArrow(describe, "turn long, label int, indices array<int>, values array<float>")
+    dealt = examples.withColumn("turn", F.xxhash64("text", "label")).withColumn("shard", F.pmod("turn", F.lit(count)))
+    return dealt.groupBy("shard").applyInArrow(pack, ", ".join(f"{name} binary" for name in _SHARD))
 
 
-def _epoch(sharded: DataFrame, ftrl: Ftrl, start: np.ndarray) -> np.ndarray:
+def _epoch(shards: DataFrame, ftrl: Ftrl, start: np.ndarray) -> np.ndarray:
     """The sum of what one pass over each shard adds to the state ``start``, whose rows are ``z`` and ``n``."""
 
-    def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("turn")
-        indices, offsets = from_lists(shard["indices"].combine_chunks())
-        values, _ = from_lists(shard["values"].combine_chunks())
-        state = start.copy()
-        for label, first, end in zip(shard["label"].to_pylist(), offsets[:-1], offsets[1:], strict=True):
-            ftrl.update(*state, indices[first:end], values[first:end], label)
-        parts = [part.tobytes() for part in np.array_split((state - start).ravel(), _STATE_PARTS)]
-        return pa.table({"part": range(_STATE_PARTS), "change": parts})
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (row for batch in batches for row in batch.to_struct_array()):
+            labels, sizes, indices, values = (np.frombuffer(shard[name].as_py(), _SHARD[name]) for name in _SHARD)
+            state = start.copy()
+            for label, (first, end) in zip(labels.tolist(), pairwise(offsets_of(sizes)), strict=True):
+                ftrl.update(*state, indices[first:end], values[first:end], label)
+            parts = [part.tobytes() for part in np.array_split((state - start).ravel(), _STATE_PARTS)]
+            yield pa.record_batch({"part": range(_STATE_PARTS), "change": parts})
 
     def add_up(changes: pa.Table) -> pa.Table:
         # Adding in a fixed order makes a rerun learn the very same weights.
@@ -124,7 +130,7 @@ def _epoch(sharded: DataFrame, ftrl: Ftrl, start: np.ndarray) -> np.ndarray:
         return pa.table({"part": changes["part"].slice(0, 1), "change": [total.tobytes()]})
 
     schema = "part long, change binary"
-    totals = sharded.groupBy("shard").applyInArrow(learn, schema).groupBy("part").applyInArrow(add_up, schema)
+    totals = shards.mapInArrow(learn, schema).groupBy("part").applyInArrow(add_up, schema)
     return np.frombuffer(b"".join(change for _, change in sorted(totals.collect()))).reshape(start.shape)
 
 
@@ -137,12 +143,13 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from ``(text, label)`` rows. Equal rows count once; without any, every text scores 0.5."""
     state = np.zeros((2, hasher.size))
-    with scratch_space(examples.sparkSession):
-        featured, count = materialize_counted(_featured(examples, hasher).dropDuplicates(["turn"]))
-        shards = max(1, math.ceil(count / shard_size))
-        sharded = featured.withColumn("shard", F.pmod("turn", F.lit(shards)))
-        for _ in range(epochs if count else 0):
-            state = state + _epoch(sharded, ftrl, state) / shards
+    with scratch_space(examples.sparkSession), shuffles_freed_early(examples.sparkSession):
+        needed = F.ceil(F.greatest(F.count("*") / shard_size, F.sum(F.octet_length("text")) / _SHARD_BYTES))
+        examples, count = materialize_measured(usable_examples(examples).distinct(), needed)
+        if count:
+            shards = materialize(_shards(examples, hasher, count))
+            for _ in range(epochs):
+                state = state + _epoch(shards, ftrl, state) / count
     return QualityModel(hasher, ftrl.weights(*state))
 
 

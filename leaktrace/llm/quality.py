@@ -2,7 +2,7 @@
 
 Examples are dealt into shards. In each epoch every shard follows the regularised leader through its examples,
 starting from the common state, and the shards' changes are averaged (McDonald, Hall and Mann, 2010). Only that
-state, whose size is fixed by the number of hash bits, passes through the driver.
+state, whose size is fixed by the number of hash bits, leaves the executors.
 """
 
 from __future__ import annotations

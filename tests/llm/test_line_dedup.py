@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import pairwise
 from os.path import commonprefix
 
-from leaktrace.llm.line_dedup import dedup_lines, drop_repeated_lines, repeated_line_runs
+from leaktrace.llm.documents import read_table
+from leaktrace.llm.jobs import deduplicated_lines
+from leaktrace.llm.line_dedup import MIN_CHARS, dedup_lines, drop_repeated_lines, repeated_line_runs
 from leaktrace.llm.suffix_array import earlier_runs, suffix_array
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import odd_rows, prose
@@ -35,6 +38,22 @@ def test_suffixes_are_sorted_and_earlier_runs_are_found_across_blocks(frame):
     assert all(source < p and suffix[source][:run] == suffix[p][:run] for p, run, source in runs)
 
 
+def test_sample_documents_lose_what_comparing_all_earlier_places_finds(spark, sample):
+    earlier, expected = defaultdict(list), []
+    for doc_id, text in sorted(rows_of(read_table(spark, sample, "documents"), "doc_id", "text")):
+        lines, deleted = text.split("\n"), set()
+        numbers = [number for number, line in enumerate(lines) if line.strip()]
+        for place, first in enumerate(numbers):
+            suffix = [lines[number].strip() for number in numbers[place:]]
+            run = max((commonprefix([suffix, other]) for other in earlier[suffix[0]]), key=len, default=[])
+            if sum(map(len, run)) >= MIN_CHARS:
+                deleted.update(range(first, numbers[place + len(run) - 1] + 1))
+            earlier[suffix[0]].append(suffix)
+        left = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
+        expected.append((doc_id, left, len(lines), len(deleted)))
+    assert_rows(deduplicated_lines(spark, sample), expected)
+
+
 def test_later_copies_go_and_short_lines_only_with_their_run(documents):
     texts = {
         1: (f"{A}\nelse:\n{B}\nend", None),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leaktrace.llm.documents import document_key, shuffles_freed_early, whole_row
 from leaktrace.llm.shingles import describe_sets
-from leaktrace.llm.token_groups import BlockSize, similarity_links
+from leaktrace.llm.token_groups import BlockSize, counted_links, spanning_links
 from leaktrace.operators.graphs import with_component
 from leaktrace.operators.joins import attach, with_totals
 from leaktrace.sources.workspace import materialize, materialize_built
@@ -32,7 +32,7 @@ def _components(docs: DataFrame, width: int, level: Fraction, count_links: bool,
     sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     hopeful = sets.where(F.size("tokens") > 0).select("set_id", "size", "copies", "tokens")
-    links = similarity_links(hopeful, level, count_links, block)
+    links = (counted_links if count_links else spanning_links)(hopeful, level, block)
     labelled = materialize(with_component(sets.drop("tokens", "size"), "set_id", links, "component"))
     named = with_totals(labelled, ["component"], component_id=F.min("least_id"))
     counted = named.join(links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links")), "set_id", "left")
@@ -64,8 +64,8 @@ def jaccard_components(
 ) -> DataFrame:
     """Per row, its ``n_shingles``, the smallest id that links lead to as ``component_id``, and its ``n_links``.
 
-    Counting links compares all different texts in a crowd of near copies with each other, in tiles spread over the
-    cluster. Without ``count_links`` that column is left out and the same components come at far less cost.
+    Counting links compares the variants in a crowd of near copies with each other, in tiles spread over the
+    cluster. Without ``count_links`` that column is left out and the same components come at less cost.
     """
     found = _stored_components(docs, width, similarity, count_links, block)
     return found.select("document.doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))

@@ -128,23 +128,27 @@ def _consult(asking: DataFrame, blocks: DataFrame, wanted: Column, level: Fracti
 
 
 def _probes(sets: DataFrame, level: Fraction) -> DataFrame:
-    """The probes that a set has in common with some other set, and how many sets have ``probed`` each."""
+    """The probes that a set has in common with some other set, and a ``pattern`` of all its tokens that others have."""
     entries = sets.select("set_id", "size", F.explode("tokens").alias("token"))
     shared = attach(entries, entries.groupBy("token").count().where(F.col("count") > 1), ["token"])
-    place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "token")).cast("long")
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "token")
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parts = {"shared": F.count("*"), "low": F.bit_xor("token"), "high": F.bit_xor(F.xxhash64("token"))}
+    pattern = F.struct(*(part.over(whole_set).alias(name) for name, part in parts.items()))
+    placed = shared.withColumns({"place": F.row_number().over(commonest_first).cast("long"), "pattern": pattern})
     is_rare = F.col("place") * level.denominator >= F.col("size") * level.numerator
-    probes = materialize(shared.withColumn("place", place).where(is_rare).select("set_id", "size", "token"))
-    return with_totals(probes, ["token"], probed=F.count("*")).where(F.col("probed") > 1)
+    return placed.where(is_rare).select("set_id", "size", "token", "pattern")
 
 
-def _seats(sets: DataFrame, level: Fraction) -> DataFrame:
+def _seats(probes: DataFrame) -> DataFrame:
     """Each set as a member of one group, and as a visitor of the other groups that it has to consult.
 
     A set joins the group of its most popular probe, on which near copies agree. Of two groups, only the sets of the
     less popular one visit the other, so that every pair meets once.
     """
     own_group = F.max(F.struct("probed", "token")).over(Window.partitionBy("set_id"))
-    probes = materialize(_probes(sets, level).withColumn("own", own_group))
+    probes = with_totals(probes, ["token"], probed=F.count("*")).where(F.col("probed") > 1)
+    probes = materialize(probes.withColumn("own", own_group))
     matrix = probes.select("token", F.col("own").alias("listed")).distinct()
     found = attach(probes, matrix, ["token"]).where(F.col("listed") >= F.col("own"))
     is_member = (F.col("listed") == F.col("own")).alias("is_member")
@@ -167,26 +171,51 @@ def _strays(seats: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(attach(labelled, largest, ["group", "component"], "left_anti"))
 
 
-def similarity_links(sets: DataFrame, level: Fraction, count_links: bool, size: BlockSize = BlockSize()) -> DataFrame:
-    """Edges ``(a, b)`` that connect exactly the sets which chains of similar pairs connect.
-
-    ``sets`` has ``set_id``, ``size``, ``copies`` and the distinct ``tokens``. With ``count_links``, the sum of
-    ``links`` per ``a`` is the number of copies of the other sets similar to ``a``; that takes every pair of blocks in
-    a group. Without it, a group's blocks first meet along a tree, and only the sets that this leaves apart meet
-    the rest, so a crowd of near copies costs time in proportion to its size.
-    """
+def _groups(sets: DataFrame, probes: DataFrame, size: BlockSize) -> tuple[DataFrame, DataFrame]:
+    """The seats, and each group's blocks with their token unions: first those of its members, then of its visitors."""
     is_member, lot = F.col("is_member"), F.xxhash64("set_id")
     counts = {"member_blocks": size.blocks(is_member), "visitor_blocks": size.blocks(~is_member)}
-    seats = materialize(with_totals(materialize(_seats(sets, level)), ["group"], **counts))
-    members, visitors = F.col("member_blocks"), F.col("visitor_blocks")
-    block = F.when(is_member, F.pmod(lot, members)).otherwise(members + F.pmod(lot, visitors))
+    seats = materialize(with_totals(materialize(_seats(probes)), ["group"], **counts))
+    members = F.col("member_blocks")
+    block = F.when(is_member, F.pmod(lot, members)).otherwise(members + F.pmod(lot, "visitor_blocks"))
     union = F.sort_array(F.array_distinct(F.flatten("sets.tokens")))
-    blocks = materialize(_packed(seats, sets, block).withColumn("union", union))
-    if count_links:
-        return _consult(blocks, blocks, F.sequence(F.lit(0), F.least("block", members - 1)), level)
+    return seats, materialize(_packed(seats, sets, block).withColumn("union", union))
+
+
+def spanning_links(sets: DataFrame, level: Fraction, size: BlockSize = BlockSize()) -> DataFrame:
+    """Edges ``(a, b)`` that connect exactly the sets which chains of similar pairs connect.
 
-    nearest = F.col("block") % members
+    ``sets`` has ``set_id``, ``size``, ``copies`` and the distinct ``tokens``. A group's blocks first meet along a
+    tree, and only the sets that this leaves apart meet the rest, so a crowd of near copies costs time in proportion
+    to its size.
+    """
+    seats, blocks = _groups(sets, materialize(_probes(sets, level).drop("pattern")), size)
+    nearest = F.col("block") % F.col("member_blocks")
     links = _consult(blocks, blocks, F.array_distinct(F.array(nearest, F.shiftright(nearest, 1))), level)
     strays = with_totals(_strays(seats, links), ["group"], stray_blocks=size.blocks(F.lit(True)))
-    strays = _packed(strays, sets, -1 - F.pmod(lot, "stray_blocks"))
-    return links.unionByName(_consult(strays, blocks, F.sequence(F.lit(0), members + visitors - 1), level))
+    strays = _packed(strays, sets, -1 - F.pmod(F.xxhash64("set_id"), "stray_blocks"))
+    every_block = F.sequence(F.lit(0), F.col("member_blocks") + F.col("visitor_blocks") - 1)
+    return links.unionByName(_consult(strays, blocks, every_block, level))
+
+
+def counted_links(sets: DataFrame, level: Fraction, size: BlockSize = BlockSize()) -> DataFrame:
+    """Like :func:`spanning_links`, and the sum of ``links`` per ``a`` counts the copies of the sets similar to it.
+
+    Counting takes every pair of blocks in a group. But sets of one size that differ only in tokens which no other set
+    has are *twins*: they relate alike to every other set, so one stands for all. A template that is filled in a
+    million times thus shrinks to a few sets.
+    """
+    probes = materialize(_probes(sets, level))
+    patterns = probes.select("set_id", "size", "pattern").distinct().join(sets.select("set_id", "copies"), "set_id")
+    twins = materialize(with_totals(patterns, ["size", "pattern"], first=F.min("set_id"), together=F.sum("copies")))
+    is_first = F.col("set_id") == F.col("first")
+    firsts = twins.where(is_first).select("set_id", F.col("together").alias("copies"))
+    standing = sets.drop("copies").join(firsts, "set_id")
+    _, blocks = _groups(standing, probes.drop("pattern").join(firsts, "set_id", "left_semi"), size)
+    links = _consult(blocks, blocks, F.sequence(F.lit(0), F.least("block", F.col("member_blocks") - 1)), level)
+
+    totals = links.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
+    inherited = attach(twins.where(~is_first), totals, ["first"]).select("set_id", "first", "links")
+    shared = F.col("pattern.shared")
+    alike = twins.where(shared * level.denominator >= (2 * F.col("size") - shared) * level.numerator)
+    return links.union(inherited).union(alike.select("set_id", "first", F.col("together") - F.col("copies")))

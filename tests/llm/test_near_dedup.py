@@ -24,6 +24,9 @@ def edited_corpus() -> list[tuple]:
             words[place : place + chance.randint(0, 1)] = [f"edit{chance.randrange(4)}"] * chance.randint(0, 1)
         texts.append(" ".join(words))
     texts += [f"{prose(500, 30)} {prose(seed, seed % 9)}" for seed in range(600, 640)]
+    # Twins that link with each other, twins that link only through their bare template, and twins that do not link.
+    texts += [f"{prose(words, words)} {prose(-words * n, 4)}" for words in (80, 30, 31) for n in (2, 3, 3, 4)]
+    texts += [prose(30, 30)]
     texts += [prose(700 + seed, 25, vocabulary=2) for seed in range(30)] + ["Two words", "two\nWORDS ", "É", "é"]
     return list(zip(chance.sample(range(900), len(texts)), texts, strict=True))
 

@@ -59,13 +59,14 @@ def measures_met(reports: DataFrame, on_base: Column, on_next: Column, levels: A
     )
     percent, base_day = F.col("percent"), F.col("on_base")
     above_floor = percent >= percent_level(levels.growth_floor)
-    extremes = rows.groupBy("ds", *APP).agg(
+    high = above_floor | (percent >= percent_level(levels.share)) | (F.col("total_seller_day") >= levels.sellers)
+    extremes = rows.where(high).groupBy("ds", *APP).agg(
         F.max(F.when(base_day, F.col("total_seller_day"))).alias("sellers"),
         F.max(F.when(base_day, percent)).alias("share"),
         F.min(F.when(base_day & above_floor, percent)).alias("earlier"),
         F.max(F.when(F.col("on_next") & above_floor, percent)).alias("later"),
     )
-    measured = extremes.withColumn("growth", share_growth(F.col("earlier"), F.col("later")))
+    measured = extremes.withColumn("growth", computed_once(share_growth(F.col("earlier"), F.col("later"))))
     tests = {"sellers": levels.sellers, "share": percent_level(levels.share), "growth": levels.growth}
     met = [F.when(F.col(name) >= level, F.col(name)).alias(name) for name, level in tests.items()]
     return measured.select("ds", *APP, *met)

@@ -18,7 +18,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -51,10 +51,11 @@ class SharedPath:
 
     def parquet_columns(self) -> list[str] | None:
         """The columns in a Parquet file's footer, or None if it cannot be read as one."""
-        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        parquet, settings = self._spark._jvm.org.apache.parquet, self._system.getConf()
+        options = parquet.HadoopReadOptions.builder(settings).build()
         try:
-            file = parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf())
-            with closing(parquet.ParquetFileReader.open(file)) as reader:
+            file = parquet.hadoop.util.HadoopInputFile.fromPath(self._path, settings)
+            with closing(parquet.hadoop.ParquetFileReader.open(file, options)) as reader:
                 fields = reader.getFileMetaData().getSchema()
         except Py4JJavaError:
             return None

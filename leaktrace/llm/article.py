@@ -15,13 +15,18 @@ from leaktrace.llm.markup import HEADINGS, LAYOUT
 from leaktrace.llm.wrappers import TEXT, Pattern
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form head header menu nav object select svg template".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas datalist dialog footer form head header menu nav noembed noframes object select svg "
+    "template video".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog footer header hidden masthead menu modal nav "
     "navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# Tags and words that mark an article.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _PROSE_TAGS = HEADINGS | {"blockquote", "dd", "dt", "figcaption", "p", "pre", "td", "th"}
 # The page at hand is in its host's wrapper already, so this is that page and two others.
 _TEMPLATE_PAGES = 4
@@ -49,6 +54,13 @@ class _Region:
     def holds(self, tag: str) -> bool:
         return any(region.tag == tag for region in self.walk())
 
+    def has_own_paragraphs(self) -> bool:
+        return any(region.tag == "p" for region in self.inner)
+
+    def names_an_article(self) -> bool:
+        is_named = self.tag == "main" or not _ARTICLE_NAMES.isdisjoint([self.tag, *self.words])
+        return is_named and self.tag not in ("html", "body")
+
 
 def _is_content(slot: Pattern, tag: str) -> bool:
     is_template = slot.constant is not None and slot.story is None and slot.pages >= _TEMPLATE_PAGES
@@ -76,11 +88,13 @@ def _region(element: Pattern, in_article: bool = False) -> _Region:
 
 
 def _is_furniture(region: _Region, page_prose: float) -> bool:
-    """Names can mislead, as in ``class="with-sidebar"`` or a form around a whole page, but other tags are trusted."""
+    """Names can mislead, as in ``class="sidebar-left"`` or a form around a whole page, but other tags are trusted."""
     if region.tag in FURNITURE_TAGS and region.tag != "form":
         return True
     if region.tag in ("html", "body") or region.tag != "form" and FURNITURE_WORDS.isdisjoint(region.words):
         return False
+    if region.tag == "form" and FURNITURE_WORDS.isdisjoint(region.words) and region.holds("article"):
+        return False
     return not (region.holds("main") or region.holds("h1") and region.prose >= _HEADED_SHARE * page_prose)
 
 
@@ -90,7 +104,7 @@ def _strip_furniture(region: _Region, page_prose: float, in_article: bool = Fals
     for inner in region.inner:
         region.prose -= inner.prose
         if not _is_furniture(inner, page_prose):
-            _strip_furniture(inner, page_prose, in_article or inner.tag in ("article", "main"))
+            _strip_furniture(inner, page_prose, in_article or inner.names_an_article())
             kept += [inner] if inner.blocks or inner.inner else []
         elif in_article and "header" in (inner.tag, *inner.words):
             kept += [heading for heading in inner.walk() if heading.tag == "h1"]
@@ -103,18 +117,35 @@ def _largest_marked(region: _Region, tag: str) -> _Region:
     return max(marked, key=lambda inner: inner.prose, default=region)
 
 
-def _article(region: _Region) -> _Region:
-    """The element marked as the article, or else the innermost part of the layout that has most of the prose."""
-    region = _largest_marked(_largest_marked(region, "main"), "article")
-    while region.tag != "article" and not any(inner.tag == "p" for inner in region.inner):
+def _with_chapters(part: _Region, parent: _Region) -> _Region:
+    """Sections of paragraphs that stand side by side under the same name are the chapters of one text."""
+    sections = [inner for inner in parent.inner if inner.tag == "section" and inner.words == part.words]
+    chapters = [inner for inner in sections if inner is part or inner.has_own_paragraphs()]
+    if part.tag != "section" or len(chapters) == 1:
+        return part
+    return _Region("article", [], [], chapters, sum(chapter.prose for chapter in chapters))
+
+
+def _fullest_part(region: _Region) -> _Region:
+    """The innermost part of the layout that has most of the prose, or the headline and a good part of it."""
+    while region.tag != "article" and not region.has_own_paragraphs():
         shares = [(inner, inner.prose / region.prose) for inner in region.inner if inner.tag in LAYOUT]
         headed = [inner for inner, share in shares if share >= _HEADED_SHARE and inner.holds("h1") and inner.holds("p")]
         if not (main := headed or [inner for inner, share in shares if share >= _MAIN_SHARE]):
             break
-        region = main[0]
+        region = _with_chapters(main[0], region)
     return region
 
 
+def _article(page: _Region) -> _Region:
+    """The element marked as the article, unless there is none or it is a mere teaser beside a longer, headed text."""
+    main = _largest_marked(page, "main")
+    marked, fullest = _largest_marked(main, "article"), _fullest_part(main)
+    lies_apart = all(region is not marked for region in fullest.walk())
+    is_teaser = lies_apart and marked.prose < fullest.prose and fullest.holds("h1") and not marked.holds("h1")
+    return marked if marked.tag == "article" and not is_teaser else fullest
+
+
 def article_blocks(aligned: Pattern) -> list[int]:
     """The numbers of the article's blocks, for a page whose pattern has absorbed its host's wrapper."""
     page = _region(aligned)

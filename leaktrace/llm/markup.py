@@ -44,6 +44,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+(?![a-z]))(?:[0-9]{1,2}(?![0-9]))?")
+# Classes such as ``has-comments`` or ``tag-social`` describe an element and do not say what it is.
+_DESCRIPTION = re.compile(r"(?<![\w-])(?:category|has|no|overflow|tag|with|without)[-_][\w-]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -59,12 +61,15 @@ Token = str | Block | None
 
 
 def element_label(tag: str, attributes: str) -> str:
-    """The tag and the words that name an element, such as ``div.col2.post``, without serial numbers."""
+    """The tag and the words that name an element, such as ``div.col2.post``, without serial numbers.
+
+    A heading's id is no name, but an anchor made from its text.
+    """
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            words.update(word.lower() for word in _NAME_PART.findall(value))
+        if name in ("class", "role", "itemprop") or name == "id" and tag not in HEADINGS:
+            words.update(word.lower() for word in _NAME_PART.findall(_DESCRIPTION.sub("", value)))
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             words.add("hidden")
     return ".".join([tag, *sorted(words)])

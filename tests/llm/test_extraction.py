@@ -58,6 +58,24 @@ def test_a_page_on_its_own(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{0}</h1><p>{1}<h2>{2}</h2><p>{3}</div><div><article><h3>Next</h3><p>A teaser</article></div>",
+        '<article class="post has-comments tag-social"><h2>{0}</h2><p>{1}<h3>{2}</h3><p>{3}</article>',
+        '<article><h1>{0}</h1><p>{1}<h2 id="related-work">{2}</h2><div class="overflow-hidden">{3}</div></article>',
+        '<div class="post"><div class="post-header"><h1>{0}</h1><p>by someone</div><p>{1}<h2>{2}</h2><p>{3}</div>',
+        "<section><h1>{0}</h1><p>{1}</section><section><h2>{2}</h2><p>{3}</section><section><li>Nice!</section>",
+        "<form><label>Search</label><article><h2>{0}</h2><p>{1}<h3>{2}</h3><p>{3}</article></form>",
+        "<article><h1>{0}</h1><p>{1}</p><video>Your browser is too old</video><h2>{2}</h2><p>{3}</article>",
+    ],
+    ids=["teaser", "descriptive classes", "anchors", "post header", "chapters", "form around all", "fallback text"],
+)
+def test_misleading_markup_leaves_the_article_whole_and_alone(layout):
+    story = [prose(seed, words) for seed, words in enumerate([5, 50, 4, 40])]
+    assert main_text(layout.format(*story)) == "\n".join(story)
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(TAGS), max_size=40).map("".join), min_size=2, max_size=4))
 def test_alignment_keeps_every_block_of_any_page_once(pages):

@@ -3,13 +3,15 @@
 Queries and corpus are cut into blocks, and each pair of blocks is one tile. The product of a tile's codes gives
 every distance up to the two vectors' rounding errors. Only pairs that could be among the nearest within those
 errors are measured again on the original vectors, so the result equals that of a brute-force search.
+
+A task holds a *panel* of query blocks with their heaps and streams one *lane* of corpus blocks past it. The corpus
+is therefore shuffled once per panel, not once per block of queries.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -26,8 +28,8 @@ from leaktrace.llm.documents import shuffle_partitions
 _GREATEST_CODE = 127
 # Covers the rounding in a distance that is taken from norms and a product, relative to a vector's length.
 _ARITHMETIC_ERROR = 1e-6
-
-Heap = list[tuple[float, int]]
+_FOUND = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_MEETING = ["width", "panel", "lane"]
 
 
 class Block(NamedTuple):
@@ -67,32 +69,54 @@ def distance_bounds(queries: Block, corpus: Block) -> tuple[np.ndarray, np.ndarr
     return rough - error, rough + error
 
 
-def _search_tile(queries: Block, corpus: Block, k: int, heaps: dict[int, Heap]) -> None:
-    """Merge a tile into the queries' heaps, which hold ``(-distance, -id)`` and so have the worst on top."""
-    least, greatest = distance_bounds(queries, corpus)
-    is_own = queries.ids[:, None] == corpus.ids
-    greatest[is_own] = np.inf
-    enough = len(corpus.ids) >= k
-    limits = np.partition(greatest, k - 1, axis=1)[:, k - 1] if enough else np.full(len(queries.ids), np.inf)
-    for row, query_id in enumerate(queries.ids.tolist()):
-        heap = heaps[query_id]
-        limit = min(limits[row], -heap[0][0]) if len(heap) == k else limits[row]
-        survivors = np.flatnonzero(~((least[row] > limit) | is_own[row]))
-        distances = np.sqrt(np.square(corpus.vectors[survivors].astype(np.float64) - queries.vectors[row]).sum(axis=1))
-        for best in np.lexsort((corpus.ids[survivors], distances))[:k]:
-            push = heapq.heappush if len(heap) < k else heapq.heappushpop
-            push(heap, (-float(distances[best]), -int(corpus.ids[survivors[best]])))
+class _Nearest:
+    """A block of queries with their heaps, which hold ``(-distance, -id)`` and so have the worst on top."""
+
+    def __init__(self, queries: Block, k: int) -> None:
+        self._queries, self._k = queries, k
+        self._heaps: list[list[tuple[float, int]]] = [[] for _ in queries.ids]
+        # No candidate beyond its query's limit can be among the nearest.
+        self._limits = np.full(len(queries.ids), np.inf)
+
+    def merge(self, corpus: Block) -> None:
+        """Bound the distances of one tile, and push the pairs that survive with their exact ones."""
+        least, greatest = distance_bounds(self._queries, corpus)
+        is_own = self._queries.ids[:, None] == corpus.ids
+        if len(corpus.ids) >= self._k and np.isinf(self._limits).any():
+            greatest[is_own] = np.inf
+            self._limits = np.fmin(self._limits, np.partition(greatest, self._k - 1, axis=1)[:, self._k - 1])
+        survives = ~((least > self._limits[:, None]) | is_own)
+        for row in np.flatnonzero(survives.any(axis=1)):
+            self._push(row, corpus.ids[survives[row]], corpus.vectors[survives[row]])
+
+    def found(self) -> pa.RecordBatch:
+        heaps = zip(self._queries.ids.tolist(), self._heaps, strict=True)
+        rows = [(query_id, -vec_id, -score) for query_id, heap in heaps for score, vec_id in heap]
+        return pa.RecordBatch.from_struct_array(pa.array(rows, _FOUND))
+
+    def _push(self, row: int, ids: np.ndarray, vectors: np.ndarray) -> None:
+        heap = self._heaps[row]
+        distances = np.sqrt(np.square(vectors.astype(np.float64) - self._queries.vectors[row]).sum(axis=1))
+        for best in np.lexsort((ids, distances))[: self._k]:
+            push = heapq.heappush if len(heap) < self._k else heapq.heappushpop
+            push(heap, (-float(distances[best]), -int(ids[best])))
+        if len(heap) == self._k:
+            self._limits[row] = -heap[0][0]
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    tiles = (tile for batch in batches for tile in batch.to_struct_array())
-    for _, same_queries in groupby(tiles, lambda tile: tile["query_block"].as_py()):
-        heaps: dict[int, Heap] = defaultdict(list)
-        for tile in same_queries:
-            _search_tile(Block.from_arrow(tile["queries"]), Block.from_arrow(tile["corpus"]), k, heaps)
-        found = [(query, -vec_id, -score) for query, heap in heaps.items() for score, vec_id in heap]
-        yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(schema)))
+    """The blocks of each meeting of a panel and a lane arrive together, those of the queries first."""
+    blocks = (block for batch in batches for block in batch.to_struct_array())
+    for _, meeting in groupby(blocks, lambda block: [block[name].as_py() for name in _MEETING]):
+        panel: list[_Nearest] = []
+        for row in meeting:
+            block = Block.from_arrow(row["packed"])
+            if row["asks"].as_py():
+                panel.append(_Nearest(block, k))
+            else:
+                for nearest in panel:
+                    nearest.merge(block)
+        yield from (nearest.found() for nearest in panel)
 
 
 def _pack(rows: pa.Table) -> pa.Table:
@@ -125,7 +149,12 @@ def _each_below(count: int) -> Column:
 
 
 def nearest_neighbours(
-    queries: DataFrame, corpus: DataFrame, k: int = 10, query_block: int = 512, corpus_block: int = 2048
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int = 10,
+    query_block: int = 512,
+    corpus_block: int = 2048,
+    panel_blocks: int = 64,
 ) -> DataFrame:
     """Each query's ``k`` nearest corpus rows as ``(query_id, rank, vec_id, score)``, by Euclidean distance.
 
@@ -133,23 +162,20 @@ def nearest_neighbours(
     with the query's own id is no candidate. A row takes no part if its id is null or its vector is null, empty,
     all zero or holds a null or non-finite number. Only vectors of equal width are compared. An id that repeats
     counts once, with its least vector. Without candidates, a query has no rows.
+
+    A task keeps about ``panel_blocks * query_block`` queries in memory. No size changes the result.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
+    if min(k, query_block, corpus_block, panel_blocks) < 1:
+        raise ValueError("k and the sizes of blocks and panels must be at least 1")
     asking, query_blocks = _blocks(queries, query_block)
     offered, corpus_blocks = _blocks(corpus, corpus_block)
-    # A task streams the corpus blocks of one lane past a block of queries and keeps only their heaps.
-    lanes = min(corpus_blocks, shuffle_partitions(corpus))
-    asking = asking.select(
-        "width", F.col("block").alias("query_block"), _each_below(lanes).alias("lane"), F.col("packed").alias("queries")
-    )
-    offered = offered.select(
-        "width",
-        _each_below(query_blocks).alias("query_block"),
-        (F.col("block") % lanes).alias("lane"),
-        F.col("packed").alias("corpus"),
-    )
-    tiles = offered.join(asking.hint("merge"), ["width", "query_block", "lane"])
-    found = tiles.mapInArrow(partial(_search, k=k), "query_id long, vec_id long, score double")
+    tasks, panels = shuffle_partitions(corpus), math.ceil(query_blocks / panel_blocks)
+    lanes = min(corpus_blocks, math.ceil(tasks / panels))
+    asking = asking.withColumns({"panel": F.col("block") % panels, "lane": _each_below(lanes), "asks": F.lit(True)})
+    offered = offered.withColumns({"panel": _each_below(panels), "lane": F.col("block") % lanes, "asks": F.lit(False)})
+    # A meeting's work is the product of its sides, so each gets a task of its own however few bytes it has.
+    met = asking.unionByName(offered).repartitionById(panels * lanes, F.col("panel") * lanes + F.col("lane"))
+    met = met.sortWithinPartitions(*_MEETING, F.desc("asks"))
+    found = met.mapInArrow(partial(_search, k=k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

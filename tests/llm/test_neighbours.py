@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from leaktrace.llm.neighbours import Block, distance_bounds, nearest_neighbours
 from tests.compare import assert_rows
@@ -22,7 +23,8 @@ def test_bounds_enclose_every_distance_and_are_tight():
     assert np.median((greatest - least) / greatest) < 0.03
 
 
-def test_search_equals_brute_force_among_ties_and_unusable_rows(frame):
+@pytest.mark.parametrize("sizes", [(8, 20, 64), (3, 5, 2)], ids=["one panel", "many panels and blocks below k"])
+def test_search_equals_brute_force_among_ties_and_unusable_rows(frame, sizes):
     vectors = np.random.default_rng(2).normal(size=(300, 16)).astype(np.float32)
     vectors[::3] = vectors[0]
     vectors[1::30] = vectors[50] + 1e-4 * vectors[1::30]
@@ -36,7 +38,7 @@ def test_search_equals_brute_force_among_ties_and_unusable_rows(frame):
         distances = np.linalg.norm(vectors.astype(float) - vectors[query], axis=1).tolist()
         nearest = sorted((distance, other) for other, distance in enumerate(distances) if other != query)[:7]
         expected += [(query, rank, other, distance) for rank, (distance, other) in enumerate(nearest, 1)]
-    assert_rows(nearest_neighbours(table.where("vec_id % 25 = 0"), table, 7, query_block=8, corpus_block=20), expected)
+    assert_rows(nearest_neighbours(table.where("vec_id % 25 = 0"), table, 7, *sizes), expected)
 
 
 def test_no_queries_or_no_candidates(frame):

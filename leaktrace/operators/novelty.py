@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from leaktrace.functions import all_present
 from leaktrace.functions.times import day_date
 
+# The calendar is cut into spans of 2**5 days, which fit the bits of one number with the day before them.
+_SPAN_BITS = 5
+
+
+def _is_new(keys: Sequence[str]) -> Column:
+    return F.col("now") & ~(F.col("before") & all_present(*keys))
+
 
 def presence(rows: DataFrame, keys: Sequence[str], now: Column, before: Column) -> DataFrame:
     """One row per key that occurs in either period, with the flags ``now``, ``before`` and ``is_new``.
@@ -21,11 +28,27 @@ def presence(rows: DataFrame, keys: Sequence[str], now: Column, before: Column)
     A key with a null part cannot be recognised again, so it is new whenever it occurs.
     """
     seen = rows.where(now | before).groupBy(*keys).agg(F.max(now).alias("now"), F.max(before).alias("before"))
-    return seen.withColumn("is_new", F.col("now") & ~(F.col("before") & all_present(*keys)))
+    return seen.withColumn("is_new", _is_new(keys))
 
 
 def daily_presence(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """:func:`presence` for every day against the calendar day before it; the day is the date column ``date``."""
-    dated = rows.select(*keys, day_date(day).alias("date"))
-    echoed = dated.select(*keys, F.posexplode(F.array("date", F.date_add("date", 1))).alias("days_ago", "date"))
-    return presence(echoed, [*keys, "date"], F.col("days_ago") == 0, F.col("days_ago") == 1)
+    """:func:`presence` for every day against the calendar day before it; the day is the date column ``date``.
+
+    A key's days are gathered as bits, so it is shuffled once per span of days. Rows without a real day are ignored.
+    """
+    number, first, offset = map(F.col, ("_number", "_first", "_offset"))
+    spans = F.sequence(F.shiftright(number, _SPAN_BITS), F.shiftright(number + 1, _SPAN_BITS))
+    gathered = (
+        rows.select(*keys, F.unix_date(day_date(day)).alias("_number"))
+        .withColumn("_span", F.explode_outer(spans))
+        .withColumn("_first", F.shiftleft("_span", _SPAN_BITS))
+        .groupBy(*keys, first)
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number - first + 1)).alias("_days"))
+    )
+    seen = gathered.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(2**_SPAN_BITS - 1)))).select(
+        *keys,
+        F.date_from_unix_date(first + offset).alias("date"),
+        (F.getbit("_days", offset + 1) == 1).alias("now"),
+        (F.getbit("_days", offset) == 1).alias("before"),
+    )
+    return seen.where(F.col("now") | F.col("before")).withColumn("is_new", _is_new(keys))

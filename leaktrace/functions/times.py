@@ -18,6 +18,14 @@ def day_date(day: Column | str) -> Column:
     return F.try_to_date(day, DAY_PATTERN)
 
 
+def numbered_date(number: Column | str) -> Column:
+    """The date that a :func:`day_number` names, or null. On raw log rows, this is cheaper than parsing text."""
+    number = as_column(number)
+    year, month, day = (number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    date = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    return F.when(month.between(1, 12), F.when(F.dayofmonth(date) == day, date))
+
+
 def day_text(moment: Column | str) -> Column:
     """The ``yyyyMMdd`` day of a date or time."""
     return F.date_format(as_column(moment).cast("date"), DAY_PATTERN)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaktrace.functions import all_present
-from leaktrace.functions.times import day_date
+from leaktrace.functions.times import day_number, numbered_date
 
 # The calendar is cut into spans of 2**5 days, which fit the bits of one number with the day before them.
 _SPAN_BITS = 5
@@ -39,7 +39,8 @@ def daily_presence(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     number, first, offset = map(F.col, ("_number", "_first", "_offset"))
     spans = F.sequence(F.shiftright(number, _SPAN_BITS), F.shiftright(number + 1, _SPAN_BITS))
     gathered = (
-        rows.select(*keys, F.unix_date(day_date(day)).alias("_number"))
+        rows.select(*keys, day_number(day).alias("_day"))
+        .withColumn("_number", F.unix_date(numbered_date("_day")))
         .withColumn("_span", F.explode_outer(spans))
         .withColumn("_first", F.shiftleft("_span", _SPAN_BITS))
         .groupBy(*keys, first)

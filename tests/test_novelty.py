@@ -18,5 +18,6 @@ def test_presence_carries_over_spans_years_and_the_epoch(frame):
     for key, day in seen | {(key, day + one_day) for key, day in seen}:
         now, before = (key, day) in seen, (key, day - one_day) in seen
         expected.append((key, day, now, before, now and (key is None or not before)))
-    rows = [(key, f"{day:%Y%m%d}") for key, day in seen] * 2 + [(1, None), (1, "20150230")]
+    rows = [(key, f"{day:%Y%m%d}") for key, day in seen] * 2
+    rows += [(1, text) for text in (None, "", "today", "20150229", "20151301", "20150001", "20150100", "-2015011")]
     assert_rows(daily_presence(frame(rows, "key int, ds string"), ["key"], "ds"), expected)

@@ -101,7 +101,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines, of 50 characters or more, that have occurred before."""
+    """Every document without the runs of lines that have occurred before, unless they are both short and rare."""
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 

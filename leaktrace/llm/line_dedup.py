@@ -4,9 +4,12 @@ Documents are read in the order of their ids, null ids last. A *run* is a sequen
 document; it repeats if it also starts earlier, in that document or another. Lines are compared without the ASCII
 white space at their ends, by a 128-bit digest. Blank lines neither belong to a run nor interrupt it.
 
-A short line such as ``else:`` recurs by chance, so a repeated run counts only if it has enough lines and
-characters. Such a line is therefore deleted inside a copied passage, and kept elsewhere. Rows that are equal in id
-and text are one document and get the same result.
+A short line may recur by chance, so a repeated run of ``min_lines`` lines or more counts if it has ``min_chars``
+characters, or else if all its lines are *frequent*: the later copies of each, over the whole corpus, have that many
+characters together. By default a line of 30 characters is frequent from its third occurrence, and ``else:`` from its
+eleventh; then only the first stays. A rarer short line is deleted inside a copied passage, and kept elsewhere.
+
+Rows that are equal in id and text are one document: they count once and get the same result.
 """
 
 from __future__ import annotations
@@ -57,43 +60,52 @@ def _lines(docs: DataFrame) -> DataFrame:
     return keyed.mapInArrow(cut, f"document {key_type}, place long, line int, chars int, symbol binary")
 
 
-def _recurring_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur more than once, at ascending positions. Any other line ends a sequence of them."""
+def _recurring_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The lines that occur more than once, at ascending positions. Any other line ends a sequence of them.
+
+    From a line's position to just before its ``frequent_end``, all lines are frequent.
+    """
     lines = materialize(_lines(docs))
-    recurring = attach(lines, lines.groupBy("symbol").count().where(F.col("count") > 1), ["symbol"], "left_semi")
+    counts = lines.groupBy("symbol").agg((F.count_distinct("document", "place") - 1).alias("later_copies"))
+    recurring = attach(lines, counts.where(F.col("later_copies") > 0), ["symbol"])
     in_order = recurring.distinct().repartitionByRange("document").sortWithinPartitions("document", "place")
-    sequence = Window.partitionBy("document", F.col("position") - F.col("place")).orderBy("position")
+    consecutive = Window.partitionBy("document", "shift")
+    sequence, backwards = consecutive.orderBy("position"), consecutive.orderBy(F.desc("position"))
     whole = sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return in_order.withColumn("position", F.monotonically_increasing_id()).withColumns(
+    end = F.max("position").over(whole) + 1
+    rare = F.when(F.col("later_copies") * F.col("chars") < min_chars, F.col("position"))
+    placed = in_order.withColumn("position", F.monotonically_increasing_id())
+    described = placed.withColumn("shift", F.col("position") - F.col("place")).withColumns(
         {
             "start": F.min("position").over(whole),
-            "end": F.max("position").over(whole) + 1,
+            "end": end,
             "chars_so_far": F.sum("chars").over(sequence),
+            "frequent_end": F.coalesce(F.min(rare).over(backwards), end),
         }
     )
+    return described.drop("shift", "later_copies")
 
 
 def _repeated_runs(docs: DataFrame, min_lines: int, min_chars: int) -> tuple[DataFrame, DataFrame]:
-    """The long enough repeated runs that lie in no longer one, and the lines that their positions refer to."""
-    lines = materialize_built(docs.sparkSession, lambda: _recurring_lines(docs))
-    runs = lines.join(earlier_runs(suffix_array(lines)), "position")
-    runs = runs.withColumn("last", F.col("position") + F.col("run") - 1)
-    reached_before = F.lag("last", 1, -1).over(Window.partitionBy("start").orderBy("position"))
-    maximal = runs.withColumn("is_new", F.col("last") > reached_before).where("is_new")
+    """The repeated runs that count and lie in no longer one that does, and the lines that their positions refer to."""
+    lines = materialize_built(docs.sparkSession, lambda: _recurring_lines(docs, min_chars))
+    frequent_lines = F.col("frequent_end") - F.col("position")
+    lengths = F.array_distinct(F.array("run", F.least("run", frequent_lines)))
+    runs = lines.join(earlier_runs(suffix_array(lines)), "position").withColumn("n_lines", F.explode(lengths))
+    runs = runs.where(F.col("n_lines") >= max(min_lines, 1))
+    runs = runs.withColumn("last", F.col("position") + F.col("n_lines") - 1)
     ends = lines.selectExpr("position last", "line last_line", "chars_so_far chars_at_end")
-    measured = maximal.join(ends, "last").select(
-        "document",
-        F.col("line").alias("first_line"),
-        "last_line",
-        F.col("run").alias("n_lines"),
-        (F.col("chars_at_end") - F.col("chars_so_far") + F.col("chars")).alias("n_chars"),
-        "source",
-    )
-    return measured.where((F.col("n_lines") >= min_lines) & (F.col("n_chars") >= min_chars)), lines
+    n_chars = F.col("chars_at_end") - F.col("chars_so_far") + F.col("chars")
+    measured = runs.join(ends, "last").withColumn("n_chars", n_chars)
+    counted = measured.where((F.col("n_chars") >= min_chars) | (F.col("n_lines") <= frequent_lines))
+    longest_first = Window.partitionBy("document").orderBy("position", F.desc("last"))
+    reached_before = F.max("last").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    maximal = counted.withColumn("is_new", F.col("last") > F.coalesce(reached_before, F.lit(-1))).where("is_new")
+    return maximal.selectExpr("document", "line first_line", "last_line", "n_lines", "n_chars", "source"), lines
 
 
 def repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Each maximal repeated run: its lines, counted from 0, and where one earlier copy of it starts.
+    """Each maximal repeated run that counts: its lines, counted from 0, and where one earlier copy of it starts.
 
     Runs may overlap. Null and empty texts have none, and neither has an empty table.
     """

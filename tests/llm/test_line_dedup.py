@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import pairwise, takewhile
 from os.path import commonprefix
 
 from leaktrace.llm.documents import read_table
@@ -40,13 +40,17 @@ def test_suffixes_are_sorted_and_earlier_runs_are_found_across_blocks(frame):
 
 def test_sample_documents_lose_what_comparing_all_earlier_places_finds(spark, sample):
     earlier, expected = defaultdict(list), []
-    for doc_id, text in sorted(rows_of(read_table(spark, sample, "documents"), "doc_id", "text")):
+    rows = sorted(rows_of(read_table(spark, sample, "documents"), "doc_id", "text"))
+    copies = Counter(line.strip() for _, text in rows for line in text.split("\n"))
+    for doc_id, text in rows:
         lines, deleted = text.split("\n"), set()
         numbers = [number for number, line in enumerate(lines) if line.strip()]
         for place, first in enumerate(numbers):
             suffix = [lines[number].strip() for number in numbers[place:]]
             run = max((commonprefix([suffix, other]) for other in earlier[suffix[0]]), key=len, default=[])
-            if sum(map(len, run)) >= MIN_CHARS:
+            if sum(map(len, run)) < MIN_CHARS:
+                run = list(takewhile(lambda line: (copies[line] - 1) * len(line) >= MIN_CHARS, run))
+            if run:
                 deleted.update(range(first, numbers[place + len(run) - 1] + 1))
             earlier[suffix[0]].append(suffix)
         left = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
@@ -72,6 +76,25 @@ def test_later_copies_go_and_short_lines_only_with_their_run(documents):
     assert_rows(kept.select("doc_id", "text"), [row for row in expected if row[1]] + untouched)
 
 
+def test_a_short_line_in_hundreds_of_documents_stays_only_in_the_first(documents):
+    # The notice is made up for the test, and has 30 characters.
+    notice = "Shared under the Acme licence."
+    rows = [(n, f"opening {n}\n{notice}\nclosing {n}") for n in range(300)]
+    expected = [(*rows[0], 3, 0), *((n, f"opening {n}\nclosing {n}", 3, 1) for n in range(1, 300))]
+    assert_rows(dedup_lines(documents(rows[::-1])), expected)
+
+
+def test_frequent_lines_go_without_their_rare_neighbours_and_repeated_rows_count_once(documents):
+    texts = {
+        1: ("rare\nmenu\nhome\nodd", "rare\nmenu\nhome\nodd"),
+        2: ("rare\nmenu\n\nhome\nodd", "rare\nodd"),
+        3: ("own" + "\nhome\nmenu" * 12, "own"),
+    }
+    ids = [1, 3, *[2] * 20]
+    found = dedup_lines(documents([(n, texts[n][0]) for n in ids]))
+    assert_rows(found.select("doc_id", "text"), [(n, texts[n][1]) for n in ids])
+
+
 def test_runs_are_maximal_and_name_an_earlier_copy(documents):
     docs = documents([(1, "a\nb\nc"), (2, "c\nd\n\ne"), (3, "x\na\nb\nc\nd\ne\ny\nb")])
     assert_rows(repeated_line_runs(docs, min_lines=2, min_chars=0), [(3, 1, 3, 3, 3, 1, 0), (3, 3, 5, 3, 3, 2, 0)])

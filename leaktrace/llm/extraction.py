@@ -5,10 +5,13 @@ Each task aligns the pages that it reads, and only wrappers are shuffled, so a h
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +20,11 @@ from leaktrace.llm.article import article_blocks
 from leaktrace.llm.documents import whole_text
 from leaktrace.llm.markup import tokenize
 from leaktrace.llm.wrappers import Pattern, page_pattern
-from leaktrace.operators.joins import attach
-from leaktrace.sources.workspace import materialize
+from leaktrace.operators.joins import attach, restrict
+from leaktrace.sources.workspace import materialize, materialize_measured
 
-# A host whose pages have no common layout would grow its wrapper without end. Beyond this many patterns, it forgets
-# those that the fewest pages have. They are no template, and a page brings its own back when it is extracted.
+# Whole pages are aligned while their wrapper has at most this many patterns. A host that outgrows that is aligned anew,
+# to any size, without the paths that only one of all its pages has: that page brings them back when it is extracted.
 MAX_PATTERNS = 1000
 # The partial wrappers of a host are first merged in this many groups.
 _MERGE_GROUPS = 32
@@ -32,51 +35,93 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), authority, 1)).alias("host")
 
 
-def _forget_rare(pattern: Pattern, pages: int) -> None:
-    pattern.parts = [part for part in pattern.parts if part.pages > pages]
-    for part in pattern.parts:
-        _forget_rare(part, pages)
-    pattern.parts = [part for part in pattern.parts if part.parts or part.chars]
+def _path(parent: int, part: Pattern) -> int:
+    """A hash of the labels from the root down to ``part``. Groups depend on the alignment, so they add nothing."""
+    return parent if part.is_group else xxhash.xxh3_64_intdigest(f"{parent}/{part.label}".encode()) >> 1
 
 
-def _generalised(patterns: Iterable[Pattern]) -> Pattern:
+def _paths(pattern: Pattern, path: int = 0) -> set[int]:
+    return {path}.union(*(_paths(part, _path(path, part)) for part in pattern.parts))
+
+
+def _page_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "html"):
+        paths = [list(_paths(page_pattern(tokenize(page))[0])) for page in batch["html"].to_pylist()]
+        yield pa.record_batch({"host": batch["host"], "paths": pa.array(paths, pa.list_(pa.int64()))})
+
+
+def _shared_paths(pages: DataFrame) -> DataFrame:
+    """Per ``host``, the paths that are ``shared`` by two or more of all its pages, as JSON."""
+    paths = pages.mapInArrow(_page_paths, "host string, paths array<long>")
+    counts = paths.select("host", F.explode("paths").alias("path")).groupBy("host", "path").count()
+    shared = F.collect_list(F.when(F.col("count") > 1, F.col("path")))
+    return counts.groupBy("host").agg(F.to_json(shared).alias("shared"))
+
+
+def _shared_part(pattern: Pattern, shared: set[int], path: int = 0) -> Pattern:
+    """``pattern`` without what no other page can match. A group matches only where all its members do."""
+
+    def is_shared(part: Pattern) -> bool:
+        return all(map(is_shared, part.parts)) if part.is_group else _path(path, part) in shared
+
+    kept = filter(is_shared, pattern.parts)
+    return replace(pattern, parts=[_shared_part(part, shared, _path(path, part)) for part in kept])
+
+
+def _page_patterns(pages: pa.Array, shared: str | None) -> Iterator[Pattern]:
+    paths = None if shared is None else set(json.loads(shared))
+    for page in pages:
+        pattern, _ = page_pattern(tokenize(page.as_py()))
+        yield pattern if paths is None else _shared_part(pattern, paths)
+
+
+def _generalised(patterns: Iterable[Pattern], limit: int | None) -> str | None:
+    """The wrapper of all ``patterns`` as JSON, or None if it outgrows ``limit``."""
     patterns = iter(patterns)
     wrapper = next(patterns)
-    while True:
-        rare = 1
-        while wrapper.size() > MAX_PATTERNS:
-            _forget_rare(wrapper, rare)
-            rare *= 2
+    while limit is None or wrapper.size() <= limit:
         if (pattern := next(patterns, None)) is None:
-            return wrapper
+            return wrapper.to_json()
         wrapper.absorb(pattern)
+    return None
+
 
+def _host_wrappers(pages: DataFrame, limit: int | None = None) -> DataFrame:
+    """Align the ``shared`` paths of each host's pages, or all if that is null. A wrapper beyond ``limit`` is null."""
 
-def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        by_host = pa.table(batch).group_by("host", use_threads=False).aggregate([("html", "list")])
-        wrappers = [
-            _generalised(page_pattern(tokenize(page.as_py()))[0] for page in pages.values).to_json()
-            for pages in by_host["html_list"]
-        ]
-        yield from pa.table({"host": by_host["host"], "wrapper": pa.array(wrappers, pa.string())}).to_batches()
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_host = pa.table(batch).group_by(["host", "shared"], use_threads=False).aggregate([("html", "list")])
+            wrappers = [
+                _generalised(_page_patterns(own.values, shared.as_py()), limit)
+                for own, shared in zip(by_host["html_list"], by_host["shared"], strict=True)
+            ]
+            yield from pa.table({"host": by_host["host"], "wrapper": pa.array(wrappers, pa.string())}).to_batches()
 
+    def merge(partial: pa.Table) -> pa.Table:
+        stored = partial["wrapper"].to_pylist()
+        wrapper = None if None in stored else _generalised(map(Pattern.from_json, sorted(stored)), limit)
+        return pa.table({"host": partial["host"].slice(0, 1), "wrapper": pa.array([wrapper], pa.string())})
 
-def _merged_wrapper(partial: pa.Table) -> pa.Table:
-    wrapper = _generalised(map(Pattern.from_json, sorted(partial["wrapper"].to_pylist())))
-    return pa.table({"host": partial["host"].slice(0, 1), "wrapper": [wrapper.to_json()]})
+    schema = "host string, wrapper string"
+    salted = pages.mapInArrow(align, schema).withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_GROUPS)))
+    return salted.groupBy("host", "salt").applyInArrow(merge, schema).groupBy("host").applyInArrow(merge, schema)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host``, the ``wrapper`` of its pages as JSON, which :meth:`Pattern.from_json` reads.
 
-    Pages whose ``url`` is null or has no host count as one host, the empty one.
+    A wrapper has all that two or more pages of the host share, however much that is. Pages whose ``url`` is null or
+    has no host count as one host, the empty one. The wrappers are computed at once and stored in the shared folder.
     """
-    schema = "host string, wrapper string"
-    partial = pages.select(_host(), whole_text("html")).mapInArrow(_partial_wrappers, schema)
-    salted = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_GROUPS)))
-    merged = salted.groupBy("host", "salt").applyInArrow(_merged_wrapper, schema)
-    return merged.groupBy("host").applyInArrow(_merged_wrapper, schema)
+    rows = pages.select(_host(), whole_text("html"))
+    outgrown = F.col("wrapper").isNull()
+    whole_pages = rows.withColumn("shared", F.lit(None).cast("string"))
+    wrappers, n_outgrown = materialize_measured(_host_wrappers(whole_pages, MAX_PATTERNS), F.count_if(outgrown))
+    if not n_outgrown:
+        return wrappers
+    shared = materialize(_shared_paths(restrict(rows, wrappers.where(outgrown).select("host"))))
+    return wrappers.where(~outgrown).unionByName(materialize(_host_wrappers(attach(rows, shared, ["host"]))))
 
 
 def main_text(page: str, wrapper: Pattern | None = None) -> str:
@@ -104,7 +149,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     or repeated ones, and an empty table gives no rows. ``wrappers`` may come from an earlier crawl; by default they
     are inferred from ``pages``.
     """
-    wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers.select("host", "wrapper")
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), _host(), whole_text("html"))
     extracted = attach(rows, wrappers, ["host"], "left").mapInArrow(_extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

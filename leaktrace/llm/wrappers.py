@@ -116,7 +116,9 @@ def _regrouped(parts: list[Pattern], groups: Iterable[list[str]]) -> list[Patter
 
 def _differences(own: list[Pattern], other: list[Pattern], key=_shapes) -> Iterator[tuple[bool, list, list]]:
     """Cut both sides into runs that match or do not: first by shape, and what is left by label alone."""
-    for step, own_start, own_end, other_start, other_end in SequenceMatcher(None, key(own), key(other)).get_opcodes():
+    # By default, the matcher would pass over common labels among 200 or more siblings.
+    matcher = SequenceMatcher(None, key(own), key(other), autojunk=False)
+    for step, own_start, own_end, other_start, other_end in matcher.get_opcodes():
         mine, theirs = own[own_start:own_end], other[other_start:other_end]
         if step == "replace" and key is _shapes:
             yield from _differences(mine, theirs, _labels)

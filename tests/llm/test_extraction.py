@@ -136,5 +136,28 @@ def test_a_host_without_a_common_layout_keeps_a_bounded_wrapper(frame):
     assert wrapper.size() <= MAX_PATTERNS and str(wrapper).startswith("<h1>#constant</h1>")
 
 
+def test_the_template_of_large_pages_is_learned(frame):
+    def page(n: int, names: list[str], opening: str = "") -> tuple[str, str]:
+        story = [f"Paragraph {i} of page {n}" for i in range(len(names))]
+        body = "".join(f"<p class={name}>{text}</p>" for name, text in zip(names, story, strict=True))
+        return f"<article>{opening}{body}<h4>Tell your friends</h4></article>", "\n".join(story)
+
+    def spelled(number: int) -> str:
+        return "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+    numbers = range(MAX_PATTERNS // 2 + 10)
+    template = "".join(f"<p class=t{i % 7}>Standing text {i}</p>" for i in numbers)
+    hosts = {
+        "same-layout": [page(n, [f"x{spelled(i)}" for i in numbers]) for n in range(3)],
+        "own-layouts": [page(n, [f"{spelled(n)}x{spelled(i)}" for i in numbers]) for n in range(3)],
+        "long-template": [page(n, [f"c{n}"], "<aside>Popular</aside>" * (n % 2) + template) for n in range(3)],
+        "small": [page(n, ["c"]) for n in range(3)],
+    }
+    cases = [(n, f"http://{host}/", *case) for host, own in hosts.items() for n, case in enumerate(own)]
+    assert all(wrapper_of(html).size() > MAX_PATTERNS for _, url, html, _ in cases if "small" not in url)
+    pages = frame([case[:3] for case in cases], PAGES).repartition(2)
+    assert_rows(extract_main_text(pages), [(n, url, text, len(text)) for n, url, _, text in cases])
+
+
 def test_no_rows(frame):
     assert extract_main_text(frame([], PAGES)).count() == 0

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaktrace.days import RunDays, parse_day, shift_day
-from leaktrace.functions.times import day_date, earliest_day
+from leaktrace.functions.times import day_number, earliest_day, numbered_date
 from leaktrace.operators.joins import attach, with_membership, with_totals
 from leaktrace.operators.learning import LogisticModel
 from leaktrace.session import side_by_side
 from leaktrace.settings import RUN_DAYS
 from leaktrace.sources.feeds import read_feed
-from leaktrace.sources.workspace import materialize, output_folder
+from leaktrace.sources.workspace import materialize, materialize_counted, output_folder
 
 # Whose record speaks for an order: its seller's, each reader's, and each reader's with that seller.
-WITNESSES = {"seller": ("owner_id",), "reader": ("dst_addr",), "pairing": ("owner_id", "dst_addr")}
+WITNESSES = {"seller": ("owner_id",), "reader": ("reader_id",), "pairing": ("owner_id", "reader_id")}
 # A record counts as if it also held this many cases that came exactly as expected.
 PRIOR_CASES = 1.0
 # Leaks start and stop, so an order counts half as much in a record for every so many days of its age.
@@ -26,6 +27,8 @@ HALF_LIFE_DAYS = 5
 YOUNG_DAYS = 4
 # Cases are rare, so the usual penalty would pull all risks towards the average.
 PENALTY = 2e-5
+# An order with more log rows than this is not gathered in one task. Its results are the same either way.
+CROWDED_ROWS = 100_000
 
 
 def risk_features() -> dict[str, Column]:
@@ -39,32 +42,88 @@ def risk_features() -> dict[str, Column]:
     return features
 
 
-def open_orders(events: DataFrame, calls: DataFrame, day: str) -> DataFrame:
-    """The orders not reported by the end of ``day``, with nothing but what was known then.
+def _count_ties(log: DataFrame, days: Collection[str]) -> DataFrame:
+    """Reduce reads and case listings to ties. A listing has no reader, and leaves a row without ``since``."""
+    counts = []
+    for day in days:
+        known = F.col("read_on") <= int(day)
+        counts += [F.count_if(known).alias(f"reads_{day}"), F.count_if(known & log.foreign).alias(f"foreign_{day}")]
+    ties = log.distinct().groupBy("order_id", *WITNESSES["pairing"])
+    return ties.agg(F.min("read_on").alias("since"), F.min("listed_on").alias("listed_on"), *counts)
 
-    Each witness's column is the greatest quotient of its cases and those to be expected of orders of the same ages.
+
+def _with_window_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+
+
+def _with_order_facts(ties: DataFrame, add_totals: Callable[..., DataFrame]) -> DataFrame:
+    """Give each tie its order's days and its marks. ``add_totals`` adds a group's aggregates to its rows."""
+    was_read = F.col("since").isNotNull()
+    place = F.when(was_read, F.struct("since", *WITNESSES["pairing"]))
+    ties = add_totals(ties, ["order_id", *WITNESSES["seller"]], first_of_seller=F.min(place))
+    ties = add_totals(ties, ["order_id", *WITNESSES["reader"]], first_of_reader=F.min(place))
+    ties = add_totals(
+        ties, ["order_id"], first_of_order=F.min(place), first_day=F.min("since"), case_day=F.min("listed_on")
+    )
+    marks = {name: F.col(name) == place for name in ("first_of_seller", "first_of_reader", "first_of_order")}
+    return ties.where(was_read).withColumns(marks).drop("listed_on")
+
+
+def order_ties(events: DataFrame, calls: DataFrame, days: Collection[str]) -> DataFrame:
+    """Store one row per order, seller and reader, from which :func:`open_orders` can answer for each of ``days``.
+
+    A tie holds the day ``since`` which it exists, its reads by each of the days, and its order's ``first_day`` and
+    ``case_day``. An order's earliest tie is marked, overall and for each seller and reader, so that on any day the
+    order counts once in each record.
     """
-    reads = events.where((F.col("ds") <= day) & F.col("order_id").isNotNull())
-    reads = reads.selectExpr("event_id", "order_id", "ds", "owner_id", "dst_addr", "user_id <> owner_id AS foreign")
-    reads = reads.distinct()
-    orders = reads.groupBy("order_id").agg(
-        earliest_day("ds").alias("first_ds"), F.count("*").alias("reads"), F.count_if("foreign").alias("foreign")
+    wanted = (F.col("ds") <= max(days)) & F.col("order_id").isNotNull()
+    reads = events.where(wanted).select(
+        "event_id",
+        "order_id",
+        "owner_id",
+        F.xxhash64("dst_addr").alias("reader_id"),
+        day_number("ds").alias("read_on"),
+        (F.col("user_id") != F.col("owner_id")).alias("foreign"),
     )
-    orders = with_membership(orders, calls.where(F.col("ds") <= day), ["order_id"], "is_case")
-    orders = materialize(orders.withColumn("age", F.datediff(F.lit(parse_day(day)), day_date("first_ds"))))
-
-    named = [
-        F.struct(F.lit(witness).alias("witness"), F.xxhash64(*columns).alias("who"))
-        for witness, columns in WITNESSES.items()
-    ]
-    involved = reads.select("order_id", F.inline(F.array(*named))).distinct()
-    cases, weight = F.col("is_case").cast("double"), F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
-    involved = attach(involved, with_totals(orders, ["age"], usual=F.avg(cases)), ["order_id"])
-    involved = materialize(involved.select("order_id", "witness", "who", "is_case", "age", "usual"))
+    listings = calls.where(wanted).groupBy("order_id").agg(F.min(day_number("ds")).alias("listed_on"))
+    log = reads.unionByName(listings, allowMissingColumns=True)
+    crowded, crowds = materialize_counted(
+        reads.groupBy("order_id").count().where(F.col("count") > CROWDED_ROWS).select("order_id")
+    )
+    ordinary = attach(log, crowded, ["order_id"], "left_anti") if crowds else log
+    # Every grouping and window here lies within an order, so this one shuffle serves them all.
+    ties = _with_order_facts(_count_ties(ordinary.repartition("order_id"), days), _with_window_totals)
+    if crowds:
+        spread = materialize(_count_ties(attach(log, crowded, ["order_id"], "left_semi"), days))
+        ties = ties.unionByName(_with_order_facts(spread, with_totals))
+    return materialize(ties)
+
+
+def open_orders(ties: DataFrame, day: str) -> DataFrame:
+    """The orders of :func:`order_ties` not reported by the end of ``day``, with nothing but what was known then.
+
+    Each witness's column is the greatest quotient of its cases and those to be expected of orders of the same ages.
+    """
+    age = F.datediff(F.lit(parse_day(day)), numbered_date("first_day"))
+    is_case = F.coalesce(F.col("case_day") <= int(day), F.lit(False))
+    cases, weight = is_case.cast("double"), F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
+    known = ties.where(F.col("since") <= int(day))
+    ages = known.where("first_of_order").groupBy("first_day").agg(age.alias("age"), F.avg(cases).alias("usual"))
+    involved = attach(known, materialize(ages), ["first_day"])
     excess = (F.sum(weight * cases) + PRIOR_CASES) / (F.sum(weight * F.col("usual")) + PRIOR_CASES)
-    greatest = [F.max(F.when(F.col("witness") == name, F.col("excess"))).alias(name) for name in WITNESSES]
-    records = with_totals(involved, ["witness", "who"], excess=excess).groupBy("order_id").agg(*greatest)
-    return orders.where(~F.col("is_case")).join(records, "order_id").withColumns(risk_features())
+
+    # The other records are joined to the pairings, so that the far more numerous ties are joined only once.
+    records = involved.groupBy(*WITNESSES["pairing"]).agg(excess.alias("pairing"))
+    for witness in ("reader", "seller"):
+        record = involved.where(f"first_of_{witness}").groupBy(*WITNESSES[witness]).agg(excess.alias(witness))
+        records = attach(records, record, WITNESSES[witness])
+    orders = attach(known.where(~is_case), records, WITNESSES["pairing"]).groupBy("order_id")
+    return orders.agg(
+        earliest_day("first_day").alias("first_ds"),
+        F.max(age).alias("age"),
+        *(F.sum(f"{count}_{day}").alias(count) for count in ("reads", "foreign")),
+        *(F.max(witness).alias(witness) for witness in WITNESSES),
+    )
 
 
 def order_risk_model(spark: SparkSession, out_dir: str) -> LogisticModel:
@@ -88,11 +147,13 @@ def order_case_risk(
     """
     events, calls = read_feed(spark, data_dir, "order_events"), read_feed(spark, data_dir, "case_calls")
     model = order_risk_model(spark, output_folder(spark, out_dir))
+    earlier_day = shift_day(days.base, -horizon_days)
+    ties = order_ties(events, calls, sorted({earlier_day, days.base}))
 
     def fit() -> None:
-        earlier = open_orders(events, calls, shift_day(days.base, -horizon_days))
+        earlier = open_orders(ties, earlier_day)
         examples = with_membership(earlier, calls.where(F.col("ds") <= days.base), ["order_id"], "reported")
-        model.fit(materialize(examples), list(risk_features()), "reported", PENALTY)
+        model.fit(materialize(examples).withColumns(risk_features()), list(risk_features()), "reported", PENALTY)
 
-    current, *_ = side_by_side(spark, [partial(open_orders, events, calls, days.base), *([fit] if refit else [])])
-    return current.select("order_id", "first_ds", model.probability().alias("risk"))
+    current, *_ = side_by_side(spark, [partial(open_orders, ties, days.base), *([fit] if refit else [])])
+    return current.withColumns(risk_features()).select("order_id", "first_ds", model.probability().alias("risk"))

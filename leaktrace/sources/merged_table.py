stream_source_sessions: work out a batch's new ids once

Symptom: The job read ten rows of working tables and feed for every event, and repeated its largest stages.
Evidence: On 3.0 million events it read 30,620,791 rows in 17 scans and 22 stages. Pulls were joined to their sessions once per kind of id, and the 5.8 million new ids went to a working table only to be copied into the state.
Fix: Join once and write the new ids straight to their place in the state with the new MergedState.stage, where the counts read them. The sort that the state needs anyway drops repeated and known ids. Stored tables keep their layout, and a batch still takes effect all at once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2368 -> 1340 s, shuffle 5.13 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.04 GB, longest task 58 -> 15 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 8307 -> 6122 s, shuffle 31.96 -> 25.86 GB, spill 0.00 -> 0.83 GB, read 23.27 -> 19.48 GB, longest task 71 -> 33 s, peak JVM execution memory of a task 805 -> 940 MB; with hot keys, at 1 GB of input CPU 1384 -> 1022 s, shuffle 5.11 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.00 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -42,6 +42,13 @@ class _Layer(NamedTuple):
     rows: int
 
 
+class StagedChanges(NamedTuple):
+    """Changes that are written but not merged yet. ``rows`` reads them back, with the column ``removed``."""
+
+    layer: _Layer
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class MergedState:
     """Some keyed tables under ``path`` that change together.
@@ -67,7 +74,15 @@ class MergedState:
         in_range = [scan.where(first.between(least, greatest)) for scan in scans]
         return _current(self.spark, table, [attach(rows, wanted, wanted.columns, "left_semi") for rows in in_range])
 
-    def merge(self, changes: Mapping[KeyedTable, DataFrame]) -> None:
+    def stage(self, table: KeyedTable, rows: DataFrame) -> StagedChanges:
+        """Write a table's changes ahead of its next :meth:`merge`, so that other changes can be derived from them.
+
+        The table stays as it is until they are passed to that merge. Staging again replaces them.
+        """
+        layer = self._write(table, rows, self._layers().get(table.name, []))
+        return StagedChanges(layer, self._scan(table, layer))
+
+    def merge(self, changes: Mapping[KeyedTable, DataFrame | StagedChanges]) -> None:
         """Insert or replace rows, each key once. A row whose column ``removed`` is true deletes its key."""
         listed = self._layers()
         writes = [partial(self._added, table, listed.get(table.name, []), rows) for table, rows in changes.items()]
@@ -89,9 +104,9 @@ class MergedState:
         scans = [self._scan(table, layer) for layer in self._layers().get(table.name, [])]
         return scans if within is None else [scan.where(within) for scan in scans]
 
-    def _added(self, table: KeyedTable, layers: list[_Layer], rows: DataFrame) -> list[_Layer]:
+    def _added(self, table: KeyedTable, layers: list[_Layer], rows: DataFrame | StagedChanges) -> list[_Layer]:
         """Add a layer. A large old layer is folded in only once those after it have grown as large."""
-        added = self._write(table, rows, layers)
+        added = rows.layer if isinstance(rows, StagedChanges) else self._write(table, rows, layers)
         layers = [*layers, added] if added.rows else layers
         if len(layers) <= MAX_LAYERS:
             return layers

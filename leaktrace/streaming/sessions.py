@@ -17,7 +17,7 @@ from leaktrace.plans.flow.pulls import web_pulls
 from leaktrace.session import side_by_side
 from leaktrace.settings import WEB_CHANNEL, Channel
 from leaktrace.sources.feeds import stream_feed
-from leaktrace.sources.merged_table import KeyedTable, MergedState
+from leaktrace.sources.merged_table import KeyedTable, MergedState, StagedChanges
 from leaktrace.sources.schemas import LONG, TEXT, TIME, described
 from leaktrace.sources.workspace import materialize, materialize_measured, output_folder
 from leaktrace.streaming.runner import CATCH_UP, Pace, follow
@@ -61,7 +61,7 @@ def _united(spans: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _id_changes(state: MergedState, table: KeyedTable, pulls: DataFrame, ended: DataFrame | None) -> DataFrame:
+def _id_changes(state: MergedState, table: KeyedTable, pulls: DataFrame, ended: DataFrame | None) -> StagedChanges:
     """The ids that are new to their session, and the ``removed`` ones of the sessions that have ``ended`` in others."""
     offered = pulls.select(*table.keys).where(F.col(table.keys[0]).isNotNull())
     removed = offered.limit(0)
@@ -69,8 +69,12 @@ def _id_changes(state: MergedState, table: KeyedTable, pulls: DataFrame, ended:
         removed = state.lookup(table, ended.select(*SESSION))
         moved = attach(removed, ended, SESSION).withColumn("session", F.col("successor"))
         offered = offered.unionByName(moved.select(*table.keys))
-    new = attach(offered.distinct(), state.lookup(table, offered), table.keys, "left_anti")
-    return materialize(new.withColumn("removed", F.lit(False)).unionByName(removed.withColumn("removed", F.lit(True))))
+    ids = offered.withColumn("removed", F.lit(False)).unionByName(removed.withColumn("removed", F.lit(True)))
+    ids = ids.unionByName(state.lookup(table, offered), allowMissingColumns=True)
+    is_counted = F.col("removed").isNull()
+    # One sort drops the repeats and the ids already counted, and leaves the rest in the order that they are stored in.
+    place = F.row_number().over(Window.partitionBy(*table.keys).orderBy(is_counted.desc()))
+    return state.stage(table, ids.withColumn("place", place).where((F.col("place") == 1) & ~is_counted))
 
 
 def extend_sessions(state: MergedState, gap_seconds: int, batch: DataFrame) -> None:
@@ -90,13 +94,13 @@ def extend_sessions(state: MergedState, gap_seconds: int, batch: DataFrame) -> N
     spans, unions = materialize_measured(_united(spans, gap_seconds), F.count_if(has_ended))
 
     ended = spans.where(has_ended).selectExpr("src_ip", "earlier AS session", "session AS successor")
-    placed = attach(pulls, spans.select(*SESSION, "slot"), ["src_ip", "slot"])
+    placed = materialize(attach(pulls, spans.select(*SESSION, "slot"), ["src_ip", "slot"]).drop("slot", "event_time"))
     finding = [partial(_id_changes, state, table, placed, ended if unions else None) for table in COUNTED]
     changes = dict(zip(COUNTED, side_by_side(state.spark, finding), strict=True))
 
     parts = spans.withColumns({table.name: F.when(~has_ended, F.col(table.name)) for table in COUNTED})
     for table, ids in changes.items():
-        added = ids.where(~F.col("removed")).select(*SESSION, F.lit(1).alias(table.name))
+        added = ids.rows.where(~F.col("removed")).select(*SESSION, F.lit(1).alias(table.name))
         parts = parts.unionByName(added, allowMissingColumns=True)
     sessions = parts.groupBy(*SESSION).agg(
         F.min("session_start").alias("session_start"),
@@ -104,8 +108,9 @@ def extend_sessions(state: MergedState, gap_seconds: int, batch: DataFrame) -> N
         *(F.zeroifnull(F.sum(table.name)).alias(table.name) for table in COUNTED),
         F.lit(False).alias("removed"),
     )
-    gone = ended.select(*SESSION, F.lit(True).alias("removed"))
-    state.merge({SESSIONS: sessions.unionByName(gone, allowMissingColumns=True), **changes})
+    if unions:
+        sessions = sessions.unionByName(ended.select(*SESSION, F.lit(True).alias("removed")), allowMissingColumns=True)
+    state.merge({SESSIONS: sessions, **changes})
 
 
 def stream_source_sessions(

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from leaktrace import jobs
@@ -37,6 +37,23 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every table that is written during the test."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
 def test_daily_run_opens_only_the_partitions_that_it_needs(spark, hostile, tmp_path):
     read_feed(spark, hostile, "case_calls").write.partitionBy("ds").parquet(feed_path(tmp_path, "case_calls"))
     for feed, (day_column, day) in UNNEEDED_DAYS.items():
@@ -83,6 +100,14 @@ def test_the_monitor_reduces_raw_pulls_by_hashing_before_any_sort(spark, hostile
     assert {above for above, step in pairwise(steps) if step == "Scan"} == {"HashAggregate"}
 
 
+def test_sessions_join_the_pulls_once_and_write_their_ids_once(spark, hostile, many_tasks, written_plans):
+    jobs.stream_source_sessions(spark, hostile)
+    assert sum(plan.count("SortMergeJoin") for plan in written_plans) == 1
+    # Only the batch itself is copied as it is.
+    assert sum("Exchange" not in plan for plan in written_plans) == 1
+    assert sum(plan.count("Scan ") for plan in written_plans) <= 11
+
+
 def test_share_of_a_hot_group_is_spread_over_tasks(spark, configure, many_tasks):
     configure(
         {

@@ -94,6 +94,20 @@ def test_merged_rows_override_earlier_ones_and_layers_stay_few(spark, frame, out
     assert len({Path(file).parent for file in state.read(table).inputFiles()}) <= MAX_LAYERS
 
 
+def test_staged_changes_can_be_read_but_count_only_once_merged(spark, frame, out_dir):
+    table = KeyedTable("counts", described(("id", LONG, "the key"), ("n", LONG, "its value")), ("id",))
+    state = MergedState(spark, out_dir)
+    state.merge({table: frame([(1, 0), (2, 0)], "id long, n long")})
+    state.stage(table, frame([(3, 9)], "id long, n long"))
+    staged = state.stage(table, frame([(2, 5)], "id long, n long"))
+    assert_rows(staged.rows, [(2, 5, False)])
+    assert_rows(state.read(table), [(1, 0), (2, 0)])
+    files = set(Path(out_dir).rglob("part-*"))
+    state.merge({table: staged})
+    assert_rows(state.read(table), [(1, 0), (2, 5)])
+    assert set(Path(out_dir).rglob("part-*")) == files
+
+
 def test_any_text_survives_the_export(spark, frame, out_dir):
     pieces = ["\ufeff", "", "\\", "\t", "\n", "\r", "t", "N", "ufeff", '"', " ", "\0", "\U00020000"]
     rows = [("".join(text), None) for text in product(pieces, repeat=3)] + [(None, ""), ("", "")]

@@ -12,6 +12,7 @@ import pytest
 
 from leaktrace import jobs
 from leaktrace.sources.day_table import DayTable
+from leaktrace.sources.merged_table import MergedState
 from leaktrace.streaming.runner import Pace
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.feeds import at, counted, deliver, position, pull
@@ -95,6 +96,20 @@ def test_one_pull_extends_a_four_week_session_by_one_id_of_each_kind(spark, feed
     assert stored < now and sum(pq.read_metadata(file).num_rows for file in now - stored) == 3
 
 
+def test_sessions_count_odd_pulls_once_across_a_stop_before_the_merge(spark, feeds, out_dir, stopped_at):
+    noon, between, one, evening = (at("20141027", f"{clock}:00") for clock in ("12:00", "12:30", "13:00", "20:00"))
+    first, ignored = pull("x", 1, 7), [pull(None, 1), pull("x", 9, 9, event_time=None)]
+    odd = [pull("", None, None), {**first, "event_time": evening}, pull("x", 1, None, event_time=one)]
+    data_dir = feeds(order_events=[first, first, *odd, *ignored])
+    jobs.stream_source_sessions(spark, data_dir, out_dir)
+    deliver(data_dir, "order_events", [first, pull("x", None, 8, event_time=between)])
+    with stopped_at(MergedState, "merge"):
+        jobs.stream_source_sessions(spark, data_dir, out_dir)
+    deliver(data_dir, "order_events", ignored)
+    sessions = jobs.stream_source_sessions(spark, data_dir, out_dir)
+    assert_rows(sessions, [("", noon, noon, 1, 0, 0), ("x", noon, one, 3, 2, 1), ("x", evening, evening, 1, 1, 1)])
+
+
 def test_a_running_stream_picks_up_later_files(spark, feeds, out_dir):
     data_dir = feeds(device_locations=[position("a", "甲市")])
 

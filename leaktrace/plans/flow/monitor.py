source_monitor_build: gather each address's day once

Symptom: Building the monitor shuffled more than four times the size of the event log.
Evidence: On 3.0 million events (61 MB) it wrote and read 260 MB of shuffle. Orders, sellers and pages each had their own two or three shuffles, and aggregating in between removed little, because most addresses pull only a few orders a day.
Fix: Shuffle the pulls once by address and day and take all counts from one chain of aggregations. A counting pass sets the number of tasks and finds crowded addresses, which are counted in pieces by order. No broadcast is forced.
Effect: at 1 GB of input CPU 466 -> 410 s, shuffle 2.84 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.01 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 1994 -> 1604 s, shuffle 17.96 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 6.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 462 -> 395 s, shuffle 2.87 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.99 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -2,43 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leaktrace.functions.text import is_ipv4, subnet
-from leaktrace.operators.joins import restrict
+from leaktrace.operators.joins import attach, restrict
 from leaktrace.operators.ordering import top_label
 from leaktrace.plans.flow.pulls import SOURCE_DAY, pulled_orders, read_pulls, web_pulls
 from leaktrace.settings import FLOW_LEVELS, WEB_CHANNEL, Channel
 from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.feeds import days_between, days_in, feed_path, read_feed
 from leaktrace.sources.schemas import SOURCE_DAY_MONITOR
-from leaktrace.sources.workspace import output_folder
+from leaktrace.sources.workspace import materialize_measured, output_folder
+
+# About how many pulls one task gathers, so that the number of tasks grows with the log and their size does not.
+PULLS_PER_TASK = 30_000
+# An address with more pulls in a day would make the tasks uneven and is counted in pieces, with the same result.
+CROWDED_PULLS = PULLS_PER_TASK // 10
+
+_TALLY = [*SOURCE_DAY, "url", "owner_id"]
+
+
+def _tallies(pulls: DataFrame, *keys: str) -> DataFrame:
+    """Per address, day and ``keys``: a row for each page, one for each seller, and one for all pages together."""
+    # A pull tells of an order on its page, of an order on any page, of a seller and of a city.
+    told = """stack(4, url,  order_id, null,     null,
+                       null, order_id, null,     null,
+                       null, null,     owner_id, null,
+                       null, null,     null,     city)"""
+    facts = pulls.select(*SOURCE_DAY, *keys, "is_foreign", F.expr(told).alias("url", "order_id", "owner_id", "city"))
+    return pulled_orders(facts, [*_TALLY, *keys], city=F.min("city"))
+
+
+def _tallies_in_pieces(pulls: DataFrame, tasks: int) -> DataFrame:
+    """The :func:`_tallies` of addresses too large for a task. An order lies in one piece, so their counts add up."""
+    piece = F.pmod(F.hash(*SOURCE_DAY, F.coalesce("order_id", "owner_id")), tasks)
+    pieces = _tallies(pulls.withColumn("piece", piece).repartitionById(tasks, "piece"), "piece")
+    sums = (F.sum(count).alias(count) for count in ("orders", "foreign_orders"))
+    return pieces.repartition(tasks, *_TALLY).groupBy(*_TALLY).agg(*sums, F.min("city").alias("city"))
+
+
+def _monitor_rows(tallies: DataFrame) -> DataFrame:
+    """No page has more orders than all pages together, so the greatest tally is the day's."""
+    return tallies.groupBy(*SOURCE_DAY).agg(
+        F.min("city").alias("city"),
+        F.max("orders").alias("order_id_cnt_uv"),
+        F.count("owner_id").alias("owner_id_cnt"),
+        F.max("foreign_orders").alias("diff_owner_cnt"),
+        top_label("url", "orders").alias("max_order_url"),
+    )
 
 
 def source_day_monitor(pulls: DataFrame) -> DataFrame:
     """Per address and day: a city, its distinct orders, sellers and foreign orders, and its busiest page.
 
-    Each count has a narrow aggregation of its own, which spreads a hot address by its orders or sellers. All
-    of them end up partitioned alike, so joining them needs no further shuffle.
+    Aggregating hardly shrinks an address with few pulls, so these are shuffled once and counted where they land.
+    A crowded address is instead spread over tasks by its orders. A first pass finds out which is which.
     """
-    # The least of some texts is found by sorting, so repeats are first removed by hashing.
-    sightings = pulls.select(*SOURCE_DAY, F.stack(F.lit(2), "owner_id", F.lit(None), F.lit(None), "city"))
-    owners = (
-        sightings.toDF(*SOURCE_DAY, "owner_id", "city")
-        .distinct()
-        .groupBy(*SOURCE_DAY)
-        .agg(F.min("city").alias("city"), F.count("owner_id").alias("owner_id_cnt"))
-    )
-    pages = (
-        pulls.groupBy(*SOURCE_DAY, "url")
-        .agg(F.count_distinct("order_id").alias("orders"))
-        .groupBy(*SOURCE_DAY)
-        .agg(top_label("url", "orders").alias("max_order_url"))
-    )
-    counts = pulled_orders(pulls, SOURCE_DAY).toDF(*SOURCE_DAY, "order_id_cnt_uv", "diff_owner_cnt")
-    joined = counts.join(owners, SOURCE_DAY).join(pages, SOURCE_DAY)
-    return joined.select(*SOURCE_DAY, "city", "order_id_cnt_uv", "owner_id_cnt", "diff_owner_cnt", "max_order_url")
+    seen = Observation()
+    sizes = pulls.groupBy(*SOURCE_DAY).count().observe(seen, F.zeroifnull(F.sum("count")).alias("pulls"))
+    crowded, in_crowds = materialize_measured(sizes.where(F.col("count") > CROWDED_PULLS), F.zeroifnull(F.sum("count")))
+    ordinary = attach(pulls, crowded, SOURCE_DAY, "left_anti") if in_crowds else pulls
+    tasks = (seen.get["pulls"] - in_crowds) // PULLS_PER_TASK + 1
+    monitor = _monitor_rows(_tallies(ordinary.repartition(tasks, *SOURCE_DAY)))
+    if in_crowds:
+        crowds = attach(pulls, crowded, SOURCE_DAY, "left_semi")
+        monitor = monitor.unionByName(_monitor_rows(_tallies_in_pieces(crowds, in_crowds // PULLS_PER_TASK + 1)))
+    return monitor
 
 
 def source_monitor_build(

@@ -40,11 +40,16 @@ def read_pulls(spark: SparkSession, data_dir: str, channel: Channel) -> DataFram
     return web_pulls(read_feed(spark, data_dir, "order_events"), channel)
 
 
-def pulled_orders(pulls: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the distinct ``orders`` of all pulls and the ``foreign_orders`` of the foreign ones."""
-    orders = pulls.groupBy(*keys, "order_id").agg(F.max("is_foreign").alias("is_foreign"))
+def pulled_orders(pulls: DataFrame, keys: Sequence[str], **others: Column) -> DataFrame:
+    """Per key, the distinct ``orders`` of all pulls and the ``foreign_orders`` of the foreign ones.
+
+    Each of ``others``, such as ``city=F.min("city")``, aggregates the distinct values of the column of its name in
+    the same pass. Those values must come in rows of their own, without an order.
+    """
+    orders = pulls.groupBy(*keys, "order_id", *others).agg(F.max("is_foreign").alias("is_foreign"))
     foreign = F.when(F.col("is_foreign"), F.col("order_id"))
-    return orders.groupBy(*keys).agg(F.count("order_id").alias("orders"), F.count(foreign).alias("foreign_orders"))
+    counts = F.count("order_id").alias("orders"), F.count(foreign).alias("foreign_orders")
+    return orders.groupBy(*keys).agg(*counts, *(other.alias(name) for name, other in others.items()))
 
 
 def series_counts(series: DataFrame) -> DataFrame:

@@ -100,6 +100,11 @@ def test_the_monitor_reduces_raw_pulls_by_hashing_before_any_sort(spark, hostile
     assert {above for above, step in pairwise(steps) if step == "Scan"} == {"HashAggregate"}
 
 
+def test_the_monitor_shuffles_ordinary_addresses_once(spark, hostile, many_tasks):
+    tree = plan_of(source_day_monitor(read_pulls(spark, hostile, WEB_CHANNEL))).partition("\n\n")[0]
+    assert re.findall("Exchange|Join|Scan", tree) == ["Exchange", "Scan"]
+
+
 def test_sessions_join_the_pulls_once_and_write_their_ids_once(spark, hostile, many_tasks, written_plans):
     jobs.stream_source_sessions(spark, hostile)
     assert sum(plan.count("SortMergeJoin") for plan in written_plans) == 1

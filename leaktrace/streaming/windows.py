stream_app_share_windows: sum members before spreading them over windows

Symptom: The job shuffled about eight times the size of the case calls.
Evidence: On 0.57 million calls (12 MB) it wrote and read 100 MB of shuffle. 68 MB came from copying every order and seller into its four windows before counting. The rest included a redundant de-duplication of the batch and a shuffle of all app counts to meet one total per window.
Fix: Find from a member's neighbouring steps the run of windows that it is new to, sum per app and run, and spread only those sums. Repeats are dropped once, and the totals are stored so that Spark sees how small they are. Stored tables keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 267 -> 212 s, shuffle 1.15 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.31 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 503 -> 143 MB; at 6 GB of input CPU 998 -> 550 s, shuffle 7.20 -> 2.71 GB, spill 2.01 -> 0.00 GB, read 2.41 -> 2.07 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 1476 -> 503 MB; with hot keys, at 1 GB of input CPU 271 -> 213 s, shuffle 1.14 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.30 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 470 -> 143 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaktrace.days import spread_days
@@ -65,33 +65,47 @@ def _members(calls: DataFrame) -> DataFrame:
     return calls.select(F.expr(members).alias(*MEMBER), "step").where(F.col("id").isNotNull()).distinct()
 
 
+def _new_windows(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The windows to which each offered row adds its member: those that start from step ``since`` to ``until``.
+
+    Of the windows around a step, an earlier step of the member covers the first ones and a known later step the
+    last ones; a step that is itself known is left with none. A member has at most two rows per step, so the calendar
+    bounds how many are put in order.
+    """
+    reach, step = STEPS_PER_WINDOW - 1, F.col("step")
+    steps = offered.unionByName(known.withColumn("known_step", step), allowMissingColumns=True)
+    in_time = Window.partitionBy(*MEMBER).orderBy("step")
+    earlier = F.max("step").over(in_time.rangeBetween(-reach, -1))
+    next_known = F.min("known_step").over(in_time.rangeBetween(0, reach))
+    bounds = {"since": F.greatest(step - reach, earlier + 1), "until": F.least(step, next_known - STEPS_PER_WINDOW)}
+    return steps.withColumns(bounds).where(F.col("since") <= F.col("until"))
+
+
 def _count_new_members(state: MergedState, calls: DataFrame, first_step: int, last_step: int) -> None:
     reach = STEPS_PER_WINDOW - 1
     offered = materialize(_members(calls))
     known = state.lookup(MEMBERS, offered.select(*MEMBER), F.col("step").between(first_step - reach, last_step + reach))
     added = materialize(
-        offered.withColumn("is_known", F.lit(False))
-        .unionByName(known.withColumn("is_known", F.lit(True)))
-        .withColumn("first_step", F.explode(F.sequence(F.col("step") - reach, "step")))
-        .groupBy(*MEMBER, "first_step")
-        .agg(F.max("is_known").alias("is_known"))
-        .where(~F.col("is_known"))
-        .groupBy(*COUNTS.keys)
+        _new_windows(offered, known)
+        .groupBy("appkey", "since", "until")
         .agg(F.count_if(~F.col("is_seller")).alias("orders"), F.count_if("is_seller").alias("sellers"))
-    )
+    ).select(F.explode(F.sequence("since", "until")).alias("first_step"), "appkey", "orders", "sellers")
     touched = state.lookup(COUNTS, added.select(*COUNTS.keys)).unionByName(added).groupBy(*COUNTS.keys)
     counts = touched.agg(F.sum("orders").alias("orders"), F.sum("sellers").alias("sellers"))
     state.merge({MEMBERS: offered, COUNTS: counts})
 
 
 def window_alerts(counts: DataFrame, levels: AppLevels, internal_app: str) -> DataFrame:
-    """The windows in which an app touches many sellers or a high share of the case orders."""
+    """The windows in which an app touches many sellers or a high share of the case orders.
+
+    The totals have one row per window. They are stored first, so that Spark knows this before it shuffles the apps.
+    """
     totals = counts.where(F.col("appkey").isNull()).select("first_step", F.col("orders").alias("total_orders"))
     apps = counts.where(F.col("appkey") != internal_app).withColumnRenamed("orders", "app_orders")
     high_share = F.col("app_orders") * 100 >= F.col("total_orders") * levels.share
     start = slot_start("first_step", STEP_SECONDS)
     return (
-        attach(apps, totals, ["first_step"])
+        attach(apps, materialize(totals), ["first_step"])
         .where((F.col("sellers") >= levels.sellers) | high_share)
         .withColumns({"window_start": start, "start_date": day_text(start)})
     )
@@ -99,7 +113,7 @@ def window_alerts(counts: DataFrame, levels: AppLevels, internal_app: str) -> Da
 
 def _absorb(state: MergedState, alerts: DayTable, levels: AppLevels, internal_app: str, batch: DataFrame) -> None:
     extent = F.struct(F.min("step"), F.max("step"), F.collect_set(day_text(slot_start("step", STEP_SECONDS))))
-    calls, (first_step, last_step, created_on) = materialize_measured(batch.distinct(), extent)
+    calls, (first_step, last_step, created_on) = materialize_measured(batch, extent)
     if created_on:
         _count_new_members(state, calls, first_step, last_step)
         days = spread_days(created_on, -1, 0)

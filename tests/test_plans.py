@@ -113,6 +113,14 @@ def test_sessions_join_the_pulls_once_and_write_their_ids_once(spark, hostile, m
     assert sum(plan.count("Scan ") for plan in written_plans) <= 11
 
 
+def test_app_windows_shuffle_no_member_once_per_window(spark, hostile, written_plans):
+    jobs.stream_app_share_windows(spark, hostile)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", "".join(written_plans))
+    keys = [set(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles]
+    by_id = [names for names in keys if names & {"id", "order_id"}]
+    assert len(by_id) == 2 and not any("first_step" in names for names in by_id)
+
+
 def test_share_of_a_hot_group_is_spread_over_tasks(spark, configure, many_tasks):
     configure(
         {

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from leaktrace.sources.day_table import DayTable
 from leaktrace.sources.merged_table import MergedState
 from leaktrace.streaming.runner import Pace
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.feeds import at, counted, deliver, position, pull
+from tests.feeds import at, call, counted, deliver, position, pull
 from tests.hostile import hostile_rows
 from tests.statements import STATEMENTS
 
@@ -110,6 +111,30 @@ def test_sessions_count_odd_pulls_once_across_a_stop_before_the_merge(spark, fee
     assert_rows(sessions, [("", noon, noon, 1, 0, 0), ("x", noon, one, 3, 2, 1), ("x", evening, evening, 1, 1, 1)])
 
 
+def test_windows_count_a_member_once_whichever_of_its_steps_arrive_first(spark, feeds, out_dir):
+    batches = {"first": [], "second": []}
+    for order, arrivals in enumerate(product([(), ("first",), ("second",), ("first", "second")], repeat=5)):
+        for step, names in enumerate(arrivals):
+            for name in names:
+                batches[name].append(call(order, "a", order, gmt_create=at("20141020") + timedelta(hours=6 * step)))
+    data_dir = feeds(case_calls=batches["first"])
+    jobs.stream_app_share_windows(spark, data_dir, out_dir)
+    deliver(data_dir, "case_calls", batches["second"])
+    alerts = jobs.stream_app_share_windows(spark, data_dir, out_dir)
+    assert_matches_sql(alerts, STATEMENTS[jobs.stream_app_share_windows], data_dir)
+
+
+def test_windows_ignore_copies_and_incomplete_calls(spark, feeds, out_dir):
+    ignored = [call(1, None, 7), call(1, "a", None), call(1, "a", 8, gmt_create=None)]
+    calls = [call(1, "a", 1), call(1, "a", 1), call(2, "a", 1), call(None, "", 2), call(3, "900000001", 3)]
+    data_dir = feeds(case_calls=calls + ignored)
+    jobs.stream_app_share_windows(spark, data_dir, out_dir)
+    deliver(data_dir, "case_calls", ignored)
+    starts = [at("20141020") - timedelta(hours=6 * step) for step in range(4)]
+    expected = [(start, appkey, 1, 3, sellers) for start in starts for appkey, sellers in (("a", 2), ("", 0))]
+    assert_rows(jobs.stream_app_share_windows(spark, data_dir, out_dir), expected)
+
+
 def test_a_running_stream_picks_up_later_files(spark, feeds, out_dir):
     data_dir = feeds(device_locations=[position("a", "甲市")])
 
